@@ -1,0 +1,114 @@
+"""Median splits of feature space (Friedman, Bentley and Finkel, 1977), applied to many points at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from broadloom.kernels.batches import offsets
+
+# Points that are compared with a query in one go.
+LEAF_POINTS = 192
+
+
+def depth_for(points: int, per_leaf: int) -> int:
+    """The number of halvings after which a leaf holds at most about ``per_leaf`` points."""
+    return (max(points - 1, 0) // per_leaf).bit_length()
+
+
+class Splits(NamedTuple):
+    """A complete binary tree. Node i has children 2i and 2i + 1, and spans ``low`` to ``high`` along its axis."""
+
+    depth: int
+    axis: np.ndarray
+    threshold: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, depth: int) -> Splits:
+        splits = cls(depth, np.zeros(1 << depth, int), *np.zeros((3, 1 << depth)))
+        everywhere = np.full(points.shape[1], np.inf)
+        splits._split(1, points, -everywhere, everywhere)
+        return splits
+
+    def _split(self, node: int, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        if node >> self.depth:
+            return
+        axis, threshold = 0, np.clip(0.0, low[0], high[0])
+        if len(points):
+            axis = points.var(axis=0).argmax()
+            along = points[:, axis]
+            threshold = min(np.median(along), along[along < along.max()].max(initial=along.min()))
+        self.axis[node], self.threshold[node], self.low[node], self.high[node] = axis, threshold, low[axis], high[axis]
+        above, on_axis = points[:, axis] > threshold, np.arange(len(low)) == axis
+        self._split(2 * node, points[~above], low, np.where(on_axis, threshold, high))
+        self._split(2 * node + 1, points[above], np.where(on_axis, threshold, low), high)
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        nodes, every = np.ones(len(points), int), np.arange(len(points))
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[every, self.axis[nodes]] > self.threshold[nodes])
+        return nodes - (1 << self.depth)
+
+    def other_leaves_within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's number and a leaf, not its own, that reaches into its radius."""
+        who, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(len(points))
+        for _ in range(self.depth):
+            along = points[who, self.axis[nodes]]
+            near = 2 * nodes + (along > self.threshold[nodes])
+            outside = along - np.clip(along, self.low[nodes], self.high[nodes])
+            far_gaps = gaps - outside**2 + (along - self.threshold[nodes]) ** 2
+            reached = far_gaps <= squared_radii[who] * (1 + 1e-9)
+            who, nodes, gaps = np.r_[who, who[reached]], np.r_[near, near[reached] ^ 1], np.r_[gaps, far_gaps[reached]]
+        return who[len(points) :], nodes[len(points) :] - (1 << self.depth)
+
+
+def _by_leaf(who: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(leaves)
+    distinct, starts = np.unique(leaves[order], return_index=True)
+    return zip(distinct, np.split(who[order], starts[1:]))
+
+
+class PointIndex:
+    """One task's points, ordered by leaf for exact nearest-neighbour searches."""
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray):
+        self._splits = Splits.fit(points, depth_for(len(points), LEAF_POINTS))
+        leaves = self._splits.leaf_of(points)
+        order = np.argsort(leaves)
+        self._points, self._ids = points[order], ids[order]
+        self._starts = offsets(np.bincount(leaves, minlength=1 << self._splits.depth))
+
+    def nearest(self, queries: np.ndarray, radii: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """Query numbers, ids and distances of each query's ``count`` nearest points within about its radius."""
+        bounds = radii**2
+        home = _by_leaf(np.arange(len(queries)), self._splits.leaf_of(queries))
+        found = [self._visit(leaf, who, queries, bounds, count) for leaf, who in home]
+        around = _by_leaf(*self._splits.other_leaves_within(queries, bounds))
+        found += [self._visit(leaf, who, queries, bounds, count) for leaf, who in around]
+        who, places = map(np.concatenate, zip(*found))
+        distances = np.linalg.norm(queries[who] - self._points[places], axis=1)
+        order = np.lexsort((self._ids[places], distances, who))
+        best = order[np.arange(len(order)) - np.searchsorted(who[order], who[order]) < count]
+        return who[best], self._ids[places[best]], distances[best]
+
+    def _visit(self, leaf: int, who: np.ndarray, queries: np.ndarray, bounds: np.ndarray, count: int):
+        """The leaf's points within these queries' bounds. A query that finds too many tightens its bound."""
+        start, end = self._starts[leaf : leaf + 2]
+        if start == end:
+            return who[:0], who[:0]
+        points, asking = self._points[start:end] - self._points[start], queries[who] - self._points[start]
+        point_squares, query_squares = (points**2).sum(axis=1), (asking**2).sum(axis=1)
+        squares = point_squares - 2 * asking @ points.T
+        slack = 1e-12 * (query_squares + point_squares.max()) - query_squares
+        inside = squares <= (bounds[who] + slack)[:, None]
+        crowded = np.flatnonzero(np.count_nonzero(inside, axis=1) > count)
+        if len(crowded):
+            bounds[who[crowded]] = np.partition(squares[crowded], count - 1)[:, count - 1] + query_squares[crowded]
+            bounds[who[crowded]] += (slack + query_squares)[crowded]
+            inside[crowded] = squares[crowded] <= (bounds[who] + slack)[crowded, None]
+        rows, places = np.divmod(np.flatnonzero(inside), end - start)
+        return who[rows], start + places
