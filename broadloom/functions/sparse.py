@@ -1,12 +1,15 @@
-"""Expressions on one matrix row.
+"""Expressions on one matrix row: ``vals`` at the positions ``indices``, or at every position if that is null.
 
-``usable``, ``fault`` and ``sparse_form`` read a delivered row (``indices``, ``vals``); the others read a sparse
-row (``indices``, ``values``).
+A position that is not listed holds 0. A listed 0 or -0.0 is 0 too; negatives, NaN and infinities are not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NON_ZEROS = "array_remove(vals, 0F)"
+
 
 def _usable(width: int, finite: bool) -> str:
     # A position that is null, negative or not above the one before sends the running position out of range.
@@ -44,8 +47,8 @@ def fault(width: int, finite: bool = True) -> Column:
     )
 
 
-def sparse_form() -> dict[str, Column]:
-    """``indices`` and ``values`` of a well-formed row: 0 and -0.0 go; negatives, NaN and infinities stay."""
+def compact_form() -> dict[str, Column]:
+    """``indices`` and ``vals`` of a well-formed row that list exactly its non-zero values."""
     indices = """
         CASE WHEN indices IS NULL
                THEN array_remove(transform(vals, (v, i) -> if(v = 0F, -1, i)), -1)
@@ -54,27 +57,25 @@ def sparse_form() -> dict[str, Column]:
              ELSE indices
         END
     """
-    return {"indices": F.expr(indices), "values": F.expr("CAST(array_remove(vals, 0F) AS ARRAY<DOUBLE>)")}
+    return {"indices": F.expr(indices), "vals": F.expr(NON_ZEROS)}
 
 
-def values_at(positions: tuple[int, ...]) -> Column:
-    """An array of the row's values at ``positions``, zeros included."""
-    found = (f"coalesce(get(values, int(array_position(indices, {at})) - 1), 0D)" for at in positions)
-    return F.expr(f"array({', '.join(found)})")
+def values_at(positions: Sequence[int]) -> Column:
+    """An array of doubles with the row's values at ``positions``, zeros included."""
+    places = (f"coalesce(int(array_position(indices, {at})) - 1, {at})" for at in positions)
+    # Adding zero turns -0.0 into 0.0.
+    return F.expr(f"array({', '.join(f'coalesce(get(vals, {place}), 0D) + 0D' for place in places)})")
 
 
 def dense_form(width: int) -> Column:
-    """All ``width`` values of the row, built as runs of zeros so that the lambda runs once per non-zero."""
+    """All ``width`` values of the row as doubles, built from runs of zeros to call the lambda only per non-zero."""
     return F.expr(
         f"""
-        concat(
-          flatten(transform(values, (v, i) ->
-            array_append(array_repeat(0D, indices[i] - coalesce(get(indices, i - 1), -1) - 1), v))),
-          array_repeat(0D, {width} - coalesce(array_max(indices), -1) - 1))
+        if(indices IS NULL,
+           transform(vals, v -> v + 0D),
+           concat(
+             flatten(transform(vals, (v, i) ->
+               array_append(array_repeat(0D, indices[i] - coalesce(get(indices, i - 1), -1) - 1), v + 0D))),
+             array_repeat(0D, {width} - coalesce(array_max(indices), -1) - 1)))
         """
     )
-
-
-def entries() -> Column:
-    """A generator of the row's non-zero entries as ``col_index`` and ``value``."""
-    return F.expr("inline(arrays_zip(indices, values)) AS (col_index, value)")

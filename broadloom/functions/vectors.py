@@ -14,7 +14,7 @@ def total(vector: str) -> Column:
 
 def norm(vector: str) -> Column:
     """The Euclidean length."""
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (sum, v) -> sum + v * v))")
+    return F.expr(f"sqrt(aggregate({vector}, 0D, (sum, v) -> sum + double(v) * v))")
 
 
 def _sum_of(terms: list[str]) -> str:

@@ -1,9 +1,6 @@
 """Moving between Arrow batches and NumPy arrays."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -60,63 +57,3 @@ def blobs(arrays: Iterable[np.ndarray]) -> pa.Array:
 
 def from_blob(cell: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)
-
-
-class Entries(NamedTuple):
-    """The non-zero entries of ``n_rows`` rows, ordered by row and then by column."""
-
-    n_rows: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch | pa.Table) -> Entries:
-        """The entries of a batch of sparse rows."""
-        lengths = np.asarray(pc.list_value_length(batch["indices"]))
-        rows = np.repeat(np.arange(len(batch)), lengths)
-        return cls(len(batch), rows, flat(batch["indices"]).astype(np.int64), flat(batch["values"]))
-
-    def where(self, chosen: np.ndarray) -> Entries:
-        return Entries(self.n_rows, self.rows[chosen], self.columns[chosen], self.values[chosen])
-
-    def between(self, start: int, end: int) -> Entries:
-        """The entries in a half-open column range, with columns counted from its start."""
-        inside = (self.columns >= start) & (self.columns < end)
-        part = self if inside.all() else self.where(inside)
-        return part._replace(columns=part.columns - start) if start else part
-
-    def among(self, columns: np.ndarray) -> Entries:
-        """The entries in these ascending columns, with columns renumbered by their place in the list."""
-        places = np.full(max(columns[-1], self.columns.max(initial=0)) + 1, -1)
-        places[columns] = np.arange(len(columns))
-        renumbered = self._replace(columns=places[self.columns])
-        return renumbered.where(renumbered.columns >= 0)
-
-    def lengths(self) -> np.ndarray:
-        return np.bincount(self.rows, minlength=self.n_rows)
-
-    def row_sums(self, terms: np.ndarray) -> np.ndarray:
-        """Add up one number per entry, row by row."""
-        return np.bincount(self.rows, terms, self.n_rows).astype(np.float64, copy=False)
-
-    def column_sums(self, terms: np.ndarray, width: int) -> np.ndarray:
-        """Add up one number per entry, column by column."""
-        return np.bincount(self.columns, terms, width).astype(np.float64, copy=False)
-
-    def dense(self, width: int) -> np.ndarray:
-        matrix = np.zeros((self.n_rows, width))
-        matrix[self.rows, self.columns] = self.values
-        return matrix
-
-    def scatter_times(self, vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
-        """Each vector times the sum over rows of (row - centre)(row - centre)', which is never formed."""
-        starts = np.flatnonzero(np.diff(self.rows, prepend=-1))
-        lengths = np.diff(starts, append=len(self.rows))
-        products = np.empty_like(vectors)
-        for product, vector in zip(products, vectors):
-            shift = centre @ vector
-            scores = np.add.reduceat(self.values * vector.take(self.columns), starts) - shift
-            product[:] = self.column_sums(self.values * np.repeat(scores, lengths), len(vector))
-            product -= centre * (scores.sum() - shift * (self.n_rows - len(starts)))
-        return products

@@ -7,15 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from broadloom.kernels.batches import Entries, offsets
+from broadloom.kernels.batches import offsets
 from broadloom.kernels.eigen import NotConverged, leading_eigenpairs, oriented
+from broadloom.kernels.entries import Entries
 
 # Entries that a task holds before it folds them into the scatter matrix.
 BUFFER_ENTRIES = 8 << 20
-# Numbers in one temporary array.
-CHUNK = 2 << 20
 # A row that fills more than this share of its block is multiplied faster in dense form.
 DENSE_SHARE = 1 / 24
+# How many such rows, and how many products of shorter rows, are formed in one go.
+DENSE_ROWS = 1024
+PRODUCTS_AT_ONCE = 1 << 17
 # With this many varying columns per wanted axis, iterating beats a full decomposition.
 COLUMNS_PER_AXIS = 64
 
@@ -46,32 +48,22 @@ class Scatter:
     def add_sparse(self, entries: Entries) -> None:
         width = len(self.means)
         origin, entries = _shift_full_columns(entries, width)
-        lengths = entries.lengths()
-        long_rows = lengths > DENSE_SHARE * width
-        self._add_long_rows(entries.where(long_rows[entries.rows]), lengths[long_rows])
-        self._add_short_rows(entries.where(~long_rows[entries.rows]), lengths[~long_rows])
-        self._recentre(entries.n_rows, origin, entries.column_sums(entries.values, width) / entries.n_rows)
-
-    def _add_long_rows(self, entries: Entries, lengths: np.ndarray) -> None:
-        width, starts = len(self.means), offsets(lengths)
-        step = max(1024, CHUNK // width)
-        for first in range(0, len(lengths), step):
-            some = lengths[first : first + step]
-            span = slice(starts[first], starts[first + len(some)])
-            rows = np.repeat(np.arange(len(some)), some)
-            dense = Entries(len(some), rows, entries.columns[span], entries.values[span]).dense(width)
+        long_rows = np.flatnonzero(entries.lengths > DENSE_SHARE * width)
+        for first in range(0, len(long_rows), DENSE_ROWS):
+            dense = entries.of_rows(long_rows[first : first + DENSE_ROWS]).dense(width)
             self.matrix += dense.T @ dense
+        starts = offsets(entries.lengths)[:-1]
+        for length in np.unique(entries.lengths[(entries.lengths > 0) & (entries.lengths <= DENSE_SHARE * width)]):
+            self._add_short_rows(entries, starts[entries.lengths == length], length)
+        self._recentre(entries.n_rows, origin, entries.column_sums(entries.values, width) / entries.n_rows)
 
-    def _add_short_rows(self, entries: Entries, lengths: np.ndarray) -> None:
-        width, starts = len(self.means), offsets(lengths)[:-1]
-        for length in np.unique(lengths[lengths > 0]):
-            high, low = np.tril_indices(length)
-            alike = starts[lengths == length]
-            for some in np.array_split(alike, len(alike) * len(high) // CHUNK + 1):
-                places = some + np.arange(length)[:, None]
-                columns, values = entries.columns[places], entries.values[places]
-                cells = columns[high] * width + columns[low]
-                np.add.at(self.matrix.reshape(-1), cells.ravel(), (values[high] * values[low]).ravel())
+    def _add_short_rows(self, entries: Entries, starts: np.ndarray, length: int) -> None:
+        high, low = np.tril_indices(length)
+        for some in np.array_split(starts, len(starts) * len(high) // PRODUCTS_AT_ONCE + 1):
+            places = some + np.arange(length)[:, None]
+            columns, values = entries.columns[places], entries.values[places]
+            cells = (columns * len(self.means))[high] + columns[low]
+            np.add.at(self.matrix.reshape(-1), cells.ravel(), (values[high] * values[low]).ravel())
 
     def _recentre(self, n_rows: int, origin: np.ndarray, mean_from_origin: np.ndarray) -> None:
         """Move products just added around ``origin`` to the joint mean (Chan, Golub and LeVeque, 1979)."""
@@ -108,8 +100,7 @@ def _shift_full_columns(entries: Entries, width: int) -> tuple[np.ndarray, Entri
     origin = np.zeros(width)
     if not full.any():
         return origin, entries
-    first = entries.where((entries.rows == 0) & full[entries.columns])
-    origin[first.columns] = first.values
+    origin[full] = entries.of_rows(np.array([0])).dense(width)[0, full]
     return origin, entries._replace(values=entries.values - origin[entries.columns])
 
 
@@ -149,15 +140,8 @@ class BlockSummary:
                 held = 0
 
     def _buffered(self) -> Entries:
-        firsts = offsets([piece.n_rows for piece in self._buffer])
-        joined = Entries(
-            int(firsts[-1]),
-            np.concatenate([piece.rows + first for piece, first in zip(self._buffer, firsts)]),
-            np.concatenate([piece.columns for piece in self._buffer], dtype=np.int64),
-            np.concatenate([piece.values for piece in self._buffer]),
-        )
-        self._buffer = [joined]
-        return joined
+        self._buffer = [Entries.stack(self._buffer)]
+        return self._buffer[0]
 
     def scatter(self) -> Scatter:
         if self._buffer:
@@ -177,10 +161,13 @@ class BlockSummary:
             origin, entries = _shift_full_columns(self._buffered(), self._width)
             centre = entries.column_sums(entries.values, self._width) / self.n_rows
             spread = entries.column_sums(entries.values**2, self._width) - self.n_rows * centre**2
-            varying = np.flatnonzero(spread > 0)
-            if len(varying):
-                entries = entries.among(varying)
-                found = _iterated(lambda rows: entries.scatter_times(rows, centre[varying]), len(varying), count)
-                if found is not None:
-                    return _full_width(self.n_rows, origin + centre, spread, count, *found)
+            varying = spread > 0
+
+            def times(vectors: np.ndarray) -> np.ndarray:
+                padded = np.zeros((len(vectors), self._width))
+                padded[:, varying] = vectors
+                return entries.scatter_times(padded, centre)[:, varying]
+
+            if found := _iterated(times, int(varying.sum()), count):
+                return _full_width(self.n_rows, origin + centre, spread, count, *found)
         return self.scatter().axes(count)

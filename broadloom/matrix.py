@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +36,30 @@ class Blocking:
 
 @dataclass(frozen=True)
 class Matrix:
-    """Sparse rows of ``width`` columns.
+    """Well-formed rows of ``width`` columns.
 
-    Besides its key and labels, each row has ``indices``, the ascending positions of its non-zero values, and
-    the matching double ``values``. An all-zero row has two empty arrays.
+    Besides its key and labels, a row has floats or doubles ``vals`` at the ascending positions ``indices``, or at
+    every position if ``indices`` is null. Operators take rows in either form, with or without listed zeros, and
+    compute in doubles. Only what is shuffled or stored is worth making ``compact`` first.
     """
 
     rows: DataFrame
     width: int
+    is_compact: bool = False
 
     @property
     def label_columns(self) -> list[str]:
         """The columns that say which row it is, as opposed to what it holds."""
-        return [name for name in self.rows.columns if name not in ("indices", "values")]
+        return [name for name in self.rows.columns if name not in ("indices", "vals")]
+
+    @property
+    def value_type(self) -> type:
+        """The NumPy type of the stored values."""
+        return np.float32 if dict(self.rows.dtypes)["vals"] == "array<float>" else np.float64
+
+    @property
+    def lists_schema(self) -> str:
+        return f"indices array<int>, vals {dict(self.rows.dtypes)['vals']}"
 
     def with_rows(self, rows: DataFrame) -> Matrix:
         return replace(self, rows=rows)
@@ -57,11 +69,23 @@ class Matrix:
 
     def keeping(self, *columns: str) -> Matrix:
         """The same matrix with only these key and label columns."""
-        return self.with_rows(self.rows.select(*columns, "indices", "values"))
+        return self.with_rows(self.rows.select(*columns, "indices", "vals"))
 
-    def sized_rows(self, *columns: str) -> DataFrame:
-        """Self-contained sparse vectors: the given columns, then ``size``, ``indices`` and ``values``."""
-        return self.rows.selectExpr(*columns, f"{self.width} AS size", "indices", "values")
+    def compact(self) -> Matrix:
+        """The same matrix with every row listing exactly its non-zero values; an all-zero row has empty arrays."""
+        return self if self.is_compact else Matrix(self.rows.withColumns(sparse.compact_form()), self.width, True)
+
+    def sparse_vectors(self, *columns: str) -> DataFrame:
+        """The given columns, then each row as a self-contained vector: ``size``, ``indices`` and double ``values``."""
+        vector = (f"{self.width} AS size", "indices", "CAST(vals AS ARRAY<DOUBLE>) AS values")
+        return self.compact().rows.selectExpr(*columns, *vector)
+
+    def entries(self) -> DataFrame:
+        """One row per non-zero value: the label columns, ``col_index`` and the double ``value``."""
+        listed = self.rows.selectExpr("*", "posexplode(vals) AS (place, v)").where("v != 0F")
+        return listed.selectExpr(
+            *self.label_columns, "coalesce(indices[place], place) AS col_index", "double(v) AS value"
+        )
 
     def checked_positions(self, positions: Iterable[int]) -> tuple[int, ...]:
         """The distinct positions in ascending order, provided there are some and all are columns."""
@@ -73,32 +97,29 @@ class Matrix:
 
 @dataclass(frozen=True)
 class RawMatrix:
-    """Unchecked rows as delivered: ``vals`` at ``indices``, or at every position if ``indices`` is null."""
+    """Rows in the layout of ``Matrix`` as they were delivered, before anything has been checked."""
 
     rows: DataFrame
     width: int
 
     def well_formed(self) -> Matrix:
-        """The rows whose lists make sense, NaN and infinities included, in sparse form."""
-        return self._sparse(self.rows.where(sparse.usable(self.width, finite=False)))
+        """The rows whose lists make sense, NaN and infinities included."""
+        return Matrix(self.rows.where(sparse.usable(self.width, finite=False)), self.width)
 
     def clean(self) -> Matrix:
-        """The well-formed rows without NaN or infinities, in sparse form."""
-        return self._sparse(self.rows.where(sparse.usable(self.width)))
+        """The well-formed rows without NaN or infinities."""
+        return Matrix(self.rows.where(sparse.usable(self.width)), self.width)
 
     def required_well_formed(self) -> Matrix:
-        """All rows in sparse form. A malformed one fails the job that reads it."""
-        reason = sparse.fault(self.width, finite=False)
-        check = F.assert_true(F.isnull(reason), F.concat(F.lit("malformed matrix row: "), reason))
-        return self._sparse(self.rows.where(F.isnull(check)))
+        """All rows. A malformed one fails the job that reads it."""
+        message = F.concat(F.lit("malformed matrix row: "), sparse.fault(self.width))
+        check = F.assert_true(sparse.usable(self.width, finite=False), message)
+        return Matrix(self.rows.where(F.isnull(check)), self.width)
 
     def rejects(self, finite: bool = True) -> DataFrame:
-        """The other rows, unchanged, with a ``reason``. With ``finite`` off, only the malformed ones."""
+        """The rows that are not clean, unchanged, with a ``reason``. With ``finite`` off, only the malformed ones."""
         return self.rows.where(~sparse.usable(self.width, finite)).withColumn("reason", sparse.fault(self.width))
 
-    def _sparse(self, rows: DataFrame) -> Matrix:
-        return Matrix(rows.withColumns(sparse.sparse_form()).drop("vals"), self.width)
-
 
 @dataclass(frozen=True)
 class Features:

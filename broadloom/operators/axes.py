@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.functions import vectors
-from broadloom.kernels.batches import Entries, flat, labelled, ragged, row_lists, sliced, stacked
+from broadloom.kernels.batches import flat, labelled, ragged, row_lists, sliced, stacked
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockAxes
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.models import PagedModel, schema_with
@@ -110,11 +111,14 @@ class _Scorer:
 
     def scores(self, entries: Entries) -> np.ndarray:
         """A row of scores per row, for entries whose columns count from ``start``."""
+        return np.vstack([self._chunk_scores(chunk) for chunk in entries.chunks()])
+
+    def _chunk_scores(self, entries: Entries) -> np.ndarray:
         n_blocks = self._blocks[-1] + 1
-        cells = entries.rows * n_blocks + entries.columns // self._block_width
+        cells = entries.rows() * n_blocks + entries.columns // self._block_width
         layers = np.empty((len(self._loadings), entries.n_rows * n_blocks))
         for layer, loadings in zip(layers, self._loadings):
-            layer[:] = np.bincount(cells, entries.values * loadings.take(entries.columns), len(layer))
+            layer[:] = np.bincount(cells, entries.values * loadings[entries.columns], len(layer))
         return layers.reshape(len(layers), -1, n_blocks)[self._layers, :, self._blocks].T
 
 

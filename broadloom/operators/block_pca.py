@@ -17,12 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from broadloom.cluster import TASKS_PER_CORE, estimated_bytes, parallelism, task_bytes
-from broadloom.kernels.batches import Entries, blobs, from_blob, offsets, sliced, stacked
+from broadloom.kernels.batches import blobs, from_blob, offsets, sliced, stacked
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockSummary, Scatter
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.axes import AXES_SCHEMA, Axes, axes_batch
 
-PIECE_SCHEMA = "shard int, block_id int, n_rows int, rows binary, columns binary, numbers binary"
+PIECE_SCHEMA = "shard int, block_id int, lengths binary, columns binary, numbers binary"
 STRIPE_SCHEMA = "block_id int, stripe_start int, stripe_end int, n_rows bigint, means binary, products binary"
 
 # Matrix rows per stripe of a scatter matrix.
@@ -40,37 +41,57 @@ def _shards_per_block(matrix: Matrix, blocking: Blocking) -> np.ndarray:
     tasks = min(estimated_bytes(matrix.rows) // task_bytes(spark), parallelism(spark) * TASKS_PER_CORE)
     if tasks <= 1:
         return np.ones(blocking.count, dtype=int)
-    probed = matrix.rows.select("indices").limit(PROBE_ROWS).selectExpr("explode(indices) AS col_index")
+    probed = matrix.with_rows(matrix.keeping().rows.limit(PROBE_ROWS)).entries()
     loads = np.ones(blocking.count)
-    for block, entries in probed.selectExpr(f"col_index DIV {blocking.block_width} AS b").groupBy("b").count().collect():
+    for block, entries in probed.selectExpr(
+        f"col_index DIV {blocking.block_width} AS b"
+    ).groupBy("b").count().collect():
         loads[block] += entries
     shares = np.maximum(loads / loads.sum(), 1 / blocking.count)
     return np.maximum(1, np.rint(tasks * shares)).astype(int)
 
 
-def _pieces(matrix: Matrix, blocking: Blocking, shards: np.ndarray) -> DataFrame:
-    """The matrix as packed pieces. A piece's shard follows from its input partition, so a retry repeats it."""
-    first_shard = offsets(shards)[:-1]
+class _Packing:
+    """Cuts batches of a matrix into one packed piece per block, and reads a block's pieces back."""
 
-    def cut(batches):
-        shard = first_shard + TaskContext.get().partitionId() % shards
-        for batch in filter(len, batches):
-            entries = Entries.of(batch)
-            blocks, columns = np.divmod(entries.columns.astype(np.int32), blocking.block_width)
-            order = np.argsort(blocks.astype(np.min_scalar_type(blocking.count)), kind="stable")
-            cuts = offsets(np.bincount(blocks, minlength=blocking.count))[1:-1]
-            yield pa.record_batch(
-                {
-                    "shard": shard.astype(np.int32),
-                    "block_id": np.arange(blocking.count, dtype=np.int32),
-                    "n_rows": np.full(blocking.count, len(batch), np.int32),
-                    "rows": blobs(np.split(entries.rows.astype(np.int32)[order], cuts)),
-                    "columns": blobs(np.split(columns[order], cuts)),
-                    "numbers": blobs(np.split(entries.values[order], cuts)),
-                }
-            )
+    def __init__(self, matrix: Matrix, blocking: Blocking):
+        self._blocking = blocking
+        self._index_type = np.min_scalar_type(blocking.size(0))
+        self._value_type = matrix.value_type
 
-    return matrix.rows.select("indices", "values").mapInArrow(cut, PIECE_SCHEMA)
+    def pieces(self, matrix: Matrix, shards: np.ndarray) -> DataFrame:
+        """A piece's shard follows from its input partition alone, so a retried task repeats it."""
+        first_shard = offsets(shards)[:-1]
+
+        def cut(batches):
+            shard = first_shard + TaskContext.get().partitionId() % shards
+            return (self._cut(Entries.of(batch), shard) for batch in batches if len(batch))
+
+        return matrix.keeping().rows.mapInArrow(cut, PIECE_SCHEMA)
+
+    def _cut(self, entries: Entries, shard: np.ndarray) -> pa.RecordBatch:
+        count, block_width = self._blocking.count, self._blocking.block_width
+        blocks = entries.columns // block_width
+        lengths = np.bincount(entries.rows() * count + blocks, minlength=entries.n_rows * count).reshape(-1, count).T
+        order = np.argsort(blocks.astype(np.min_scalar_type(count)), kind="stable")
+        cuts = offsets(lengths.sum(axis=1))[1:-1]
+        return pa.record_batch(
+            {
+                "shard": shard.astype(np.int32),
+                "block_id": np.arange(count, dtype=np.int32),
+                "lengths": blobs(lengths.astype(self._index_type)),
+                "columns": blobs(
+                    np.split((entries.columns - blocks * block_width).astype(self._index_type)[order], cuts)
+                ),
+                "numbers": blobs(np.split(entries.values.astype(self._value_type)[order], cuts)),
+            }
+        )
+
+    def summary(self, block: int, batches: Iterator[pa.RecordBatch]) -> BlockSummary:
+        types = (self._index_type, self._index_type, self._value_type)
+        packed = (cells for batch in batches for cells in zip(batch["lengths"], batch["columns"], batch["numbers"]))
+        pieces = (Entries(*map(from_blob, cells, types)) for cells in packed if cells[0].is_valid)
+        return BlockSummary(self._blocking.size(block), pieces)
 
 
 def _by_block(rows: DataFrame, blocking: Blocking) -> GroupedData:
@@ -81,16 +102,6 @@ def _by_block(rows: DataFrame, blocking: Blocking) -> GroupedData:
     return complete.repartitionById(min(blocking.count, parallelism(spark)), "block_id").groupBy("block_id")
 
 
-def _summary(width: int, batches: Iterator[pa.RecordBatch]) -> BlockSummary:
-    pieces = (
-        Entries(n_rows.as_py(), from_blob(rows, np.int32), from_blob(columns, np.int32), from_blob(numbers))
-        for batch in batches
-        for n_rows, rows, columns, numbers in zip(*batch.select(["n_rows", "rows", "columns", "numbers"]))
-        if n_rows.is_valid
-    )
-    return BlockSummary(width, pieces)
-
-
 def _stripe_batch(block: int, start: int, n_rows: int, means: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {
@@ -160,11 +171,13 @@ class BlockScatter:
 
     @classmethod
     def _of_shards(cls, matrix: Matrix, blocking: Blocking, shards: np.ndarray, earlier=None) -> BlockScatter:
+        packing = _Packing(matrix, blocking)
+
         def fold(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = key[1].as_py()
-            yield from _striped(block, _summary(blocking.size(block), batches).scatter())
+            yield from _striped(block, packing.summary(block, batches).scatter())
 
-        pieces = _pieces(matrix, blocking, shards).repartitionById(int(shards.sum()), "shard")
+        pieces = packing.pieces(matrix, shards).repartitionById(int(shards.sum()), "shard")
         partial = pieces.groupBy("shard", "block_id").applyInArrow(fold, STRIPE_SCHEMA)
         return cls(partial if earlier is None else partial.unionByName(earlier), blocking)._merged()
 
@@ -211,12 +224,13 @@ def _solve_blocks(matrix: Matrix, blocking: Blocking, solver: Solver, schema: st
     shards = _shards_per_block(matrix, blocking)
     if shards.max() > 1:
         return BlockScatter._of_shards(matrix, blocking, shards)._solved(solver, schema)
+    packing = _Packing(matrix, blocking)
 
     def fold_and_solve(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = key[0].as_py()
-        yield solver(block, _enough_rows(_summary(blocking.size(block), batches)))
+        yield solver(block, _enough_rows(packing.summary(block, batches)))
 
-    return _by_block(_pieces(matrix, blocking, shards), blocking).applyInArrow(fold_and_solve, schema)
+    return _by_block(packing.pieces(matrix, shards), blocking).applyInArrow(fold_and_solve, schema)
 
 
 def fit_block_axes(matrix: Matrix, block_width: int, per_block: int = 1) -> Axes:

@@ -46,7 +46,9 @@ def _assigned(rows: DataFrame, centres: np.ndarray, anchors: np.ndarray) -> Data
             points = stacked(batch["features"])
             nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
             distances = ((points - anchors[nearest]) ** 2).sum(axis=1)
-            yield labelled(batch, ["row_index", "features"], cluster=nearest.astype(np.int32), squared_distance=distances)
+            yield labelled(
+                batch, ["row_index", "features"], cluster=nearest.astype(np.int32), squared_distance=distances
+            )
 
     return rows.mapInArrow(assign, ASSIGNED_SCHEMA)
 
@@ -77,7 +79,9 @@ def _settled(rows: DataFrame, centres: np.ndarray, count: int, tolerance: float,
     raise NotConverged(f"the clusters did not settle in {max_steps} further steps")
 
 
-def cluster(features: Features, count: int, seed: int = 0, tolerance: float = 0.005, max_steps: int = 100) -> Clustering:
+def cluster(
+    features: Features, count: int, seed: int = 0, tolerance: float = 0.005, max_steps: int = 100
+) -> Clustering:
     """Group the rows into ``count`` clusters, numbered by their lowest ``row_index``.
 
     MLlib's k-means finds the centres. The result is then checked and, if need be, refined until all clusters are
@@ -95,5 +99,11 @@ def cluster(features: Features, count: int, seed: int = 0, tolerance: float = 0.
     number = (F.array_position(vectors.integer_array(final.used), F.col("cluster")) - 1).cast("int")
     numbered = _assigned(rows, final.centres, anchors).withColumn("cluster", number)
     sizes = f"bigint(array({', '.join(map(str, final.sizes))})[cluster]) AS cluster_rows"
-    means = {"cluster": np.arange(len(final.used), dtype=np.int32), "cluster_rows": final.sizes, "mean": row_lists(final.means)}
-    return Clustering(numbered.selectExpr("row_index", "cluster", sizes, "squared_distance"), spark.createDataFrame(pa.table(means)))
+    means = {
+        "cluster": np.arange(len(final.used), dtype=np.int32),
+        "cluster_rows": final.sizes,
+        "mean": row_lists(final.means),
+    }
+    return Clustering(
+        numbered.selectExpr("row_index", "cluster", sizes, "squared_distance"), spark.createDataFrame(pa.table(means))
+    )

@@ -5,10 +5,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.kernels.batches import Entries, offsets, ragged
+from broadloom.cluster import materialized
+from broadloom.kernels.batches import offsets, ragged
+from broadloom.kernels.entries import Entries
 from broadloom.matrix import Blocking, Matrix
-from broadloom.operators.layout import entries
-from broadloom.operators.positions import with_positions, with_preceding_total
+from broadloom.operators.positions import with_preceding_total
 from broadloom.operators.statistics import column_counts
 
 RECORD_COLUMNS = ("num_rows", "num_cols", "col_ptrs", "row_indices", "values")
@@ -20,22 +21,65 @@ BAND_SCHEMA = "band bigint, source_rows array<bigint>, cell_ids array<string>"
 
 # The most cells that one record may span, so that even a full one fits in a Spark row.
 MAX_TILE_CELLS = 1 << 26
+# Rows are transposed in stretches of this many consecutive positions.
+STRETCH_ROWS = 1 << 13
+# One task joins the pieces of this many segments of this many columns.
+TASK_SEGMENTS, TASK_COLUMNS = 16, 1000
+
+
+def _by_column(found: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns, rows and values of the entries, ordered by column and then by row."""
+    keys = np.sort((found.columns << 32) | np.arange(len(found.columns)))
+    order = keys & 0xFFFFFFFF
+    return keys >> 32, found.rows()[order], found.values[order]
 
 
 def column_segments(matrix: Matrix, segment_size: int) -> DataFrame:
     """Each column's entries by ascending ``row_index``, in segments of ``segment_size``.
 
-    An empty column has one empty segment. A column that is non-zero in most rows is handled in as many tasks as
-    it has segments.
+    An empty column has one empty segment. Stretches of rows are transposed independently, and a running count
+    per column tells each stretch where its entries fall, so not even a column without zeros meets in one task.
     """
-    listed = entries(matrix.keeping("row_index"))
-    placed, _ = with_positions(listed, "row_index", "place", within=["col_index"], bucket_bits=18)
-    cut = placed.selectExpr("col_index", f"int(place DIV {segment_size}) AS segment", "struct(row_index, value) AS entry")
-    every_column = matrix.rows.sparkSession.range(matrix.width).selectExpr("int(id) AS col_index", "0 AS segment")
-    grouped = cut.unionByName(every_column, allowMissingColumns=True).groupBy("col_index", "segment")
-    return grouped.agg(F.expr("sort_array(collect_list(entry)) AS found")).selectExpr(
-        "col_index", "segment", "bigint(size(found)) AS nnz", "found.row_index AS row_indices", "found.value AS values"
+
+    def transpose(rows: pa.Table, earlier: pa.Table) -> pa.Table:
+        rows, earlier = rows.sort_by("row_index"), earlier.sort_by("col_index")
+        columns, local_rows, values = _by_column(Entries.of(rows))
+        counts = earlier["nnz"].to_numpy()
+        places = np.arange(len(columns)) + np.repeat(earlier["before"].to_numpy() - offsets(counts)[:-1], counts)
+        starts = np.flatnonzero((np.diff(columns, prepend=-1) != 0) | (places % segment_size == 0))
+        lengths = np.diff(starts, append=len(columns))
+        return pa.table(
+            {
+                "col_index": columns[starts].astype(np.int32),
+                "place": places[starts],
+                "row_indices": ragged(lengths, rows["row_index"].to_numpy()[local_rows]),
+                "values": ragged(lengths, values),
+            }
+        )
+
+    stretched = matrix.with_rows(
+        matrix.rows.selectExpr(f"row_index DIV {STRETCH_ROWS} AS stretch", "row_index", "indices", "vals")
+    )
+    counts = materialized(stretched.entries().groupBy("col_index", "stretch").agg(F.expr("count(1) AS nnz")))
+    low, high = counts.selectExpr("coalesce(min(stretch), 0)", "coalesce(max(stretch), 0)").first()
+    running = with_preceding_total(counts, "stretch", range(low, high + 1), "nnz", "before", within=["col_index"])
+    schema = "col_index int, place bigint, row_indices array<bigint>, values array<double>"
+    pieces = stretched.compact().rows.groupBy("stretch").cogroup(
+        running.groupBy("stretch")
+    ).applyInArrow(transpose, schema)
+    empty = matrix.rows.sparkSession.range(matrix.width).selectExpr("int(id)", "0L", "array()", "array()")
+    placed = pieces.union(empty).selectExpr(
+        "*",
+        f"int(place DIV {segment_size}) AS segment",
+        f"col_index DIV {TASK_COLUMNS} AS column_group",
+        f"place DIV {segment_size * TASK_SEGMENTS} AS segment_group",
     )
+    grouped = placed.repartition("column_group", "segment_group").groupBy(
+        "column_group", "segment_group", "col_index", "segment"
+    )
+    ordered = grouped.agg(F.expr("sort_array(collect_list(struct(place, row_indices, values))) AS parts"))
+    joined = ordered.selectExpr("*", "flatten(parts.row_indices) AS row_indices", "flatten(parts.values) AS values")
+    return joined.selectExpr("col_index", "segment", "bigint(size(values)) AS nnz", "row_indices", "values")
 
 
 def column_pointers(matrix: Matrix) -> DataFrame:
@@ -57,9 +101,8 @@ def encode_tiles(matrix: Matrix, band_rows: int, block_width: int) -> DataFrame:
 
     def encode(key: tuple[pa.Scalar, ...], band: pa.Table) -> pa.Table:
         band = band.sort_by("row_index")
-        found = Entries.of(band)
-        order = np.argsort(found.columns * len(band) + found.rows)
-        pointers = offsets(np.bincount(found.columns, minlength=blocking.width))
+        columns, rows, values = _by_column(Entries.of(band))
+        pointers = offsets(np.bincount(columns, minlength=blocking.width))
         edges = np.minimum(np.arange(blocking.count + 1) * block_width, blocking.width)
         local = [pointers[start : end + 1] - pointers[start] for start, end in zip(edges, edges[1:])]
         return pa.table(
@@ -71,12 +114,12 @@ def encode_tiles(matrix: Matrix, band_rows: int, block_width: int) -> DataFrame:
                 "first_row": pa.repeat(band["row_index"][0], blocking.count),
                 "last_row": pa.repeat(band["row_index"][-1], blocking.count),
                 "col_ptrs": ragged(np.diff(edges) + 1, np.concatenate(local)),
-                "row_indices": ragged(np.diff(pointers[edges]), found.rows[order]),
-                "values": ragged(np.diff(pointers[edges]), found.values[order]),
+                "row_indices": ragged(np.diff(pointers[edges]), rows),
+                "values": ragged(np.diff(pointers[edges]), values),
             }
         )
 
-    banded = matrix.rows.selectExpr(f"new_row DIV {band_rows} AS band", "row_index", "indices", "values")
+    banded = matrix.rows.selectExpr(f"new_row DIV {band_rows} AS band", "row_index", "indices", "vals")
     return banded.groupBy("band").applyInArrow(encode, TILE_SCHEMA)
 
 
@@ -122,15 +165,9 @@ def decode_tiles(tiles: DataFrame, bands: DataFrame, blocking: Blocking) -> Matr
         parts = [_checked_entries(tile, blocking, len(source_rows)) for tile in band_tiles.to_struct_array()]
         rows, columns, values = map(np.concatenate, zip(*parts))
         order = np.argsort(rows * blocking.width + columns)
-        lengths = np.bincount(rows, minlength=len(source_rows))
-        return pa.table(
-            {
-                "row_index": source_rows,
-                "cell_id": cell_ids,
-                "indices": ragged(lengths, columns[order].astype(np.int32)),
-                "values": ragged(lengths, values[order]),
-            }
-        )
+        found = Entries(np.bincount(rows, minlength=len(source_rows)), columns[order], values[order])
+        return pa.table({"row_index": source_rows, "cell_id": cell_ids, **found.lists(np.float64)})
 
-    schema = "row_index bigint, cell_id string, indices array<int>, values array<double>"
-    return Matrix(tiles.groupBy("band").cogroup(bands.groupBy("band")).applyInArrow(decode, schema), blocking.width)
+    schema = "row_index bigint, cell_id string, indices array<int>, vals array<double>"
+    rows = tiles.groupBy("band").cogroup(bands.groupBy("band")).applyInArrow(decode, schema)
+    return Matrix(rows, blocking.width)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.cluster import materialized
-from broadloom.kernels.batches import Entries, labelled, stacked
+from broadloom.kernels.batches import labelled, stacked
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.least_squares import ROUNDING, Sums
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.moments import Moments, Pairs
@@ -127,7 +128,7 @@ def profile_agreement(pairs: Pairs, models: LinearModels) -> DataFrame:
         for batch in filter(len, batches):
             terms = np.vstack([np.ones(len(batch)), stacked(batch["features"]).T])
             measured = Entries.of(batch).among(page["target_index"].to_numpy())
-            predicted = sum(term[measured.rows] * weight[measured.columns] for term, weight in zip(terms, weights))
+            predicted = sum(measured.per_entry(term) * weight[measured.columns] for term, weight in zip(terms, weights))
             sums = (
                 weights.sum(axis=1) @ terms,
                 (weights @ weights.T @ terms * terms).sum(axis=0),
@@ -137,7 +138,7 @@ def profile_agreement(pairs: Pairs, models: LinearModels) -> DataFrame:
             )
             yield labelled(batch, ["row_index"], **dict(zip(names, sums)))
 
-    rows = pairs.rows.select("row_index", "features", "indices", "values")
+    rows = pairs.rows.select("row_index", "features", "indices", "vals")
     sums = models.paged.apply(rows, kernel, "row_index bigint, " + ", ".join(f"{name} double" for name in names))
     if models.paged.pages > 1:
         sums = sums.groupBy("row_index").agg(*(F.sum(name).alias(name) for name in names))

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from broadloom.cluster import broadcast_limit, materialized, parallelism
+from broadloom.cluster import broadcast_limit, parallelism
 
 # A hash table takes several times the bytes of the rows in it.
 HASH_TABLE_OVERHEAD = 4
-# A key with this share of the rows is salted. There can be no more such keys than its inverse.
-HOT_SHARE = 0.001
+# At most this many of the most frequent keys are salted, so no other key holds over a thousandth of the rows.
+HOT_KEYS = 1000
+# They share this many salts per core, in proportion to their rows.
+SALTS_PER_CORE = 16
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -25,6 +29,14 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
 
 
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    spark = rows.sparkSession
+    top = rows.where(f"{key} IS NOT NULL").groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS).toArrow()
+    counts = top["count"].to_numpy()
+    salts = np.minimum(counts, np.ceil(counts / max(counts.sum(), 1) * SALTS_PER_CORE * parallelism(spark)))
+    return spark.createDataFrame(pa.table({key: top[key], "salts": salts.astype(np.int32)}))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -36,7 +48,7 @@ def join_lookup(
     """Attach to ``rows`` what ``lookup`` holds for their key, by a left or inner join.
 
     The lookup is measured, unless the caller knows ``lookup_bytes``, and broadcast if it fits the limit. Beyond
-    the limit it is shuffled, and rows whose first key column is null or frequent are spread over all cores by
+    the limit it is shuffled, and rows whose first key column is null or frequent are spread over many tasks by
     the hash of ``spread_by``, with a copy of their lookup rows on each.
     """
     spark = rows.sparkSession
@@ -45,13 +57,11 @@ def join_lookup(
     if size * HASH_TABLE_OVERHEAD <= broadcast_limit(spark):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key, salts = keys[0], parallelism(spark)
-    frequent = rows.select(key).freqItems([key], HOT_SHARE).toDF("items")
-    hot = F.broadcast(materialized(frequent.selectExpr(f"explode(items) AS {key}", "true AS hot")))
-    salt = F.expr(f"if(hot OR {key} IS NULL, pmod(hash({spread_by}), {salts}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if(hot, {salts - 1}, 0)))")
-    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("hot")
-    copies = lookup.join(hot, key, "left").withColumn("salt", every_salt).drop("hot")
+    key, hot = keys[0], F.broadcast(_salts_of_hot_keys(rows, keys[0]))
+    salt = F.expr(f"if({key} IS NULL, hash({spread_by}), pmod(hash({spread_by}), coalesce(salts, 1)))")
+    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
+    copies = lookup.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from broadloom.kernels.batches import Entries, sliced
 from broadloom.kernels.eigen import NotConverged
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.least_squares import ROUNDING
 from broadloom.matrix import Matrix
 from broadloom.operators.passes import Passes, passes_over
@@ -34,11 +34,10 @@ def _standing(passes: Passes, coefficients: np.ndarray, penalty: float) -> _Stan
     """How good the coefficients are, and each column's covariance with what they leave unexplained."""
     width = len(coefficients)
 
-    def sums(batch: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
-        found, y = Entries.of(batch), batch["target"].to_numpy()
+    def sums(vectors: np.ndarray, found: Entries, y: np.ndarray) -> np.ndarray:
         left = y - found.row_sums(found.values * vectors[0][found.columns])
-        columns = found.column_sums(found.values, width), found.column_sums(found.values * left[found.rows], width)
-        return np.concatenate([[len(batch), y.sum(), left.sum(), left @ left, left @ y], *columns])
+        columns = found.column_sums(found.values, width), found.column_sums(found.values * found.per_entry(left), width)
+        return np.concatenate([[len(y), y.sum(), left.sum(), left @ left, left @ y], *columns])
 
     totals = passes.sum(sums, coefficients[None], 2 * width + 5)[0]
     if not totals[0]:
@@ -53,12 +52,9 @@ def _standing(passes: Passes, coefficients: np.ndarray, penalty: float) -> _Stan
 
 
 def _covariance(passes: Passes, columns: np.ndarray, means: np.ndarray) -> np.ndarray:
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros((len(columns), len(columns)))
-        for part in sliced([batch], len(columns)):
-            centred = Entries.of(part).among(columns).dense(len(columns)) - means
-            total += centred.T @ centred
-        return total
+    def products(found: Entries, _: np.ndarray) -> np.ndarray:
+        blocks = (chunk.among(columns).dense(len(columns)) - means for chunk in found.chunks())
+        return sum(centred.T @ centred for centred in blocks)
 
     return passes.total(products, len(columns) ** 2).reshape(len(columns), -1)
 
@@ -88,7 +84,7 @@ def fit_lasso(matrix: Matrix, penalty: float, tolerance: float = 1e-3, max_steps
     if penalty <= 0:
         raise ValueError(f"the penalty must be positive, not {penalty}")
     coefficients = np.zeros(matrix.width)
-    with passes_over(matrix.rows, "target", "indices", "values") as passes:
+    with passes_over(matrix, "target") as passes:
         for _ in range(max_steps):
             now = _standing(passes, coefficients, penalty)
             if now.objective <= (1 + tolerance) * now.lower_bound:

@@ -8,15 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.functions import sparse, vectors
-from broadloom.kernels.batches import Entries, labelled, ragged, sliced
+from broadloom.functions import vectors
+from broadloom.kernels.batches import labelled, sliced
+from broadloom.kernels.entries import Entries
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.models import PagedModel, schema_with
 from broadloom.operators.moments import listed_values
 from broadloom.operators.positions import with_positions
 
-_LISTS = "indices array<int>, values array<double>"
-
 
 def row_range(matrix: Matrix, start: int, end: int) -> Matrix:
     """The rows with ``start <= row_index < end``. The filter reaches the scan, which skips other row groups."""
@@ -32,23 +31,20 @@ def column_range(matrix: Matrix, start: int, end: int) -> Matrix:
     rows = matrix.rows.selectExpr("*", inside).selectExpr(
         *matrix.label_columns,
         f"transform(inside, i -> i - {start}) AS indices",
-        "slice(values, int(coalesce(array_position(indices, get(inside, 0)), 1)), size(inside)) AS values",
+        f"""if(indices IS NULL, slice(vals, {start + 1}, {end - start}),
+               slice(vals, int(coalesce(array_position(indices, get(inside, 0)), 1)), size(inside))) AS vals""",
     )
-    return Matrix(rows, end - start)
+    return Matrix(rows, end - start, matrix.is_compact)
 
 
 def listed_columns(matrix: Matrix, positions: Iterable[int]) -> DataFrame:
     """The listed columns in long form, zeros included: ``row_index``, ``col_index`` and ``value``."""
-    return listed_values(matrix, matrix.checked_positions(positions)).select("row_index", sparse.entries())
-
-
-def entries(matrix: Matrix) -> DataFrame:
-    """One row per non-zero value: the label columns, ``col_index`` and ``value``."""
-    return matrix.rows.select(*matrix.label_columns, sparse.entries())
+    listed = listed_values(matrix, matrix.checked_positions(positions))
+    return listed.selectExpr("row_index", "inline(arrays_zip(indices, vals)) AS (col_index, value)")
 
 
 def column_blocks(matrix: Matrix, block_width: int) -> DataFrame:
-    """Every row cut into sparse blocks: ``block_id``, ``size``, and ``indices`` counted from the block's start."""
+    """Every row cut into sparse blocks: ``block_id``, ``size``, ``indices`` within the block and ``values``."""
     labels, blocking = matrix.label_columns, Blocking(matrix.width, block_width)
     blocks = np.arange(blocking.count, dtype=np.int32)
     sizes = np.array([blocking.size(block) for block in blocks], np.int32)
@@ -56,50 +52,44 @@ def column_blocks(matrix: Matrix, block_width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]):
         for batch in sliced(batches, len(blocks)):
             found = Entries.of(batch)
-            block, local = np.divmod(found.columns, block_width)
-            lengths = np.bincount(found.rows * len(blocks) + block, minlength=len(batch) * len(blocks))
-            yield labelled(
-                batch,
-                labels,
-                len(blocks),
-                block_id=np.tile(blocks, len(batch)),
-                size=np.tile(sizes, len(batch)),
-                indices=ragged(lengths, local.astype(np.int32)),
-                values=ragged(lengths, found.values),
-            )
+            block = found.columns // block_width
+            lengths = np.bincount(found.rows() * len(blocks) + block, minlength=len(batch) * len(blocks))
+            indices, values = Entries(
+                lengths, found.columns - block * block_width, found.values
+            ).lists(np.float64).values()
+            numbers = {"block_id": np.tile(blocks, len(batch)), "size": np.tile(sizes, len(batch))}
+            yield labelled(batch, labels, len(blocks), **numbers, indices=indices, values=values)
 
-    return matrix.rows.mapInArrow(cut, schema_with(matrix.rows, labels, f"block_id int, size int, {_LISTS}"))
+    added = "block_id int, size int, indices array<int>, values array<double>"
+    return matrix.rows.mapInArrow(cut, schema_with(matrix.rows, labels, added))
 
 
 def select_columns(matrix: Matrix, selection: DataFrame, count: int) -> Matrix:
     """Keep and renumber columns. ``selection`` maps ``col_index`` to ``new_col``, 0 to ``count`` - 1 in order."""
-    labels = matrix.label_columns
+    labels, value_type = matrix.label_columns, matrix.value_type
     if not count:
-        return Matrix(matrix.rows.selectExpr(*labels, "slice(indices, 1, 0) AS indices", "slice(values, 1, 0) AS values"), 0)
+        return Matrix(
+            matrix.rows.selectExpr(*labels, "array_repeat(0, 0) AS indices", "slice(vals, 1, 0) AS vals"), 0, True
+        )
 
     def keep(page: pa.Table, batches: Iterator[pa.RecordBatch]):
         columns, first = page["col_index"].to_numpy(), page["new_col"][0].as_py()
         for batch in batches:
             kept = Entries.of(batch).among(columns)
-            lengths = kept.lengths()
-            yield labelled(
-                batch,
-                labels,
-                first_col=np.full(len(batch), first, np.int32),
-                indices=ragged(lengths, (kept.columns + first).astype(np.int32)),
-                values=ragged(lengths, kept.values),
-            )
+            lists = kept._replace(columns=kept.columns + first).lists(value_type)
+            yield labelled(batch, labels, first_col=np.full(len(batch), first, np.int32), **lists)
 
     mapping = PagedModel(selection.select("new_col", "col_index"), "new_col", range(count), 16)
-    pieces = mapping.apply(matrix.rows, keep, schema_with(matrix.rows, labels, f"first_col int, {_LISTS}"))
+    pieces = mapping.apply(matrix.rows, keep, schema_with(matrix.rows, labels, f"first_col int, {matrix.lists_schema}"))
     if mapping.pages > 1:
-        joined = (vectors.concatenated_in_order("first_col", name).alias(name) for name in ("indices", "values"))
+        joined = (vectors.concatenated_in_order("first_col", name).alias(name) for name in ("indices", "vals"))
         pieces = pieces.groupBy(*labels).agg(*joined)
-    return Matrix(pieces.drop("first_col"), count)
+    return Matrix(pieces.drop("first_col"), count, True)
 
 
 def renumber_rows(matrix: Matrix, start: int = 0) -> tuple[Matrix, int]:
     """Add ``new_row``, counting from ``start`` without gaps by ascending ``row_index``; also count the rows."""
+    matrix = matrix.compact()
     rows, count = with_positions(matrix.rows, "row_index", "new_row", start=start)
     return matrix.with_rows(rows), count
 
@@ -114,7 +104,7 @@ def stack(matrices: dict[str, Matrix]) -> Matrix:
         renumbered, count = renumber_rows(matrix, start)
         parts.append(renumbered.rows.withColumn("dataset", F.lit(name)))
         start += count
-    return Matrix(reduce(DataFrame.unionByName, parts), widths.pop())
+    return Matrix(reduce(DataFrame.unionByName, parts), widths.pop(), True)
 
 
 def row_batches(matrix: Matrix, batch_size: int) -> Matrix:

@@ -28,7 +28,7 @@ TARGET_BLOCK = 4096
 
 @dataclass(frozen=True)
 class Pairs:
-    """Rows that have dense features and, in ``indices`` and ``values``, their values of the ``targets``."""
+    """Rows that have dense features and, in ``indices`` and ``vals``, their values of the ``targets``."""
 
     features: Features
     targets: Sequence[int]
@@ -45,18 +45,18 @@ class Pairs:
 
 
 def listed_values(targets: Matrix, listed: tuple[int, ...]) -> DataFrame:
-    """``row_index``, the listed positions as ``indices`` and the row's ``values`` there, zeros included."""
-    found = targets.rows.select("row_index", sparse.values_at(listed).alias("values"))
+    """``row_index``, the listed positions as ``indices`` and the row's ``vals`` there, zeros included."""
+    found = targets.rows.select("row_index", sparse.values_at(listed).alias("vals"))
     return found.withColumn("indices", vectors.integer_array(listed))
 
 
 def pair_up(features: Features, targets: Matrix, positions: Iterable[int] | None = None) -> Pairs:
     """Match features and targets by ``row_index`` alone; rows without a partner drop out.
 
-    With ``positions``, only those columns go through the join, and ``values`` lists them all, zeros included.
+    With ``positions``, only those columns go through the join, and ``vals`` lists them all, zeros included.
     """
     if positions is None:
-        listed, rows = range(targets.width), targets.keeping("row_index").rows
+        listed, rows = range(targets.width), targets.keeping("row_index").compact().rows
     else:
         listed = targets.checked_positions(positions)
         rows = listed_values(targets, listed)
@@ -88,10 +88,10 @@ class Moments:
         origin = pairs.features.origin or (0.0,) * size
         names = [f"x{i}" for i in range(size)]
         shifted = pairs.rows.selectExpr(
-            *by, "indices", "values", *(f"features[{i}] - double('{origin[i]!r}') AS x{i}" for i in range(size))
+            *by, "indices", "vals", *(f"features[{i}] - double('{origin[i]!r}') AS x{i}" for i in range(size))
         )
         variables = f"concat(sequence({-size - 1}, -1), indices)"
-        numbers = f"concat(array({', '.join(names)}, 1D), values)"
+        numbers = f"concat(array({', '.join(names)}, 1D), vals)"
         entries = shifted.selectExpr(*by, *names, f"inline(arrays_zip({variables}, {numbers})) AS (variable, v)")
         products = ", ".join(f"sum(v * {name})" for name in names)
         sums = ["count(1)", "sum(v)", "sum(v * v)", "min(v)", "max(v)", f"array({products})"]
@@ -100,7 +100,7 @@ class Moments:
     @classmethod
     def of_features(cls, features: Features, by: Sequence[str] = ()) -> Moments:
         """The sums of the features alone."""
-        rows = features.rows.selectExpr("*", "array_repeat(0, 0) AS indices", "array_repeat(0D, 0) AS values")
+        rows = features.rows.selectExpr("*", "array_repeat(0, 0) AS indices", "array_repeat(0D, 0) AS vals")
         return cls.of(Pairs(features.with_rows(rows), ()), by)
 
     def with_table(self, table: DataFrame) -> Moments:

@@ -108,7 +108,11 @@ def nearest_neighbours(queries: Features, candidates: Features, count: int) -> D
     found = _search(_to_own_region(asking, splits), offered, count)
     if splits.depth:
         found = materialized(top_per_group(found, "row_index", "distance, neighbour", count).drop("rank"))
-        radii = found.groupBy("row_index").agg(F.expr(f"if(count(1) < {count}, double('inf'), max(distance)) AS radius"))
-        further = _to_regions_in_radius(asking.join(radii, "row_index", "left").fillna({"radius": float("inf")}), splits)
+        radii = found.groupBy("row_index").agg(
+            F.expr(f"if(count(1) < {count}, double('inf'), max(distance)) AS radius")
+        )
+        further = _to_regions_in_radius(
+            asking.join(radii, "row_index", "left").fillna({"radius": float("inf")}), splits
+        )
         found = found.unionByName(_search(further, offered, count))
     return top_per_group(found, "row_index", "distance, neighbour", count)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from broadloom.kernels.batches import Entries, labelled, row_lists, stacked
+from broadloom.kernels.batches import labelled, row_lists, stacked
 from broadloom.kernels.eigen import NotConverged
-from broadloom.matrix import Features
+from broadloom.kernels.entries import Entries
+from broadloom.matrix import Features, Matrix
 from broadloom.operators.models import schema_with
 from broadloom.operators.moments import Moments, Pairs
 from broadloom.operators.passes import passes_over
@@ -78,17 +78,19 @@ def fit_regression_network(pairs: Pairs, units: int = 32, shrinkage: float = 3.0
     return Network(hidden, fit_linear(moments, shrinkage / n_rows))
 
 
-def _logistic_sums(batch: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
+def _logistic_sums(models: np.ndarray, targets: Entries, features: np.ndarray) -> np.ndarray:
     """Log loss, gradient and curvature for each row of ``models``: a target followed by its weights."""
-    terms, listed = np.column_stack([np.ones(len(batch)), stacked(batch["features"])]), Entries.of(batch)
+    terms = np.column_stack([np.ones(len(features)), features])
     sums = []
     for model in models:
-        detected = listed.row_sums((listed.columns == model[0]) & (listed.values != 0))
+        detected = targets.row_sums(targets.columns == model[0])
         odds = terms @ model[1:]
         softplus = np.logaddexp(0, odds)
         chance = np.exp(odds - softplus)
         weighted = terms * np.sqrt(chance * (1 - chance))[:, None]
-        sums.append(np.r_[softplus.sum() - detected @ odds, (chance - detected) @ terms, (weighted.T @ weighted).ravel()])
+        sums.append(
+            np.r_[softplus.sum() - detected @ odds, (chance - detected) @ terms, (weighted.T @ weighted).ravel()]
+        )
     return np.array(sums)
 
 
@@ -105,7 +107,7 @@ def fit_detection_network(
     prior = np.r_[0.01, np.full(widened.size, shrinkage)]
     weights, steps = np.zeros((2, len(pairs.targets), n_terms))
     best_loss = np.full(len(pairs.targets), np.inf)
-    with passes_over(widened.rows, "features", "indices", "values") as passes:
+    with passes_over(Matrix(widened.rows, pairs.targets[-1] + 1), "features") as passes:
         for _ in range(max_passes):
             trial = weights - steps
             sums = passes.sum(_logistic_sums, np.column_stack([pairs.targets, trial]), 1 + n_terms + n_terms**2)

@@ -1,10 +1,11 @@
 """Repeated passes over the same rows, for fits that iterate.
 
-Rows are converted to Arrow once and cached in that form, so a pass costs little more than its arithmetic. The
+Rows are unpacked into NumPy arrays once and cached in that form, so a pass costs little more than its arithmetic. The
 cache keeps its lineage: a lost executor's share is simply recomputed.
 """
 
-from collections.abc import Callable, Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -12,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from broadloom.cluster import TASKS_PER_CORE, balanced, broadcast_limit, cached, parallelism
-from broadloom.kernels.batches import blobs, from_blob
+from broadloom.kernels.batches import blobs, from_blob, stacked
+from broadloom.kernels.entries import Entries
+from broadloom.matrix import Matrix
 
 # Numbers per stripe of a partial sum.
 STRIPE = 1 << 16
@@ -22,12 +25,16 @@ COLLECT_BYTES = 256 << 20
 STRIPE_SCHEMA = "stripe int, numbers binary"
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"batch": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+def _packed(arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    sink = io.BytesIO()
+    for array in arrays:
+        np.save(sink, array)
+    return pa.record_batch({"arrays": pa.array([sink.getvalue()], pa.binary())})
+
+
+def _unpacked(cell: pa.Scalar, count: int) -> list[np.ndarray]:
+    source = io.BytesIO(cell.as_py())
+    return [np.load(source) for _ in range(count)]
 
 
 def _stripe_batch(stripe: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -41,14 +48,13 @@ def _added_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
 class Passes:
     """Sums over cached rows. Arguments and results are the size of a model, whatever the number of rows."""
 
-    def __init__(self, batches: DataFrame):
+    def __init__(self, batches: DataFrame, n_extras: int):
         self._batches = batches
+        self._n_extras = n_extras
         self._spark = batches.sparkSession
 
-    def sum(
-        self, kernel: Callable[[pa.RecordBatch, np.ndarray], np.ndarray], vectors: np.ndarray, result_size: int
-    ) -> np.ndarray:
-        """Add up ``kernel(batch, vectors)``, which gives ``result_size`` numbers per vector, over all batches.
+    def sum(self, kernel: Callable[..., np.ndarray], vectors: np.ndarray, result_size: int) -> np.ndarray:
+        """Add up ``kernel(vectors, entries, *extras)``, which gives ``result_size`` numbers per vector.
 
         The vectors must be independent of each other: beyond the broadcast limit, they take several passes.
         """
@@ -56,19 +62,21 @@ class Passes:
         groups = (vectors[first : first + step] for first in range(0, len(vectors), step))
         return np.vstack([self._one_pass(kernel, group, result_size) for group in groups])
 
-    def total(self, kernel: Callable[[pa.RecordBatch], np.ndarray], result_size: int) -> np.ndarray:
-        """Add up ``kernel(batch)`` over all batches."""
-        return self.sum(lambda batch, _: kernel(batch), np.empty((1, 0)), result_size)[0]
+    def total(self, kernel: Callable[..., np.ndarray], result_size: int) -> np.ndarray:
+        """Add up ``kernel(entries, *extras)``."""
+        return self.sum(lambda _, *batch: kernel(*batch), np.empty((1, 0)), result_size)[0]
 
     def _one_pass(self, kernel, vectors: np.ndarray, result_size: int) -> np.ndarray:
         shared = self._spark.sparkContext.broadcast(vectors)
-        size = len(vectors) * result_size
+        size, n_arrays = len(vectors) * result_size, 3 + self._n_extras
 
         def partial_sum(packed):
             total = np.zeros(size)
             for cells in packed:
-                for cell in cells["batch"]:
-                    total += kernel(pa.ipc.open_stream(cell.as_buffer()).read_next_batch(), shared.value).ravel()
+                for cell in cells["arrays"]:
+                    lengths, columns, values, *extras = _unpacked(cell, n_arrays)
+                    entries = Entries(lengths, columns.astype(np.int64), values.astype(np.float64))
+                    total += kernel(shared.value, entries, *extras).ravel()
             for start in range(0, size, STRIPE):
                 yield _stripe_batch(start // STRIPE, total[start : start + STRIPE])
 
@@ -86,7 +94,21 @@ class Passes:
 
 
 @contextmanager
-def passes_over(rows: DataFrame, *columns: str) -> Iterator[Passes]:
-    """Cache ``columns`` of ``rows``, which have a unique ``row_index``, for the length of a block."""
-    with cached(balanced(rows).select(*columns).mapInArrow(_packed, "batch binary")) as batches:
-        yield Passes(batches)
+def passes_over(matrix: Matrix, *extras: str) -> Iterator[Passes]:
+    """Cache a matrix with a unique ``row_index`` for the length of a block.
+
+    ``extras`` name columns of numbers or of dense vectors that kernels get along with each batch's entries.
+    """
+    index_type, value_type = np.min_scalar_type(matrix.width), matrix.value_type
+
+    def pack(batches: Iterator[pa.RecordBatch]):
+        for batch in filter(len, batches):
+            lengths, columns, values = Entries.of(batch)
+            others = (
+                stacked(cells) if pa.types.is_list(cells.type) else cells.to_numpy() for cells in batch.select(extras)
+            )
+            yield _packed([lengths, columns.astype(index_type), values.astype(value_type), *others])
+
+    rows = balanced(matrix.rows).select("indices", "vals", *extras)
+    with cached(rows.mapInArrow(pack, "arrays binary")) as batches:
+        yield Passes(batches, len(extras))

@@ -4,7 +4,7 @@ Rows times targets can dwarf every input, so there is one operator for each shap
 and none of them moves more than that shape.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.functions import vectors
-from broadloom.kernels.batches import labelled, row_lists, sliced, stacked
+from broadloom.kernels.batches import blobs, from_blob, labelled, sliced, stacked
 from broadloom.matrix import Features
 from broadloom.operators.axes import feature_batch, joined_pieces
 from broadloom.operators.keyed import join_lookup, top_per_group
@@ -20,7 +20,7 @@ from broadloom.operators.models import Kernel, schema_with
 from broadloom.operators.regression import LinearModels, weights_of
 
 LONG_SCHEMA = "target_index int, prediction double"
-RUN_SCHEMA = "first_target int, predictions array<double>"
+RUN_SCHEMA = "first_target int, predictions binary"
 SUMMARY_SCHEMA = "n int, total double, low double, high double, squares double"
 
 # Predictions are ranked at this many decimals, so that rounding noise cannot decide a tie.
@@ -64,8 +64,13 @@ def predict_vectors(features: Features, models: LinearModels) -> Features:
 
 
 def as_run(first_target: int, predictions: np.ndarray) -> dict:
-    """Predictions of consecutive targets as the columns of ``RUN_SCHEMA``."""
-    return {"first_target": np.full(len(predictions), first_target, np.int32), "predictions": row_lists(predictions)}
+    """Predictions of consecutive targets as the columns of ``RUN_SCHEMA``: little-endian doubles, end to end.
+
+    Parquet handles a list element by element, which for a result this large takes many times longer than
+    computing it. ``look_up`` reads runs by target.
+    """
+    packed = blobs(predictions.astype("<f8", copy=False))
+    return {"first_target": np.full(len(predictions), first_target, np.int32), "predictions": packed}
 
 
 def as_summary(first_target: int, predictions: np.ndarray) -> dict:
@@ -80,7 +85,7 @@ def as_summary(first_target: int, predictions: np.ndarray) -> dict:
 
 
 def predict_runs(features: Features, models: LinearModels) -> DataFrame:
-    """The full prediction matrix: element i of ``predictions`` belongs to target ``first_target + i``."""
+    """The full prediction matrix in runs: double i of ``predictions`` belongs to target ``first_target + i``."""
     if models.targets[-1] - models.targets[0] + 1 != len(models.targets):
         raise ValueError("runs of predictions need consecutive targets")
     labels = features.label_columns
@@ -91,10 +96,37 @@ def predict_runs(features: Features, models: LinearModels) -> DataFrame:
     return _applied(features, models, finish, RUN_SCHEMA)
 
 
+def _unpacked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+    """Rows whose runs start at the same target, with that target and their predictions as a matrix."""
+    for batch in batches:
+        firsts = batch["first_target"].to_numpy()
+        for first in np.unique(firsts):
+            alike = np.flatnonzero(firsts == first)
+            predictions = np.stack([from_blob(batch["predictions"][at], "<f8") for at in alike])
+            yield batch.select(["row_index"]).take(alike), first, predictions
+
+
+def look_up(runs: DataFrame, targets: Iterable[int]) -> DataFrame:
+    """These targets' predictions in stored runs, as ``row_index``, ``target_index`` and ``prediction``."""
+    wanted = np.array(sorted(set(targets)), np.int32)
+
+    def pick(batches: Iterator[pa.RecordBatch]):
+        for rows, first, predictions in _unpacked_runs(batches):
+            inside = wanted[(wanted >= first) & (wanted < first + predictions.shape[1])]
+            found = {"target_index": np.tile(inside, len(rows)), "prediction": predictions[:, inside - first].ravel()}
+            yield labelled(rows, ["row_index"], len(inside), **found)
+
+    return runs.mapInArrow(pick, f"row_index bigint, {LONG_SCHEMA}")
+
+
 def summarise_runs(runs: DataFrame) -> DataFrame:
     """``row_summaries`` of stored runs."""
-    single = runs.selectExpr("row_index", "explode(predictions) AS p")
-    return row_summaries(single.selectExpr("row_index", "1 AS n", "p AS total", "p AS low", "p AS high", "p * p AS squares"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]):
+        for rows, first, predictions in _unpacked_runs(batches):
+            yield labelled(rows, ["row_index"], **as_summary(first, predictions))
+
+    return row_summaries(runs.mapInArrow(summarise, f"row_index bigint, {SUMMARY_SCHEMA}"))
 
 
 def row_summaries(parts: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ class LinearModels:
     size: int
 
     @classmethod
-    def from_weights(cls, spark: SparkSession, targets: Sequence[int], n_rows: int, weights: np.ndarray) -> LinearModels:
+    def from_weights(
+        cls, spark: SparkSession, targets: Sequence[int], n_rows: int, weights: np.ndarray
+    ) -> LinearModels:
         """Models given as rows of an intercept followed by the coefficients."""
         columns = model_columns(np.array(targets, np.int32), n_rows, weights[:, 0], weights[:, 1:])
         return cls(spark.createDataFrame(pa.table(columns), MODEL_SCHEMA), targets, weights.shape[1] - 1)

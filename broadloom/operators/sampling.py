@@ -5,15 +5,15 @@ distinct integers to distinct lots, so there are no ties. Once the highest winni
 plain filter: wide rows are not shuffled, and tables that share keys yield the same rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from broadloom.cluster import cached, materialized
+from broadloom.cluster import TASKS_PER_CORE, cached, materialized, parallelism
 from broadloom.operators.keyed import top_per_group
 from broadloom.operators.positions import with_positions
 
-# Up to this rank, each task's lowest lots are merged directly.
-DIRECT_RANK = 4096
+# Up to this size, each task's lowest lots are merged directly and the drawn keys are simply listed.
+LISTED_SIZE = 1024
 # Beyond it, each counting pass narrows the search by this many bits of the lot.
 HISTOGRAM_BITS = 12
 
@@ -23,55 +23,58 @@ def lot(key: str, seed: int) -> str:
     return f"xxhash64('{key}', bigint({seed}), bigint({key}))"
 
 
-def _lot_of_rank(lots: DataFrame, rank: int, unknown_bits: int = 64) -> int | None:
-    """The ``rank``-th lowest lot, or nothing if there are fewer."""
-    if rank <= DIRECT_RANK:
-        found, highest = lots.orderBy("lot").limit(rank).selectExpr("count(1)", "max(lot)").first()
-        return highest if found == rank else None
+def _lowest(lots: DataFrame, count: int) -> list[Row]:
+    tasks = parallelism(lots.sparkSession) * TASKS_PER_CORE
+    found = lots.coalesce(tasks).orderBy("lot").limit(count).collect()
+    if len(found) < count:
+        raise ValueError("cannot draw that many distinct positions: there are fewer")
+    return found
+
+
+def _lot_of_rank(lots: DataFrame, rank: int, unknown_bits: int = 64) -> int:
+    """The ``rank``-th lowest lot."""
+    if rank <= LISTED_SIZE:
+        return _lowest(lots, rank)[-1].lot
     unknown_bits = max(unknown_bits - HISTOGRAM_BITS, 0)
     prefix = f"shiftright(lot, {unknown_bits})"
     for value, count in sorted(lots.groupBy(F.expr(prefix)).count().collect()):
         if rank <= count:
             return _lot_of_rank(lots.where(f"{prefix} = {value}"), rank, unknown_bits)
         rank -= count
-    return None
+    raise ValueError("cannot draw that many distinct positions: there are fewer")
 
 
 def drawn(rows: DataFrame, key: str, size: int, seed: int) -> str:
-    """The SQL condition that holds for exactly ``size`` of the rows. Having fewer is an error."""
+    """The SQL condition that holds for exactly ``size`` of the rows, whose integer ``key`` must be unique.
+
+    Having fewer rows is an error.
+    """
     if size < 0:
         raise ValueError(f"cannot draw {size} rows")
     if size == 0:
         return "false"
-    lots = rows.selectExpr(f"{lot(key, seed)} AS lot")
-    if size <= DIRECT_RANK:
-        highest = _lot_of_rank(lots, size)
-    else:
-        with cached(lots):
-            highest = _lot_of_rank(lots, size)
-    if highest is None:
-        raise ValueError(f"cannot draw {size} distinct values of {key}: there are fewer")
-    return f"{lot(key, seed)} <= {highest}"
-
-
-def sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` of the rows, whose integer ``key`` must be unique."""
-    return rows.where(drawn(rows, key, size, seed))
-
-
-def sample_in_draw_order(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """The rows of ``sample`` with a ``new_position`` from 0 in random order."""
+    with cached(rows.selectExpr(f"{lot(key, seed)} AS lot")) as lots:
+        return f"{lot(key, seed)} <= {_lot_of_rank(lots, size)}"
+
+
+def sample(rows: DataFrame, key: str, size: int, seed: int, position: str, in_draw_order: bool = False) -> DataFrame:
+    """The rows that ``drawn`` picks, with a ``position`` from 0 by ascending ``key`` or in the random draw order."""
+    if 0 < size <= LISTED_SIZE:
+        winners = [row[key] for row in _lowest(rows.selectExpr(key, f"{lot(key, seed)} AS lot"), size)]
+        listed = ", ".join(f"{winner}L" for winner in (winners if in_draw_order else sorted(winners)))
+        place = f"array_position(array({listed}), bigint({key})) - 1 AS {position}"
+        return rows.where(f"{key} IN ({listed})").selectExpr(place, "*")
+    chosen = materialized(rows.where(drawn(rows, key, size, seed)))
+    if not in_draw_order:
+        return with_positions(chosen, key, position)[0]
     # A second lot spreads the winners evenly over all 64 bits again, about a thousand of them to a bucket.
-    shuffled = sample(rows, key, size, seed).selectExpr("*", f"xxhash64({lot(key, seed)}) AS turn")
-    shuffled = materialized(shuffled.hint("rebalance"))
-    placed, _ = with_positions(shuffled, "turn", "new_position", bucket_bits=63 - (size >> 11).bit_length())
-    return placed.drop("turn")
+    shuffled = chosen.selectExpr("*", f"xxhash64({lot(key, seed)}) AS turn")
+    return with_positions(shuffled, "turn", position, bucket_bits=63 - (size >> 11).bit_length())[0].drop("turn")
 
 
 def sample_axis(spark: SparkSession, length: int, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` of the positions 0 to ``length`` - 1, as ``col_index`` with an ascending ``new_col``."""
-    positions = spark.range(length).toDF("col_index")
-    return with_positions(sample(positions, "col_index", size, seed), "col_index", "new_col", bucket_bits=16)[0]
+    return sample(spark.range(length).toDF("col_index"), "col_index", size, seed, "new_col")
 
 
 def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int) -> DataFrame:

@@ -15,17 +15,27 @@ from broadloom.operators.moments import Moments, pair_up
 
 def column_counts(matrix: Matrix) -> DataFrame:
     """``nnz`` for each ``col_index`` that has a non-zero value."""
-    listed = matrix.rows.selectExpr("explode(indices) AS col_index")
-    return listed.groupBy("col_index").agg(F.expr("count(1) AS nnz"))
+    return matrix.entries().groupBy("col_index").agg(F.expr("count(1) AS nnz"))
 
 
 def column_profile(matrix: Matrix) -> DataFrame:
     """``nnz``, ``mean``, ``variance``, ``min_value`` and ``max_value`` of every column, zeros included."""
     n = matrix.rows.count()
     listed = (
-        matrix.rows.select(sparse.entries())
+        matrix.entries()
         .groupBy("col_index")
-        .agg(*map(F.expr, ["count(1) AS nnz", "avg(value) AS m", "var_pop(value) AS v", "min(value) AS low", "max(value) AS high"]))
+        .agg(
+            *map(
+                F.expr,
+                [
+                    "count(1) AS nnz",
+                    "avg(value) AS m",
+                    "var_pop(value) AS v",
+                    "min(value) AS low",
+                    "max(value) AS high",
+                ],
+            )
+        )
     )
     every_column = matrix.rows.sparkSession.range(matrix.width).selectExpr("int(id) AS col_index")
     return every_column.join(listed, "col_index", "left").fillna(0).selectExpr(
@@ -40,8 +50,9 @@ def column_profile(matrix: Matrix) -> DataFrame:
 
 def row_profile(matrix: Matrix) -> DataFrame:
     """Each row's label columns with its ``nnz``, ``total`` and Euclidean ``norm``."""
-    measures = {"nnz": F.size("values"), "total": vectors.total("values"), "norm": vectors.norm("values")}
-    return matrix.rows.withColumns(measures).drop("indices", "values")
+    non_zeros = matrix.rows.selectExpr(*matrix.label_columns, f"{sparse.NON_ZEROS} AS vals")
+    measures = {"nnz": F.size("vals"), "total": vectors.total("vals"), "norm": vectors.norm("vals")}
+    return non_zeros.withColumns(measures).drop("vals")
 
 
 def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
@@ -52,7 +63,7 @@ def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
 
 def block_quantiles(matrix: Matrix, block_width: int, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
     """Percentiles of each block's non-zero values, within 1 / ``accuracy`` of rank, and their exact count."""
-    listed = matrix.rows.select(sparse.entries()).selectExpr(f"int(col_index DIV {block_width}) AS block_id", "value")
+    listed = matrix.entries().selectExpr(f"int(col_index DIV {block_width}) AS block_id", "value")
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     sketched = listed.groupBy("block_id").agg(
         F.expr("count(1) AS nnz"), F.expr(f"percentile_approx(value, array({fractions}), {accuracy}) AS found")

@@ -7,7 +7,7 @@ from broadloom.matrix import Matrix
 from broadloom.operators.keyed import join_lookup, top_per_group
 from broadloom.operators.positions import with_positions
 
-_MEASUREMENT = ("arrival_id", "measured_at", "indices", "values")
+_MEASUREMENT = ("arrival_id", "measured_at", "indices", "vals")
 
 
 def newest_per_cell(arrivals: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def newest_per_cell(arrivals: DataFrame) -> DataFrame:
 def mergeable(matrix: Matrix) -> Matrix:
     """A matrix with the columns in which ``merge_measurements`` records where each row's values came from."""
     unmerged = ("'kept' AS origin", "bigint(NULL) AS arrival_id", "CAST(NULL AS TIMESTAMP_NTZ) AS measured_at")
-    return matrix.with_rows(matrix.rows.selectExpr("*", *unmerged))
+    compact = matrix.compact()
+    return compact.with_rows(compact.rows.selectExpr("*", *unmerged))
 
 
 def merge_measurements(stored: Matrix, arrivals: Matrix, next_row: int) -> tuple[Matrix, int]:
@@ -30,7 +31,7 @@ def merge_measurements(stored: Matrix, arrivals: Matrix, next_row: int) -> tuple
     """
     if stored.width != arrivals.width:
         raise ValueError(f"cannot merge rows of {arrivals.width} columns into a matrix of {stored.width}")
-    winners = materialized(newest_per_cell(arrivals.rows))
+    winners = materialized(newest_per_cell(arrivals.compact().rows))
     offers = winners.selectExpr("cell_id", *(f"{name} AS new_{name}" for name in _MEASUREMENT))
     is_newer = """new_arrival_id IS NOT NULL
         AND (new_measured_at AS measured_at, new_arrival_id AS arrival_id) > (measured_at, arrival_id) AS replaced"""

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from broadloom.kernels.batches import Entries, flat, stacked
+from broadloom.kernels.batches import flat, stacked
 from broadloom.kernels.eigen import leading_eigenpairs, oriented
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockAxes
 from broadloom.matrix import Blocking, Matrix
 from broadloom.operators.axes import AXES_SCHEMA, Axes, axes_batch
@@ -24,9 +25,8 @@ RANK_TOLERANCE = 1e-13
 def _column_summary(passes: Passes, width: int) -> tuple[int, np.ndarray, float]:
     """The number of rows, the column means and the centred sum of squares of all columns together."""
 
-    def sums(batch: pa.RecordBatch) -> np.ndarray:
-        entries = Entries.of(batch)
-        return np.r_[len(batch), entries.values @ entries.values, entries.column_sums(entries.values, width)]
+    def sums(entries: Entries) -> np.ndarray:
+        return np.r_[entries.n_rows, entries.values @ entries.values, entries.column_sums(entries.values, width)]
 
     totals = passes.total(sums, width + 2)
     n_rows, squares = int(totals[0]), totals[1]
@@ -36,10 +36,7 @@ def _column_summary(passes: Passes, width: int) -> tuple[int, np.ndarray, float]
 
 
 def _scatter_times(passes: Passes, centre: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    def kernel(batch: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
-        return Entries.of(batch).scatter_times(vectors, centre)
-
-    return lambda vectors: passes.sum(kernel, vectors, len(centre))
+    return lambda vectors: passes.sum(lambda some, entries: entries.scatter_times(some, centre), vectors, len(centre))
 
 
 def _as_axes(spark: SparkSession, fitted: BlockAxes) -> Axes:
@@ -61,14 +58,16 @@ def singular_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_pa
     Raises ``NotConverged`` if ``max_passes`` do not reach it.
     """
     _check_count(matrix, count)
-    with passes_over(matrix.rows, "indices", "values") as passes:
+    with passes_over(matrix) as passes:
         n_rows, means, spread = _column_summary(passes, matrix.width)
         times = _scatter_times(passes, np.zeros(matrix.width))
         values, vectors = leading_eigenpairs(
             times, matrix.width, count, tolerance=tolerance, max_steps=max_passes, spare=6, seed=seed
         )
     in_rank = values > RANK_TOLERANCE * values[0]
-    fitted = BlockAxes(n_rows, means, spread / max(n_rows - 1, 1), values * in_rank, oriented(vectors * in_rank[:, None]))
+    fitted = BlockAxes(
+        n_rows, means, spread / max(n_rows - 1, 1), values * in_rank, oriented(vectors * in_rank[:, None])
+    )
     return _as_axes(matrix.rows.sparkSession, fitted)
 
 
@@ -99,7 +98,7 @@ def updated_axes(earlier: Axes | None, rows: Matrix, count: int, *, tolerance: f
 def _updated(before: BlockAxes | None, matrix: Matrix, count: int, tolerance: float, max_passes: int, seed: int):
     _check_count(matrix, count)
     before = before or BlockAxes(0, np.zeros(matrix.width), 0.0, np.zeros(0), np.zeros((0, matrix.width)))
-    with passes_over(matrix.rows, "indices", "values") as passes:
+    with passes_over(matrix) as passes:
         new_rows, new_means, new_spread = _column_summary(passes, matrix.width)
         n_rows, gap = before.n_rows + new_rows, new_means - before.means
         new_share = new_rows / max(n_rows, 1)

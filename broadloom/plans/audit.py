@@ -1,11 +1,11 @@
 """Checks and profiles to run on the matrices before anything is fitted."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadloom.cluster import materialized, run_together
+from broadloom.cluster import materialized
 from broadloom.functions import sparse
 from broadloom.operators import labels, statistics
 from broadloom.operators.keyed import join_lookup
@@ -16,15 +16,6 @@ from broadloom.sources.tables import Output
 INPUTS = ("train_inputs", "test_inputs")
 
 
-def per_dataset(spark: SparkSession, names: Iterable[str], report: Callable[[str], DataFrame]) -> DataFrame:
-    """Prepare a report on each table side by side, and stack the reports under a leading ``dataset`` column."""
-
-    def named(name: str) -> DataFrame:
-        return report(name).selectExpr(f"'{name}' AS dataset", "*")
-
-    return reduce(DataFrame.union, run_together(spark, *(partial(named, name) for name in names)))
-
-
 def validate_matrices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False, mode: str = "error"
 ) -> DataFrame:
@@ -40,7 +31,7 @@ def validate_matrices(
         study.check_schema(AXIS_OF[name])
         return out.store(name, study.matrix(name).rejects().hint("rebalance")).select("row_index", "cell_id", "reason")
 
-    bad = per_dataset(spark, MATRICES, quarantined)
+    bad = study.per_dataset(MATRICES, quarantined)
     if strict and (count := bad.count()):
         raise ValueError(f"{count} rows are unusable; they are listed under {out.folder}")
     return bad
@@ -59,7 +50,7 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     def shape(name: str) -> DataFrame:
         raw = study.matrix(name)
         counted = raw.rows.withColumn("well_formed", sparse.usable(raw.width, finite=False)).selectExpr(
-            "row_index", "if(well_formed, size(array_remove(vals, 0F)), NULL) AS n"
+            "row_index", f"if(well_formed, size({sparse.NON_ZEROS}), NULL) AS n"
         )
         return counted.selectExpr(
             "coalesce(max(row_index) + 1, 0) AS num_rows",
@@ -71,7 +62,7 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
             f"try_divide(sum(n), count(n) * {raw.width}D) AS density",
         )
 
-    return per_dataset(spark, MATRICES, shape)
+    return study.per_dataset(MATRICES, shape)
 
 
 def axis_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +86,15 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         labelled = study.with_labels(measures, axis, "col_index", spread_by="col_index")
         return labelled.selectExpr("col_index", f"{LABEL_OF[axis]} AS label", *measures.columns[1:])
 
-    return per_dataset(spark, ("train_inputs", "train_targets"), profile)
+    return study.per_dataset(("train_inputs", "train_targets"), profile)
 
 
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every clean cell next to its donor's median non-zero count, to spot empty cells and clumps."""
     study = Study(spark, data_dir)
-    profiles = materialized(per_dataset(spark, INPUTS, lambda name: statistics.row_profile(study.clean(name, "donor_id"))))
+    profiles = materialized(
+        study.per_dataset(INPUTS, lambda name: statistics.row_profile(study.clean(name, "donor_id")))
+    )
     medians = materialized(statistics.group_medians(profiles, "donor_id", "nnz", "donor_median_nnz"))
     return join_lookup(profiles, medians, "donor_id", "row_index").drop("donor_id")
 
@@ -111,5 +104,7 @@ def value_quantiles(
 ) -> DataFrame:
     """Approximate the percentiles of each block's non-zero values, to compare training and test cells cheaply."""
     study = Study(spark, data_dir)
-    quantiles = per_dataset(spark, INPUTS, lambda name: statistics.block_quantiles(study.clean(name), block_width, percents))
+    quantiles = study.per_dataset(
+        INPUTS, lambda name: statistics.block_quantiles(study.clean(name), block_width, percents)
+    )
     return quantiles.select("dataset", "block_id", "percent", "nnz", "value")

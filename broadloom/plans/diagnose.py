@@ -43,7 +43,9 @@ def _leading_axes(matrix: Matrix, block_width: int) -> Axes:
 
 
 def _variance_along(matrix: Matrix, axes: Axes, name: str) -> DataFrame:
-    return statistics.feature_profile(project(matrix, axes)).selectExpr("feature_index AS block_id", f"variance AS {name}")
+    return statistics.feature_profile(project(matrix, axes)).selectExpr(
+        "feature_index AS block_id", f"variance AS {name}"
+    )
 
 
 def train_test_axis_agreement(spark: SparkSession, data_dir: str, *, block_width: int = PEAK_BLOCK) -> DataFrame:
@@ -53,7 +55,9 @@ def train_test_axis_agreement(spark: SparkSession, data_dir: str, *, block_width
     """
     study = Study(spark, data_dir)
     train, test = study.clean("train_inputs"), study.clean("test_inputs")
-    train_axes, test_axes = run_together(spark, *(partial(_leading_axes, matrix, block_width) for matrix in (train, test)))
+    train_axes, test_axes = run_together(
+        spark, *(partial(_leading_axes, matrix, block_width) for matrix in (train, test))
+    )
     both = test_axes.table.join(train_axes.table.selectExpr("block_id", "loadings AS trained"), "block_id")
     cosine = "aggregate(zip_with(loadings, trained, (a, b) -> a * b), 0D, (sum, product) -> sum + product)"
     return both.join(_variance_along(test, train_axes, "shared_variance"), "block_id").selectExpr(
@@ -65,10 +69,16 @@ def train_test_axis_agreement(spark: SparkSession, data_dir: str, *, block_width
     )
 
 
-def block_width_sweep(spark: SparkSession, data_dir: str, *, block_widths: Sequence[int] = (500, 1000, 2000, 4000)) -> DataFrame:
+def block_width_sweep(
+    spark: SparkSession, data_dir: str, *, block_widths: Sequence[int] = (500, 1000, 2000, 4000)
+) -> DataFrame:
     """Compare block widths by how many features they give and how much variance those features keep."""
     blocks = leading_variances(Study(spark, data_dir).clean("train_inputs"), block_widths)
-    measures = ["int(count(1)) AS n_features", "sum(eigenvalue) AS kept_variance", "sum(total_variance) AS total_variance"]
+    measures = [
+        "int(count(1)) AS n_features",
+        "sum(eigenvalue) AS kept_variance",
+        "sum(total_variance) AS total_variance",
+    ]
     totals = blocks.groupBy("block_width").agg(*map(F.expr, measures))
     return totals.selectExpr("*", "kept_variance / nullif(total_variance, 0) AS kept_share")
 

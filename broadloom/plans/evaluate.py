@@ -13,7 +13,7 @@ from broadloom.plans.study import HELD_OUT, LISTED_GENES, PEAK_BLOCK, SEED, Stud
 from broadloom.sources.stored import store_network
 from broadloom.sources.tables import Output
 
-MEASURED = "values[array_position(indices, target_index) - 1]"
+MEASURED = "vals[array_position(indices, target_index) - 1]"
 
 
 def holdout_gene_errors(spark: SparkSession, data_dir: str, *, block_width: int = PEAK_BLOCK) -> DataFrame:

@@ -14,11 +14,15 @@ from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, SEED, Study
 from broadloom.sources.tables import Output
 
 
-def peak_gene_correlation(spark: SparkSession, data_dir: str, *, genes: Sequence[int] = LISTED_GENES, count: int = 20) -> DataFrame:
+def peak_gene_correlation(
+    spark: SparkSession, data_dir: str, *, genes: Sequence[int] = LISTED_GENES, count: int = 20
+) -> DataFrame:
     """Find the peaks whose accessibility correlates most strongly, either way, with each listed gene."""
     study = Study(spark, data_dir)
     correlations = column_correlations(study.clean("train_inputs"), study.clean("train_targets"), genes)
-    best = top_per_group(correlations, "target_index", f"round(abs(correlation), {RANK_DECIMALS}) DESC, col_index", count)
+    best = top_per_group(
+        correlations, "target_index", f"round(abs(correlation), {RANK_DECIMALS}) DESC, col_index", count
+    )
     labelled = study.with_labels(best, "peaks", "col_index", "target_index")
     return labelled.select("target_index", "rank", "col_index", "coordinate", "correlation")
 
@@ -31,7 +35,7 @@ def nearest_train_cells(
     pairs = study.pairs([gene])
     pairs = pairs.with_rows(materialized(pairs.rows))
     nearest = nearest_neighbours(study.features("test_inputs"), pairs.features, count)
-    expression = pairs.rows.selectExpr("row_index AS neighbour", "values[0] AS target")
+    expression = pairs.rows.selectExpr("row_index AS neighbour", "vals[0] AS target")
     found = join_lookup(nearest, expression, "neighbour", "row_index")
     return found.selectExpr("row_index", "rank", "neighbour AS train_row_index", "distance", "target")
 

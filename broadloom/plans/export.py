@@ -1,8 +1,10 @@
 """Jobs that store a matrix, or a sample of it, in the layouts that other tools read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from broadloom.cluster import materialized, run_together
+from broadloom.cluster import run_together
 from broadloom.matrix import Matrix
 from broadloom.operators import csc, layout, sampling
 from broadloom.plans.study import PEAK_BLOCK, SEED, Study
@@ -19,16 +21,15 @@ def sampled_submatrix(study: Study, name: str, n_rows: int, n_cols: int, seed: i
     """
     matrix, axis = study.matrix(name).well_formed().keeping("row_index", "cell_id"), AXIS_OF[name]
 
-    def draw_rows() -> Matrix:
-        drawn = materialized(sampling.sample(matrix.rows, "row_index", n_rows, seed).hint("rebalance"))
-        return layout.renumber_rows(matrix.with_rows(drawn))[0]
-
     def draw_columns() -> DataFrame:
-        drawn = study.with_labels(sampling.sample_axis(study.spark, matrix.width, n_cols, seed), axis, "col_index", "new_col")
-        return materialized(drawn.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label"))
+        drawn = study.with_labels(
+            sampling.sample_axis(study.spark, matrix.width, n_cols, seed), axis, "col_index", "new_col"
+        )
+        return drawn.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label")
 
+    draw_rows = partial(sampling.sample, matrix.rows, "row_index", n_rows, seed, "new_row")
     rows, columns = run_together(study.spark, draw_rows, draw_columns)
-    return layout.select_columns(rows, columns, n_cols), columns
+    return layout.select_columns(matrix.with_rows(rows), columns, n_cols), columns
 
 
 def export_input_subset(
@@ -104,4 +105,6 @@ def export_csc_tiles(
 ) -> DataFrame:
     """Export a whole matrix as compressed sparse column records of bounded size, with its label lists."""
     study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"csc_tiles/{name}", mode)
-    return csc_files.write_tiles(out, study.matrix(name).well_formed(), study.labels(AXIS_OF[name]), band_rows, block_width)
+    return csc_files.write_tiles(
+        out, study.matrix(name).well_formed(), study.labels(AXIS_OF[name]), band_rows, block_width
+    )

@@ -25,7 +25,9 @@ def load_labelled(
     matrix on the same columns, must agree. ``reading`` is passed to ``DenseArray.matrix``.
     """
     if row_labels.shape + column_labels.shape != values.shape:
-        raise ValueError(f"labels of shapes {row_labels.shape} and {column_labels.shape} do not fit a matrix of {values.shape}")
+        raise ValueError(
+            f"labels of shapes {row_labels.shape} and {column_labels.shape} do not fit a matrix of {values.shape}"
+        )
     axis = AXIS_OF[name]
     columns = column_labels.labels().toDF("col_index", LABEL_OF[axis])
     if out.mode == "overwrite" or not out.table(axis).finished:
@@ -34,9 +36,13 @@ def load_labelled(
         present = out.table(axis).read()
         if not columns.exceptAll(present).union(present.exceptAll(columns)).isEmpty():
             raise ValueError(f"the column labels of {name} differ from the stored {axis}")
-    rows = values.matrix(**reading).rows.hint("merge").join(row_labels.labels().toDF("row_index", "cell_id"), "row_index")
+    rows = values.matrix(**reading).rows.hint("merge").join(
+        row_labels.labels().toDF("row_index", "cell_id"), "row_index"
+    )
     unknown_donor = ["bigint(NULL) AS donor_id"] if axis == "peaks" else []
-    return out.store(name, rows.selectExpr("row_index", "cell_id", *unknown_donor, "indices", "vals")), out.table(axis).read()
+    return out.store(
+        name, rows.selectExpr("row_index", "cell_id", *unknown_donor, "indices", "vals")
+    ), out.table(axis).read()
 
 
 def ingest_npy(
@@ -51,7 +57,9 @@ def ingest_npy(
     mode: str = "error",
 ) -> DataFrame:
     """Load a dense matrix and its two label lists, each given as a pattern of ``.npy`` files, into a data folder."""
-    arrays = run_together(spark, *(partial(DenseArray.open, spark, files) for files in (values, row_labels, column_labels)))
+    arrays = run_together(
+        spark, *(partial(DenseArray.open, spark, files) for files in (values, row_labels, column_labels))
+    )
     return load_labelled(Output.of(spark, out_dir, mode=mode), name, *arrays, sparse=sparse)[0]
 
 
@@ -67,7 +75,9 @@ def ingest_hdf5(
 def import_tiles(spark: SparkSession, tiles_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
     """Rebuild labelled sparse rows from exported compressed sparse column tiles; a damaged tile is an error."""
     matrix = csc_files.read_tiles(Output(spark, tiles_dir))
-    return store_matrix(Output.of(spark, out_dir, "imported", mode), "matrix", matrix).sized_rows("row_index", "cell_id")
+    return store_matrix(
+        Output.of(spark, out_dir, "imported", mode), "matrix", matrix
+    ).sparse_vectors("row_index", "cell_id")
 
 
 def compact_batches(
@@ -82,10 +92,12 @@ def compact_batches(
     """Merge a tree of ``subset_<n>`` folders into one matrix table, restoring positions from the folder names."""
     matrix = read_batch_folders(spark, batches_dir, inside, mllib_vectors)
     compact = matrix.with_rows(matrix.rows.hint("rebalance", "row_index"))
-    return store_matrix(Output.of(spark, out_dir, "compacted", mode), "matrix", compact).sized_rows("row_index")
+    return store_matrix(Output.of(spark, out_dir, "compacted", mode), "matrix", compact).sparse_vectors("row_index")
 
 
-def assemble_features(spark: SparkSession, scores_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
+def assemble_features(
+    spark: SparkSession, scores_dir: str, out_dir: str | None = None, *, mode: str = "error"
+) -> DataFrame:
     """Concatenate stored block scores into one vector per cell, keeping the cells that every block has."""
     features = assemble_block_scores(Table(spark, scores_dir))
     return store_features(Output.of(spark, out_dir, "assembled", mode), "features", features).rows

@@ -10,7 +10,6 @@ from broadloom.operators.axes import Axes, project, project_features
 from broadloom.operators.block_pca import BlockScatter, fit_block_axes
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.layout import concat_features, split_scores
-from broadloom.plans.audit import per_dataset
 from broadloom.plans.study import GENE_AXES, GENE_BLOCK, PEAK_AXES, PEAK_BLOCK, SEED, Study
 from broadloom.sources.stored import load_axes, store_axes, store_block_scores, store_features
 from broadloom.sources.tables import Output, Table
@@ -86,14 +85,18 @@ def reduce_test_inputs(
     return reduce_matrix(Study(spark, data_dir), "test_inputs", out, block_width, per_block).long()
 
 
-def reduce_all_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mode: str = "resume") -> DataFrame:
+def reduce_all_matrices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mode: str = "resume"
+) -> DataFrame:
     """Run all three reductions side by side, finishing what an earlier run left, and report each stored block."""
     study, out = Study(spark, data_dir), Output.of(spark, out_dir, mode=mode)
 
     def reduced(name: str) -> DataFrame:
         block_width, per_block = REDUCTIONS[name]
         reduce_matrix(study, name, out, block_width, per_block)
-        scores = out.table(f"{name}/block_scores").read().selectExpr("block_number", "posexplode(scores) AS (axis, score)")
+        scores = out.table(f"{name}/block_scores").read().selectExpr(
+            "block_number", "posexplode(scores) AS (axis, score)"
+        )
         per_axis = scores.groupBy("block_number", "axis").agg(F.expr("count(1) AS n"), F.expr("var_samp(score) AS v"))
         measures = ["max(n) AS n_rows", "int(count(1)) AS n_scores", "sum(v) AS score_variance"]
         return per_axis.groupBy("block_number").agg(*map(F.expr, measures)).selectExpr(
@@ -103,7 +106,7 @@ def reduce_all_matrices(spark: SparkSession, data_dir: str, out_dir: str | None
             "* EXCEPT (block_number)",
         )
 
-    return per_dataset(spark, REDUCTIONS, reduced)
+    return study.per_dataset(REDUCTIONS, reduced)
 
 
 def block_pca_model(
@@ -180,7 +183,9 @@ def truncated_svd(
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
     matrix = Study(spark, data_dir).clean("train_inputs")
-    axes = store_axes(Output.of(spark, out_dir, "truncated_svd", mode), "axes", whole_matrix.singular_axes(matrix, components))
+    axes = store_axes(
+        Output.of(spark, out_dir, "truncated_svd", mode), "axes", whole_matrix.singular_axes(matrix, components)
+    )
     return _scores_with(project(matrix, axes), axes, "sqrt(eigenvalue) AS singular_value")
 
 
@@ -212,6 +217,8 @@ def global_pca(
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
     matrix = Study(spark, data_dir).clean("train_targets")
-    axes = store_axes(Output.of(spark, out_dir, "global_pca", mode), "axes", whole_matrix.principal_axes(matrix, components))
+    axes = store_axes(
+        Output.of(spark, out_dir, "global_pca", mode), "axes", whole_matrix.principal_axes(matrix, components)
+    )
     explained = "eigenvalue / nullif(total_variance, 0) AS explained_variance"
     return _scores_with(project(matrix, axes), axes, "eigenvalue", explained)

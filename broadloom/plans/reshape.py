@@ -27,8 +27,8 @@ def matrix_scan_rows(
     if start is None or end is None:
         low, high = raw.rows.selectExpr("coalesce(min(row_index), 0)", "coalesce(max(row_index), 0)").first()
         start, end = (low + high) // 2 if start is None else start, high + 1 if end is None else end
-    rows = layout.row_range(raw.well_formed(), start, end).rows
-    return rows.selectExpr("row_index", f"row_index - ({start}) AS local_index", "cell_id", "indices", "values")
+    part = layout.row_range(raw.well_formed(), start, end)
+    return part.sparse_vectors("row_index", f"row_index - ({start}) AS local_index", "cell_id").drop("size")
 
 
 def matrix_scan_columns(
@@ -51,7 +51,7 @@ def target_columns(spark: SparkSession, data_dir: str, *, genes: Sequence[int] =
 def nonzero_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the expression matrix into a long table of its non-zero entries with cell and gene labels."""
     study = Study(spark, data_dir)
-    labelled = study.with_labels(layout.entries(study.matrix("train_targets").well_formed()), "genes", "col_index")
+    labelled = study.with_labels(study.matrix("train_targets").well_formed().entries(), "genes", "col_index")
     return labelled.select("row_index", "col_index", "cell_id", "gene_id", "value")
 
 
@@ -70,7 +70,7 @@ def stack_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     study = Study(spark, data_dir)
     stacked = layout.stack({name: study.clean(name, "cell_id", "donor_id") for name in ("train_inputs", "test_inputs")})
     stored = store_matrix(Output.of(spark, out_dir, "stacked", mode), "matrix", stacked)
-    return stored.rows.selectExpr("new_row", "dataset", "row_index", "cell_id", "size(values) AS nnz")
+    return stored.rows.selectExpr("new_row", "dataset", "row_index", "cell_id", "size(vals) AS nnz")
 
 
 def _narrowed(out: Output, matrix: Matrix, peaks: DataFrame) -> Matrix:
@@ -99,7 +99,7 @@ def submatrix_by_label(
         donor = sizes.selectExpr("min_by(donor_id, struct(-count, donor_id))").first()[0]
     cells = matrix.where(F.col("donor_id") == F.lit(donor)).keeping("row_index", "cell_id")
     peaks = study.table("peaks").where(F.col("coordinate").startswith(f"{chromosome}:"))
-    return _narrowed(out, layout.renumber_rows(cells)[0], peaks).sized_rows("new_row", "row_index", "cell_id")
+    return _narrowed(out, layout.renumber_rows(cells)[0], peaks).sparse_vectors("new_row", "row_index", "cell_id")
 
 
 def prune_matrix(
@@ -113,8 +113,8 @@ def prune_matrix(
     matrix = study.clean("train_inputs")
     frequent = column_counts(matrix).where(f"nnz >= {min_rows}").drop("nnz")
     narrowed = _narrowed(out, matrix, materialized(study.with_labels(frequent, "peaks", "col_index", "col_index")))
-    occupied = narrowed.where("size(values) > 0")
-    return layout.renumber_rows(occupied)[0].sized_rows("new_row", "row_index")
+    occupied = narrowed.where("size(vals) > 0")
+    return layout.renumber_rows(occupied)[0].sparse_vectors("new_row", "row_index")
 
 
 def merge_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,5 +133,5 @@ def merge_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             table.write(upsert.mergeable(start.clean()).rows, properties={"width": start.width, "next_row": next_row})
         merged, next_row = upsert.merge_measurements(load_matrix(table), arrivals.clean(), table.properties["next_row"])
         table.write(merged.rows, properties={"width": merged.width, "next_row": next_row})
-    measures = {"nnz": F.size("values"), "total": vectors.total("values")}
+    measures = {"nnz": F.size("vals"), "total": vectors.total("vals")}
     return table.read().withColumns(measures).select("row_index", "cell_id", "origin", "arrival_id", *measures)

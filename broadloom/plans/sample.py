@@ -20,8 +20,8 @@ def sample_rows(
 ) -> DataFrame:
     """Draw exactly ``n_rows`` well-formed rows at full width, numbered in the order they were drawn."""
     matrix = Study(spark, data_dir).matrix(name).well_formed().keeping("row_index")
-    drawn = sampling.sample_in_draw_order(matrix.rows, "row_index", n_rows, seed)
-    return matrix.with_rows(drawn).sized_rows("int(new_position) AS new_position", "row_index")
+    drawn = sampling.sample(matrix.rows, "row_index", n_rows, seed, "new_position", in_draw_order=True)
+    return matrix.with_rows(drawn).sparse_vectors("int(new_position) AS new_position", "row_index")
 
 
 def sample_paired_cells(
@@ -41,8 +41,8 @@ def sample_paired_cells(
         return store_matrix(out, name, matrix.with_rows(rows)).rows
 
     inputs, targets = run_together(spark, *(partial(stored, *named) for named in matrices.items()))
-    left = inputs.selectExpr("new_row", f"{n_pairs}L AS n_pairs", "row_index", "cell_id", "size(values) AS input_nnz")
-    return left.join(targets.selectExpr("new_row", "size(values) AS target_nnz"), "new_row")
+    left = inputs.selectExpr("new_row", f"{n_pairs}L AS n_pairs", "row_index", "cell_id", "size(vals) AS input_nnz")
+    return left.join(targets.selectExpr("new_row", "size(vals) AS target_nnz"), "new_row")
 
 
 def sample_rows_per_donor(
@@ -58,7 +58,9 @@ def sample_rows_per_donor(
     matrix = Study(spark, data_dir).clean("train_inputs", "cell_id", "donor_id")
     keys = materialized(matrix.rows.select("donor_id", "row_index").where("donor_id IS NOT NULL"))
     sizes = keys.groupBy("donor_id").agg(F.expr("count(1) AS donor_rows"))
-    drawn = materialized(sampling.sample_per_group(keys, "donor_id", "row_index", per_donor, seed).join(sizes, "donor_id"))
+    drawn = materialized(
+        sampling.sample_per_group(keys, "donor_id", "row_index", per_donor, seed).join(sizes, "donor_id")
+    )
     rows = join_lookup(matrix.rows, drawn.drop("donor_id"), "row_index", "row_index", "inner").hint("rebalance")
     stored = store_matrix(Output.of(spark, out_dir, "donor_sample", mode), "train_inputs", matrix.with_rows(rows))
     return stored.rows.select("donor_id", "draw", "donor_rows", "row_index", "cell_id")

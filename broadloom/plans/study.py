@@ -1,12 +1,12 @@
 """The standard settings, and the steps that most jobs begin with."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from broadloom.cluster import meanwhile
+from broadloom.cluster import meanwhile, run_together
 from broadloom.matrix import Features, Matrix
 from broadloom.operators.axes import Axes, project
 from broadloom.operators.block_pca import fit_block_axes
@@ -49,6 +49,14 @@ class Study(Catalog):
 
         return meanwhile(self.spark, *(partial(write, name) for name in names))
 
+    def per_dataset(self, names: Iterable[str], report: Callable[[str], DataFrame]) -> DataFrame:
+        """Prepare a report on each table side by side, and stack the reports under a leading ``dataset`` column."""
+
+        def named(name: str) -> DataFrame:
+            return report(name).selectExpr(f"'{name}' AS dataset", "*")
+
+        return reduce(DataFrame.union, run_together(self.spark, *(partial(named, name) for name in names)))
+
     @cached_property
     def axes(self) -> Axes:
         """The block axes of all clean training inputs."""

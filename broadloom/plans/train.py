@@ -24,12 +24,14 @@ def training_set(
 ) -> DataFrame:
     """Store each pair's feature vector with one gene's expression, as a training table for any learner."""
     pairs = Study(spark, data_dir, block_width).pairs([gene])
-    table = pairs.features.with_rows(pairs.rows.selectExpr("row_index", "features", "values[0] AS target"))
+    table = pairs.features.with_rows(pairs.rows.selectExpr("row_index", "features", "vals[0] AS target"))
     stored = store_features(Output.of(spark, out_dir, "training_sets", mode), f"gene_{gene}", table)
     return stored.long().select("row_index", "feature_index", "value", "target")
 
 
-def fit_one_gene(spark: SparkSession, data_dir: str, *, gene: int = LISTED_GENES[0], block_width: int = PEAK_BLOCK) -> DataFrame:
+def fit_one_gene(
+    spark: SparkSession, data_dir: str, *, gene: int = LISTED_GENES[0], block_width: int = PEAK_BLOCK
+) -> DataFrame:
     """Fit one gene and report its coefficients, their standard errors and how well the model fits."""
     return regression.fit_report(Moments.of(Study(spark, data_dir, block_width).pairs([gene]))).drop("target_index")
 
@@ -49,11 +51,15 @@ def fit_all_genes(
     """
     out = Output.of(spark, out_dir, "gene_models", "resume")
     fitted = regression.fit_linear(Moments.of(Study(spark, data_dir, block_width, out).pairs(genes)))
-    return regression.terms(merge_models(out.table("models"), fitted).table).select("target_index", "term", "coefficient")
+    return regression.terms(merge_models(out.table("models"), fitted).table).select(
+        "target_index", "term", "coefficient"
+    )
 
 
 def fit_genes_per_donor(
-    spark: SparkSession, data_dir: str, *, genes: Sequence[int] = LISTED_GENES, min_rows: int = 10, block_width: int = PEAK_BLOCK
+    spark: SparkSession, data_dir: str, *, genes: Sequence[
+        int
+    ] = LISTED_GENES, min_rows: int = 10, block_width: int = PEAK_BLOCK
 ) -> DataFrame:
     """Fit the listed genes for each donor on shared axes. Under ``min_rows`` pairs, coefficients are null."""
     pairs = Study(spark, data_dir, block_width).pairs(genes, "donor_id").where("donor_id IS NOT NULL")
@@ -62,7 +68,9 @@ def fit_genes_per_donor(
     )
 
 
-def lasso_on_peaks(spark: SparkSession, data_dir: str, *, gene: int = LISTED_GENES[0], penalty: float = 0.1) -> DataFrame:
+def lasso_on_peaks(
+    spark: SparkSession, data_dir: str, *, gene: int = LISTED_GENES[0], penalty: float = 0.1
+) -> DataFrame:
     """Fit one gene directly on all raw peaks with a sparsity penalty, to name the few peaks that predict it."""
     study = Study(spark, data_dir)
     inputs = study.clean("train_inputs")

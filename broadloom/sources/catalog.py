@@ -5,6 +5,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from broadloom.files import escaped
 from broadloom.matrix import RawMatrix
 from broadloom.operators.keyed import join_lookup
 from broadloom.sources.tables import Table
@@ -41,7 +42,7 @@ class Catalog:
 
     def _paths(self, name: str) -> list[str]:
         ingested = Table(self.spark, f"{self.folder}/{name}").current()
-        return [version.folder for version in ingested] or [f"{self.folder}/{name}.parquet"]
+        return [escaped(version.folder) for version in ingested] or [escaped(f"{self.folder}/{name}.parquet")]
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))

@@ -10,14 +10,12 @@ from broadloom.operators import csc
 from broadloom.operators.layout import renumber_rows
 from broadloom.sources.tables import Output, Table
 
-COLUMNS_PER_SHELF = 1000
-
 
 def write_columns(out: Output, name: str, segments: DataFrame) -> DataFrame:
     """Store column segments in order, a range of columns to a folder, and return them as read back."""
-    shelved = segments.selectExpr("*", f"col_index DIV {COLUMNS_PER_SHELF} AS shelf").hint("rebalance", "shelf")
+    shelved = segments.selectExpr("*", f"col_index DIV {csc.TASK_COLUMNS} AS shelf")
     ordered = shelved.sortWithinPartitions("shelf", "col_index", "segment")
-    return out.store(name, ordered, {"shelf_columns": COLUMNS_PER_SHELF}, partition_by=["shelf"]).drop("shelf")
+    return out.store(name, ordered, {"shelf_columns": csc.TASK_COLUMNS}, partition_by=["shelf"]).drop("shelf")
 
 
 def read_column(table: Table, col_index: int) -> DataFrame:
@@ -33,7 +31,9 @@ def write_tiles(out: Output, matrix: Matrix, column_labels: DataFrame, band_rows
     """
     numbered, _ = renumber_rows(matrix.keeping("row_index", "cell_id"))
     bands = csc.pack_labels(numbered.rows, "new_row", band_rows, "band", source_rows="row_index", cell_ids="cell_id")
-    blocks = csc.pack_labels(column_labels.toDF("col_index", "label"), "col_index", block_width, "block_id", labels="label")
+    blocks = csc.pack_labels(
+        column_labels.toDF("col_index", "label"), "col_index", block_width, "block_id", labels="label"
+    )
     shape = {"width": matrix.width, "block_width": block_width, "band_rows": band_rows}
     tiles, _, _ = run_together(
         out.spark,
@@ -60,13 +60,15 @@ def write_bundle(
     ``n_rows`` rows need ``new_row``, ``row_index`` and ``cell_id``; ``columns`` has ``new_col``, ``col_index`` and
     ``label``. A matrix too large for one record is refused: store that one as tiles.
     """
-    sample = sample.with_rows(materialized(sample.rows))
+    sample = sample.with_rows(materialized(sample.rows.hint("rebalance")))
     row_lists = {row_name: "cell_id", "source_rows": "row_index"}
     column_lists = {column_name: "label", "source_cols": "col_index"}
     tables = {
         f"sparse_matrix({matrix_name})": csc.encode_tiles(sample, n_rows, sample.width).select(*csc.RECORD_COLUMNS),
         f"rows({row_name})": csc.pack_labels(sample.rows, "new_row", n_rows, "band", **row_lists).drop("band"),
-        f"columns({column_name})": csc.pack_labels(columns, "new_col", sample.width, "band", **column_lists).drop("band"),
+        f"columns({column_name})": csc.pack_labels(
+            columns, "new_col", sample.width, "band", **column_lists
+        ).drop("band"),
     }
     stored = run_together(out.spark, *(lambda name=name: out.store(name, tables[name]) for name in tables))
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stored)

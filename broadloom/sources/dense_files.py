@@ -42,7 +42,9 @@ class _NpyArray:
 
     def __init__(self, file: pa.NativeFile):
         headers = np.lib.format
-        read_header = headers.read_array_header_1_0 if headers.read_magic(file) == (1, 0) else headers.read_array_header_2_0
+        read_header = headers.read_array_header_1_0 if headers.read_magic(
+            file
+        ) == (1, 0) else headers.read_array_header_2_0
         self.shape, column_major, self._dtype = read_header(file)
         if column_major or self._dtype.hasobject:
             raise ValueError("only row-major arrays of numbers or fixed-width text can be read in ranges")

@@ -21,7 +21,7 @@ def write_row_batches(out: Output, name: str, matrix: Matrix, batch_size: int, b
     A folder for every small batch would swamp the file system. A reader still finds a batch without a scan: its
     number names the folder, and the sort order leads to the row group.
     """
-    rows = row_batches(matrix, batch_size).sized_rows("row_index", "subset", "dataset_row_index")
+    rows = row_batches(matrix, batch_size).sparse_vectors("row_index", "subset", "dataset_row_index")
     shelf_rows = batch_size * batches_per_shelf
     shelved = rows.selectExpr("*", f"row_index DIV {shelf_rows} AS shelf").repartition("shelf")
     stored = out.store(
@@ -51,10 +51,14 @@ def read_batch_folders(spark: SparkSession, root: str, inside: str = "", mllib_v
     folders = f"{escaped(root.rstrip('/'))}/subset_[0-9]*/{escaped(inside)}"
     position = r"bigint(regexp_extract(_metadata.file_path, r'.*/subset_(\d+)/')) - 1 + dataset_row_index AS row_index"
     if mllib_vectors:
-        stored = reader.schema(StructType().add("dataset_row_index", "long").add("features", VectorUDT())).parquet(folders)
+        stored = reader.schema(
+            StructType().add("dataset_row_index", "long").add("features", VectorUDT())
+        ).parquet(folders)
         rows = stored.selectExpr(position, "features").withColumns(vectors.mllib_parts("features")).drop("features")
     else:
-        stored = reader.schema("dataset_row_index bigint, size int, indices array<int>, values array<double>").parquet(folders)
+        stored = reader.schema(
+            "dataset_row_index bigint, size int, indices array<int>, values array<double>"
+        ).parquet(folders)
         rows = stored.selectExpr(position, "size", "indices", "values AS vals")
 
     claims = rows.groupBy("row_index").agg(*map(F.expr, ["count(1) AS n", "min(size) AS low", "max(size) AS high"]))

@@ -19,11 +19,11 @@ COMPUTED_DOUBLES = {"parquet.enable.dictionary": "false"}
 
 
 def store_matrix(out: Output, name: str, matrix: Matrix) -> Matrix:
-    return matrix.with_rows(out.store(name, matrix.rows, {"width": matrix.width}))
+    return Matrix(out.store(name, matrix.compact().rows, {"width": matrix.width}), matrix.width, is_compact=True)
 
 
 def load_matrix(table: Table) -> Matrix:
-    return Matrix(table.read(), table.properties["width"])
+    return Matrix(table.read(), table.properties["width"], is_compact=True)
 
 
 def axes_properties(axes: Axes) -> dict:
@@ -58,7 +58,9 @@ def read_features(spark: SparkSession, path: str, key: str = "row_index", vector
 def _checked_features(rows: DataFrame, path: str) -> Features:
     """Features whose vectors are known to have one length; the first row serves as their origin."""
     length = "coalesce(array_size(features), 0)"
-    shortest, longest, first = rows.selectExpr(f"min({length})", f"max({length})", "min_by(features, row_index)").first()
+    shortest, longest, first = rows.selectExpr(
+        f"min({length})", f"max({length})", "min_by(features, row_index)"
+    ).first()
     if not shortest or shortest != longest:
         raise ValueError(f"{path} must hold vectors of one length, but has lengths from {shortest} to {longest}")
     return Features(rows, longest, tuple(first))
@@ -110,7 +112,9 @@ def merge_models(table: Table, models: LinearModels) -> LinearModels:
     if table.finished:
         stored = load_models(table)
         stored.check_size(models.size)
-        refitted = " OR ".join(f"target_index BETWEEN {start} AND {end - 1}" for start, end in _as_ranges(models.targets))
+        refitted = " OR ".join(
+            f"target_index BETWEEN {start} AND {end - 1}" for start, end in _as_ranges(models.targets)
+        )
         rows = stored.table.where(f"NOT ({refitted})").unionByName(models.table)
         models = LinearModels(rows, sorted({*stored.targets, *models.targets}), models.size)
     table.write(models.table, properties=model_properties(models))

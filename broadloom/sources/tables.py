@@ -76,7 +76,7 @@ class Table:
         versions = self.current()
         written = self._manifest(versions)["schema"]
         schema = StructType.fromDDL(declared) if declared else StructType.fromJson(written)
-        folders = [version.folder for version in versions]
+        folders = [escaped(version.folder) for version in versions]
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
     def read_or_empty(self, declared: str) -> DataFrame:

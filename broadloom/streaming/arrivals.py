@@ -19,7 +19,7 @@ from broadloom.operators.statistics import feature_profile
 from broadloom.operators.upsert import newest_per_cell
 from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
 from broadloom.sources.tables import Output, Table
-from broadloom.streaming.feeds import Pace, appended, appending
+from broadloom.streaming.feeds import Pace, appended, appending, projected_early, updating
 
 PREDICTIONS_SCHEMA = "arrival_id bigint, target_index int, cell_id string, prediction double"
 CELL_FEATURES_SCHEMA = "arrival_id bigint, cell_id string, measured_at timestamp_ntz, features array<double>"
@@ -30,30 +30,31 @@ def _arrivals(study: Study, feed_dir: str, pace: Pace) -> RawMatrix:
     return RawMatrix(pace.read(study.spark, feed_dir, "cell_arrivals"), study.width("peaks"))
 
 
-def _for_new_features(arrivals: Matrix, axes: Axes, handle: Callable[[Features, int], None]) -> DataStreamWriter:
-    """Hand ``handle`` the features of each batch's arrivals that were not seen before, and the batch id."""
-    if axes.by_feature.fits_broadcast:
-        features = project(arrivals, axes)
-        fresh = features.rows.dropDuplicates(["arrival_id"]).writeStream
-        return fresh.foreachBatch(lambda rows, batch_id: handle(features.with_rows(rows), batch_id))
-    # Axes too large to broadcast need a shuffle, which only a batch can do, so whole rows go through the state.
-    fresh = arrivals.rows.dropDuplicates(["arrival_id"]).writeStream
-    return fresh.foreachBatch(lambda rows, batch_id: handle(project(arrivals.with_rows(rows), axes), batch_id))
+def _updating_with_new_features(
+    table: Table, arrivals: Matrix, axes: Axes, update: Callable[[Features, int], None]
+) -> DataStreamWriter:
+    """Hand ``update`` the features of each batch's arrivals that were not seen before, and the batch id."""
+    rows, features_of = projected_early(arrivals, axes)
+    return updating(
+        table, rows.dropDuplicates(["arrival_id"]), lambda batch, number: update(features_of(batch), number)
+    )
 
 
-def ingest_arrivals(spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, *, pace: Pace = Pace()) -> DataFrame:
+def ingest_arrivals(
+    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, *, pace: Pace = Pace()
+) -> DataFrame:
     """Validate arriving cells and append each exactly once, either to the sparse matrix or to the quarantine.
 
     Both are partitions (``area``) of one table, below which rows lie by ``received_day``, so a batch reaches both
     or neither. Stored rows are in sparse form; quarantined rows are unchanged and have a ``reason``.
     """
     out, raw = Output.of(spark, out_dir, "ingested_arrivals"), _arrivals(Study(spark, data_dir), feed_dir, pace)
-    usable, compact = F.expr("reason IS NULL"), sparse.sparse_form()
+    usable, compact = F.expr("reason IS NULL"), sparse.compact_form()
     status = "CASE WHEN reason IS NULL THEN 'stored' WHEN reason = 'non_finite' THEN reason ELSE 'malformed' END"
     judged = raw.rows.withColumn("reason", sparse.fault(raw.width)).withColumns(
         {
             "indices": F.when(usable, compact["indices"]).otherwise(F.col("indices")),
-            "vals": F.when(usable, compact["values"].cast("array<float>")).otherwise(F.col("vals")),
+            "vals": F.when(usable, compact["vals"]).otherwise(F.col("vals")),
             "status": F.expr(status),
             "area": F.expr("if(reason IS NULL, 'matrix', 'quarantine')"),
             "received_day": F.expr("date(received_at)"),
@@ -85,7 +86,9 @@ def predict_arrivals(
 
     pace.run(
         out,
-        predictions=_for_new_features(raw.clean().keeping("arrival_id", "cell_id"), study.axes, append),
+        predictions=_updating_with_new_features(
+            table, raw.clean().keeping("arrival_id", "cell_id"), study.axes, append
+        ),
         rejects=appending(raw.rejects().dropDuplicates(["arrival_id"]), f"{out.folder}/rejects"),
     )
     return table.read_or_empty(PREDICTIONS_SCHEMA)
@@ -123,7 +126,7 @@ def upsert_features(
         else:
             table.write(newest_per_cell(changes.unionByName(table.read())), number=batch_id)
 
-    pace.run(out, features=cells.rows.writeStream.foreachBatch(upsert))
+    pace.run(out, features=updating(table, cells.rows, upsert))
     current = Features(current_features(table), axes.size).long()
     return current.select("cell_id", "feature_index", "arrival_id", "value")
 
@@ -138,15 +141,19 @@ def watch_drift(
     out = Output.of(spark, out_dir, "feature_drift", "resume")
     study, daily = Study(spark, data_dir, block_width, out), out.table("daily")
     training = out.store("training_profile", feature_profile(study.features("train_inputs"))).drop("n_rows")
-    timed = _arrivals(study, feed_dir, pace).clean().keeping("arrival_id", "measured_at").where("measured_at IS NOT NULL")
+    timed = _arrivals(study, feed_dir, pace).clean().keeping("arrival_id", "measured_at").where(
+        "measured_at IS NOT NULL"
+    )
 
     def add(features: Features, batch_id: int) -> None:
         new = features.long().selectExpr("date(measured_at) AS day", "feature_index", "1L AS n_rows", "value AS total")
         days = new.unionByName(daily.read_or_empty(DAILY_SCHEMA)).groupBy("day", "feature_index")
         daily.write(days.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(total) AS total")), number=batch_id)
 
-    pace.run(out, daily=_for_new_features(timed, study.axes, add))
-    days = join_lookup(daily.read_or_empty(DAILY_SCHEMA), training, "feature_index", "day", lookup_bytes=32 * study.axes.size)
+    pace.run(out, daily=_updating_with_new_features(daily, timed, study.axes, add))
+    days = join_lookup(
+        daily.read_or_empty(DAILY_SCHEMA), training, "feature_index", "day", lookup_bytes=32 * study.axes.size
+    )
     return days.selectExpr(
         "day",
         "feature_index",

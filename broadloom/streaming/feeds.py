@@ -1,14 +1,16 @@
 """Reading feeds and running queries on them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from broadloom.matrix import Features, Matrix
+from broadloom.operators.axes import Axes, project
 from broadloom.sources.catalog import SCHEMAS
-from broadloom.sources.tables import Output
+from broadloom.sources.tables import Output, Table
 
 # State that grows with the ids seen belongs on disk. These apply unless the session has settings of its own.
 STATE_SETTINGS = {
@@ -63,6 +65,31 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def projected_early(stream: Matrix, axes: Axes) -> tuple[DataFrame, Callable[[DataFrame], Features]]:
+    """The rows to send through stateful steps, and a function that gives the features of a batch of them.
+
+    Features are far smaller than rows, so the stream is projected first. Axes too large to broadcast need a
+    shuffle, which only a batch can do; then whole rows go through and each batch is projected.
+    """
+    if axes.by_feature.fits_broadcast:
+        features = project(stream, axes)
+        return features.rows, features.with_rows
+    return stream.rows, lambda batch: project(stream.with_rows(batch), axes)
+
+
+def updating(table: Table, rows: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``update(batch, batch_id)``, which ends by writing ``table`` under that id, once for every batch."""
+
+    def unless_done(batch: DataFrame, batch_id: int) -> None:
+        if table.includes(batch_id):
+            # A replayed batch must still be read to its end, or the stream's own state would not advance.
+            batch.write.format("noop").mode("append").save()
+        else:
+            update(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(unless_done)
+
+
 def appending(rows: DataFrame, folder: str, *partition_by: str) -> DataStreamWriter:
     """Append to a Parquet folder through Spark's file sink, whose log makes each batch visible exactly once."""
     return rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)

@@ -22,7 +22,7 @@ from broadloom.plans.study import GENE_AXES, GENE_BLOCK, LISTED_GENES, PEAK_BLOC
 from broadloom.sources.catalog import AXIS_OF
 from broadloom.sources.stored import COMPUTED_DOUBLES, axes_properties, load_axes, model_properties
 from broadloom.sources.tables import Output
-from broadloom.streaming.feeds import Pace
+from broadloom.streaming.feeds import Pace, updating
 
 
 def _clean_feed(study: Study, feed_dir: str, name: str, pace: Pace) -> Matrix:
@@ -41,7 +41,9 @@ def track_block_axes(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every block's principal axes exactly those of all rows so far, and report the current ones."""
-    out, feed = Output.of(spark, out_dir, f"block_axes/{name}"), _clean_feed(Study(spark, data_dir), feed_dir, name, pace)
+    out, feed = Output.of(spark, out_dir, f"block_axes/{name}"), _clean_feed(
+        Study(spark, data_dir), feed_dir, name, pace
+    )
     scatter, current = out.table("scatter"), out.table("axes")
     shape = {"width": feed.width, "block_width": block_width}
     scatter.check_properties(shape)
@@ -54,7 +56,7 @@ def track_block_axes(
             axes = BlockScatter(stripes, Blocking(feed.width, block_width)).axes(per_block)
             current.write(axes.table, number=batch_id, properties=axes_properties(axes), options=COMPUTED_DOUBLES)
 
-    pace.run(out, axes=feed.rows.writeStream.foreachBatch(update))
+    pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished:
         raise ValueError("principal axes need at least two rows")
     return current.read().select("block_id", "component", "n_rows", "eigenvalue", "mean_score")
@@ -79,16 +81,17 @@ def track_global_axes(
     feed, current = _clean_feed(study, feed_dir, name, pace), out.table("axes")
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        if not current.includes(batch_id):
-            earlier = load_axes(current) if current.finished else None
-            axes = updated_axes(earlier, feed.with_rows(rows), min(components + reserve, feed.width), seed=batch_id)
-            current.write(axes.table, number=batch_id, properties=axes_properties(axes), options=COMPUTED_DOUBLES)
+        earlier = load_axes(current) if current.finished else None
+        axes = updated_axes(earlier, feed.with_rows(rows), min(components + reserve, feed.width), seed=batch_id)
+        current.write(axes.table, number=batch_id, properties=axes_properties(axes), options=COMPUTED_DOUBLES)
 
-    pace.run(out, axes=feed.rows.writeStream.foreachBatch(update))
+    pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished or current.read().where("n_rows > 1").isEmpty():
         raise ValueError("principal axes need at least two rows")
     profile = feature_profile(project(study.clean(name), load_axes(current).leading(components)))
-    ranked = profile.selectExpr("sort_array(collect_list(struct(variance, n_rows)), false) AS axes", "sum(variance) AS kept")
+    ranked = profile.selectExpr(
+        "sort_array(collect_list(struct(variance, n_rows)), false) AS axes", "sum(variance) AS kept"
+    )
     numbered = ranked.selectExpr("posexplode(axes) AS (component, axis)", "kept")
     return numbered.selectExpr("component", "axis.n_rows", "axis.variance", "kept AS kept_variance")
 
@@ -125,7 +128,9 @@ def track_gene_models(
         either = (F.expr(f"any_value({name}, true) AS {name}") for name in ("features", "expression"))
         with cached(halves.groupBy("row_index").agg(*either)) as met:
             complete = "features IS NOT NULL AND expression IS NOT NULL"
-            paired = met.where(complete).withColumns({"indices": vectors.integer_array(listed), "values": F.col("expression")})
+            paired = met.where(complete).withColumns(
+                {"indices": vectors.integer_array(listed), "vals": F.col("expression")}
+            )
             moments = Moments.of(Pairs(features.with_rows(paired), listed))
             if sums.finished:
                 moments = moments.with_table(moments.table.unionByName(sums.read())).merged()
@@ -138,6 +143,6 @@ def track_gene_models(
             current.write(models.table, number=batch_id, properties=model_properties(models))
 
     expression = targets.rows.select("row_index", sparse.values_at(listed).alias("expression"))
-    pace.run(out, models=inputs.rows.unionByName(expression, allowMissingColumns=True).writeStream.foreachBatch(update))
+    pace.run(out, models=updating(current, inputs.rows.unionByName(expression, allowMissingColumns=True), update))
     terms = regression.terms(current.read_or_empty(regression.MODEL_SCHEMA))
     return terms.select("target_index", "term", "n_rows", "coefficient")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadloom.matrix import Features, Matrix, RawMatrix
-from broadloom.operators.axes import project
+from broadloom.matrix import RawMatrix
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.labels import first_positions
 from broadloom.operators.prediction import predict_chosen
 from broadloom.plans.study import PEAK_BLOCK, Study
 from broadloom.sources.tables import Output
-from broadloom.streaming.feeds import Pace
+from broadloom.streaming.feeds import Pace, projected_early, updating
 
 ANSWERS_SCHEMA = "request_id bigint, arrival_id bigint, target_index int, prediction double"
 
@@ -18,9 +17,7 @@ ANSWERS_SCHEMA = "request_id bigint, arrival_id bigint, target_index int, predic
 def _once(rows: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
     """The rows that can match at all, without resends."""
     usable = rows.where(f"cell_id IS NOT NULL AND {time} IS NOT NULL")
-    # Counting from the epoch reads the zoneless time as UTC whatever the session's zone is.
-    instant = f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time}))"
-    timed = usable.withColumn(time, F.expr(instant))
+    timed = usable.withColumn(time, F.expr(f"timestamp(concat(string({time}), ' UTC'))"))
     return timed.withWatermark(time, lateness).dropDuplicates([key, time]) if lateness else timed.dropDuplicates([key])
 
 
@@ -32,19 +29,27 @@ def matches(requests: DataFrame, arrivals: DataFrame, hours: int, salts: int, la
     """
     micros = hours * 3600 * 10**6
     asked = _once(requests, "request_id", "requested_at", lateness).selectExpr(
-        "*", f"unix_micros(requested_at) DIV {micros} AS period", f"pmod(hash(request_id), {salts}) AS salt"
+        "*",
+        "unix_micros(requested_at) AS asked_micros",
+        f"unix_micros(requested_at) DIV {micros} AS period",
+        f"pmod(hash(request_id), {salts}) AS salt",
     )
     period = f"unix_micros(measured_at) DIV {micros}"
     measured = (
         _once(arrivals, "arrival_id", "measured_at", lateness)
         .selectExpr("* EXCEPT (cell_id)", "cell_id AS cell", f"explode(array({period}, {period} + 1)) AS served_period")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS served_salt")
+        .selectExpr(
+            "*", "unix_micros(measured_at) AS measured_micros", f"explode(sequence(0, {salts - 1})) AS served_salt"
+        )
     )
+    # Interval arithmetic follows the session's summer time, so microseconds decide a match. The last line, an hour
+    # too generous, only tells Spark when a watermark has made state useless.
     condition = f"""
         cell_id = cell AND period = served_period AND salt = served_salt
-        AND measured_at >= requested_at - INTERVAL {hours} HOURS AND measured_at <= requested_at
+        AND asked_micros - measured_micros <= {micros}
+        AND measured_at <= requested_at AND measured_at >= requested_at - INTERVAL {hours + 1} HOURS
     """
-    return asked.join(measured, F.expr(condition)).drop("cell", "period", "served_period", "salt", "served_salt")
+    return asked.join(measured, F.expr(condition)).select(*dict.fromkeys(requests.columns + arrivals.columns))
 
 
 def answer_requests(
@@ -69,17 +74,13 @@ def answer_requests(
     models, axes = study.models(), study.axes
     genes = first_positions(study.labels("genes", "target_index"), "gene_id", "target_index")
     arrivals = RawMatrix(pace.read(spark, feed_dir, "cell_arrivals"), study.width("peaks")).clean()
-    arrivals = arrivals.keeping("arrival_id", "cell_id", "measured_at")
-    # Features are far smaller to keep as state, but only axes that can be broadcast apply to a stream.
-    early = axes.by_feature.fits_broadcast
+    measurements, features_of = projected_early(arrivals.keeping("arrival_id", "cell_id", "measured_at"), axes)
     requests = pace.read(spark, feed_dir, "prediction_requests").where("gene_id IS NOT NULL")
-    matched = matches(requests, project(arrivals, axes).rows if early else arrivals.rows, hours, salts, lateness)
 
     def answer(rows: DataFrame, batch_id: int) -> None:
         known = join_lookup(rows, genes, "gene_id", "request_id", "inner", study.axis_bytes("genes"))
-        keys = ("request_id", "arrival_id", "target_index")
-        asked = Features(known, axes.size).keeping(*keys) if early else project(Matrix(known, arrivals.width).keeping(*keys), axes)
+        asked = features_of(known.drop("cell_id", "gene_id", "requested_at", "measured_at"))
         table.write(predict_chosen(asked, models, "request_id"), number=batch_id, append=True)
 
-    pace.run(out, answers=matched.writeStream.foreachBatch(answer))
+    pace.run(out, answers=updating(table, matches(requests, measurements, hours, salts, lateness), answer))
     return table.read_or_empty(ANSWERS_SCHEMA)
