@@ -3,8 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def total(vector: str) -> Column:
@@ -50,6 +52,13 @@ def to_mllib(vector: str) -> Column:
     return array_to_vector(F.col(vector))
 
 
+def sparse_to_mllib() -> Column:
+    """The columns ``size``, ``indices`` and ``values`` as a sparse MLlib vector."""
+    # Spark has no cast to the vector type, but its JSON reader builds one without leaving the JVM.
+    parts = F.expr("to_json(named_struct('vector', struct(0Y AS type, size, indices, values)))")
+    return F.from_json(parts, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def from_mllib(vector: str) -> Column:
     """A dense or sparse MLlib vector as an array."""
     return vector_to_array(F.col(vector))

@@ -26,13 +26,16 @@ class Entries(NamedTuple):
     def of(cls, batch: pa.RecordBatch | pa.Table) -> Entries:
         """The entries of well-formed rows, dense or sparse."""
         listed, values = np.asarray(pc.list_value_length(batch["vals"])), flat(batch["vals"])
-        starts, places = offsets(listed), np.flatnonzero(values != 0)
+        dense, kept, indices = np.asarray(pc.is_null(batch["indices"])), values != 0, flat(batch["indices"])
+        if not dense.any():
+            entries = cls(listed.astype(np.int64), indices.astype(np.int64), values.astype(np.float64))
+            return entries if kept.all() else entries.where(kept)
+        starts, places = offsets(listed), np.flatnonzero(kept)
         lengths = np.diff(np.searchsorted(places, starts))
-        dense = np.asarray(pc.is_null(batch["indices"]))
         # A dense row's column is its place in the row. A sparse row's is found at its place among the indices.
         columns = places - np.repeat(np.where(dense, starts[:-1], offsets(listed * dense)[:-1]), lengths)
         indexed = np.repeat(~dense, lengths)
-        columns[indexed] = flat(batch["indices"])[columns[indexed]]
+        columns[indexed] = indices[columns[indexed]]
         return cls(lengths, columns, values[places].astype(np.float64))
 
     @classmethod
@@ -53,10 +56,10 @@ class Entries(NamedTuple):
     def per_entry(self, per_row: np.ndarray) -> np.ndarray:
         return np.repeat(per_row, self.lengths)
 
-    def chunks(self) -> Iterator[Entries]:
-        """Consecutive runs of whole rows with about ``CHUNK_ENTRIES`` entries each."""
+    def chunks(self, size: int = CHUNK_ENTRIES) -> Iterator[Entries]:
+        """Consecutive runs of whole rows with about ``size`` entries each."""
         starts = offsets(self.lengths)
-        cuts = np.unique(np.r_[0, np.searchsorted(starts, np.arange(0, starts[-1], CHUNK_ENTRIES)), self.n_rows])
+        cuts = np.unique(np.r_[0, np.searchsorted(starts, np.arange(0, starts[-1], size)), self.n_rows])
         for first, last in zip(cuts, cuts[1:]):
             span = slice(starts[first], starts[last])
             yield Entries(self.lengths[first:last], self.columns[span], self.values[span])
@@ -111,7 +114,7 @@ class Entries(NamedTuple):
     def scatter_times(self, vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
         """Each vector times the sum over rows of (row - centre)(row - centre)', which is never formed."""
         products, score_sums, shifts = np.zeros_like(vectors), np.zeros(len(vectors)), vectors @ centre
-        for lengths, columns, values in self.chunks():
+        for lengths, columns, values in self.chunks(max(CHUNK_ENTRIES, 2 * len(centre))):
             lengths = lengths[lengths > 0]
             starts = offsets(lengths)[:-1]
             for at, vector in enumerate(vectors):

@@ -53,7 +53,7 @@ class Sums:
         products = (self.cross - np.outer(self.totals, means[: self.size])) * np.outer(varying, varying[: self.size])
         return self.origin + means, np.where(varying, spread, 0.0), products
 
-    def inverse(self, penalty: float = 0.0) -> tuple[np.ndarray, int]:
+    def inverse(self, penalty: float | np.ndarray = 0.0) -> tuple[np.ndarray, int]:
         """The inverse of the features' penalised scatter matrix, and its rank.
 
         A singular matrix gets the pseudo-inverse of its unit-variance form, so that among equally good fits
@@ -67,7 +67,7 @@ class Sums:
         roots = vectors[:, kept] / np.sqrt(values[kept]) * scales[:, None]
         return roots @ roots.T, int(kept.sum())
 
-    def fit(self, penalty: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, penalty: float | np.ndarray = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Intercepts and coefficients that minimise mean squared error + ``penalty`` * squared coefficients."""
         means, _, products = self.centred()
         coefficients = products[self.size :] @ self.inverse(penalty)[0] + 0.0

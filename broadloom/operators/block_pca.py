@@ -29,7 +29,9 @@ STRIPE_SCHEMA = "block_id int, stripe_start int, stripe_end int, n_rows bigint,
 # Matrix rows per stripe of a scatter matrix.
 STRIPE_HEIGHT = 128
 # Leading rows that are looked at to see which blocks are full. They steer the sharding, not the result.
-PROBE_ROWS = 2000
+PROBE_ROWS = 200
+# Entries that are cut into pieces together.
+CUT_ENTRIES = 1 << 18
 
 Key = tuple[pa.Scalar, ...]
 Summary = BlockSummary | Scatter
@@ -41,12 +43,9 @@ def _shards_per_block(matrix: Matrix, blocking: Blocking) -> np.ndarray:
     tasks = min(estimated_bytes(matrix.rows) // task_bytes(spark), parallelism(spark) * TASKS_PER_CORE)
     if tasks <= 1:
         return np.ones(blocking.count, dtype=int)
-    probed = matrix.with_rows(matrix.keeping().rows.limit(PROBE_ROWS)).entries()
     loads = np.ones(blocking.count)
-    for block, entries in probed.selectExpr(
-        f"col_index DIV {blocking.block_width} AS b"
-    ).groupBy("b").count().collect():
-        loads[block] += entries
+    for row in matrix.compact().rows.select("indices").take(PROBE_ROWS):
+        loads += np.bincount(np.array(row.indices, int) // blocking.block_width, minlength=blocking.count)
     shares = np.maximum(loads / loads.sum(), 1 / blocking.count)
     return np.maximum(1, np.rint(tasks * shares)).astype(int)
 
@@ -65,7 +64,7 @@ class _Packing:
 
         def cut(batches):
             shard = first_shard + TaskContext.get().partitionId() % shards
-            return (self._cut(Entries.of(batch), shard) for batch in batches if len(batch))
+            return (self._cut(chunk, shard) for batch in batches for chunk in Entries.of(batch).chunks(CUT_ENTRIES))
 
         return matrix.keeping().rows.mapInArrow(cut, PIECE_SCHEMA)
 

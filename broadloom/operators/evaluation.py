@@ -20,7 +20,7 @@ from broadloom.kernels.entries import Entries
 from broadloom.kernels.least_squares import ROUNDING, Sums
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.moments import Moments, Pairs
-from broadloom.operators.regression import LinearModels, weights_of
+from broadloom.operators.regression import MODEL_SCHEMA, LinearModels, model_columns, weights_of
 
 
 def holdout_errors(pairs: Pairs, held_out: str) -> DataFrame:
@@ -55,16 +55,42 @@ def holdout_errors(pairs: Pairs, held_out: str) -> DataFrame:
     )
 
 
+def _by_fold(pairs: Pairs, fold: str) -> Moments:
+    return Moments.of(pairs.with_rows(pairs.rows.selectExpr("*", f"int({fold}) AS fold")), ["fold"])
+
+
+def _out_of_fold_errors(by_fold: dict[int, Sums], penalties: Sequence) -> np.ndarray:
+    """Summed squared errors by penalty and target, each fold being predicted by a fit on the others."""
+    if len(by_fold) < 2:
+        raise ValueError("cross-validation needs rows in at least two folds")
+    errors = []
+    for fold, held in by_fold.items():
+        others = reduce(operator.add, (sums for other, sums in by_fold.items() if other != fold))
+        errors.append([held.errors(*others.fit(penalty))[1] for penalty in penalties])
+    return np.sum(errors, axis=0)
+
+
+def fit_cross_validated(pairs: Pairs, penalties: Sequence, folds: int = 4) -> LinearModels:
+    """Fit each target on all rows with the ridge penalty that does best out of fold; ties go to the earlier one.
+
+    A penalty is a number, or an array with one number per feature.
+    """
+
+    def fit(targets: np.ndarray, by_fold: dict[int, Sums]) -> dict:
+        best = _out_of_fold_errors(by_fold, penalties).argmin(axis=0) if len(by_fold) > 1 else 0
+        whole, every = reduce(operator.add, by_fold.values()), np.arange(len(targets))
+        intercepts, coefficients = map(np.array, zip(*(whole.fit(penalty) for penalty in penalties)))
+        return model_columns(targets, whole.n_rows, intercepts[best, every], coefficients[best, every])
+
+    table = _by_fold(pairs, f"pmod(hash(row_index), {folds})").solve(fit, MODEL_SCHEMA, parts="fold")
+    return LinearModels(table, pairs.targets, pairs.features.size)
+
+
 def ridge_errors(pairs: Pairs, penalties: Sequence[float], folds: int) -> DataFrame:
     """Each target's cross-validated mean squared error per ridge penalty; a row's fold is row_index mod ``folds``."""
 
     def score(targets: np.ndarray, by_fold: dict[int, Sums]) -> dict:
-        if len(by_fold) < 2:
-            raise ValueError("cross-validation needs rows in at least two folds")
-        errors = np.zeros((len(penalties), len(targets)))
-        for fold, held in by_fold.items():
-            others = reduce(operator.add, (sums for other, sums in by_fold.items() if other != fold))
-            errors += [held.errors(*others.fit(penalty))[1] for penalty in penalties]
+        errors = _out_of_fold_errors(by_fold, penalties)
         return {
             "target_index": np.tile(targets, len(penalties)),
             "penalty_index": np.repeat(np.arange(len(penalties), dtype=np.int32), len(targets)),
@@ -72,9 +98,8 @@ def ridge_errors(pairs: Pairs, penalties: Sequence[float], folds: int) -> DataFr
             "cv_mse": errors.ravel() / sum(sums.n_rows for sums in by_fold.values()),
         }
 
-    folded = pairs.with_rows(pairs.rows.selectExpr("*", f"int(pmod(row_index, {folds})) AS fold"))
     schema = "target_index int, penalty_index int, penalty double, cv_mse double"
-    return Moments.of(folded, ["fold"]).solve(score, schema, parts="fold")
+    return _by_fold(pairs, f"pmod(row_index, {folds})").solve(score, schema, parts="fold")
 
 
 def best_penalties(errors: DataFrame) -> DataFrame:

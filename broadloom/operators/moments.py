@@ -7,7 +7,7 @@ shuffle, which makes a frequent target or a large group no more costly to merge
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.functions import sparse, vectors
-from broadloom.kernels.batches import stacked
+from broadloom.kernels.batches import labelled, row_lists, stacked
+from broadloom.kernels.entries import Entries
 from broadloom.kernels.least_squares import ROUNDING, Sums
 from broadloom.matrix import Features, Matrix
 from broadloom.operators.models import schema_with
 
 # Targets that are solved together in one call.
 TARGET_BLOCK = 4096
+# With more features than this, adding up each batch in NumPy first is several times faster than built-in sums alone.
+BUILT_IN_FEATURES = 16
+
+SUMS_SCHEMA = (
+    "variable int, n_listed bigint, total double, squares double, low double, high double, products array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -84,18 +91,10 @@ class Moments:
 
     @classmethod
     def of(cls, pairs: Pairs, by: Sequence[str] = ()) -> Moments:
-        size = pairs.features.size
-        origin = pairs.features.origin or (0.0,) * size
-        names = [f"x{i}" for i in range(size)]
-        shifted = pairs.rows.selectExpr(
-            *by, "indices", "vals", *(f"features[{i}] - double('{origin[i]!r}') AS x{i}" for i in range(size))
-        )
-        variables = f"concat(sequence({-size - 1}, -1), indices)"
-        numbers = f"concat(array({', '.join(names)}, 1D), vals)"
-        entries = shifted.selectExpr(*by, *names, f"inline(arrays_zip({variables}, {numbers})) AS (variable, v)")
-        products = ", ".join(f"sum(v * {name})" for name in names)
-        sums = ["count(1)", "sum(v)", "sum(v * v)", "min(v)", "max(v)", f"array({products})"]
-        return cls(_aggregated(entries, by, sums), tuple(by), pairs.targets, origin)
+        origin = pairs.features.origin or (0.0,) * pairs.features.size
+        if len(origin) <= BUILT_IN_FEATURES:
+            return cls(_built_in_sums(pairs.rows, by, origin), tuple(by), pairs.targets, origin)
+        return cls(_batch_sums(pairs.rows, by, origin), tuple(by), pairs.targets, origin).merged(by)
 
     @classmethod
     def of_features(cls, features: Features, by: Sequence[str] = ()) -> Moments:
@@ -123,17 +122,24 @@ class Moments:
         return sorted({target // TARGET_BLOCK for target in self.targets}) or [0]
 
     def solve(
-        self, solver: Callable[..., dict], schema: str, parts: str | None = None, blocked: DataFrame | None = None
+        self,
+        solver: Callable[..., dict],
+        schema: str,
+        *,
+        parts: str | None = None,
+        blocked: DataFrame | None = None,
+        needs_rows: bool = True,
     ) -> DataFrame:
         """Call ``solver(targets, sums)`` for every group and block of targets; it returns ``schema``'s columns.
 
         If ``parts`` names one of the ``by`` columns, which must have few values, its groups are solved together
-        and ``sums`` maps each value to its sums. Without groups, having no rows at all is an error.
+        and ``sums`` maps each value to its sums. ``blocked`` stands in for this table's own blocked rows. Without
+        groups, having no rows at all is an error unless ``needs_rows`` is off.
         """
         groups = [name for name in self.by if name != parts]
         targets, origin = self.targets, np.array(self.origin)
         rows = self.blocked() if blocked is None else blocked
-        if not groups:
+        if needs_rows and not groups:
             one_row = rows.sparkSession.range(0, 1, numPartitions=1)
             rows = rows.unionByName(one_row.selectExpr(f"{self.blocks[0]} AS target_block"), allowMissingColumns=True)
 
@@ -161,6 +167,59 @@ def _aggregated(rows: DataFrame, by: Sequence[str], sums: list[str]) -> DataFram
     return rows.groupBy(*by, "variable").agg(*(F.expr(f"{text} AS {name}") for text, name in zip(sums, names)))
 
 
+def _built_in_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -> DataFrame:
+    names = [f"x{i}" for i in range(len(origin))]
+    features = (f"features[{i}] - double('{shift!r}') AS x{i}" for i, shift in enumerate(origin))
+    variables = f"concat(sequence({-len(origin) - 1}, -1), indices)"
+    numbers = f"concat(array({', '.join(names)}, 1D), vals)"
+    shifted = rows.selectExpr(*by, "indices", "vals", *features)
+    entries = shifted.selectExpr(*by, *names, f"inline(arrays_zip({variables}, {numbers})) AS (variable, v)")
+    products = ", ".join(f"sum(v * {name})" for name in names)
+    return _aggregated(entries, by, ["count(1)", "sum(v)", "sum(v * v)", "min(v)", "max(v)", f"array({products})"])
+
+
+def _batch_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -> DataFrame:
+    """The same sums for each batch's share of each group, which are still to be merged."""
+    groups = list(by)
+
+    def add_up(batches: Iterator[pa.RecordBatch]):
+        for batch in filter(len, batches):
+            parts = [batch]
+            if groups:
+                numbered = pa.table(batch.select(groups)).append_column("place", [np.arange(len(batch))])
+                members = numbered.group_by(groups).aggregate([("place", "list")])["place_list"]
+                parts = (batch.take(places.values) for places in members)
+            for part in parts:
+                sums = _sums_of_rows(stacked(part["features"]) - origin, Entries.of(part))
+                yield labelled(part.slice(0, 1), groups, len(sums["variable"]), **sums)
+
+    return rows.select(*by, "features", "indices", "vals").mapInArrow(add_up, schema_with(rows, by, SUMS_SCHEMA))
+
+
+def _sums_of_rows(features: np.ndarray, targets: Entries) -> dict:
+    terms = np.column_stack([features, np.ones(len(features))])
+    width = targets.columns.max(initial=0) + 1
+    counts = np.bincount(targets.columns, minlength=width)
+    low, high, products = np.full(width, np.inf), np.full(width, -np.inf), np.zeros((features.shape[1], width))
+    np.minimum.at(low, targets.columns, targets.values)
+    np.maximum.at(high, targets.columns, targets.values)
+    first = 0
+    for chunk in targets.chunks():
+        for product, feature in zip(products, features[first : first + chunk.n_rows].T):
+            product += chunk.column_sums(chunk.values * chunk.per_entry(feature), width)
+        first += chunk.n_rows
+    listed = np.flatnonzero(counts)
+    return {
+        "variable": np.r_[-terms.shape[1] : 0, listed].astype(np.int32),
+        "n_listed": np.r_[np.full(terms.shape[1], len(terms)), counts[listed]],
+        "total": np.r_[terms.sum(axis=0), targets.column_sums(targets.values, width)[listed]],
+        "squares": np.r_[(terms**2).sum(axis=0), targets.column_sums(targets.values**2, width)[listed]],
+        "low": np.r_[terms.min(axis=0), low[listed]],
+        "high": np.r_[terms.max(axis=0), high[listed]],
+        "products": row_lists(np.vstack([terms.T @ features, products.T[listed]])),
+    }
+
+
 def _sums(table: pa.Table, targets: np.ndarray, origin: np.ndarray) -> Sums:
     """One group's rows as dense arrays, in which a target without a row is all zero."""
     size = len(origin)

@@ -16,15 +16,18 @@ from broadloom.kernels.batches import labelled, row_lists, stacked
 from broadloom.kernels.eigen import NotConverged
 from broadloom.kernels.entries import Entries
 from broadloom.matrix import Features, Matrix
+from broadloom.operators.evaluation import fit_cross_validated
 from broadloom.operators.models import schema_with
-from broadloom.operators.moments import Moments, Pairs
+from broadloom.operators.moments import Pairs
 from broadloom.operators.passes import passes_over
 from broadloom.operators.prediction import predict
-from broadloom.operators.regression import LinearModels, fit_linear, weights_of
+from broadloom.operators.regression import LinearModels, weights_of
 from broadloom.operators.statistics import feature_profile
 
 # Probabilities stay this far from 0 and 1.
 PROBABILITY_MARGIN = 1e-9
+# Ridge penalties that are tried on the hidden units, from nearly switching them off to nearly leaving them free.
+HIDDEN_PENALTIES = np.logspace(2, -5, 15)
 
 
 @dataclass(frozen=True)
@@ -71,11 +74,15 @@ def _widened(features: Features, hidden: LinearModels) -> Features:
     return Features(rows, features.size + len(weights), features.origin and features.origin + (0.0,) * len(weights))
 
 
-def fit_regression_network(pairs: Pairs, units: int = 32, shrinkage: float = 3.0, seed: int = 0) -> Network:
-    """Fit the targets' values. ``shrinkage`` weighs the squared coefficients against the summed squared error."""
-    hidden, n_rows = _hidden_layer(pairs.features, units, seed)
-    moments = Moments.of(replace(pairs, features=_widened(pairs.features, hidden)))
-    return Network(hidden, fit_linear(moments, shrinkage / n_rows))
+def fit_regression_network(pairs: Pairs, units: int = 48, seed: int = 0) -> Network:
+    """Fit the targets' values.
+
+    Only the hidden units are penalised, as strongly as cross-validation advises for each target. A target that
+    they do not help therefore ends up with its plain least-squares model.
+    """
+    hidden, _ = _hidden_layer(pairs.features, units, seed)
+    penalties = np.outer(HIDDEN_PENALTIES, np.r_[np.zeros(pairs.features.size), np.ones(units)])
+    return Network(hidden, fit_cross_validated(replace(pairs, features=_widened(pairs.features, hidden)), penalties))
 
 
 def _logistic_sums(models: np.ndarray, targets: Entries, features: np.ndarray) -> np.ndarray:

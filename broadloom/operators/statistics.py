@@ -119,5 +119,6 @@ def column_correlations(matrix: Matrix, targets: Matrix, positions: Iterable[int
 
     # The few targets take the dense role and the many columns the sparse one.
     dense = Features(targets.rows.select("row_index", sparse.values_at(listed).alias("features")), len(listed))
-    found = Moments.of(pair_up(dense, matrix)).solve(correlate, "target_index int, col_index int, correlation double")
+    schema = "target_index int, col_index int, correlation double"
+    found = Moments.of(pair_up(dense, matrix)).solve(correlate, schema, needs_rows=False)
     return found.where("correlation IS NOT NULL")

@@ -49,7 +49,7 @@ def ridge_penalty_search(
     out = Output.of(spark, out_dir, "ridge_search", mode)
     errors = evaluation.ridge_errors(Study(spark, data_dir, block_width).pairs(), penalties, folds)
     errors = out.store("errors", errors, {"penalties": list(penalties), "folds": folds})
-    out.write("best_penalties", evaluation.best_penalties(errors))
+    out.after("errors").write("best_penalties", evaluation.best_penalties(errors))
     return errors
 
 
@@ -75,7 +75,8 @@ def nonlinear_gene_model(
     fitting, held = _split(Study(spark, data_dir, block_width, out), genes)
 
     def learned() -> DataFrame:
-        return store_network(out, nonlinear.fit_regression_network(fitting, seed=seed)).predict(held.features)
+        network = store_network(out.after("axes"), nonlinear.fit_regression_network(fitting, seed=seed))
+        return network.predict(held.features)
 
     def linear() -> DataFrame:
         predictions = predict(held.features.keeping("row_index"), fit_linear(Moments.of(fitting)))
@@ -99,5 +100,6 @@ def gene_detection_model(
     """Store models of whether each listed gene is detected at all, and give their held-out probabilities."""
     out = Output.of(spark, out_dir, "detection_models", mode)
     fitting, held = _split(Study(spark, data_dir, block_width, out), genes)
-    scored = store_network(out, nonlinear.fit_detection_network(fitting, seed=seed)).probabilities(held.features)
+    network = store_network(out.after("axes"), nonlinear.fit_detection_network(fitting, seed=seed))
+    scored = network.probabilities(held.features)
     return scored.selectExpr("row_index", "target_index", f"{MEASURED} != 0 AS detected", "probability")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from broadloom.cluster import run_together
+from broadloom.functions import vectors
 from broadloom.matrix import Matrix
 from broadloom.operators import csc, layout, sampling
 from broadloom.plans.study import PEAK_BLOCK, SEED, Study
@@ -75,9 +76,21 @@ def export_row_batches(
     mode: str = "error",
 ) -> DataFrame:
     """Store a whole matrix as sparse rows in numbered batches, which ``read_row_batch`` reads one at a time."""
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "row_batches", mode)
+    study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"row_batches/{name}", mode)
     with study.setting_aside(out, name, finite=False):
-        return write_row_batches(out, name, study.matrix(name).well_formed(), batch_size, batches_per_shelf)
+        return write_row_batches(out, "rows", study.matrix(name).well_formed(), batch_size, batches_per_shelf)
+
+
+def export_mllib_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, name: str = "train_inputs", mode: str = "error"
+) -> DataFrame:
+    """Store a matrix's clean rows as sparse MLlib vectors for other Spark ML work, and return them unpacked again."""
+    rows = Study(spark, data_dir).clean(name).sparse_vectors("row_index")
+    out = Output.of(spark, out_dir, f"mllib_vectors/{name}", mode)
+    stored = out.store("rows", rows.select("row_index", vectors.sparse_to_mllib().alias("features")))
+    return stored.withColumns(vectors.mllib_parts("features")).selectExpr(
+        "row_index", "size", "indices", "vals AS values"
+    )
 
 
 def csc_columns(

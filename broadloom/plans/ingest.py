@@ -64,7 +64,13 @@ def ingest_npy(
 
 
 def ingest_hdf5(
-    spark: SparkSession, files: str, group: str, out_dir: str | None = None, *, name: str = "train_inputs", mode: str = "error"
+    spark: SparkSession,
+    files: str,
+    group: str,
+    out_dir: str | None = None,
+    *,
+    name: str = "train_inputs",
+    mode: str = "error",
 ) -> DataFrame:
     """Load the labelled matrix in ``group`` of one or more HDF5 files, as pandas writes it, into a data folder."""
     datasets = (f"{group}/{dataset}" for dataset in (HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS))

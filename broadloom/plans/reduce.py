@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadloom.cluster import balanced, materialized, run_together
-from broadloom.matrix import Features, Matrix
+from broadloom.cluster import materialized, run_together
+from broadloom.matrix import Features
 from broadloom.operators import whole_matrix
 from broadloom.operators.axes import Axes, project, project_features
 from broadloom.operators.block_pca import BlockScatter, fit_block_axes
@@ -22,10 +22,6 @@ REDUCTIONS = {
 }
 
 
-def _on_all_cores(matrix: Matrix) -> Matrix:
-    return matrix.with_rows(balanced(matrix.rows))
-
-
 def reduce_matrix(study: Study, name: str, out: Output, block_width: int, per_block: int) -> Features:
     """Reduce a matrix on its own block axes and return its stored feature table.
 
@@ -35,8 +31,9 @@ def reduce_matrix(study: Study, name: str, out: Output, block_width: int, per_bl
     out, matrix = out.child(name), study.clean(name)
     with study.setting_aside(out, name):
         axes = store_axes(out, "axes", fit_block_axes(matrix, block_width, per_block))
-        features = store_features(out, "features", project(_on_all_cores(matrix), axes))
-        store_block_scores(out, "block_scores", split_scores(features, per_block), axes.blocking.count, per_block)
+        features = store_features(out.after("axes"), "features", project(matrix.balanced(), axes))
+        scores = split_scores(features, per_block)
+        store_block_scores(out.after("features"), "block_scores", scores, axes.blocking.count, per_block)
     return features
 
 
@@ -110,7 +107,12 @@ def reduce_all_matrices(
 
 
 def block_pca_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, block_width: int = PEAK_BLOCK, mode: str = "error"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    block_width: int = PEAK_BLOCK,
+    mode: str = "error",
 ) -> DataFrame:
     """Fit and store the block axes of the accessibility matrix, and show how much each peak weighs in its feature."""
     study = Study(spark, data_dir, block_width, Output.of(spark, out_dir, "block_model", mode))
@@ -165,11 +167,16 @@ def _scores_with(features: Features, axes: Axes, *measures: str) -> DataFrame:
 
 
 def two_level_pca(
-    spark: SparkSession, data_dir: str, *, components: int = 10, block_width: int = GENE_BLOCK, per_block: int = GENE_AXES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    components: int = 10,
+    block_width: int = GENE_BLOCK,
+    per_block: int = GENE_AXES,
 ) -> DataFrame:
     """Reduce the gene blocks' scores once more, to a few uncorrelated features that span all blocks."""
     matrix = Study(spark, data_dir).clean("train_targets")
-    block_scores = project(_on_all_cores(matrix), fit_block_axes(matrix, block_width, per_block))
+    block_scores = project(matrix.balanced(), fit_block_axes(matrix, block_width, per_block))
     axes = BlockScatter.of_features(block_scores).axes(components)
     axes = axes.with_table(materialized(axes.table))
     return _scores_with(project_features(block_scores, axes), axes, "eigenvalue")
@@ -205,7 +212,7 @@ def approximate_svd(
     """
     matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "approximate_svd", mode)
     axes = store_axes(out, "axes", whole_matrix.singular_axes(matrix, components, tolerance=tolerance, seed=seed))
-    store_features(out, "features", project(_on_all_cores(matrix), axes))
+    store_features(out.after("axes"), "features", project(matrix.balanced(), axes))
     return axes.table.selectExpr("component", "n_rows", "sqrt(eigenvalue) AS singular_value")
 
 

@@ -56,7 +56,12 @@ def nonzero_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_blocks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, block_width: int = PEAK_BLOCK, mode: str = "error"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    block_width: int = PEAK_BLOCK,
+    mode: str = "error",
 ) -> DataFrame:
     """Cut the accessibility matrix into sparse column blocks and store each block in a folder of its own."""
     matrix = Study(spark, data_dir).matrix("train_inputs").well_formed().keeping("row_index")

@@ -25,7 +25,13 @@ def sample_rows(
 
 
 def sample_paired_cells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, one_in: int = 10, seed: int = SEED, mode: str = "error"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    one_in: int = 10,
+    seed: int = SEED,
+    mode: str = "error",
 ) -> DataFrame:
     """Store the same random share of the clean pairs from inputs and targets, under the same new positions."""
     study, out = Study(spark, data_dir), Output.of(spark, out_dir, "paired_sample", mode)

@@ -79,4 +79,4 @@ class Study(Catalog):
     def models(self, genes: Iterable[int] | None = None) -> LinearModels:
         """Least-squares models of the listed genes, or of all genes, fitted on all pairs."""
         fitted = fit_linear(Moments.of(self.pairs(genes)))
-        return store_models(self._out, "models", fitted) if self._out else fitted
+        return store_models(self._out.after("axes"), "models", fitted) if self._out else fitted

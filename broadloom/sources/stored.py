@@ -14,8 +14,8 @@ from broadloom.operators.nonlinear import Network
 from broadloom.operators.regression import LinearModels
 from broadloom.sources.tables import Output, Table
 
-# Computed doubles hardly ever repeat, so trying a dictionary on them only costs time.
-COMPUTED_DOUBLES = {"parquet.enable.dictionary": "false"}
+# For rows of a hundred kilobytes or more. Small row groups keep the memory of writers and readers low.
+LARGE_CELLS = {"parquet.enable.dictionary": False, "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 2}
 
 
 def store_matrix(out: Output, name: str, matrix: Matrix) -> Matrix:
@@ -31,7 +31,7 @@ def axes_properties(axes: Axes) -> dict:
 
 
 def store_axes(out: Output, name: str, axes: Axes) -> Axes:
-    return axes.with_table(out.store(name, axes.table, axes_properties(axes), options=COMPUTED_DOUBLES))
+    return axes.with_table(out.store(name, axes.table, axes_properties(axes)))
 
 
 def load_axes(table: Table) -> Axes:
@@ -40,7 +40,7 @@ def load_axes(table: Table) -> Axes:
 
 
 def store_features(out: Output, name: str, features: Features) -> Features:
-    return features.with_rows(out.store(name, features.rows, {"size": features.size}, options=COMPUTED_DOUBLES))
+    return features.with_rows(out.store(name, features.rows, {"size": features.size}))
 
 
 def load_features(table: Table) -> Features:
@@ -75,7 +75,7 @@ def store_block_scores(out: Output, name: str, scores: DataFrame, n_blocks: int,
     """Write scores in a folder per ``block_number``. A large block is spread over several files."""
     shape = {"n_blocks": n_blocks, "per_block": per_block}
     by_block = scores.hint("rebalance", "block_number")
-    out.write(name, by_block, shape, partition_by=["block_number"], options=COMPUTED_DOUBLES)
+    out.write(name, by_block, shape, partition_by=["block_number"])
 
 
 def assemble_block_scores(table: Table) -> Features:
@@ -121,8 +121,14 @@ def merge_models(table: Table, models: LinearModels) -> LinearModels:
     return models.with_table(table.read())
 
 
+def store_runs(out: Output, name: str, runs: DataFrame) -> DataFrame:
+    """Store runs of packed predictions, which no codec would shrink."""
+    return out.store(name, runs, options={**LARGE_CELLS, "compression": "none"})
+
+
 def store_network(out: Output, network: Network) -> Network:
-    return Network(store_models(out, "hidden_layer", network.hidden), store_models(out, "output_layer", network.output))
+    hidden = store_models(out, "hidden_layer", network.hidden)
+    return Network(hidden, store_models(out.after("hidden_layer"), "output_layer", network.output))
 
 
 def load_network(out: Output) -> Network:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from broadloom.cluster import scratch_folder
 from broadloom.files import FileSystem, escaped
@@ -23,6 +23,13 @@ MANIFEST = "_MANIFEST.json"
 MODES = ("error", "overwrite", "resume")
 
 
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """No dictionaries for lists of floats: they hardly repeat, and trying can cost more than the rest of the write."""
+    lists = (field for field in rows.schema if isinstance(field.dataType, ArrayType))
+    names = (field.name for field in lists if isinstance(field.dataType.elementType, FloatType | DoubleType))
+    return {f"parquet.enable.dictionary#{name}.list.element": "false" for name in names}
+
+
 class Version(NamedTuple):
     """A finished write: the ``whole`` table, or rows that add to the versions before it."""
 
@@ -66,6 +73,11 @@ class Table:
         """The facts that were stored with the latest write, such as a matrix's width."""
         return self._manifest(self.current())["properties"]
 
+    @property
+    def source(self) -> str | None:
+        """The version of another table that the latest write was computed from, if it named one."""
+        return self._manifest(self.current())["source"]
+
     def _manifest(self, versions: list[Version]) -> dict:
         if not versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
@@ -100,6 +112,7 @@ class Table:
         append: bool = False,
         partition_by: Sequence[str] = (),
         properties: dict | None = None,
+        source: str | None = None,
         options: dict | None = None,
     ) -> None:
         """Replace the content with ``rows``, or ``append`` them. Repeating a numbered write does nothing."""
@@ -110,8 +123,9 @@ class Table:
         if number < following:
             return
         folder = f"{self.path}/{number:06d}-{'added' if append else 'whole'}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**(options or {})).parquet(folder, partitionBy=list(partition_by) or None)
-        manifest = {"schema": rows.schema.jsonValue(), "properties": properties or {}}
+        writer = rows.write.options(**parquet_options(rows), **(options or {}))
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        manifest = {"schema": rows.schema.jsonValue(), "properties": properties or {}, "source": source}
         self._files.publish_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
         self._written_here.append(Version(number, not append, folder))
         self._discard_own_leftovers()
@@ -135,6 +149,7 @@ class Output:
     spark: SparkSession
     folder: str
     mode: str = "error"
+    source: str | None = None
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -146,7 +161,16 @@ class Output:
         return cls(spark, (out_dir or scratch_folder(spark)).rstrip("/"), mode).child(name)
 
     def child(self, name: str) -> Output:
-        return replace(self, folder=f"{self.folder}/{name}".rstrip("/"))
+        """A job's own folder. In mode ``error``, finished output there is refused before any work is done."""
+        folder = f"{self.folder}/{name}".rstrip("/")
+        if name and self.mode == "error":
+            if FileSystem(self.spark, folder).glob(f"{escaped(folder)}/{{*,*/*}}/*/{MANIFEST}"):
+                raise FileExistsError(f"{folder} holds finished output; use mode 'overwrite' or 'resume'")
+        return replace(self, folder=folder)
+
+    def after(self, name: str) -> Output:
+        """This folder for tables computed from the table ``name``: they are resumed only while that is unchanged."""
+        return replace(self, source=self.table(name).current()[-1].folder.rsplit("/", 1)[1])
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
@@ -158,13 +182,15 @@ class Output:
             return False
         if self.mode == "error":
             raise FileExistsError(f"{table.path} is finished; use mode 'overwrite' or 'resume'")
+        if table.source != self.source:
+            return False
         table.check_properties(properties or {})
         return True
 
     def write(self, name: str, rows: DataFrame, properties: dict | None = None, **layout) -> None:
         """Store ``rows`` as the table ``name``, as far as the mode allows. See ``Table.write`` for the layout."""
         if not self.keeps(name, properties):
-            self.table(name).write(rows, properties=properties, **layout)
+            self.table(name).write(rows, properties=properties, source=self.source, **layout)
 
     def store(self, name: str, rows: DataFrame, properties: dict | None = None, **layout) -> DataFrame:
         """Write the table and return it as read back, which also cuts the lineage."""

@@ -48,7 +48,8 @@ def ingest_arrivals(
     Both are partitions (``area``) of one table, below which rows lie by ``received_day``, so a batch reaches both
     or neither. Stored rows are in sparse form; quarantined rows are unchanged and have a ``reason``.
     """
-    out, raw = Output.of(spark, out_dir, "ingested_arrivals"), _arrivals(Study(spark, data_dir), feed_dir, pace)
+    out = Output.of(spark, out_dir, "ingested_arrivals", "resume")
+    raw = _arrivals(Study(spark, data_dir), feed_dir, pace)
     usable, compact = F.expr("reason IS NULL"), sparse.compact_form()
     status = "CASE WHEN reason IS NULL THEN 'stored' WHEN reason = 'non_finite' THEN reason ELSE 'malformed' END"
     judged = raw.rows.withColumn("reason", sparse.fault(raw.width)).withColumns(
@@ -132,7 +133,13 @@ def upsert_features(
 
 
 def watch_drift(
-    spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str, *, block_width: int = PEAK_BLOCK, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    feed_dir: str,
+    out_dir: str,
+    *,
+    block_width: int = PEAK_BLOCK,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Track each day's mean features, and their ``shift`` from the training mean in training standard deviations.
 

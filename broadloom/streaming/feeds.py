@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from broadloom.cluster import parallelism
 from broadloom.matrix import Features, Matrix
 from broadloom.operators.axes import Axes, project
 from broadloom.sources.catalog import SCHEMAS
@@ -41,7 +42,7 @@ class Pace:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries = []
         try:
-            with _state_on_disk(out.spark):
+            with _state_settings(out.spark):
                 for name, writer in writers.items():
                     checkpoint = f"{out.folder}/checkpoints/{name}"
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -53,11 +54,13 @@ class Pace:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session can have its own back right after."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # State partitions are fixed for good and never coalesced, so they follow the cores rather than a default of 200.
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -20,7 +20,7 @@ from broadloom.operators.statistics import feature_profile
 from broadloom.operators.whole_matrix import updated_axes
 from broadloom.plans.study import GENE_AXES, GENE_BLOCK, LISTED_GENES, PEAK_BLOCK, Study
 from broadloom.sources.catalog import AXIS_OF
-from broadloom.sources.stored import COMPUTED_DOUBLES, axes_properties, load_axes, model_properties
+from broadloom.sources.stored import LARGE_CELLS, axes_properties, load_axes, model_properties
 from broadloom.sources.tables import Output
 from broadloom.streaming.feeds import Pace, updating
 
@@ -41,20 +41,19 @@ def track_block_axes(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every block's principal axes exactly those of all rows so far, and report the current ones."""
-    out, feed = Output.of(spark, out_dir, f"block_axes/{name}"), _clean_feed(
-        Study(spark, data_dir), feed_dir, name, pace
-    )
+    out = Output.of(spark, out_dir, f"block_axes/{name}", "resume")
+    feed = _clean_feed(Study(spark, data_dir), feed_dir, name, pace)
     scatter, current = out.table("scatter"), out.table("axes")
     shape = {"width": feed.width, "block_width": block_width}
     scatter.check_properties(shape)
 
     def update(rows: DataFrame, batch_id: int) -> None:
         merged = BlockScatter.of(feed.with_rows(rows), block_width, scatter.read() if scatter.finished else None)
-        scatter.write(merged.stripes, number=batch_id, properties=shape, options=COMPUTED_DOUBLES)
+        scatter.write(merged.stripes, number=batch_id, properties=shape, options=LARGE_CELLS)
         stripes = scatter.read()
         if current.finished or not stripes.where("n_rows > 1").isEmpty():
             axes = BlockScatter(stripes, Blocking(feed.width, block_width)).axes(per_block)
-            current.write(axes.table, number=batch_id, properties=axes_properties(axes), options=COMPUTED_DOUBLES)
+            current.write(axes.table, number=batch_id, properties=axes_properties(axes))
 
     pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished:
@@ -77,13 +76,13 @@ def track_global_axes(
 
     ``reserve`` further axes are tracked, so that a direction can gather weight before it is among the leaders.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"global_axes/{name}")
+    study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"global_axes/{name}", "resume")
     feed, current = _clean_feed(study, feed_dir, name, pace), out.table("axes")
 
     def update(rows: DataFrame, batch_id: int) -> None:
         earlier = load_axes(current) if current.finished else None
         axes = updated_axes(earlier, feed.with_rows(rows), min(components + reserve, feed.width), seed=batch_id)
-        current.write(axes.table, number=batch_id, properties=axes_properties(axes), options=COMPUTED_DOUBLES)
+        current.write(axes.table, number=batch_id, properties=axes_properties(axes))
 
     pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished or current.read().where("n_rows > 1").isEmpty():

@@ -1,12 +1,13 @@
 """Reading dense arrays in ranges, and loading them as input tables."""
 
 import importlib.util
+import sys
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 
 from broadloom.plans import ingest, reduce
+from broadloom.sources import dense_files
 from broadloom.sources.dense_files import DenseArray, write_npy_parts
 from tests.brute_force import BlockModel
 from tests.support import column, dense_of, features_of, sparse_normal
@@ -60,18 +61,40 @@ def test_written_parts_are_plain_arrays(spark, tmp_path):
         write_npy_parts(rows, "row_index", "features", f"{tmp_path}/parts", 5)
 
 
-def test_compressed_hdf5(spark, tmp_path):
-    h5py = pytest.importorskip("h5py")
-    with h5py.File(tmp_path / "inputs.h5", "w") as file:
-        file.create_dataset("inputs/block0_values", data=DENSE, chunks=(4, 10), compression="gzip")
-        file["inputs/axis1"] = np.array([label.encode() for label in ROW_LABELS])
-        file["inputs/block0_items"] = np.array(COLUMN_LABELS, "S")
-    loaded = ingest.ingest_hdf5(spark, f"{tmp_path}/inputs.h5", "inputs").toArrow().sort_by("row_index")
+GROUP = {
+    "inputs/block0_values": DENSE,
+    "inputs/axis1": np.array([label.encode() for label in ROW_LABELS]),
+    "inputs/block0_items": np.array(COLUMN_LABELS, "S"),
+}
+HAS_H5PY = importlib.util.find_spec("h5py") is not None
+
+
+def assert_group_loads(spark, path):
+    loaded = ingest.ingest_hdf5(spark, str(path), "inputs").toArrow().sort_by("row_index")
     assert loaded["cell_id"].to_pylist() == ROW_LABELS
     np.testing.assert_array_equal(np.concatenate(loaded["vals"].to_pylist()), DENSE[DENSE != 0])
 
 
-@pytest.mark.skipif(importlib.util.find_spec("h5py") is not None, reason="h5py is installed")
-def test_hdf5_without_its_package_says_what_is_missing(spark, folder):
-    with pytest.raises(PythonException, match="needs the h5py package"):
-        DenseArray.open(spark, f"{folder}/rows.npy", "inputs/axis1")
+@pytest.mark.skipif(not HAS_H5PY, reason="h5py is not installed")
+def test_compressed_hdf5(spark, tmp_path):
+    with importlib.import_module("h5py").File(tmp_path / "inputs.h5", "w") as file:
+        for name, array in GROUP.items():
+            file.create_dataset(name, data=array, compression="gzip")
+    assert_group_loads(spark, tmp_path / "inputs.h5")
+
+
+@pytest.mark.skipif(HAS_H5PY, reason="the real format is tested instead")
+def test_named_datasets_through_a_stand_in_for_h5py(spark, tmp_path):
+    """Covers everything around the HDF5 library, with a made-up module that opens a NumPy archive in its place."""
+    (tmp_path / "h5py.py").write_text("import numpy\n\n\ndef File(file, mode):\n    return numpy.load(file)\n")
+    spark.sparkContext.addPyFile(str(tmp_path / "h5py.py"))
+    np.savez_compressed(tmp_path / "inputs.npz", **GROUP)
+    assert_group_loads(spark, tmp_path / "inputs.npz")
+
+
+def test_hdf5_without_its_package_says_what_is_missing(folder, monkeypatch):
+    monkeypatch.setitem(sys.modules, "h5py", None)
+    with pytest.raises(ImportError, match="needs the h5py package"), dense_files._opened(
+        f"file:{folder}/rows.npy", "x"
+    ):
+        pass

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from broadloom.operators.prediction import look_up
 from broadloom.plans import evaluate, predict, train
 from broadloom.sources.stored import load_models, load_network
 from broadloom.sources.tables import Output, Table
@@ -114,11 +115,8 @@ def test_predictions_from_raw_matrices(spark, data_dir, truth, tmp_path):
 def test_all_predictions_are_stored(spark, data_dir, truth, tmp_path):
     expected = predicted(truth.features("test_inputs"), truth.weights)
     assert_same(predict.predict_all_genes(spark, data_dir, str(tmp_path)), summaries(truth, expected), ["row_index"])
-    first = Table(spark, f"{tmp_path}/all_predictions/predictions").read().where(
-        f"row_index = {truth.clean('test_inputs').keys[0]}"
-    )
-    stored = np.concatenate(first.toArrow().sort_by("first_target")["predictions"].to_pylist())
-    np.testing.assert_allclose(stored, expected[0], atol=1e-9)
+    stored = look_up(Table(spark, f"{tmp_path}/all_predictions/predictions").read(), LISTED)
+    assert_same(stored, listed_predictions(truth, expected[:, LISTED]), CELL_GENE)
     with pytest.raises(FileExistsError):
         predict.predict_all_genes(spark, data_dir, str(tmp_path))
 

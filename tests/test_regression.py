@@ -52,9 +52,14 @@ def test_features_far_from_zero_stay_accurate(spark):
     np.testing.assert_allclose(fitted(pairs_of(spark, x, y, origin=(1e8, 1e8))), least_squares(x, y).T, rtol=1e-6)
 
 
-def test_more_features_than_spark_compiles_into_one_stage(spark):
-    x, y = sparse_normal(3, 200, 110, 1), sparse_normal(4, 200, 2)
-    np.testing.assert_allclose(fitted(pairs_of(spark, x, y)), least_squares(x, y).T, atol=1e-9)
+def test_many_features_are_added_up_by_batch_with_the_same_result(spark):
+    x, y, held = sparse_normal(3, 200, 110, 1), sparse_normal(4, 200, 4), np.arange(200) % 5 == 0
+    y[:, 1], y[:, 3] = 0.7, 0
+    pairs = pairs_of(spark, x, y)
+    np.testing.assert_allclose(fitted(pairs), least_squares(x, y).T, atol=1e-9)
+    errors = predicted(x[held], least_squares(x[~held], y[~held])) - y[held]
+    found = column(evaluation.holdout_errors(pairs, "row_index % 5 = 0"), "rmse", "target_index")
+    np.testing.assert_allclose(found, np.sqrt((errors**2).mean(axis=0)), atol=1e-9)
 
 
 def test_fits_that_cannot_be_made(spark):

@@ -22,6 +22,7 @@ JOBS = {
     "prune_matrix": (reshape.prune_matrix, ["new_row"]),
     "merge_arrivals": (reshape.merge_arrivals, ["row_index"]),
     "row_batches": (export.export_row_batches, ["row_index"]),
+    "clean_sparse_rows": (export.export_mllib_vectors, ["row_index"]),
     "csc_columns": (export.csc_columns, ["col_index", "segment"]),
     "csc_pointers": (export.csc_pointers, ["col_index"]),
     "csc_tiles": (export.export_csc_tiles, ["band", "block_id"]),

@@ -35,6 +35,22 @@ def test_modes(spark, tmp_path):
     assert len(list(Path(folder, "table").iterdir())) == 2
 
 
+def test_resume_redoes_what_was_computed_from_a_replaced_table(spark, tmp_path):
+    out = Output(spark, str(tmp_path), "resume")
+    out.write("axes", spark.range(1))
+    out.after("axes").write("features", spark.range(1))
+    assert ids(out.after("axes").store("features", spark.range(2))) == [0]
+    out.table("axes").write(spark.range(1))
+    assert ids(out.after("axes").store("features", spark.range(2))) == [0, 1]
+
+
+@pytest.mark.parametrize("table", ["features", "rejects/train_inputs"])
+def test_a_job_is_refused_before_it_starts(spark, tmp_path, table):
+    Output.of(spark, str(tmp_path), "job").write(table, spark.range(1))
+    with pytest.raises(FileExistsError, match="holds finished output"):
+        Output.of(spark, str(tmp_path), "job")
+
+
 def test_failed_write_leaves_the_old_content(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
