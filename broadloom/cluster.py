@@ -43,17 +43,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def balanced(rows: DataFrame, key: str = "row_index") -> DataFrame:
-    """Give every core work, without leaving more than a few tasks per core.
+def on_all_cores(rows: DataFrame, key: str = "row_index") -> DataFrame:
+    """Spread an input that is too small to give every core a partition; a larger one is left as it is.
 
-    Small inputs are spread by the hash of the unique ``key``, so a recomputed partition holds the same rows.
-    Large inputs already have enough partitions and are only coalesced, which needs no shuffle.
+    Rows go by the hash of their unique ``key``, so a recomputed partition holds the same rows.
     """
     spark = rows.sparkSession
     cores = parallelism(spark)
-    if estimated_bytes(rows) * 16 < cores * task_bytes(spark):
-        return rows.repartition(cores, key)
-    return rows.coalesce(cores * TASKS_PER_CORE)
+    return rows.repartition(cores, key) if estimated_bytes(rows) * 16 < cores * task_bytes(spark) else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Leave no more than a few tasks per core, without a shuffle, for a step whose every task has a fixed cost."""
+    return rows.coalesce(parallelism(rows.sparkSession) * TASKS_PER_CORE)
 
 
 def shared_folder(spark: SparkSession) -> str:

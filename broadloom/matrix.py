@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.cluster import balanced
+from broadloom.cluster import on_all_cores
 from broadloom.functions import sparse
 
 
@@ -72,9 +72,9 @@ class Matrix:
         """The same matrix with only these key and label columns."""
         return self.with_rows(self.rows.select(*columns, "indices", "vals"))
 
-    def balanced(self) -> Matrix:
+    def on_all_cores(self) -> Matrix:
         """The same matrix with work for every core, ahead of a step that costs much more than reading it."""
-        return self.with_rows(balanced(self.rows))
+        return self.with_rows(on_all_cores(self.rows))
 
     def compact(self) -> Matrix:
         """The same matrix with every row listing exactly its non-zero values; an all-zero row has empty arrays."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
-from broadloom.cluster import TASKS_PER_CORE, estimated_bytes, parallelism, task_bytes
+from broadloom.cluster import TASKS_PER_CORE, estimated_bytes, in_few_tasks, parallelism, task_bytes
 from broadloom.kernels.batches import blobs, from_blob, offsets, sliced, stacked
 from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockSummary, Scatter
@@ -191,8 +191,7 @@ class BlockScatter:
                 scatter.add_dense(stacked(batch["features"]))
             yield from _striped(0, scatter)
 
-        tasks = parallelism(features.rows.sparkSession) * TASKS_PER_CORE
-        partial = features.rows.select("features").coalesce(tasks).mapInArrow(fold, STRIPE_SCHEMA)
+        partial = in_few_tasks(features.rows.select("features")).mapInArrow(fold, STRIPE_SCHEMA)
         return cls(partial, Blocking(size, size))._merged()
 
     def _merged(self) -> BlockScatter:

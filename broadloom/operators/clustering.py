@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.cluster import balanced, materialized
+from broadloom.cluster import materialized, on_all_cores
 from broadloom.functions import vectors
 from broadloom.kernels.batches import labelled, row_lists, sliced, stacked
 from broadloom.kernels.eigen import NotConverged
@@ -44,11 +44,9 @@ def _assigned(rows: DataFrame, centres: np.ndarray, anchors: np.ndarray) -> Data
     def assign(batches):
         for batch in sliced(batches, centres.size):
             points = stacked(batch["features"])
-            nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1).astype(np.int32)
             distances = ((points - anchors[nearest]) ** 2).sum(axis=1)
-            yield labelled(
-                batch, ["row_index", "features"], cluster=nearest.astype(np.int32), squared_distance=distances
-            )
+            yield labelled(batch, ["row_index", "features"], cluster=nearest, squared_distance=distances)
 
     return rows.mapInArrow(assign, ASSIGNED_SCHEMA)
 
@@ -90,7 +88,7 @@ def cluster(
     """
     spark = features.rows.sparkSession
     # MLlib's seeding draws by partition and row order, so both are pinned to the key.
-    rows = materialized(balanced(features.keeping("row_index").rows).sortWithinPartitions("row_index"))
+    rows = materialized(on_all_cores(features.keeping("row_index").rows).sortWithinPartitions("row_index"))
     seeding = KMeans(k=count, seed=seed, maxIter=10).fit(rows.select(vectors.to_mllib("features").alias("features")))
     final = _settled(rows, np.array(seeding.clusterCenters()), count, tolerance, max_steps)
 
@@ -104,6 +102,5 @@ def cluster(
         "cluster_rows": final.sizes,
         "mean": row_lists(final.means),
     }
-    return Clustering(
-        numbered.selectExpr("row_index", "cluster", sizes, "squared_distance"), spark.createDataFrame(pa.table(means))
-    )
+    members = numbered.selectExpr("row_index", "cluster", sizes, "squared_distance")
+    return Clustering(members, spark.createDataFrame(pa.table(means)))

@@ -22,7 +22,7 @@ BAND_SCHEMA = "band bigint, source_rows array<bigint>, cell_ids array<string>"
 # The most cells that one record may span, so that even a full one fits in a Spark row.
 MAX_TILE_CELLS = 1 << 26
 # Rows are transposed in stretches of this many consecutive positions.
-STRETCH_ROWS = 1 << 13
+STRETCH = 1 << 13
 # One task joins the pieces of this many segments of this many columns.
 TASK_SEGMENTS, TASK_COLUMNS = 16, 1000
 
@@ -34,12 +34,8 @@ def _by_column(found: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys >> 32, found.rows()[order], found.values[order]
 
 
-def column_segments(matrix: Matrix, segment_size: int) -> DataFrame:
-    """Each column's entries by ascending ``row_index``, in segments of ``segment_size``.
-
-    An empty column has one empty segment. Stretches of rows are transposed independently, and a running count
-    per column tells each stretch where its entries fall, so not even a column without zeros meets in one task.
-    """
+def _segment_pieces(matrix: Matrix, segment_size: int) -> DataFrame:
+    """Each stretch of rows transposed, cut wherever a segment ends; ``place`` is a piece's start in its column."""
 
     def transpose(rows: pa.Table, earlier: pa.Table) -> pa.Table:
         rows, earlier = rows.sort_by("row_index"), earlier.sort_by("col_index")
@@ -58,28 +54,32 @@ def column_segments(matrix: Matrix, segment_size: int) -> DataFrame:
         )
 
     stretched = matrix.with_rows(
-        matrix.rows.selectExpr(f"row_index DIV {STRETCH_ROWS} AS stretch", "row_index", "indices", "vals")
+        matrix.keeping("row_index").rows.selectExpr("*", f"row_index DIV {STRETCH} AS stretch")
     )
     counts = materialized(stretched.entries().groupBy("col_index", "stretch").agg(F.expr("count(1) AS nnz")))
     low, high = counts.selectExpr("coalesce(min(stretch), 0)", "coalesce(max(stretch), 0)").first()
     running = with_preceding_total(counts, "stretch", range(low, high + 1), "nnz", "before", within=["col_index"])
-    schema = "col_index int, place bigint, row_indices array<bigint>, values array<double>"
-    pieces = stretched.compact().rows.groupBy("stretch").cogroup(
-        running.groupBy("stretch")
-    ).applyInArrow(transpose, schema)
+    both = stretched.compact().rows.groupBy("stretch").cogroup(running.groupBy("stretch"))
+    return both.applyInArrow(transpose, "col_index int, place bigint, row_indices array<bigint>, values array<double>")
+
+
+def column_segments(matrix: Matrix, segment_size: int) -> DataFrame:
+    """Each column's entries by ascending ``row_index``, in segments of ``segment_size``.
+
+    An empty column has one empty segment. Stretches of rows are transposed independently, and a running count
+    per column tells each stretch where its entries fall, so not even a column without zeros meets in one task.
+    """
     empty = matrix.rows.sparkSession.range(matrix.width).selectExpr("int(id)", "0L", "array()", "array()")
-    placed = pieces.union(empty).selectExpr(
-        "*",
-        f"int(place DIV {segment_size}) AS segment",
-        f"col_index DIV {TASK_COLUMNS} AS column_group",
-        f"place DIV {segment_size * TASK_SEGMENTS} AS segment_group",
-    )
-    grouped = placed.repartition("column_group", "segment_group").groupBy(
-        "column_group", "segment_group", "col_index", "segment"
+    pieces = _segment_pieces(matrix, segment_size).union(empty)
+    task = f"struct(col_index DIV {TASK_COLUMNS}, place DIV {segment_size * TASK_SEGMENTS}) AS task"
+    return (
+        pieces.selectExpr("*", f"int(place DIV {segment_size}) AS segment", task)
+        .repartition("task")
+        .groupBy("task", "col_index", "segment")
+        .agg(F.expr("sort_array(collect_list(struct(place, row_indices, values))) AS parts"))
+        .selectExpr("*", "flatten(parts.row_indices) AS row_indices", "flatten(parts.values) AS values")
+        .selectExpr("col_index", "segment", "bigint(size(values)) AS nnz", "row_indices", "values")
     )
-    ordered = grouped.agg(F.expr("sort_array(collect_list(struct(place, row_indices, values))) AS parts"))
-    joined = ordered.selectExpr("*", "flatten(parts.row_indices) AS row_indices", "flatten(parts.values) AS values")
-    return joined.selectExpr("col_index", "segment", "bigint(size(values)) AS nnz", "row_indices", "values")
 
 
 def column_pointers(matrix: Matrix) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.functions import vectors
-from broadloom.kernels.batches import labelled, sliced
+from broadloom.kernels.batches import labelled, ragged, sliced
 from broadloom.kernels.entries import Entries
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.models import PagedModel, schema_with
@@ -54,11 +54,15 @@ def column_blocks(matrix: Matrix, block_width: int) -> DataFrame:
             found = Entries.of(batch)
             block = found.columns // block_width
             lengths = np.bincount(found.rows() * len(blocks) + block, minlength=len(batch) * len(blocks))
-            indices, values = Entries(
-                lengths, found.columns - block * block_width, found.values
-            ).lists(np.float64).values()
-            numbers = {"block_id": np.tile(blocks, len(batch)), "size": np.tile(sizes, len(batch))}
-            yield labelled(batch, labels, len(blocks), **numbers, indices=indices, values=values)
+            yield labelled(
+                batch,
+                labels,
+                len(blocks),
+                block_id=np.tile(blocks, len(batch)),
+                size=np.tile(sizes, len(batch)),
+                indices=ragged(lengths, (found.columns - block * block_width).astype(np.int32)),
+                values=ragged(lengths, found.values),
+            )
 
     added = "block_id int, size int, indices array<int>, values array<double>"
     return matrix.rows.mapInArrow(cut, schema_with(matrix.rows, labels, added))

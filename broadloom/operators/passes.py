@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from broadloom.cluster import TASKS_PER_CORE, broadcast_limit, cached, parallelism
+from broadloom.cluster import TASKS_PER_CORE, broadcast_limit, cached, in_few_tasks, parallelism
 from broadloom.kernels.batches import blobs, from_blob, stacked
 from broadloom.kernels.entries import Entries
 from broadloom.matrix import Matrix
@@ -109,6 +109,6 @@ def passes_over(matrix: Matrix, *extras: str) -> Iterator[Passes]:
             )
             yield _packed([lengths, columns.astype(index_type), values.astype(value_type), *others])
 
-    rows = matrix.balanced().keeping(*extras).rows
+    rows = in_few_tasks(matrix.on_all_cores().keeping(*extras).rows)
     with cached(rows.mapInArrow(pack, "arrays binary")) as batches:
         yield Passes(batches, len(extras))

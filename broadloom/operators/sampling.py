@@ -8,7 +8,7 @@ plain filter: wide rows are not shuffled, and tables that share keys yield the s
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from broadloom.cluster import TASKS_PER_CORE, cached, materialized, parallelism
+from broadloom.cluster import cached, in_few_tasks, materialized
 from broadloom.operators.keyed import top_per_group
 from broadloom.operators.positions import with_positions
 
@@ -24,8 +24,7 @@ def lot(key: str, seed: int) -> str:
 
 
 def _lowest(lots: DataFrame, count: int) -> list[Row]:
-    tasks = parallelism(lots.sparkSession) * TASKS_PER_CORE
-    found = lots.coalesce(tasks).orderBy("lot").limit(count).collect()
+    found = in_few_tasks(lots).orderBy("lot").limit(count).collect()
     if len(found) < count:
         raise ValueError("cannot draw that many distinct positions: there are fewer")
     return found

@@ -79,7 +79,7 @@ def principal_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_p
     return _as_axes(matrix.rows.sparkSession, fitted)
 
 
-def updated_axes(earlier: Axes | None, rows: Matrix, count: int, *, tolerance: float = 0.1, seed: int = 0) -> Axes:
+def updated_axes(earlier: Axes | None, rows: Matrix, count: int, *, tolerance: float = 0.25, seed: int = 0) -> Axes:
     """Principal axes of earlier and new rows together, without the earlier rows (Ross et al., 2008).
 
     The earlier rows are stood in for by their axes, eigenvalues and means, so what is lost is only their

@@ -16,33 +16,31 @@ from broadloom.sources.tables import Output, Table
 HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS = "block0_values", "axis1", "block0_items"
 
 
-def load_labelled(
-    out: Output, name: str, values: DenseArray, row_labels: DenseArray, column_labels: DenseArray, **reading
-) -> tuple[DataFrame, DataFrame]:
-    """Store a dense matrix as the input table ``name`` and its column labels as its axis; return both.
+def _store_axis(out: Output, axis: str, labels: DataFrame) -> None:
+    """An axis that is already there, from another matrix on the same columns, must agree."""
+    if out.mode == "overwrite" or not out.table(axis).finished:
+        out.write(axis, labels)
+        return
+    present = out.table(axis).read()
+    if not labels.exceptAll(present).union(present.exceptAll(labels)).isEmpty():
+        raise ValueError(f"the column labels differ from the stored {axis}")
+
 
-    The output folder can then serve as the data folder of any job. An axis that is already there, from another
-    matrix on the same columns, must agree. ``reading`` is passed to ``DenseArray.matrix``.
+def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], sparse: bool = True) -> DataFrame:
+    """Store a dense matrix as the input table ``name``, so that ``out`` can serve as the data folder of any job.
+
+    ``arrays`` locates the values, the row labels and the column labels, each by file pattern and dataset.
     """
+    opening = (partial(DenseArray.open, out.spark, *location) for location in arrays)
+    values, row_labels, column_labels = run_together(out.spark, *opening)
     if row_labels.shape + column_labels.shape != values.shape:
-        raise ValueError(
-            f"labels of shapes {row_labels.shape} and {column_labels.shape} do not fit a matrix of {values.shape}"
-        )
+        raise ValueError(f"{row_labels.shape} and {column_labels.shape} labels do not fit a matrix of {values.shape}")
     axis = AXIS_OF[name]
-    columns = column_labels.labels().toDF("col_index", LABEL_OF[axis])
-    if out.mode == "overwrite" or not out.table(axis).finished:
-        out.write(axis, columns)
-    else:
-        present = out.table(axis).read()
-        if not columns.exceptAll(present).union(present.exceptAll(columns)).isEmpty():
-            raise ValueError(f"the column labels of {name} differ from the stored {axis}")
-    rows = values.matrix(**reading).rows.hint("merge").join(
-        row_labels.labels().toDF("row_index", "cell_id"), "row_index"
-    )
-    unknown_donor = ["bigint(NULL) AS donor_id"] if axis == "peaks" else []
-    return out.store(
-        name, rows.selectExpr("row_index", "cell_id", *unknown_donor, "indices", "vals")
-    ), out.table(axis).read()
+    _store_axis(out, axis, column_labels.labels().toDF("col_index", LABEL_OF[axis]))
+    cells = row_labels.labels().toDF("row_index", "cell_id")
+    if axis == "peaks":
+        cells = cells.selectExpr("*", "bigint(NULL) AS donor_id")
+    return out.store(name, cells.hint("merge").join(values.matrix(sparse=sparse).rows, "row_index"))
 
 
 def ingest_npy(
@@ -57,10 +55,8 @@ def ingest_npy(
     mode: str = "error",
 ) -> DataFrame:
     """Load a dense matrix and its two label lists, each given as a pattern of ``.npy`` files, into a data folder."""
-    arrays = run_together(
-        spark, *(partial(DenseArray.open, spark, files) for files in (values, row_labels, column_labels))
-    )
-    return load_labelled(Output.of(spark, out_dir, mode=mode), name, *arrays, sparse=sparse)[0]
+    arrays = [(pattern, None) for pattern in (values, row_labels, column_labels)]
+    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, sparse)
 
 
 def ingest_hdf5(
@@ -73,17 +69,14 @@ def ingest_hdf5(
     mode: str = "error",
 ) -> DataFrame:
     """Load the labelled matrix in ``group`` of one or more HDF5 files, as pandas writes it, into a data folder."""
-    datasets = (f"{group}/{dataset}" for dataset in (HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS))
-    arrays = run_together(spark, *(partial(DenseArray.open, spark, files, dataset) for dataset in datasets))
-    return load_labelled(Output.of(spark, out_dir, mode=mode), name, *arrays)[0]
+    arrays = [(files, f"{group}/{dataset}") for dataset in (HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS)]
+    return _load(Output.of(spark, out_dir, mode=mode), name, arrays)
 
 
 def import_tiles(spark: SparkSession, tiles_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
     """Rebuild labelled sparse rows from exported compressed sparse column tiles; a damaged tile is an error."""
-    matrix = csc_files.read_tiles(Output(spark, tiles_dir))
-    return store_matrix(
-        Output.of(spark, out_dir, "imported", mode), "matrix", matrix
-    ).sparse_vectors("row_index", "cell_id")
+    out, matrix = Output.of(spark, out_dir, "imported", mode), csc_files.read_tiles(Output(spark, tiles_dir))
+    return store_matrix(out, "matrix", matrix).sparse_vectors("row_index", "cell_id")
 
 
 def compact_batches(

@@ -31,7 +31,7 @@ def reduce_matrix(study: Study, name: str, out: Output, block_width: int, per_bl
     out, matrix = out.child(name), study.clean(name)
     with study.setting_aside(out, name):
         axes = store_axes(out, "axes", fit_block_axes(matrix, block_width, per_block))
-        features = store_features(out.after("axes"), "features", project(matrix.balanced(), axes))
+        features = store_features(out.after("axes"), "features", project(matrix.on_all_cores(), axes))
         scores = split_scores(features, per_block)
         store_block_scores(out.after("features"), "block_scores", scores, axes.blocking.count, per_block)
     return features
@@ -176,7 +176,7 @@ def two_level_pca(
 ) -> DataFrame:
     """Reduce the gene blocks' scores once more, to a few uncorrelated features that span all blocks."""
     matrix = Study(spark, data_dir).clean("train_targets")
-    block_scores = project(matrix.balanced(), fit_block_axes(matrix, block_width, per_block))
+    block_scores = project(matrix.on_all_cores(), fit_block_axes(matrix, block_width, per_block))
     axes = BlockScatter.of_features(block_scores).axes(components)
     axes = axes.with_table(materialized(axes.table))
     return _scores_with(project_features(block_scores, axes), axes, "eigenvalue")
@@ -202,7 +202,7 @@ def approximate_svd(
     out_dir: str | None = None,
     *,
     components: int = 58,
-    tolerance: float = 0.15,
+    tolerance: float = 0.12,
     seed: int = SEED,
     mode: str = "error",
 ) -> DataFrame:
@@ -212,7 +212,7 @@ def approximate_svd(
     """
     matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "approximate_svd", mode)
     axes = store_axes(out, "axes", whole_matrix.singular_axes(matrix, components, tolerance=tolerance, seed=seed))
-    store_features(out.after("axes"), "features", project(matrix.balanced(), axes))
+    store_features(out.after("axes"), "features", project(matrix.on_all_cores(), axes))
     return axes.table.selectExpr("component", "n_rows", "sqrt(eigenvalue) AS singular_value")
 
 

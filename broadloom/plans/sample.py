@@ -64,9 +64,8 @@ def sample_rows_per_donor(
     matrix = Study(spark, data_dir).clean("train_inputs", "cell_id", "donor_id")
     keys = materialized(matrix.rows.select("donor_id", "row_index").where("donor_id IS NOT NULL"))
     sizes = keys.groupBy("donor_id").agg(F.expr("count(1) AS donor_rows"))
-    drawn = materialized(
-        sampling.sample_per_group(keys, "donor_id", "row_index", per_donor, seed).join(sizes, "donor_id")
-    )
+    drawn = sampling.sample_per_group(keys, "donor_id", "row_index", per_donor, seed)
+    drawn = materialized(drawn.join(sizes, "donor_id"))
     rows = join_lookup(matrix.rows, drawn.drop("donor_id"), "row_index", "row_index", "inner").hint("rebalance")
     stored = store_matrix(Output.of(spark, out_dir, "donor_sample", mode), "train_inputs", matrix.with_rows(rows))
     return stored.rows.select("donor_id", "draw", "donor_rows", "row_index", "cell_id")

@@ -57,9 +57,12 @@ def fit_all_genes(
 
 
 def fit_genes_per_donor(
-    spark: SparkSession, data_dir: str, *, genes: Sequence[
-        int
-    ] = LISTED_GENES, min_rows: int = 10, block_width: int = PEAK_BLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genes: Sequence[int] = LISTED_GENES,
+    min_rows: int = 10,
+    block_width: int = PEAK_BLOCK,
 ) -> DataFrame:
     """Fit the listed genes for each donor on shared axes. Under ``min_rows`` pairs, coefficients are null."""
     pairs = Study(spark, data_dir, block_width).pairs(genes, "donor_id").where("donor_id IS NOT NULL")

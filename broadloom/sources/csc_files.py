@@ -1,6 +1,6 @@
 """Matrices stored as compressed sparse column records, with their labels beside them as ordered lists."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -31,9 +31,8 @@ def write_tiles(out: Output, matrix: Matrix, column_labels: DataFrame, band_rows
     """
     numbered, _ = renumber_rows(matrix.keeping("row_index", "cell_id"))
     bands = csc.pack_labels(numbered.rows, "new_row", band_rows, "band", source_rows="row_index", cell_ids="cell_id")
-    blocks = csc.pack_labels(
-        column_labels.toDF("col_index", "label"), "col_index", block_width, "block_id", labels="label"
-    )
+    columns = column_labels.toDF("col_index", "label")
+    blocks = csc.pack_labels(columns, "col_index", block_width, "block_id", labels="label")
     shape = {"width": matrix.width, "block_width": block_width, "band_rows": band_rows}
     tiles, _, _ = run_together(
         out.spark,
@@ -62,15 +61,13 @@ def write_bundle(
     """
     sample = sample.with_rows(materialized(sample.rows.hint("rebalance")))
     row_lists = {row_name: "cell_id", "source_rows": "row_index"}
-    column_lists = {column_name: "label", "source_cols": "col_index"}
+    col_lists = {column_name: "label", "source_cols": "col_index"}
     tables = {
         f"sparse_matrix({matrix_name})": csc.encode_tiles(sample, n_rows, sample.width).select(*csc.RECORD_COLUMNS),
         f"rows({row_name})": csc.pack_labels(sample.rows, "new_row", n_rows, "band", **row_lists).drop("band"),
-        f"columns({column_name})": csc.pack_labels(
-            columns, "new_col", sample.width, "band", **column_lists
-        ).drop("band"),
+        f"columns({column_name})": csc.pack_labels(columns, "new_col", sample.width, "band", **col_lists).drop("band"),
     }
-    stored = run_together(out.spark, *(lambda name=name: out.store(name, tables[name]) for name in tables))
+    stored = run_together(out.spark, *(partial(out.store, *named) for named in tables.items()))
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stored)
     names = (*csc.RECORD_COLUMNS, row_name, column_name, "source_rows", "source_cols")
     return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in names))

@@ -41,10 +41,8 @@ class _NpyArray:
     """A ``.npy`` file that, like an HDF5 dataset, reads only the rows that it is sliced for."""
 
     def __init__(self, file: pa.NativeFile):
-        headers = np.lib.format
-        read_header = headers.read_array_header_1_0 if headers.read_magic(
-            file
-        ) == (1, 0) else headers.read_array_header_2_0
+        is_first_version = np.lib.format.read_magic(file) == (1, 0)
+        read_header = np.lib.format.read_array_header_1_0 if is_first_version else np.lib.format.read_array_header_2_0
         self.shape, column_major, self._dtype = read_header(file)
         if column_major or self._dtype.hasobject:
             raise ValueError("only row-major arrays of numbers or fixed-width text can be read in ranges")

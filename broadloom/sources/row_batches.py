@@ -14,6 +14,9 @@ from broadloom.sources.tables import Output, Table
 # Row groups this small let a reader of one batch skip nearly all of its file.
 ROW_GROUP_BYTES = 4 << 20
 
+BATCH_SCHEMA = "dataset_row_index bigint, size int, indices array<int>, values array<double>"
+VECTOR_BATCH_SCHEMA = StructType().add("dataset_row_index", "long").add("features", VectorUDT())
+
 
 def write_row_batches(out: Output, name: str, matrix: Matrix, batch_size: int, batches_per_shelf: int) -> DataFrame:
     """Store the batches in order, ``batches_per_shelf`` to a folder, and return them as read back.
@@ -50,15 +53,10 @@ def read_batch_folders(spark: SparkSession, root: str, inside: str = "", mllib_v
     reader = spark.read.option("recursiveFileLookup", "true")
     folders = f"{escaped(root.rstrip('/'))}/subset_[0-9]*/{escaped(inside)}"
     position = r"bigint(regexp_extract(_metadata.file_path, r'.*/subset_(\d+)/')) - 1 + dataset_row_index AS row_index"
+    stored = reader.schema(VECTOR_BATCH_SCHEMA if mllib_vectors else BATCH_SCHEMA).parquet(folders)
     if mllib_vectors:
-        stored = reader.schema(
-            StructType().add("dataset_row_index", "long").add("features", VectorUDT())
-        ).parquet(folders)
         rows = stored.selectExpr(position, "features").withColumns(vectors.mllib_parts("features")).drop("features")
     else:
-        stored = reader.schema(
-            "dataset_row_index bigint, size int, indices array<int>, values array<double>"
-        ).parquet(folders)
         rows = stored.selectExpr(position, "size", "indices", "values AS vals")
 
     claims = rows.groupBy("row_index").agg(*map(F.expr, ["count(1) AS n", "min(size) AS low", "max(size) AS high"]))

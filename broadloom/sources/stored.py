@@ -6,6 +6,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadloom.cluster import in_few_tasks
 from broadloom.functions import vectors
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.axes import Axes
@@ -40,7 +41,8 @@ def load_axes(table: Table) -> Axes:
 
 
 def store_features(out: Output, name: str, features: Features) -> Features:
-    return features.with_rows(out.store(name, features.rows, {"size": features.size}))
+    """Features are far smaller than their matrix, so a file for each of its partitions would be too many."""
+    return features.with_rows(out.store(name, in_few_tasks(features.rows), {"size": features.size}))
 
 
 def load_features(table: Table) -> Features:
@@ -58,9 +60,8 @@ def read_features(spark: SparkSession, path: str, key: str = "row_index", vector
 def _checked_features(rows: DataFrame, path: str) -> Features:
     """Features whose vectors are known to have one length; the first row serves as their origin."""
     length = "coalesce(array_size(features), 0)"
-    shortest, longest, first = rows.selectExpr(
-        f"min({length})", f"max({length})", "min_by(features, row_index)"
-    ).first()
+    measures = (f"min({length})", f"max({length})", "min_by(features, row_index)")
+    shortest, longest, first = rows.selectExpr(*measures).first()
     if not shortest or shortest != longest:
         raise ValueError(f"{path} must hold vectors of one length, but has lengths from {shortest} to {longest}")
     return Features(rows, longest, tuple(first))

@@ -102,7 +102,12 @@ class Table:
 
     def includes(self, number: int) -> bool:
         """Whether the write with this number, such as a stream's batch id, has already taken effect."""
-        return any(version.number >= number for version in self._versions())
+        return number < self._next_number()
+
+    def _next_number(self) -> int:
+        """The one writer knows its own last write, so a long-running stream need not list the table every time."""
+        versions = self._written_here or self._versions()
+        return versions[-1].number + 1 if versions else 0
 
     def write(
         self,
@@ -118,7 +123,7 @@ class Table:
         """Replace the content with ``rows``, or ``append`` them. Repeating a numbered write does nothing."""
         if append and partition_by:
             raise ValueError("only whole tables can be partitioned")
-        following = max((version.number for version in self._versions()), default=-1) + 1
+        following = self._next_number()
         number = following if number is None else number
         if number < following:
             return

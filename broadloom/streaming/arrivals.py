@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from broadloom.functions import sparse
-from broadloom.matrix import Features, Matrix, RawMatrix
+from broadloom.matrix import Features, Matrix
 from broadloom.operators.axes import Axes, project
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.prediction import predict
@@ -19,25 +19,21 @@ from broadloom.operators.statistics import feature_profile
 from broadloom.operators.upsert import newest_per_cell
 from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
 from broadloom.sources.tables import Output, Table
-from broadloom.streaming.feeds import Pace, appended, appending, projected_early, updating
+from broadloom.streaming.feeds import Pace, appended, appending, projected_early, updating, without_resends
 
+FEED = "cell_arrivals"
 PREDICTIONS_SCHEMA = "arrival_id bigint, target_index int, cell_id string, prediction double"
 CELL_FEATURES_SCHEMA = "arrival_id bigint, cell_id string, measured_at timestamp_ntz, features array<double>"
 DAILY_SCHEMA = "day date, feature_index int, n_rows bigint, total double"
 
 
-def _arrivals(study: Study, feed_dir: str, pace: Pace) -> RawMatrix:
-    return RawMatrix(pace.read(study.spark, feed_dir, "cell_arrivals"), study.width("peaks"))
-
-
 def _updating_with_new_features(
     table: Table, arrivals: Matrix, axes: Axes, update: Callable[[Features, int], None]
 ) -> DataStreamWriter:
     """Hand ``update`` the features of each batch's arrivals that were not seen before, and the batch id."""
     rows, features_of = projected_early(arrivals, axes)
-    return updating(
-        table, rows.dropDuplicates(["arrival_id"]), lambda batch, number: update(features_of(batch), number)
-    )
+    fresh = without_resends(rows, "arrival_id")
+    return updating(table, fresh, lambda batch, batch_id: update(features_of(batch), batch_id))
 
 
 def ingest_arrivals(
@@ -49,7 +45,7 @@ def ingest_arrivals(
     or neither. Stored rows are in sparse form; quarantined rows are unchanged and have a ``reason``.
     """
     out = Output.of(spark, out_dir, "ingested_arrivals", "resume")
-    raw = _arrivals(Study(spark, data_dir), feed_dir, pace)
+    raw = pace.read_matrix(Study(spark, data_dir), feed_dir, FEED)
     usable, compact = F.expr("reason IS NULL"), sparse.compact_form()
     status = "CASE WHEN reason IS NULL THEN 'stored' WHEN reason = 'non_finite' THEN reason ELSE 'malformed' END"
     judged = raw.rows.withColumn("reason", sparse.fault(raw.width)).withColumns(
@@ -62,7 +58,7 @@ def ingest_arrivals(
         }
     )
     folder = f"{out.folder}/rows"
-    pace.run(out, rows=appending(judged.dropDuplicates(["arrival_id"]), folder, "area", "received_day"))
+    pace.run(out, rows=appending(without_resends(judged, "arrival_id"), folder, "area", "received_day"))
     nnz = "if(status = 'stored', size(indices), NULL) AS nnz"
     return appended(judged, folder).selectExpr("arrival_id", "cell_id", "received_day", "status", nnz)
 
@@ -80,17 +76,16 @@ def predict_arrivals(
     """Append predictions of the listed genes for every clean arrival, from axes and models stored beforehand."""
     out = Output.of(spark, out_dir, "arrival_predictions", "resume")
     study = Study(spark, data_dir, block_width, out)
-    models, raw, table = study.models(genes), _arrivals(study, feed_dir, pace), out.table("predictions")
+    models, raw, table = study.models(genes), pace.read_matrix(study, feed_dir, FEED), out.table("predictions")
+    cells = raw.clean().keeping("arrival_id", "cell_id")
 
     def append(features: Features, batch_id: int) -> None:
         table.write(predict(features, models), number=batch_id, append=True)
 
     pace.run(
         out,
-        predictions=_updating_with_new_features(
-            table, raw.clean().keeping("arrival_id", "cell_id"), study.axes, append
-        ),
-        rejects=appending(raw.rejects().dropDuplicates(["arrival_id"]), f"{out.folder}/rejects"),
+        predictions=_updating_with_new_features(table, cells, study.axes, append),
+        rejects=appending(without_resends(raw.rejects(), "arrival_id"), f"{out.folder}/rejects"),
     )
     return table.read_or_empty(PREDICTIONS_SCHEMA)
 
@@ -118,7 +113,7 @@ def upsert_features(
     out = Output.of(spark, out_dir, "current_features", "resume")
     study, table = Study(spark, data_dir, block_width, out), out.table("features")
     axes = study.axes
-    cells = _arrivals(study, feed_dir, pace).clean().keeping("arrival_id", "cell_id", "measured_at")
+    cells = pace.read_matrix(study, feed_dir, FEED).clean().keeping("arrival_id", "cell_id", "measured_at")
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         changes = project(cells.with_rows(rows), axes).rows
@@ -148,9 +143,8 @@ def watch_drift(
     out = Output.of(spark, out_dir, "feature_drift", "resume")
     study, daily = Study(spark, data_dir, block_width, out), out.table("daily")
     training = out.store("training_profile", feature_profile(study.features("train_inputs"))).drop("n_rows")
-    timed = _arrivals(study, feed_dir, pace).clean().keeping("arrival_id", "measured_at").where(
-        "measured_at IS NOT NULL"
-    )
+    cells = pace.read_matrix(study, feed_dir, FEED).clean()
+    timed = cells.where("measured_at IS NOT NULL").keeping("arrival_id", "measured_at")
 
     def add(features: Features, batch_id: int) -> None:
         new = features.long().selectExpr("date(measured_at) AS day", "feature_index", "1L AS n_rows", "value AS total")
@@ -158,10 +152,8 @@ def watch_drift(
         daily.write(days.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(total) AS total")), number=batch_id)
 
     pace.run(out, daily=_updating_with_new_features(daily, timed, study.axes, add))
-    days = join_lookup(
-        daily.read_or_empty(DAILY_SCHEMA), training, "feature_index", "day", lookup_bytes=32 * study.axes.size
-    )
-    return days.selectExpr(
+    days = daily.read_or_empty(DAILY_SCHEMA)
+    return join_lookup(days, training, "feature_index", "day", lookup_bytes=32 * study.axes.size).selectExpr(
         "day",
         "feature_index",
         "n_rows",

@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from broadloom.cluster import parallelism
-from broadloom.matrix import Features, Matrix
+from broadloom.matrix import Features, Matrix, RawMatrix
 from broadloom.operators.axes import Axes, project
-from broadloom.sources.catalog import SCHEMAS
+from broadloom.sources.catalog import AXIS_OF, SCHEMAS, Catalog
 from broadloom.sources.tables import Output, Table
 
 # State that grows with the ids seen belongs on disk. These apply unless the session has settings of its own.
@@ -37,6 +39,9 @@ class Pace:
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{feed_dir}/{name}")
 
+    def read_matrix(self, catalog: Catalog, feed_dir: str, name: str) -> RawMatrix:
+        return RawMatrix(self.read(catalog.spark, feed_dir, name), catalog.width(AXIS_OF[name]))
+
     def run(self, out: Output, **writers: DataStreamWriter) -> None:
         """Run the queries side by side, each with a checkpoint under its name. If one fails, all stop."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -68,6 +73,21 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Drop resends that lie close together before the shuffle, so that a flood of one message meets in no task."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
+def without_resends(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however late it is sent again. The state holds every key seen, and nothing else."""
+    return thinned(rows, key).dropDuplicates([key])
+
+
 def projected_early(stream: Matrix, axes: Axes) -> tuple[DataFrame, Callable[[DataFrame], Features]]:
     """The rows to send through stateful steps, and a function that gives the features of a batch of them.
 

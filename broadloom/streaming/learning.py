@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import cached
 from broadloom.functions import sparse, vectors
-from broadloom.matrix import Blocking, Matrix, RawMatrix
+from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators import regression
 from broadloom.operators.axes import project
 from broadloom.operators.block_pca import BlockScatter
@@ -19,14 +19,13 @@ from broadloom.operators.moments import Moments, Pairs
 from broadloom.operators.statistics import feature_profile
 from broadloom.operators.whole_matrix import updated_axes
 from broadloom.plans.study import GENE_AXES, GENE_BLOCK, LISTED_GENES, PEAK_BLOCK, Study
-from broadloom.sources.catalog import AXIS_OF
 from broadloom.sources.stored import LARGE_CELLS, axes_properties, load_axes, model_properties
-from broadloom.sources.tables import Output
+from broadloom.sources.tables import Output, Table
 from broadloom.streaming.feeds import Pace, updating
 
 
 def _clean_feed(study: Study, feed_dir: str, name: str, pace: Pace) -> Matrix:
-    return RawMatrix(pace.read(study.spark, feed_dir, name), study.width(AXIS_OF[name])).clean().keeping("row_index")
+    return pace.read_matrix(study, feed_dir, name).clean().keeping("row_index")
 
 
 def track_block_axes(
@@ -88,13 +87,21 @@ def track_global_axes(
     if not current.finished or current.read().where("n_rows > 1").isEmpty():
         raise ValueError("principal axes need at least two rows")
     profile = feature_profile(project(study.clean(name), load_axes(current).leading(components)))
-    ranked = profile.selectExpr(
-        "sort_array(collect_list(struct(variance, n_rows)), false) AS axes", "sum(variance) AS kept"
-    )
+    descending = "sort_array(collect_list(struct(variance, n_rows)), false) AS axes"
+    ranked = profile.selectExpr(descending, "sum(variance) AS kept")
     numbered = ranked.selectExpr("posexplode(axes) AS (component, axis)", "kept")
     return numbered.selectExpr("component", "axis.n_rows", "axis.variance", "kept AS kept_variance")
 
 
+def _met(features: Features, expression: DataFrame, waiting: Table) -> DataFrame:
+    """One row per position among the new and the waiting rows, with whichever of its two halves have come."""
+    halves = features.rows.unionByName(expression, allowMissingColumns=True)
+    if waiting.finished:
+        halves = halves.unionByName(waiting.read())
+    either = (F.expr(f"any_value({half}, true) AS {half}") for half in ("features", "expression"))
+    return halves.groupBy("row_index").agg(*either)
+
+
 def track_gene_models(
     spark: SparkSession,
     data_dir: str,
@@ -120,17 +127,11 @@ def track_gene_models(
 
     def update(rows: DataFrame, batch_id: int) -> None:
         features = project(inputs.with_rows(rows.where("expression IS NULL").drop("expression")), axes)
-        halves = features.rows.unionByName(
-            rows.where("expression IS NOT NULL").select("row_index", "expression"), allowMissingColumns=True
-        )
-        halves = halves.unionByName(waiting.read()) if waiting.finished else halves
-        either = (F.expr(f"any_value({name}, true) AS {name}") for name in ("features", "expression"))
-        with cached(halves.groupBy("row_index").agg(*either)) as met:
-            complete = "features IS NOT NULL AND expression IS NOT NULL"
-            paired = met.where(complete).withColumns(
-                {"indices": vectors.integer_array(listed), "vals": F.col("expression")}
-            )
-            moments = Moments.of(Pairs(features.with_rows(paired), listed))
+        new_targets = rows.where("expression IS NOT NULL").select("row_index", "expression")
+        complete = "features IS NOT NULL AND expression IS NOT NULL"
+        with cached(_met(features, new_targets, waiting)) as met:
+            lists = {"indices": vectors.integer_array(listed), "vals": F.col("expression")}
+            moments = Moments.of(Pairs(features.with_rows(met.where(complete).withColumns(lists)), listed))
             if sums.finished:
                 moments = moments.with_table(moments.table.unionByName(sums.read())).merged()
             # The sums go first: until the waiting rows are replaced too, a replay sees the same pairs.

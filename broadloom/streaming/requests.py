@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadloom.cluster import cached
-from broadloom.matrix import RawMatrix
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.labels import first_positions
 from broadloom.operators.prediction import predict_chosen
 from broadloom.plans.study import PEAK_BLOCK, Study
 from broadloom.sources.tables import Output
-from broadloom.streaming.feeds import Pace, projected_early, updating
+from broadloom.streaming.feeds import Pace, projected_early, thinned, updating
 
 ANSWERS_SCHEMA = "request_id bigint, arrival_id bigint, target_index int, prediction double"
 
 
 def _once(rows: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
-    """The rows that can match at all, without resends."""
-    usable = rows.where(f"cell_id IS NOT NULL AND {time} IS NOT NULL")
-    timed = usable.withColumn(time, F.expr(f"timestamp(concat(string({time}), ' UTC'))"))
+    """The rows that can match at all, without resends, with their zoneless ``time`` read as UTC."""
+    usable = thinned(rows.where(f"cell_id IS NOT NULL AND {time} IS NOT NULL"), key)
+    timed = usable.withColumn(time, F.expr(f"timestamp(concat(string({time}), 'Z'))"))
+    timed = timed.selectExpr("*", f"unix_micros({time}) AS {time}_micros")
     return timed.withWatermark(time, lateness).dropDuplicates([key, time]) if lateness else timed.dropDuplicates([key])
 
 
@@ -30,24 +30,19 @@ def matches(requests: DataFrame, arrivals: DataFrame, hours: int, salts: int, la
     """
     micros = hours * 3600 * 10**6
     asked = _once(requests, "request_id", "requested_at", lateness).selectExpr(
-        "*",
-        "unix_micros(requested_at) AS asked_micros",
-        f"unix_micros(requested_at) DIV {micros} AS period",
-        f"pmod(hash(request_id), {salts}) AS salt",
+        "*", f"requested_at_micros DIV {micros} AS period", f"pmod(hash(request_id), {salts}) AS salt"
     )
-    period = f"unix_micros(measured_at) DIV {micros}"
+    period = f"measured_at_micros DIV {micros}"
     measured = (
         _once(arrivals, "arrival_id", "measured_at", lateness)
         .selectExpr("* EXCEPT (cell_id)", "cell_id AS cell", f"explode(array({period}, {period} + 1)) AS served_period")
-        .selectExpr(
-            "*", "unix_micros(measured_at) AS measured_micros", f"explode(sequence(0, {salts - 1})) AS served_salt"
-        )
+        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS served_salt")
     )
     # Interval arithmetic follows the session's summer time, so microseconds decide a match. The last line, an hour
     # too generous, only tells Spark when a watermark has made state useless.
     condition = f"""
         cell_id = cell AND period = served_period AND salt = served_salt
-        AND asked_micros - measured_micros <= {micros}
+        AND requested_at_micros - measured_at_micros <= {micros}
         AND measured_at <= requested_at AND measured_at >= requested_at - INTERVAL {hours + 1} HOURS
     """
     return asked.join(measured, F.expr(condition)).select(*dict.fromkeys(requests.columns + arrivals.columns))
@@ -72,9 +67,11 @@ def answer_requests(
     """
     out = Output.of(spark, out_dir, "request_answers", "resume")
     study, table = Study(spark, data_dir, block_width, out), out.table("answers")
+    join_key = {"hours": hours, "salts": salts}
+    table.check_properties(join_key)
     models, axes = study.models(), study.axes
     genes = first_positions(study.labels("genes", "target_index"), "gene_id", "target_index")
-    arrivals = RawMatrix(pace.read(spark, feed_dir, "cell_arrivals"), study.width("peaks")).clean()
+    arrivals = pace.read_matrix(study, feed_dir, "cell_arrivals").clean()
     measurements, features_of = projected_early(arrivals.keeping("arrival_id", "cell_id", "measured_at"), axes)
     requests = pace.read(spark, feed_dir, "prediction_requests").where("gene_id IS NOT NULL")
 
@@ -82,7 +79,7 @@ def answer_requests(
         with cached(rows):
             known = join_lookup(rows, genes, "gene_id", "request_id", "inner", study.axis_bytes("genes"))
             asked = features_of(known.drop("cell_id", "gene_id", "requested_at", "measured_at"))
-            table.write(predict_chosen(asked, models, "request_id"), number=batch_id, append=True)
+            table.write(predict_chosen(asked, models, "request_id"), number=batch_id, append=True, properties=join_key)
 
     pace.run(out, answers=updating(table, matches(requests, measurements, hours, salts, lateness), answer))
     return table.read_or_empty(ANSWERS_SCHEMA)

@@ -84,18 +84,15 @@ def test_subset_export_holds_exactly_the_drawn_cells(
 ):
     (record,) = job(spark, data_dir, str(tmp_path)).collect()
     source = truth.well_formed(name)
-    assert (record.num_rows, record.num_cols) == (
-        len(set(record.source_rows)), len(set(record.source_cols))
-    ) == (100, n_cols)
-    assert record.source_rows == sorted(
-        set(record.source_rows) & set(source.keys)
-    ) and record.source_cols == sorted(record.source_cols)
+    assert record.num_rows == len(set(record.source_rows)) == 100
+    assert record.num_cols == len(set(record.source_cols)) == n_cols
+    assert record.source_rows == sorted(set(record.source_rows) & set(source.keys))
+    assert record.source_cols == sorted(record.source_cols)
     places = np.searchsorted(source.keys, record.source_rows)
     drawn = source.values[np.ix_(places, record.source_cols)]
     columns, rows = np.nonzero(drawn.T)
-    assert record.col_ptrs == np.searchsorted(
-        columns, range(n_cols + 1)
-    ).tolist() and record.row_indices == rows.tolist()
+    assert record.col_ptrs == np.searchsorted(columns, range(n_cols + 1)).tolist()
+    assert record.row_indices == rows.tolist()
     np.testing.assert_array_equal(record["values"], drawn[rows, columns])
     assert record.cell_ids == source.labels.cell_id[places].tolist()
     assert record[label_list] == truth.labels(axis)[record.source_cols].tolist()
@@ -113,9 +110,8 @@ def test_oversized_subset_is_refused_before_anything_is_written(spark, data_dir,
 
 
 def test_sample_rows(spark, data_dir, truth):
-    found, source = sample.sample_rows(
-        spark, data_dir
-    ).toPandas().sort_values("new_position"), truth.well_formed("train_inputs")
+    found = sample.sample_rows(spark, data_dir).toPandas().sort_values("new_position")
+    source = truth.well_formed("train_inputs")
     assert found.new_position.tolist() == list(range(100))
     assert found.row_index.is_unique and not found.row_index.is_monotonic_increasing
     for _, row in found.iterrows():

@@ -53,9 +53,8 @@ def test_top_per_group_with_and_without_the_built_in_limit(spark, setting, thres
 def test_samples_are_exact_and_ignore_the_row_order(spark, size):
     rows = spark.range(4000)
     drawn = sampling.sample(rows, "id", size, 1, "place").toPandas().sort_values("place")
-    shuffled = sampling.sample(
-        rows.repartition(3), "id", size, 1, "place", in_draw_order=True
-    ).toPandas().sort_values("place")
+    shuffled = sampling.sample(rows.repartition(3), "id", size, 1, "place", in_draw_order=True)
+    shuffled = shuffled.toPandas().sort_values("place")
     assert drawn.place.tolist() == shuffled.place.tolist() == list(range(size))
     assert drawn.id.tolist() == sorted(set(shuffled.id)) and (size == 0 or not shuffled.id.is_monotonic_increasing)
 

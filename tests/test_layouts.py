@@ -12,9 +12,8 @@ from tests.support import column, dense_of, features_of, matrix_of, sparse_norma
 
 
 def test_pointers_repeat_after_an_empty_column(spark):
-    assert column(
-        csc.column_pointers(matrix_of(spark, [[1, 0, 2], [0, 0, 3]])), "col_ptr", "col_index"
-    ).tolist() == [0, 1, 1, 3]
+    pointers = csc.column_pointers(matrix_of(spark, [[1, 0, 2], [0, 0, 3]]))
+    assert column(pointers, "col_ptr", "col_index").tolist() == [0, 1, 1, 3]
 
 
 def test_segments_continue_across_stretches_of_rows(spark):
@@ -86,9 +85,8 @@ def test_selecting_columns(spark, setting, limit, chosen):
 
 def test_blocks_assemble_in_numeric_order_and_incomplete_rows_drop_out(spark):
     dense = sparse_normal(4, 5, 24)
-    scores = layout.split_scores(features_of(spark, dense), 2).where(
-        "NOT (row_index = 0 AND block_number = 10)"
-    ).repartition(3)
+    scores = layout.split_scores(features_of(spark, dense), 2)
+    scores = scores.where("NOT (row_index = 0 AND block_number = 10)").repartition(3)
     np.testing.assert_array_equal(column(layout.assemble_scores(scores, 12, 2).rows, "features"), dense[1:])
 
 

@@ -206,9 +206,8 @@ def test_ridge_penalty_search(spark, data_dir, truth, tmp_path):
     for held in (truth.pair_keys % 5 == fold for fold in range(5)):
         x, y = truth.x[~held], truth.y[~held]
         for place, penalty in enumerate(penalties):
-            errors[:, place] += (
-                (predicted(truth.x[held], least_squares(x, y, penalty)) - truth.y[held]) ** 2
-            ).sum(axis=0)
+            misses = predicted(truth.x[held], least_squares(x, y, penalty)) - truth.y[held]
+            errors[:, place] += (misses**2).sum(axis=0)
     measures = {"penalty": penalties, "cv_mse": errors / len(truth.y)}
     expected = long_form("target_index", range(len(errors)), "penalty_index", range(4), **measures)
     assert_same(

@@ -34,9 +34,8 @@ def test_collinear_features_share_their_weight_and_constant_ones_get_none(spark)
     steps = np.arange(6.0)
     pairs = pairs_of(spark, np.c_[steps, 2 * steps, np.full(6, 0.3)], np.c_[5 * steps + 1])
     np.testing.assert_allclose(fitted(pairs), [[1, 2.5, 1.25, 0]], atol=1e-12)
-    assert {
-        (row.std_error, round(row.rmse, 12), row.r2) for row in fit_report(Moments.of(pairs)).collect()
-    } == {(None, 0, 1)}
+    report = fit_report(Moments.of(pairs)).collect()
+    assert {(row.std_error, round(row.rmse, 12), row.r2) for row in report} == {(None, 0, 1)}
 
 
 def test_fit_and_standard_errors_agree_with_mllib(spark):

@@ -1,7 +1,7 @@
 """Each streaming job gets shuffled rows in several batches, is stopped, replays a batch and must end up exact."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,11 +9,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from broadloom.cluster import BROADCAST_LIMIT
 from broadloom.sources.stored import load_axes
 from broadloom.sources.tables import Table
 from broadloom.streaming import arrivals, learning, requests
 from broadloom.streaming.feeds import Pace
 from tests.brute_force import LISTED, long_form, predicted, principal_pairs
+from tests.small_study import write_table
 from tests.support import assert_same, column
 
 
@@ -60,9 +62,8 @@ def test_ingest(spark, truth, replay, tmp_path):
         for row in truth.rows("cell_arrivals")
     ]
     assert_same(found, pd.DataFrame(expected), ["arrival_id"])
-    stored = spark.read.parquet(
-        f"{tmp_path}/out/ingested_arrivals/rows"
-    ).where("area = 'matrix'").toArrow().sort_by("arrival_id")
+    table = spark.read.parquet(f"{tmp_path}/out/ingested_arrivals/rows")
+    stored = table.where("area = 'matrix'").toArrow().sort_by("arrival_id")
     np.testing.assert_array_equal(np.concatenate(stored["vals"].to_pylist()), clean.values[clean.values != 0])
     np.testing.assert_array_equal(np.concatenate(stored["indices"].to_pylist()), np.nonzero(clean.values)[1])
 
@@ -80,9 +81,8 @@ def test_predictions(spark, truth, replay, tmp_path):
 
 def test_feature_upsert(truth, replay):
     labels, features = truth.clean("cell_arrivals").labels, truth.features("cell_arrivals")
-    newest = labels.dropna(subset="cell_id").sort_values(
-        ["measured_at", "arrival_id"], na_position="first"
-    ).groupby("cell_id").tail(1)
+    by_age = labels.dropna(subset="cell_id").sort_values(["measured_at", "arrival_id"], na_position="first")
+    newest = by_age.groupby("cell_id").tail(1)
     measures = {"arrival_id": newest.arrival_id.to_numpy()[:, None], "value": features[newest.index]}
     expected = long_form("cell_id", newest.cell_id, "feature_index", range(features.shape[1]), **measures)
     assert_same(
@@ -154,3 +154,39 @@ def test_answers(truth, replay, setting):
     with setting("spark.sql.session.timeZone", "America/New_York"):
         found = replay(requests.answer_requests, "prediction_requests", "cell_arrivals")
     assert_same(found, pd.DataFrame(expected, columns=columns), columns[:2])
+
+
+def test_lateness_bound_releases_state_and_large_models_need_no_broadcast(spark, setting, tmp_path):
+    start, data, feed = datetime(2024, 3, 1), tmp_path / "data", tmp_path / "feed"
+    for folder in (data, feed / "cell_arrivals", feed / "prediction_requests"):
+        folder.mkdir(parents=True)
+    write_table(data / "peaks.parquet", [{"col_index": at, "coordinate": None} for at in range(2)])
+    write_table(data / "genes.parquet", [{"col_index": 0, "gene_id": "G"}])
+    for name, slope in (("train_inputs", 1), ("train_targets", 3)):
+        write_table(
+            data / f"{name}.parquet", [{"row_index": at, "indices": [0], "vals": [slope * at]} for at in range(4)]
+        )
+
+    def run(day: int, asked: dict[int, timedelta]):
+        arrival = {
+            "arrival_id": day,
+            "cell_id": "c",
+            "measured_at": start + timedelta(day),
+            "indices": [0],
+            "vals": [day],
+        }
+        write_table(feed / "cell_arrivals" / f"{day}.parquet", [arrival])
+        rows = [
+            {"request_id": key, "cell_id": "c", "gene_id": "G", "requested_at": start + at} for key, at in asked.items()
+        ]
+        write_table(feed / "prediction_requests" / f"{day}.parquet", rows)
+        found = requests.answer_requests(
+            spark, str(data), str(feed), f"{tmp_path}/out", lateness="2 days", block_width=1
+        )
+        return sorted((row.request_id, row.arrival_id, round(row.prediction, 9)) for row in found.collect())
+
+    with setting(BROADCAST_LIMIT, 30):
+        edges = {1: timedelta(1), 2: timedelta(2), 3: timedelta(2, microseconds=1), 4: timedelta(1, microseconds=-1)}
+        assert run(1, edges) == [(1, 1, 3), (2, 1, 3)]
+        run(20, {5: timedelta(20)})
+        assert run(22, {6: timedelta(1), 7: timedelta(21)}) == [(1, 1, 3), (2, 1, 3), (5, 20, 60), (7, 20, 60)]
