@@ -10,7 +10,7 @@ import numpy as np
 from broadloom.kernels.batches import offsets
 
 # Points that are compared with a query in one go.
-LEAF_POINTS = 192
+LEAF_POINTS = 512
 
 
 def depth_for(points: int, per_leaf: int) -> int:
@@ -73,9 +73,10 @@ def _by_leaf(who: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndar
 
 
 class PointIndex:
-    """One task's points, ordered by leaf for exact nearest-neighbour searches."""
+    """One task's points, ordered by leaf. A search is exact unless ``reach`` shrinks the radius it looks in."""
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray):
+    def __init__(self, points: np.ndarray, ids: np.ndarray, reach: float = 1.0):
+        self._reach = reach
         self._splits = Splits.fit(points, depth_for(len(points), LEAF_POINTS))
         leaves = self._splits.leaf_of(points)
         order = np.argsort(leaves)
@@ -87,7 +88,7 @@ class PointIndex:
         bounds = radii**2
         home = _by_leaf(np.arange(len(queries)), self._splits.leaf_of(queries))
         found = [self._visit(leaf, who, queries, bounds, count) for leaf, who in home]
-        around = _by_leaf(*self._splits.other_leaves_within(queries, bounds))
+        around = _by_leaf(*self._splits.other_leaves_within(queries, bounds * self._reach**2))
         found += [self._visit(leaf, who, queries, bounds, count) for leaf, who in around]
         who, places = map(np.concatenate, zip(*found))
         distances = np.linalg.norm(queries[who] - self._points[places], axis=1)
@@ -102,13 +103,15 @@ class PointIndex:
             return who[:0], who[:0]
         points, asking = self._points[start:end] - self._points[start], queries[who] - self._points[start]
         point_squares, query_squares = (points**2).sum(axis=1), (asking**2).sum(axis=1)
+        # Squared distances less each query's own square, which changes no order and is added to the bound instead.
         squares = point_squares - 2 * asking @ points.T
-        slack = 1e-12 * (query_squares + point_squares.max()) - query_squares
-        inside = squares <= (bounds[who] + slack)[:, None]
+        rounding = 1e-12 * (query_squares + point_squares.max())
+        limits = bounds[who] - query_squares + rounding
+        inside = squares <= limits[:, None]
         crowded = np.flatnonzero(np.count_nonzero(inside, axis=1) > count)
         if len(crowded):
-            bounds[who[crowded]] = np.partition(squares[crowded], count - 1)[:, count - 1] + query_squares[crowded]
-            bounds[who[crowded]] += (slack + query_squares)[crowded]
-            inside[crowded] = squares[crowded] <= (bounds[who] + slack)[crowded, None]
+            limits = np.partition(squares[crowded], count - 1)[:, count - 1] + rounding[crowded]
+            bounds[who[crowded]] = limits + query_squares[crowded]
+            inside[crowded] = squares[crowded] <= limits[:, None]
         rows, places = np.divmod(np.flatnonzero(inside), end - start)
         return who[rows], start + places

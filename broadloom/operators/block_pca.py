@@ -8,6 +8,7 @@ number of rows. An input so small that every block needs just one shard skips th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -28,6 +29,8 @@ STRIPE_SCHEMA = "block_id int, stripe_start int, stripe_end int, n_rows bigint,
 
 # Matrix rows per stripe of a scatter matrix.
 STRIPE_HEIGHT = 128
+# With more partial matrices of one block than this, they are merged in two steps.
+MERGE_FAN_IN = 128
 # Leading rows that are looked at to see which blocks are full. They steer the sharding, not the result.
 PROBE_ROWS = 200
 # Entries that are cut into pieces together.
@@ -178,7 +181,7 @@ class BlockScatter:
 
         pieces = packing.pieces(matrix, shards).repartitionById(int(shards.sum()), "shard")
         partial = pieces.groupBy("shard", "block_id").applyInArrow(fold, STRIPE_SCHEMA)
-        return cls(partial if earlier is None else partial.unionByName(earlier), blocking)._merged()
+        return cls(partial if earlier is None else partial.unionByName(earlier), blocking)._merged(shards.max())
 
     @classmethod
     def of_features(cls, features: Features) -> BlockScatter:
@@ -192,11 +195,14 @@ class BlockScatter:
             yield from _striped(0, scatter)
 
         partial = in_few_tasks(features.rows.select("features")).mapInArrow(fold, STRIPE_SCHEMA)
-        return cls(partial, Blocking(size, size))._merged()
-
-    def _merged(self) -> BlockScatter:
-        grouped = self.stripes.groupBy("block_id", "stripe_start")
-        return replace(self, stripes=grouped.applyInArrow(_merged_stripe, STRIPE_SCHEMA))
+        return cls(partial, Blocking(size, size))._merged(parallelism(partial.sparkSession) * TASKS_PER_CORE)
+
+    def _merged(self, partials: int) -> BlockScatter:
+        stripes, keys = self.stripes, ["block_id", "stripe_start"]
+        if partials > MERGE_FAN_IN:
+            salted = stripes.selectExpr("*", f"spark_partition_id() % {math.isqrt(partials)} AS salt")
+            stripes = salted.groupBy(*keys, "salt").applyInArrow(_merged_stripe, STRIPE_SCHEMA)
+        return replace(self, stripes=stripes.groupBy(*keys).applyInArrow(_merged_stripe, STRIPE_SCHEMA))
 
     def axes(self, per_block: int) -> Axes:
         """The axes that ``fit_block_axes`` would find on all the rows behind this scatter."""

@@ -6,6 +6,7 @@ tasks, on the candidates' side and on the queries' side alike.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,11 @@ def _to_own_region(rows: DataFrame, splits: Splits) -> DataFrame:
     return unbounded.mapInArrow(route, ROUTED_SCHEMA)
 
 
-def _to_regions_in_radius(rows: DataFrame, splits: Splits) -> DataFrame:
+def _to_regions_in_reach(rows: DataFrame, splits: Splits, reach: float) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]):
         for batch in sliced(batches, 1 << splits.depth):
-            who, regions = splits.other_leaves_within(stacked(batch["features"]), batch["radius"].to_numpy() ** 2)
+            radii = reach * batch["radius"].to_numpy()
+            who, regions = splits.other_leaves_within(stacked(batch["features"]), radii**2)
             yield batch.take(who).append_column("region", pa.array(regions, pa.int32()))
 
     return rows.select("row_index", "features", "radius").mapInArrow(route, ROUTED_SCHEMA)
@@ -64,13 +66,13 @@ def _parts_per_region(routed: DataFrame, rows_per_part: int, name: str) -> DataF
     return routed.groupBy("region").agg(F.expr(f"int(ceil(count(1) / {rows_per_part})) AS {name}"))
 
 
-def _search(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float) -> DataFrame:
     """Each routed query's ``count`` nearest within its radius, in every part of the region that it was sent to."""
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asking) and len(offered):
-            index = PointIndex(stacked(offered["features"]), offered["row_index"].to_numpy())
+            index = PointIndex(stacked(offered["features"]), offered["row_index"].to_numpy(), reach)
             for batch in sliced(asking.to_batches(), 256):
                 who, ids, distances = index.nearest(stacked(batch["features"]), batch["radius"].to_numpy(), count)
                 found.append((batch["row_index"].to_numpy()[who], ids, distances))
@@ -91,28 +93,35 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     return sides.applyInArrow(search, FOUND_SCHEMA)
 
 
-def nearest_neighbours(queries: Features, candidates: Features, count: int) -> DataFrame:
+def _nearest_first(found: DataFrame, count: int) -> DataFrame:
+    return top_per_group(found, "row_index", "distance, neighbour", count)
+
+
+def _with_radius(asking: DataFrame, nearest: DataFrame, count: int) -> DataFrame:
+    """Queries with the distance that a candidate must beat, which is infinite while they have too few."""
+    radii = nearest.where(f"rank = {count}").selectExpr("row_index", "distance AS radius")
+    return asking.join(radii, "row_index", "left").fillna({"radius": float("inf")})
+
+
+def nearest_neighbours(queries: Features, candidates: Features, count: int, reach: float = 1.0) -> DataFrame:
     """Each query ``row_index``'s ``count`` nearest candidates: ``neighbour``, Euclidean ``distance`` and ``rank``.
 
     Ties go to the lower ``row_index``. So of many identical candidates only the ``count`` lowest can ever be
     returned, and the rest are left out of the search.
+
+    With dozens of features, a query's radius touches most regions. A ``reach`` below 1 visits only those within that
+    share of the radius; no distance returned is then more than 1 / ``reach`` times the true one of its rank.
     """
     if queries.size != candidates.size:
         raise ValueError(f"cannot compare {queries.size} features with {candidates.size}")
-    eligible = top_per_group(candidates.keeping("row_index").rows, "features", "row_index", count).drop("rank")
-    asking, offered = run_together(
-        eligible.sparkSession, lambda: materialized(queries.keeping("row_index").rows), lambda: materialized(eligible)
-    )
+    asking, offered = queries.keeping("row_index").rows, candidates.keeping("row_index").rows
+    eligible = top_per_group(offered, "xxhash64(features), features", "row_index", count).drop("rank")
+    asking, offered = run_together(asking.sparkSession, partial(materialized, asking), partial(materialized, eligible))
     splits = _region_splits(offered, candidates.size)
     offered = _to_own_region(offered, splits)
-    found = _search(_to_own_region(asking, splits), offered, count)
-    if splits.depth:
-        found = materialized(top_per_group(found, "row_index", "distance, neighbour", count).drop("rank"))
-        radii = found.groupBy("row_index").agg(
-            F.expr(f"if(count(1) < {count}, double('inf'), max(distance)) AS radius")
-        )
-        further = _to_regions_in_radius(
-            asking.join(radii, "row_index", "left").fillna({"radius": float("inf")}), splits
-        )
-        found = found.unionByName(_search(further, offered, count))
-    return top_per_group(found, "row_index", "distance, neighbour", count)
+    nearest = _nearest_first(_search(_to_own_region(asking, splits), offered, count, reach), count)
+    if not splits.depth:
+        return nearest
+    nearest = materialized(nearest)
+    further = _to_regions_in_reach(_with_radius(asking, nearest, count), splits, reach)
+    return _nearest_first(nearest.drop("rank").unionByName(_search(further, offered, count, reach)), count)

@@ -28,13 +28,22 @@ def peak_gene_correlation(
 
 
 def nearest_train_cells(
-    spark: SparkSession, data_dir: str, *, count: int = 15, gene: int = LISTED_GENES[0], block_width: int = PEAK_BLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 15,
+    gene: int = LISTED_GENES[0],
+    reach: float = 1.0,
+    block_width: int = PEAK_BLOCK,
 ) -> DataFrame:
-    """Find each test cell's nearest training pairs in feature space, with their expression of one gene."""
+    """Find each test cell's nearest training pairs in feature space, with their expression of one gene.
+
+    The search is exact. With dozens of features, a ``reach`` of about 0.5 trades a few neighbours for speed.
+    """
     study = Study(spark, data_dir, block_width)
     pairs = study.pairs([gene])
     pairs = pairs.with_rows(materialized(pairs.rows))
-    nearest = nearest_neighbours(study.features("test_inputs"), pairs.features, count)
+    nearest = nearest_neighbours(study.features("test_inputs"), pairs.features, count, reach)
     expression = pairs.rows.selectExpr("row_index AS neighbour", "vals[0] AS target")
     found = join_lookup(nearest, expression, "neighbour", "row_index")
     return found.selectExpr("row_index", "rank", "neighbour AS train_row_index", "distance", "target")

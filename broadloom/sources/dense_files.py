@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import importlib
 import math
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -19,12 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadloom.cluster import TASKS_PER_CORE, parallelism
 from broadloom.files import FileSystem
 from broadloom.functions import vectors
-from broadloom.kernels.batches import offsets, ragged, row_lists, stacked
+from broadloom.kernels.batches import offsets, ragged, row_lists
 from broadloom.matrix import RawMatrix
 
 # Elements in one read. It bounds a task's memory however wide the rows are.
@@ -33,7 +31,8 @@ READ_ELEMENTS = 4 << 20
 READ_LABELS = 1 << 16
 
 
-def _located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path with which a task reaches a Hadoop URI."""
     return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
@@ -57,7 +56,7 @@ class _NpyArray:
 
 @contextmanager
 def _opened(uri: str, dataset: str | None) -> Iterator:
-    system, path = _located(uri)
+    system, path = located(uri)
     with system.open_input_file(path) as file:
         if dataset is None:
             yield _NpyArray(file)
@@ -192,33 +191,3 @@ def _tile_batch(tile: np.ndarray, first_row: int, first_column: int, sparse: boo
             "vals": vals,
         }
     )
-
-
-def write_npy_parts(rows: DataFrame, position: str, column: str, folder: str, rows_per_file: int) -> int:
-    """Write a column of float arrays or of labels as ``.npy`` files in a new ``folder``; return the row count.
-
-    ``position`` must run from 0 without gaps. Each file is written by an executor under a draft name and then
-    moved into place, so a retried task cannot leave half a file.
-    """
-    files = FileSystem(rows.sparkSession, folder)
-    if files.exists(folder):
-        raise FileExistsError(f"{folder} already exists")
-    uri = files.qualified(folder)
-
-    def write(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
-        cells = part.sort_by(position)[column]
-        if pa.types.is_list(cells.type):
-            array = stacked(cells).astype(np.float32)
-        else:
-            array = np.array([label.encode() for label in cells.to_pylist()])
-        system, path = _located(uri)
-        system.create_dir(path)
-        draft = f"{path}/_{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft) as file:
-            np.lib.format.write_array_header_1_0(file, np.lib.format.header_data_from_array_1_0(array))
-            file.write(array.tobytes())
-        system.move(draft, f"{path}/part-{key[0].as_py():012d}.npy")
-        return pa.table({"n_rows": [len(array)]})
-
-    parts = rows.selectExpr(f"{position} DIV {rows_per_file} AS part", position, column).groupBy("part")
-    return parts.applyInArrow(write, "n_rows bigint").agg(F.sum("n_rows")).first()[0] or 0

@@ -21,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,11 +30,13 @@ class Pace:
     """How a job consumes its feeds.
 
     ``files_per_batch`` bounds a batch, however large the backlog. With an ``interval`` such as ``"1 minute"`` the
-    job keeps watching for files; without one it stops when it has caught up.
+    job keeps watching for files; without one it stops when it has caught up. ``partitions`` divides the state for
+    good at the first start. They are never coalesced, so the default is one per core rather than the batch setting.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
@@ -47,7 +50,7 @@ class Pace:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries = []
         try:
-            with _state_settings(out.spark):
+            with _state_settings(out.spark, self.partitions or parallelism(out.spark)):
                 for name, writer in writers.items():
                     checkpoint = f"{out.folder}/checkpoints/{name}"
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -59,18 +62,21 @@ class Pace:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session can have its own back right after."""
-    # State partitions are fixed for good and never coalesced, so they follow the cores rather than a default of 200.
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = str(partitions)
+    own = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def thinned(rows: DataFrame, key: str) -> DataFrame:

@@ -41,7 +41,8 @@ def test_one_wide_block_is_mllib_pca(spark):
     )
 
 
-def test_sharded_blocks_and_paged_axes_give_the_same_features(spark, setting):
+def test_sharded_blocks_and_paged_axes_give_the_same_features(spark, setting, monkeypatch):
+    monkeypatch.setattr(block_pca, "MERGE_FAN_IN", 4)
     dense = np.hstack([sparse_normal(2, 120, 300, 0.5), sparse_normal(3, 120, 370, 0.02)])
     matrix, expected = matrix_of(spark, dense, partitions=7), BlockModel(dense, 300, 2)
     with setting(TASK_BYTES, 1), setting(BROADCAST_LIMIT, 8000):

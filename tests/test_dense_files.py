@@ -8,9 +8,9 @@ import pytest
 
 from broadloom.plans import ingest, reduce
 from broadloom.sources import dense_files
-from broadloom.sources.dense_files import DenseArray, write_npy_parts
+from broadloom.sources.dense_files import DenseArray
 from tests.brute_force import BlockModel
-from tests.support import column, dense_of, features_of, sparse_normal
+from tests.support import column, dense_of, sparse_normal
 
 DENSE = sparse_normal(1, 23, 10, 0.5).astype(np.float32)
 ROW_LABELS = [f"célula {at}" for at in range(23)]
@@ -53,14 +53,6 @@ def test_labels_must_fit_the_shape(spark, folder):
         ingest.ingest_npy(spark, f"{folder}/values-0.npy", f"{folder}/rows.npy", f"{folder}/columns.npy")
 
 
-def test_written_parts_are_plain_arrays(spark, tmp_path):
-    rows = features_of(spark, DENSE).rows
-    assert write_npy_parts(rows, "row_index", "features", f"{tmp_path}/parts", 5) == 23
-    np.testing.assert_array_equal(np.vstack([np.load(path) for path in sorted((tmp_path / "parts").iterdir())]), DENSE)
-    with pytest.raises(FileExistsError):
-        write_npy_parts(rows, "row_index", "features", f"{tmp_path}/parts", 5)
-
-
 GROUP = {
     "inputs/block0_values": DENSE,
     "inputs/axis1": np.array([label.encode() for label in ROW_LABELS]),

@@ -27,6 +27,13 @@ def test_index_is_exact_even_with_ties(points):
     np.testing.assert_array_equal(distances, expected.ravel())
 
 
+def test_shorter_reach_keeps_its_guarantee():
+    points, queries = sparse_normal(6, 9000, 5, 1), sparse_normal(7, 200, 5, 1)
+    found = PointIndex(points, np.arange(9000), reach=0.5).nearest(queries, np.full(200, np.inf), 15)[2]
+    ratios = found / true_nearest(queries, points, 15)[1].ravel()
+    assert ratios.min() == 1 < ratios.max() <= 2
+
+
 @pytest.mark.parametrize("n_points", [900, 4])
 def test_search_across_regions_and_split_tasks(spark, monkeypatch, n_points):
     for name, value in {"REGION_ROWS": 10, "TASK_CANDIDATES": 6, "TASK_QUERIES": 8}.items():
