@@ -43,6 +43,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def full_size_tasks(rows: DataFrame) -> int:
+    """How many tasks of ``task_bytes`` the rows make: at least one per core, and not absurdly many on a wild guess."""
+    spark = rows.sparkSession
+    cores = parallelism(spark)
+    return min(max(cores, estimated_bytes(rows) // task_bytes(spark)), 100 * cores)
+
+
 def on_all_cores(rows: DataFrame, key: str = "row_index") -> DataFrame:
     """Spread an input that is too small to give every core a partition; a larger one is left as it is.
 

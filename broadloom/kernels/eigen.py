@@ -41,16 +41,20 @@ def leading_eigenpairs(
     max_steps: int,
     spare: int = 0,
     seed: int = 0,
+    diagonal: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of a positive semi-definite matrix, and their eigenvectors as rows.
 
     This is block Lanczos with thick restarts (Wu and Simon, 2000). Each step calls ``times`` once, to multiply
     the matrix with ``count + spare`` vectors; spare vectors buy fewer steps. It ends when every residual is
-    within ``tolerance`` of its eigenvalue, and raises ``NotConverged`` if that takes over ``max_steps``.
+    within ``tolerance`` of its eigenvalue, and raises ``NotConverged`` if that takes over ``max_steps``. The
+    matrix's ``diagonal``, if known, gives the random start more weight where the leading vectors are likely to lie.
     """
     block = min(size, count + spare)
     basis = images = np.empty((0, size))
     fresh = np.eye(size) if size <= 2 * block else np.random.default_rng(seed).standard_normal((block, size))
+    if diagonal is not None and diagonal.any():
+        fresh *= diagonal / diagonal.max() + 1e-3
     for _ in range(max_steps):
         fresh = _orthonormal(fresh, basis)
         if not len(fresh):

@@ -25,6 +25,8 @@ SUMMARY_SCHEMA = "n int, total double, low double, high double, squares double"
 
 # Predictions are ranked at this many decimals, so that rounding noise cannot decide a tie.
 RANK_DECIMALS = 9
+# Stored runs that are unpacked together.
+RUNS_AT_ONCE = 16
 
 
 def _kernel(finish: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]) -> Kernel:
@@ -102,8 +104,9 @@ def _unpacked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
         firsts = batch["first_target"].to_numpy()
         for first in np.unique(firsts):
             alike = np.flatnonzero(firsts == first)
-            predictions = np.stack([from_blob(batch["predictions"][at], "<f8") for at in alike])
-            yield batch.select(["row_index"]).take(alike), first, predictions
+            for some in np.split(alike, range(RUNS_AT_ONCE, len(alike), RUNS_AT_ONCE)):
+                predictions = np.stack([from_blob(batch["predictions"][at], "<f8") for at in some])
+                yield batch.select(["row_index"]).take(some), first, predictions
 
 
 def look_up(runs: DataFrame, targets: Iterable[int]) -> DataFrame:

@@ -5,6 +5,7 @@ those vectors, as long as a row is wide, ever leave the executors.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,21 @@ from broadloom.operators.passes import Passes, passes_over
 
 # Sums of squares below this share of the largest one are rounding noise, not rank.
 RANK_TOLERANCE = 1e-13
+# Vectors that each pass carries beyond those wanted, so that the last wanted one converges as fast as the others.
+SPARE_VECTORS = 6
 
 
-def _column_summary(passes: Passes, width: int) -> tuple[int, np.ndarray, float]:
-    """The number of rows, the column means and the centred sum of squares of all columns together."""
+def _column_summary(passes: Passes, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and each column's mean and centred sum of squares."""
 
     def sums(entries: Entries) -> np.ndarray:
-        return np.r_[entries.n_rows, entries.values @ entries.values, entries.column_sums(entries.values, width)]
+        powers = (entries.column_sums(entries.values**power, width) for power in (1, 2))
+        return np.r_[entries.n_rows, *powers]
 
-    totals = passes.total(sums, width + 2)
-    n_rows, squares = int(totals[0]), totals[1]
-    means = totals[2:] / max(n_rows, 1)
-    spread = squares - n_rows * (means @ means)
-    return n_rows, means, spread if spread > RANK_TOLERANCE * squares else 0.0
+    (n_rows,), totals, squares = np.split(passes.total(sums, 2 * width + 1), [1, width + 1])
+    means = totals / max(n_rows, 1)
+    spread = squares - totals * means
+    return int(n_rows), means, np.where(spread > RANK_TOLERANCE * squares, spread, 0.0)
 
 
 def _scatter_times(passes: Passes, centre: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -45,9 +48,11 @@ def _as_axes(spark: SparkSession, fitted: BlockAxes) -> Axes:
     return Axes(table, Blocking(width, width), count)
 
 
-def _check_count(matrix: Matrix, count: int) -> None:
+def _solver(matrix: Matrix, count: int, tolerance: float, max_passes: int, seed: int) -> Callable:
     if not 1 <= count <= matrix.width:
         raise ValueError(f"a matrix of {matrix.width} columns cannot have {count} axes")
+    stopping = {"tolerance": tolerance, "max_steps": max_passes}
+    return partial(leading_eigenpairs, size=matrix.width, count=count, spare=SPARE_VECTORS, seed=seed, **stopping)
 
 
 def singular_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_passes: int = 60, seed: int = 0) -> Axes:
@@ -57,23 +62,18 @@ def singular_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_pa
     matrix's rank are all zero. ``tolerance`` bounds each axis's relative residual; a loose one takes few passes.
     Raises ``NotConverged`` if ``max_passes`` do not reach it.
     """
-    _check_count(matrix, count)
+    solve = _solver(matrix, count, tolerance, max_passes, seed)
     with passes_over(matrix) as passes:
         n_rows, means, spread = _column_summary(passes, matrix.width)
-        times = _scatter_times(passes, np.zeros(matrix.width))
-        values, vectors = leading_eigenpairs(
-            times, matrix.width, count, tolerance=tolerance, max_steps=max_passes, spare=6, seed=seed
-        )
+        values, vectors = solve(_scatter_times(passes, np.zeros(matrix.width)), diagonal=spread + n_rows * means**2)
     in_rank = values > RANK_TOLERANCE * values[0]
-    fitted = BlockAxes(
-        n_rows, means, spread / max(n_rows - 1, 1), values * in_rank, oriented(vectors * in_rank[:, None])
-    )
-    return _as_axes(matrix.rows.sparkSession, fitted)
+    loadings, total_variance = oriented(vectors * in_rank[:, None]), spread.sum() / max(n_rows - 1, 1)
+    return _as_axes(matrix.rows.sparkSession, BlockAxes(n_rows, means, total_variance, values * in_rank, loadings))
 
 
 def principal_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_passes: int = 60, seed: int = 0) -> Axes:
     """The leading eigenvectors of the whole sample covariance. Accuracy is as in ``singular_axes``."""
-    fitted = _updated(None, matrix, count, tolerance, max_passes, seed)
+    fitted = _with_rows(_of_no_rows(matrix.width), matrix, _solver(matrix, count, tolerance, max_passes, seed), count)
     if fitted.n_rows < 2:
         raise ValueError("principal axes need at least two rows")
     return _as_axes(matrix.rows.sparkSession, fitted)
@@ -85,38 +85,35 @@ def updated_axes(earlier: Axes | None, rows: Matrix, count: int, *, tolerance: f
     The earlier rows are stood in for by their axes, eigenvalues and means, so what is lost is only their
     variance off those axes. Keeping a few times more axes than are wanted makes that loss small.
     """
-    before = None
+    before = _of_no_rows(rows.width)
     if earlier is not None:
         earlier.check_width(rows.width)
         table = earlier.table.toArrow().sort_by("component")
         n_rows, total_variance = table["n_rows"][0].as_py(), table["total_variance"][0].as_py()
         eigenvalues = table["eigenvalue"].to_numpy()
         before = BlockAxes(n_rows, flat(table["means"]), total_variance, eigenvalues, stacked(table["loadings"]))
-    return _as_axes(rows.rows.sparkSession, _updated(before, rows, count, tolerance, 60, seed))
+    solve = _solver(rows, count, tolerance, max_passes=60, seed=seed)
+    return _as_axes(rows.rows.sparkSession, _with_rows(before, rows, solve, count))
+
+
+def _of_no_rows(width: int) -> BlockAxes:
+    return BlockAxes(0, np.zeros(width), 0.0, np.zeros(0), np.zeros((0, width)))
 
 
-def _updated(before: BlockAxes | None, matrix: Matrix, count: int, tolerance: float, max_passes: int, seed: int):
-    _check_count(matrix, count)
-    before = before or BlockAxes(0, np.zeros(matrix.width), 0.0, np.zeros(0), np.zeros((0, matrix.width)))
+def _with_rows(before: BlockAxes, matrix: Matrix, solve: Callable, count: int) -> BlockAxes:
     with passes_over(matrix) as passes:
         new_rows, new_means, new_spread = _column_summary(passes, matrix.width)
         n_rows, gap = before.n_rows + new_rows, new_means - before.means
-        new_share = new_rows / max(n_rows, 1)
+        new_share, new_times = new_rows / max(n_rows, 1), _scatter_times(passes, new_means)
         # The earlier rows and the gap between the two means add this low-rank term to the new rows' scatter.
         directions = np.vstack([before.loadings, gap])
         weights = np.r_[before.eigenvalues * (before.n_rows - 1), before.n_rows * new_share]
-        spread = before.total_variance * (before.n_rows - 1) + new_spread + weights[-1] * (gap @ gap)
+        spread = before.total_variance * (before.n_rows - 1) + new_spread.sum() + weights[-1] * (gap @ gap)
         values, vectors = np.zeros(count), np.eye(count, matrix.width)
         if spread > 0:
-            new_times = _scatter_times(passes, new_means)
-            values, vectors = leading_eigenpairs(
+            values, vectors = solve(
                 lambda some: new_times(some) + (some @ directions.T * weights) @ directions,
-                matrix.width,
-                count,
-                tolerance=tolerance,
-                max_steps=max_passes,
-                spare=6,
-                seed=seed,
+                diagonal=new_spread + weights @ directions**2,
             )
     divisor = max(n_rows - 1, 1)
     return BlockAxes(n_rows, before.means + gap * new_share, spread / divisor, values / divisor, oriented(vectors))

@@ -72,13 +72,13 @@ def export_row_batches(
     *,
     name: str = "train_inputs",
     batch_size: int = 10,
-    batches_per_shelf: int = 2000,
+    folder_per_batch: bool = False,
     mode: str = "error",
 ) -> DataFrame:
     """Store a whole matrix as sparse rows in numbered batches, which ``read_row_batch`` reads one at a time."""
     study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"row_batches/{name}", mode)
     with study.setting_aside(out, name, finite=False):
-        return write_row_batches(out, "rows", study.matrix(name).well_formed(), batch_size, batches_per_shelf)
+        return write_row_batches(out, "rows", study.matrix(name).well_formed(), batch_size, folder_per_batch)
 
 
 def export_mllib_vectors(

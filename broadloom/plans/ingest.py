@@ -1,5 +1,6 @@
 """Jobs that load matrices and scores from files in other layouts."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,11 @@ def _store_axis(out: Output, axis: str, labels: DataFrame) -> None:
         raise ValueError(f"the column labels differ from the stored {axis}")
 
 
-def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], sparse: bool = True) -> DataFrame:
+def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], **reading) -> DataFrame:
     """Store a dense matrix as the input table ``name``, so that ``out`` can serve as the data folder of any job.
 
     ``arrays`` locates the values, the row labels and the column labels, each by file pattern and dataset.
+    ``reading`` goes to ``DenseArray.matrix``.
     """
     opening = (partial(DenseArray.open, out.spark, *location) for location in arrays)
     values, row_labels, column_labels = run_together(out.spark, *opening)
@@ -40,7 +42,7 @@ def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], sparse:
     cells = row_labels.labels().toDF("row_index", "cell_id")
     if axis == "peaks":
         cells = cells.selectExpr("*", "bigint(NULL) AS donor_id")
-    return out.store(name, cells.hint("merge").join(values.matrix(sparse=sparse).rows, "row_index"))
+    return out.store(name, cells.hint("merge").join(values.matrix(**reading).rows, "row_index"))
 
 
 def ingest_npy(
@@ -52,11 +54,15 @@ def ingest_npy(
     *,
     name: str = "train_inputs",
     sparse: bool = True,
+    tile: Sequence[int] | None = None,
     mode: str = "error",
 ) -> DataFrame:
-    """Load a dense matrix and its two label lists, each given as a pattern of ``.npy`` files, into a data folder."""
+    """Load a dense matrix and its two label lists, each given as a pattern of ``.npy`` files, into a data folder.
+
+    Executors read tiles of the matrix in parallel; ``tile`` gives their rows and columns.
+    """
     arrays = [(pattern, None) for pattern in (values, row_labels, column_labels)]
-    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, sparse)
+    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, sparse=sparse, tile=tile)
 
 
 def ingest_hdf5(
@@ -66,11 +72,15 @@ def ingest_hdf5(
     out_dir: str | None = None,
     *,
     name: str = "train_inputs",
+    tile: Sequence[int] | None = None,
     mode: str = "error",
 ) -> DataFrame:
-    """Load the labelled matrix in ``group`` of one or more HDF5 files, as pandas writes it, into a data folder."""
+    """Load the labelled matrix in ``group`` of one or more HDF5 files, as pandas writes it, into a data folder.
+
+    Executors read tiles of the matrix in parallel; a ``tile`` that is a multiple of the file's chunks is fastest.
+    """
     arrays = [(files, f"{group}/{dataset}") for dataset in (HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS)]
-    return _load(Output.of(spark, out_dir, mode=mode), name, arrays)
+    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, tile=tile)
 
 
 def import_tiles(spark: SparkSession, tiles_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:

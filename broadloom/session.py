@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 << 10),
     # The default of 4096 rows per batch would take gigabytes once dense rows are 200,000 columns wide.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Python workers reuse buffers of this size, where larger ones would be mapped afresh for every batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Iterative fits and streams repeat their plans; the default of 100 classes would have them compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

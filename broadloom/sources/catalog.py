@@ -37,6 +37,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
         self._measures: dict[str, tuple[int, int]] = {}
         self._locks = {axis: Lock() for axis in LABEL_OF}
 
@@ -45,7 +46,10 @@ class Catalog:
         return [escaped(version.folder) for version in ingested] or [escaped(f"{self.folder}/{name}.parquet")]
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+        """The files are listed once, so all passes of a job read the same rows even if more arrive meanwhile."""
+        if name not in self._tables:
+            self._tables.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name)))
+        return self._tables[name]
 
     def check_schema(self, name: str) -> None:
         """Fail unless the stored files have every declared column, with its declared type."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from broadloom.cluster import TASKS_PER_CORE, parallelism
+from broadloom.cluster import parallelism
 from broadloom.files import FileSystem
 from broadloom.functions import vectors
 from broadloom.kernels.batches import offsets, ragged, row_lists
@@ -29,6 +29,10 @@ from broadloom.matrix import RawMatrix
 READ_ELEMENTS = 4 << 20
 # Labels in one read.
 READ_LABELS = 1 << 16
+# Skipping more than this much of each row is worth a separate read per row.
+SKIP_BYTES = 1 << 16
+# Reads in one task, once there are enough for every core.
+READS_PER_TASK = 32
 
 
 def located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -37,7 +41,7 @@ def located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class _NpyArray:
-    """A ``.npy`` file that, like an HDF5 dataset, reads only the rows that it is sliced for."""
+    """A ``.npy`` file that, like an HDF5 dataset, reads only the part that it is sliced for."""
 
     def __init__(self, file: pa.NativeFile):
         is_first_version = np.lib.format.read_magic(file) == (1, 0)
@@ -50,8 +54,14 @@ class _NpyArray:
     def __getitem__(self, ranges: tuple[slice, ...]) -> np.ndarray:
         start, end, _ = ranges[0].indices(self.shape[0])
         row_bytes = math.prod(self.shape[1:]) * self._dtype.itemsize
-        data = self._file.read_at((end - start) * row_bytes, self._data_start + start * row_bytes)
-        return np.frombuffer(data, self._dtype).reshape(end - start, *self.shape[1:])[:, *ranges[1:]]
+        firsts = range(self._data_start + start * row_bytes, self._data_start + end * row_bytes, row_bytes)
+        if len(ranges) > 1:
+            left, right = (at * self._dtype.itemsize for at in ranges[1].indices(self.shape[1])[:2])
+            if row_bytes - (right - left) > SKIP_BYTES:
+                data = b"".join(self._file.read_at(right - left, first + left) for first in firsts)
+                return np.frombuffer(data, self._dtype).reshape(len(firsts), -1)
+        data = self._file.read_at(len(firsts) * row_bytes, firsts.start)
+        return np.frombuffer(data, self._dtype).reshape(len(firsts), *self.shape[1:])[:, *ranges[1:]]
 
 
 @contextmanager
@@ -123,8 +133,7 @@ class DenseArray:
             f"least(start + {step}, high) AS end",
             f"explode(sequence({columns.start}, {columns.stop - 1}, {columns.step})) AS col_start",
         )
-        cores = parallelism(self.files.sparkSession)
-        tasks = min(max(cores, len(rows) // step * len(columns)), 16 * cores * TASKS_PER_CORE)
+        tasks = max(parallelism(self.files.sparkSession), len(rows) // step * len(columns) // READS_PER_TASK)
         return reads.repartition(tasks, "start", "col_start")
 
     def labels(self, positions: tuple[int, int] | None = None) -> DataFrame:
@@ -147,7 +156,7 @@ class DenseArray:
         columns: tuple[int, int] | None = None,
         *,
         sparse: bool = True,
-        tile: tuple[int, int] | None = None,
+        tile: Sequence[int] | None = None,
     ) -> RawMatrix:
         """Half-open ranges of rows and columns, with ends clamped, as ``row_index`` and 32-bit ``vals``.
 

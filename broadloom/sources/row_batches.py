@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from broadloom.cluster import full_size_tasks
 from broadloom.files import escaped
 from broadloom.functions import vectors
 from broadloom.matrix import Matrix, RawMatrix
@@ -18,28 +19,28 @@ BATCH_SCHEMA = "dataset_row_index bigint, size int, indices array<int>, values a
 VECTOR_BATCH_SCHEMA = StructType().add("dataset_row_index", "long").add("features", VectorUDT())
 
 
-def write_row_batches(out: Output, name: str, matrix: Matrix, batch_size: int, batches_per_shelf: int) -> DataFrame:
-    """Store the batches in order, ``batches_per_shelf`` to a folder, and return them as read back.
+def write_row_batches(
+    out: Output, name: str, matrix: Matrix, batch_size: int, folder_per_batch: bool = False
+) -> DataFrame:
+    """Store whole batches with their rows in order, and return them as read back.
 
-    A folder for every small batch would swamp the file system. A reader still finds a batch without a scan: its
-    number names the folder, and the sort order leads to the row group.
+    A folder for every small batch would swamp the file system, so unless that is asked for, batches are dealt out
+    to as many shelves as make files of a good size. A reader still needs no scan: a batch's number names its shelf,
+    and the sort order leads to its row group.
     """
     rows = row_batches(matrix, batch_size).sparse_vectors("row_index", "subset", "dataset_row_index")
-    shelf_rows = batch_size * batches_per_shelf
-    shelved = rows.selectExpr("*", f"row_index DIV {shelf_rows} AS shelf").repartition("shelf")
-    stored = out.store(
-        name,
-        shelved.sortWithinPartitions("shelf", "row_index"),
-        {"width": matrix.width, "batch_size": batch_size, "shelf_rows": shelf_rows},
-        partition_by=["shelf"],
-        options={"parquet.block.size": ROW_GROUP_BYTES},
-    )
-    return stored.drop("shelf")
+    shelves = full_size_tasks(matrix.rows)
+    shelf = "subset" if folder_per_batch else f"pmod(hash(subset), {shelves})"
+    dealt = rows.repartition(shelves, "subset").selectExpr("*", f"{shelf} AS shelf")
+    layout = {"width": matrix.width, "batch_size": batch_size, "shelves": None if folder_per_batch else shelves}
+    ordered, options = dealt.sortWithinPartitions("shelf", "row_index"), {"parquet.block.size": ROW_GROUP_BYTES}
+    return out.store(name, ordered, layout, partition_by=["shelf"], options=options).drop("shelf")
 
 
 def read_row_batch(table: Table, subset: int) -> DataFrame:
     """The one batch of ``write_row_batches`` whose first position, counted from 1, is ``subset``."""
-    shelf = (subset - 1) // table.properties["shelf_rows"]
+    shelves = table.properties["shelves"]
+    shelf = f"pmod(hash({subset}L), {shelves})" if shelves else subset
     return table.read().where(f"shelf = {shelf} AND subset = {subset}").drop("shelf")
 
 

@@ -36,6 +36,13 @@ def test_ranges_are_clamped_and_tiles_do_not_matter(spark, folder, sparse, tile)
     np.testing.assert_array_equal(dense_of(part.well_formed().compact()), DENSE[7:, 3:])
 
 
+def test_narrow_range_of_very_wide_rows(spark, tmp_path):
+    wide = sparse_normal(2, 5, 40000).astype(np.float32)
+    np.save(tmp_path / "wide.npy", wide)
+    part = DenseArray.open(spark, f"{tmp_path}/wide.npy").matrix((1, 4), (39000, 41000))
+    np.testing.assert_array_equal(dense_of(part.well_formed()), wide[1:4, 39000:])
+
+
 def test_ingested_folder_feeds_the_jobs(spark, folder, tmp_path):
     files, tables = [f"{folder}/{name}.npy" for name in ("values-*", "rows", "columns")], f"{tmp_path}/tables"
     assert column(ingest.ingest_npy(spark, *files, tables), "cell_id").tolist() == ROW_LABELS

@@ -132,7 +132,7 @@ def test_requested_pairs(spark, data_dir, truth):
             truth.features("test_inputs")[place], truth.weights[:, gene]
         )
         expected.append((request["request_id"], None if place is None else cells.keys[place], gene, value))
-    expected = pd.DataFrame(expected, columns=["request_id", "row_index", "target_index", "prediction"])
+    expected = pd.DataFrame(expected, columns=["request_id", "row_index", "target_index", "prediction"], dtype=object)
     assert_same(predict.predict_requested_pairs(spark, data_dir), expected, ["request_id"])
 
 

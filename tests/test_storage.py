@@ -81,9 +81,10 @@ def test_scratch_folders_lie_in_the_shared_folder(spark, setting, tmp_path):
         assert scratch_folder(spark).startswith(f"file:{tmp_path}/")
 
 
-def test_one_batch_and_one_column_are_read_without_a_scan(spark, tmp_path):
+@pytest.mark.parametrize("folder_per_batch", [False, True])
+def test_one_batch_and_one_column_are_read_without_a_scan(spark, tmp_path, folder_per_batch):
     dense, out = sparse_normal(1, 45, 2500, 0.1), Output(spark, str(tmp_path))
-    row_batches.write_row_batches(out, "rows", matrix_of(spark, dense), 4, 3)
+    row_batches.write_row_batches(out, "rows", matrix_of(spark, dense), 4, folder_per_batch)
     batch = row_batches.read_row_batch(out.table("rows"), 17)
     assert [(row.row_index, row.dataset_row_index) for row in batch.collect()] == [(16, 0), (17, 1), (18, 2), (19, 3)]
     csc_files.write_columns(out, "columns", csc.column_segments(matrix_of(spark, dense), 100))
