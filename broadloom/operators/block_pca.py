@@ -2,8 +2,8 @@
 
 Each task cuts its batches into one packed piece per block. The pieces of a block are spread over shards, more
 of them for a fuller block, and every shard folds its pieces into a scatter matrix as they stream by. Those
-matrices travel and merge as independent stripes, so neither a task's memory nor its input depends on the
-number of rows. An input so small that every block needs just one shard skips the merge.
+matrices travel and merge as independent stripes, so no task's memory depends on the number of rows. An input so
+small that every block needs just one shard skips the merge.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.axes import AXES_SCHEMA, Axes, axes_batch
 
 PIECE_SCHEMA = "shard int, block_id int, lengths binary, columns binary, numbers binary"
-STRIPE_SCHEMA = "block_id int, stripe_start int, stripe_end int, n_rows bigint, means binary, products binary"
+STRIPE_SCHEMA = "block_id int, stripe_start int, n_rows bigint, means binary, products binary"
 
 # Matrix rows per stripe of a scatter matrix.
 STRIPE_HEIGHT = 128
@@ -42,6 +42,7 @@ Solver = Callable[[int, Summary], pa.RecordBatch]
 
 
 def _shards_per_block(matrix: Matrix, blocking: Blocking) -> np.ndarray:
+    """Enough shards to give each about one task's worth of the input, and never fewer than an even share."""
     spark = matrix.rows.sparkSession
     tasks = min(estimated_bytes(matrix.rows) // task_bytes(spark), parallelism(spark) * TASKS_PER_CORE)
     if tasks <= 1:
@@ -74,6 +75,7 @@ class _Packing:
     def _cut(self, entries: Entries, shard: np.ndarray) -> pa.RecordBatch:
         count, block_width = self._blocking.count, self._blocking.block_width
         blocks = entries.columns // block_width
+        columns = (entries.columns - blocks * block_width).astype(self._index_type)
         lengths = np.bincount(entries.rows() * count + blocks, minlength=entries.n_rows * count).reshape(-1, count).T
         order = np.argsort(blocks.astype(np.min_scalar_type(count)), kind="stable")
         cuts = offsets(lengths.sum(axis=1))[1:-1]
@@ -82,9 +84,7 @@ class _Packing:
                 "shard": shard.astype(np.int32),
                 "block_id": np.arange(count, dtype=np.int32),
                 "lengths": blobs(lengths.astype(self._index_type)),
-                "columns": blobs(
-                    np.split((entries.columns - blocks * block_width).astype(self._index_type)[order], cuts)
-                ),
+                "columns": blobs(np.split(columns[order], cuts)),
                 "numbers": blobs(np.split(entries.values.astype(self._value_type)[order], cuts)),
             }
         )
@@ -109,7 +109,6 @@ def _stripe_batch(block: int, start: int, n_rows: int, means: np.ndarray, produc
         {
             "block_id": pa.array([block], pa.int32()),
             "stripe_start": pa.array([start], pa.int32()),
-            "stripe_end": pa.array([len(means)], pa.int32()),
             "n_rows": pa.array([n_rows], pa.int64()),
             "means": blobs([means]),
             "products": blobs([products]),

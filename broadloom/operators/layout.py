@@ -72,9 +72,8 @@ def select_columns(matrix: Matrix, selection: DataFrame, count: int) -> Matrix:
     """Keep and renumber columns. ``selection`` maps ``col_index`` to ``new_col``, 0 to ``count`` - 1 in order."""
     labels, value_type = matrix.label_columns, matrix.value_type
     if not count:
-        return Matrix(
-            matrix.rows.selectExpr(*labels, "array_repeat(0, 0) AS indices", "slice(vals, 1, 0) AS vals"), 0, True
-        )
+        emptied = matrix.rows.selectExpr(*labels, "array_repeat(0, 0) AS indices", "slice(vals, 1, 0) AS vals")
+        return Matrix(emptied, 0, is_compact=True)
 
     def keep(page: pa.Table, batches: Iterator[pa.RecordBatch]):
         columns, first = page["col_index"].to_numpy(), page["new_col"][0].as_py()
@@ -88,7 +87,7 @@ def select_columns(matrix: Matrix, selection: DataFrame, count: int) -> Matrix:
     if mapping.pages > 1:
         joined = (vectors.concatenated_in_order("first_col", name).alias(name) for name in ("indices", "vals"))
         pieces = pieces.groupBy(*labels).agg(*joined)
-    return Matrix(pieces.drop("first_col"), count, True)
+    return Matrix(pieces.drop("first_col"), count, is_compact=True)
 
 
 def renumber_rows(matrix: Matrix, start: int = 0) -> tuple[Matrix, int]:
@@ -108,7 +107,7 @@ def stack(matrices: dict[str, Matrix]) -> Matrix:
         renumbered, count = renumber_rows(matrix, start)
         parts.append(renumbered.rows.withColumn("dataset", F.lit(name)))
         start += count
-    return Matrix(reduce(DataFrame.unionByName, parts), widths.pop(), True)
+    return Matrix(reduce(DataFrame.unionByName, parts), widths.pop(), is_compact=True)
 
 
 def row_batches(matrix: Matrix, batch_size: int) -> Matrix:

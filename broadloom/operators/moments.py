@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadloom.cluster import in_few_tasks
 from broadloom.functions import sparse, vectors
 from broadloom.kernels.batches import labelled, row_lists, stacked
 from broadloom.kernels.entries import Entries
@@ -91,10 +92,12 @@ class Moments:
 
     @classmethod
     def of(cls, pairs: Pairs, by: Sequence[str] = ()) -> Moments:
+        """The sums of the pairs, for each group of the ``by`` columns."""
         origin = pairs.features.origin or (0.0,) * pairs.features.size
+        rows = in_few_tasks(pairs.rows)
         if len(origin) <= BUILT_IN_FEATURES:
-            return cls(_built_in_sums(pairs.rows, by, origin), tuple(by), pairs.targets, origin)
-        return cls(_batch_sums(pairs.rows, by, origin), tuple(by), pairs.targets, origin).merged(by)
+            return cls(_built_in_sums(rows, by, origin), tuple(by), pairs.targets, origin)
+        return cls(_batch_sums(rows, by, origin), tuple(by), pairs.targets, origin).merged(by)
 
     @classmethod
     def of_features(cls, features: Features, by: Sequence[str] = ()) -> Moments:
@@ -168,6 +171,7 @@ def _aggregated(rows: DataFrame, by: Sequence[str], sums: list[str]) -> DataFram
 
 
 def _built_in_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -> DataFrame:
+    """Explode each row into its features, the constant and its listed targets, and sum per variable."""
     names = [f"x{i}" for i in range(len(origin))]
     features = (f"features[{i}] - double('{shift!r}') AS x{i}" for i, shift in enumerate(origin))
     variables = f"concat(sequence({-len(origin) - 1}, -1), indices)"
@@ -197,6 +201,7 @@ def _batch_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -
 
 
 def _sums_of_rows(features: np.ndarray, targets: Entries) -> dict:
+    """The columns of ``SUMS_SCHEMA`` for some rows."""
     terms = np.column_stack([features, np.ones(len(features))])
     width = targets.columns.max(initial=0) + 1
     counts = np.bincount(targets.columns, minlength=width)

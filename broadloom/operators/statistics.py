@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadloom.cluster import in_few_tasks, materialized
 from broadloom.functions import sparse, vectors
 from broadloom.kernels.least_squares import Sums
 from broadloom.matrix import Features, Matrix
@@ -20,31 +21,21 @@ def column_counts(matrix: Matrix) -> DataFrame:
 
 def column_profile(matrix: Matrix) -> DataFrame:
     """``nnz``, ``mean``, ``variance``, ``min_value`` and ``max_value`` of every column, zeros included."""
-    n = matrix.rows.count()
-    listed = (
-        matrix.entries()
-        .groupBy("col_index")
-        .agg(
-            *map(
-                F.expr,
-                [
-                    "count(1) AS nnz",
-                    "avg(value) AS m",
-                    "var_pop(value) AS v",
-                    "min(value) AS low",
-                    "max(value) AS high",
-                ],
-            )
-        )
-    )
+    # One more column, of ones, counts the rows in the same pass.
+    lists = (f"array_append(indices, {matrix.width}) AS indices", "array_append(vals, 1F) AS vals")
+    entries = Matrix(in_few_tasks(matrix.rows).selectExpr(*lists), matrix.width + 1).entries()
+    measures = ["count(1) AS nnz", "avg(value) AS m", "var_pop(value) AS v", "min(value) AS low", "max(value) AS high"]
+    non_zeros = materialized(entries.groupBy("col_index").agg(*map(F.expr, measures)))
+    ones = non_zeros.where(f"col_index = {matrix.width}").first()
     every_column = matrix.rows.sparkSession.range(matrix.width).selectExpr("int(id) AS col_index")
-    return every_column.join(listed, "col_index", "left").fillna(0).selectExpr(
+    columns = every_column.join(non_zeros, "col_index", "left").fillna(0)
+    return columns.withColumn("n", F.lit(ones.nnz if ones else 0)).selectExpr(
         "col_index",
         "nnz",
-        f"CASE WHEN {n} > 0 THEN m * (nnz / {n}) END AS mean",
-        f"CASE WHEN {n} > 1 THEN (v + m * m * (({n} - nnz) / {n})) * (nnz / ({n} - 1)) END AS variance",
-        f"CASE WHEN nnz < {n} THEN least(low, 0) WHEN nnz > 0 THEN low END AS min_value",
-        f"CASE WHEN nnz < {n} THEN greatest(high, 0) WHEN nnz > 0 THEN high END AS max_value",
+        "CASE WHEN n > 0 THEN m * (nnz / n) END AS mean",
+        "CASE WHEN n > 1 THEN (v + m * m * ((n - nnz) / n)) * (nnz / (n - 1)) END AS variance",
+        "CASE WHEN nnz < n THEN least(low, 0) WHEN nnz > 0 THEN low END AS min_value",
+        "CASE WHEN nnz < n THEN greatest(high, 0) WHEN nnz > 0 THEN high END AS max_value",
     )
 
 
@@ -63,7 +54,7 @@ def group_medians(rows: DataFrame, group: str, value: str, name: str) -> DataFra
 
 def block_quantiles(matrix: Matrix, block_width: int, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
     """Percentiles of each block's non-zero values, within 1 / ``accuracy`` of rank, and their exact count."""
-    listed = matrix.entries().selectExpr(f"int(col_index DIV {block_width}) AS block_id", "value")
+    listed = in_few_tasks(matrix.entries()).selectExpr(f"int(col_index DIV {block_width}) AS block_id", "value")
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     sketched = listed.groupBy("block_id").agg(
         F.expr("count(1) AS nnz"), F.expr(f"percentile_approx(value, array({fractions}), {accuracy}) AS found")

@@ -43,9 +43,8 @@ def _leading_axes(matrix: Matrix, block_width: int) -> Axes:
 
 
 def _variance_along(matrix: Matrix, axes: Axes, name: str) -> DataFrame:
-    return statistics.feature_profile(project(matrix, axes)).selectExpr(
-        "feature_index AS block_id", f"variance AS {name}"
-    )
+    profile = statistics.feature_profile(project(matrix, axes))
+    return profile.selectExpr("feature_index AS block_id", f"variance AS {name}")
 
 
 def train_test_axis_agreement(spark: SparkSession, data_dir: str, *, block_width: int = PEAK_BLOCK) -> DataFrame:
@@ -55,9 +54,8 @@ def train_test_axis_agreement(spark: SparkSession, data_dir: str, *, block_width
     """
     study = Study(spark, data_dir)
     train, test = study.clean("train_inputs"), study.clean("test_inputs")
-    train_axes, test_axes = run_together(
-        spark, *(partial(_leading_axes, matrix, block_width) for matrix in (train, test))
-    )
+    fits = (partial(_leading_axes, matrix, block_width) for matrix in (train, test))
+    train_axes, test_axes = run_together(spark, *fits)
     both = test_axes.table.join(train_axes.table.selectExpr("block_id", "loadings AS trained"), "block_id")
     cosine = "aggregate(zip_with(loadings, trained, (a, b) -> a * b), 0D, (sum, product) -> sum + product)"
     return both.join(_variance_along(test, train_axes, "shared_variance"), "block_id").selectExpr(

@@ -60,6 +60,7 @@ def cluster_cells(
     mode: str = "error",
 ) -> DataFrame:
     """Group the training cells by their features, to see which populations the reduction keeps; store the means."""
+    out = Output.of(spark, out_dir, "clusters", mode).given(clusters=clusters, block_width=block_width, seed=seed)
     found = cluster(Study(spark, data_dir, block_width).features("train_inputs"), clusters, seed)
-    Output.of(spark, out_dir, "clusters", mode).write("means", found.means, {"clusters": clusters, "seed": seed})
+    out.write("means", found.means)
     return found.members

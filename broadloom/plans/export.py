@@ -44,8 +44,8 @@ def export_input_subset(
     mode: str = "error",
 ) -> DataFrame:
     """Export a random labelled sample of cells by peaks as one compressed sparse column record."""
+    out = Output.of(spark, out_dir, "input_subset", mode).given(n_rows=n_rows, n_cols=n_cols, seed=seed)
     sample, columns = sampled_submatrix(Study(spark, data_dir), "train_inputs", n_rows, n_cols, seed)
-    out = Output.of(spark, out_dir, "input_subset", mode)
     return csc_files.write_bundle(out, sample, n_rows, columns, "train_inputs", "cell_ids", "genomic_coordinates")
 
 
@@ -60,8 +60,8 @@ def export_target_subset(
     mode: str = "error",
 ) -> DataFrame:
     """Export a random labelled sample of cells by genes as one compressed sparse column record."""
+    out = Output.of(spark, out_dir, "target_subset", mode).given(n_rows=n_rows, n_cols=n_cols, seed=seed)
     sample, columns = sampled_submatrix(Study(spark, data_dir), "train_targets", n_rows, n_cols, seed)
-    out = Output.of(spark, out_dir, "target_subset", mode)
     return csc_files.write_bundle(out, sample, n_rows, columns, "train_targets", "cell_ids", "genes")
 
 
@@ -97,8 +97,9 @@ def csc_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, segment_size: int = 1000, mode: str = "error"
 ) -> DataFrame:
     """Store the expression matrix column by column, so that ``read_column`` finds one gene without a scan."""
+    out = Output.of(spark, out_dir, "csc_columns", mode).given(segment_size=segment_size)
     segments = csc.column_segments(Study(spark, data_dir).matrix("train_targets").well_formed(), segment_size)
-    return csc_files.write_columns(Output.of(spark, out_dir, "csc_columns", mode), "train_targets", segments)
+    return csc_files.write_columns(out, "train_targets", segments)
 
 
 def csc_pointers(spark: SparkSession, data_dir: str, *, name: str = "train_inputs") -> DataFrame:

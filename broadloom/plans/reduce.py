@@ -1,17 +1,19 @@
 """Jobs that reduce a wide matrix to a few features per cell."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadloom.cluster import materialized, run_together
-from broadloom.matrix import Features
+from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators import whole_matrix
 from broadloom.operators.axes import Axes, project, project_features
 from broadloom.operators.block_pca import BlockScatter, fit_block_axes
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.layout import concat_features, split_scores
 from broadloom.plans.study import GENE_AXES, GENE_BLOCK, PEAK_AXES, PEAK_BLOCK, SEED, Study
-from broadloom.sources.stored import load_axes, store_axes, store_block_scores, store_features
+from broadloom.sources.stored import axes_properties, load_axes, store_axes, store_block_scores, store_features
 from broadloom.sources.tables import Output, Table
 
 # Block width and axes per block of each matrix.
@@ -82,6 +84,24 @@ def reduce_test_inputs(
     return reduce_matrix(Study(spark, data_dir), "test_inputs", out, block_width, per_block).long()
 
 
+def _block_report(block_scores: DataFrame, blocking: Blocking) -> DataFrame:
+    """Each block's column range, its rows and scores per row, and the summed variance of those scores."""
+    measures = ["max(n) AS n_rows", "int(count(1)) AS n_scores", "sum(variance) AS score_variance"]
+    return (
+        block_scores.selectExpr("block_number", "posexplode(scores) AS (axis, score)")
+        .groupBy("block_number", "axis")
+        .agg(F.expr("count(1) AS n"), F.expr("var_samp(score) AS variance"))
+        .groupBy("block_number")
+        .agg(*map(F.expr, measures))
+        .selectExpr(
+            "block_number",
+            f"(block_number - 1) * {blocking.block_width} AS col_start",
+            f"least(block_number * {blocking.block_width}, {blocking.width}) AS col_end",
+            "* EXCEPT (block_number)",
+        )
+    )
+
+
 def reduce_all_matrices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mode: str = "resume"
 ) -> DataFrame:
@@ -91,17 +111,8 @@ def reduce_all_matrices(
     def reduced(name: str) -> DataFrame:
         block_width, per_block = REDUCTIONS[name]
         reduce_matrix(study, name, out, block_width, per_block)
-        scores = out.table(f"{name}/block_scores").read().selectExpr(
-            "block_number", "posexplode(scores) AS (axis, score)"
-        )
-        per_axis = scores.groupBy("block_number", "axis").agg(F.expr("count(1) AS n"), F.expr("var_samp(score) AS v"))
-        measures = ["max(n) AS n_rows", "int(count(1)) AS n_scores", "sum(v) AS score_variance"]
-        return per_axis.groupBy("block_number").agg(*map(F.expr, measures)).selectExpr(
-            "block_number",
-            f"(block_number - 1) * {block_width} AS col_start",
-            f"least(block_number * {block_width}, {study.matrix(name).width}) AS col_end",
-            "* EXCEPT (block_number)",
-        )
+        blocking = Blocking(study.matrix(name).width, block_width)
+        return _block_report(out.table(f"{name}/block_scores").read(), blocking)
 
     return study.per_dataset(REDUCTIONS, reduced)
 
@@ -141,9 +152,12 @@ def project_test_inputs(
     The axes are those stored at ``axes_dir``; without it they are fitted, stored and read back.
     """
     out = Output.of(spark, out_dir, "projected_test_inputs", mode)
-    study = Study(spark, data_dir, block_width, out)
-    axes = load_axes(Table(spark, axes_dir)) if axes_dir else study.axes
-    return store_features(out, "features", project(study.clean("test_inputs"), axes)).long()
+    study = Study(spark, data_dir)
+    if axes_dir is None:
+        store_axes(out, "axes", fit_block_axes(study.clean("train_inputs"), block_width, PEAK_AXES))
+    axes = Table(spark, axes_dir) if axes_dir else out.table("axes")
+    features = project(study.clean("test_inputs"), load_axes(axes))
+    return store_features(out.given(axes=axes.current()[-1].folder), "features", features).long()
 
 
 def joint_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
@@ -182,6 +196,14 @@ def two_level_pca(
     return _scores_with(project_features(block_scores, axes), axes, "eigenvalue")
 
 
+def _whole_axes(out: Output, fit: Callable[..., Axes], matrix: Matrix, components: int, **options) -> Axes:
+    """Fit and store whole-matrix axes. The fit runs at once, so a resumed run must not even start it."""
+    out = out.given(components=components, **options)
+    if out.keeps("axes", axes_properties(Blocking(matrix.width, matrix.width), components)):
+        return load_axes(out.table("axes"))
+    return store_axes(out, "axes", fit(matrix, components, **options))
+
+
 def truncated_svd(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, components: int = 10, mode: str = "error"
 ) -> DataFrame:
@@ -189,10 +211,8 @@ def truncated_svd(
 
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
-    matrix = Study(spark, data_dir).clean("train_inputs")
-    axes = store_axes(
-        Output.of(spark, out_dir, "truncated_svd", mode), "axes", whole_matrix.singular_axes(matrix, components)
-    )
+    matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "truncated_svd", mode)
+    axes = _whole_axes(out, whole_matrix.singular_axes, matrix, components)
     return _scores_with(project(matrix, axes), axes, "sqrt(eigenvalue) AS singular_value")
 
 
@@ -211,7 +231,7 @@ def approximate_svd(
     ``tolerance`` bounds the relative residual of the squared singular values, so they are good to about half of it.
     """
     matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "approximate_svd", mode)
-    axes = store_axes(out, "axes", whole_matrix.singular_axes(matrix, components, tolerance=tolerance, seed=seed))
+    axes = _whole_axes(out, whole_matrix.singular_axes, matrix, components, tolerance=tolerance, seed=seed)
     store_features(out.after("axes"), "features", project(matrix.on_all_cores(), axes))
     return axes.table.selectExpr("component", "n_rows", "sqrt(eigenvalue) AS singular_value")
 
@@ -223,9 +243,7 @@ def global_pca(
 
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
-    matrix = Study(spark, data_dir).clean("train_targets")
-    axes = store_axes(
-        Output.of(spark, out_dir, "global_pca", mode), "axes", whole_matrix.principal_axes(matrix, components)
-    )
+    matrix, out = Study(spark, data_dir).clean("train_targets"), Output.of(spark, out_dir, "global_pca", mode)
+    axes = _whole_axes(out, whole_matrix.principal_axes, matrix, components)
     explained = "eigenvalue / nullif(total_variance, 0) AS explained_variance"
     return _scores_with(project(matrix, axes), axes, "eigenvalue", explained)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadloom.cluster import materialized, meanwhile
-from broadloom.functions import sparse, vectors
+from broadloom.functions import sparse
 from broadloom.matrix import Matrix
 from broadloom.operators import layout, upsert
 from broadloom.operators.positions import with_positions
-from broadloom.operators.statistics import column_counts
+from broadloom.operators.statistics import column_counts, row_profile
 from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
 from broadloom.sources.stored import load_matrix, store_matrix
 from broadloom.sources.tables import Output
@@ -26,7 +26,8 @@ def matrix_scan_rows(
     raw = Study(spark, data_dir).matrix(name)
     if start is None or end is None:
         low, high = raw.rows.selectExpr("coalesce(min(row_index), 0)", "coalesce(max(row_index), 0)").first()
-        start, end = (low + high) // 2 if start is None else start, high + 1 if end is None else end
+        start = (low + high) // 2 if start is None else start
+        end = high + 1 if end is None else end
     part = layout.row_range(raw.well_formed(), start, end)
     return part.sparse_vectors("row_index", f"row_index - ({start}) AS local_index", "cell_id").drop("size")
 
@@ -97,7 +98,7 @@ def submatrix_by_label(
 
     Without a ``donor``, it takes the one with the most well-formed rows, and the lowest id among equals.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "submatrix", mode)
+    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "submatrix", mode).given(chromosome=chromosome)
     matrix = study.matrix("train_inputs").well_formed()
     if donor is None:
         sizes = matrix.rows.where("donor_id IS NOT NULL").groupBy("donor_id").count()
@@ -114,7 +115,7 @@ def prune_matrix(
 
     The new column axis is stored.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "pruned", mode)
+    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "pruned", mode).given(min_rows=min_rows)
     matrix = study.clean("train_inputs")
     frequent = column_counts(matrix).where(f"nnz >= {min_rows}").drop("nnz")
     narrowed = _narrowed(out, matrix, materialized(study.with_labels(frequent, "peaks", "col_index", "col_index")))
@@ -138,5 +139,5 @@ def merge_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             table.write(upsert.mergeable(start.clean()).rows, properties={"width": start.width, "next_row": next_row})
         merged, next_row = upsert.merge_measurements(load_matrix(table), arrivals.clean(), table.properties["next_row"])
         table.write(merged.rows, properties={"width": merged.width, "next_row": next_row})
-    measures = {"nnz": F.size("vals"), "total": vectors.total("vals")}
-    return table.read().withColumns(measures).select("row_index", "cell_id", "origin", "arrival_id", *measures)
+    profile = row_profile(load_matrix(table).keeping("row_index", "cell_id", "origin", "arrival_id"))
+    return profile.drop("norm")

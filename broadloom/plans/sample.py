@@ -34,7 +34,8 @@ def sample_paired_cells(
     mode: str = "error",
 ) -> DataFrame:
     """Store the same random share of the clean pairs from inputs and targets, under the same new positions."""
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "paired_sample", mode)
+    study = Study(spark, data_dir)
+    out = Output.of(spark, out_dir, "paired_sample", mode).given(one_in=one_in, seed=seed)
     matrices = {name: study.matrix(name).clean() for name in ("train_inputs", "train_targets")}
     inputs, targets = (matrix.rows.select("row_index") for matrix in matrices.values())
     paired = materialized(inputs.hint("merge").join(targets, "row_index"))
@@ -61,11 +62,12 @@ def sample_rows_per_donor(
     mode: str = "error",
 ) -> DataFrame:
     """Store equally many clean cells of every donor, so that a large donor does not dominate the subset."""
+    out = Output.of(spark, out_dir, "donor_sample", mode).given(per_donor=per_donor, seed=seed)
     matrix = Study(spark, data_dir).clean("train_inputs", "cell_id", "donor_id")
     keys = materialized(matrix.rows.select("donor_id", "row_index").where("donor_id IS NOT NULL"))
     sizes = keys.groupBy("donor_id").agg(F.expr("count(1) AS donor_rows"))
     drawn = sampling.sample_per_group(keys, "donor_id", "row_index", per_donor, seed)
     drawn = materialized(drawn.join(sizes, "donor_id"))
     rows = join_lookup(matrix.rows, drawn.drop("donor_id"), "row_index", "row_index", "inner").hint("rebalance")
-    stored = store_matrix(Output.of(spark, out_dir, "donor_sample", mode), "train_inputs", matrix.with_rows(rows))
+    stored = store_matrix(out, "train_inputs", matrix.with_rows(rows))
     return stored.rows.select("donor_id", "draw", "donor_rows", "row_index", "cell_id")

@@ -23,9 +23,10 @@ def training_set(
     mode: str = "error",
 ) -> DataFrame:
     """Store each pair's feature vector with one gene's expression, as a training table for any learner."""
+    out = Output.of(spark, out_dir, f"training_sets/gene_{gene}", mode)
     pairs = Study(spark, data_dir, block_width).pairs([gene])
     table = pairs.features.with_rows(pairs.rows.selectExpr("row_index", "features", "vals[0] AS target"))
-    stored = store_features(Output.of(spark, out_dir, "training_sets", mode), f"gene_{gene}", table)
+    stored = store_features(out, "pairs", table)
     return stored.long().select("row_index", "feature_index", "value", "target")
 
 

@@ -27,12 +27,12 @@ def load_matrix(table: Table) -> Matrix:
     return Matrix(table.read(), table.properties["width"], is_compact=True)
 
 
-def axes_properties(axes: Axes) -> dict:
-    return {"width": axes.blocking.width, "block_width": axes.blocking.block_width, "per_block": axes.per_block}
+def axes_properties(blocking: Blocking, per_block: int) -> dict:
+    return {"width": blocking.width, "block_width": blocking.block_width, "per_block": per_block}
 
 
 def store_axes(out: Output, name: str, axes: Axes) -> Axes:
-    return axes.with_table(out.store(name, axes.table, axes_properties(axes)))
+    return axes.with_table(out.store(name, axes.table, axes_properties(axes.blocking, axes.per_block)))
 
 
 def load_axes(table: Table) -> Axes:

@@ -75,7 +75,7 @@ class Table:
 
     @property
     def source(self) -> str | None:
-        """The version of another table that the latest write was computed from, if it named one."""
+        """What the latest write said it was computed from: parameters, or a version of another table."""
         return self._manifest(self.current())["source"]
 
     def _manifest(self, versions: list[Version]) -> dict:
@@ -173,6 +173,10 @@ class Output:
                 raise FileExistsError(f"{folder} holds finished output; use mode 'overwrite' or 'resume'")
         return replace(self, folder=folder)
 
+    def given(self, **parameters) -> Output:
+        """This folder for tables that depend on ``parameters``: they are resumed only while those are unchanged."""
+        return replace(self, source=json.dumps(parameters, sort_keys=True))
+
     def after(self, name: str) -> Output:
         """This folder for tables computed from the table ``name``: they are resumed only while that is unchanged."""
         return replace(self, source=self.table(name).current()[-1].folder.rsplit("/", 1)[1])

@@ -52,7 +52,7 @@ def track_block_axes(
         stripes = scatter.read()
         if current.finished or not stripes.where("n_rows > 1").isEmpty():
             axes = BlockScatter(stripes, Blocking(feed.width, block_width)).axes(per_block)
-            current.write(axes.table, number=batch_id, properties=axes_properties(axes))
+            current.write(axes.table, number=batch_id, properties=axes_properties(axes.blocking, axes.per_block))
 
     pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished:
@@ -81,7 +81,7 @@ def track_global_axes(
     def update(rows: DataFrame, batch_id: int) -> None:
         earlier = load_axes(current) if current.finished else None
         axes = updated_axes(earlier, feed.with_rows(rows), min(components + reserve, feed.width), seed=batch_id)
-        current.write(axes.table, number=batch_id, properties=axes_properties(axes))
+        current.write(axes.table, number=batch_id, properties=axes_properties(axes.blocking, axes.per_block))
 
     pace.run(out, axes=updating(current, feed.rows, update))
     if not current.finished or current.read().where("n_rows > 1").isEmpty():

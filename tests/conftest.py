@@ -11,7 +11,8 @@ from tests.brute_force import BruteForce
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4"})
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from broadloom import Blocking
 from broadloom.cluster import BROADCAST_LIMIT, materialized
-from broadloom.operators import csc, layout
+from broadloom.operators import csc, layout, statistics
 from tests.support import column, dense_of, features_of, matrix_of, sparse_normal
 
 
@@ -16,6 +16,18 @@ def test_pointers_repeat_after_an_empty_column(spark):
     assert column(pointers, "col_ptr", "col_index").tolist() == [0, 1, 1, 3]
 
 
+@pytest.mark.parametrize(
+    "dense, expected",
+    [
+        (np.zeros((0, 1)), (0, 0, None, None, None, None)),
+        ([[2]], (0, 1, 2, None, 2, 2)),
+        ([[2], [0]], (0, 1, 1, 2, 0, 2)),
+    ],
+)
+def test_column_profile_of_very_few_rows(spark, dense, expected):
+    assert [tuple(row) for row in statistics.column_profile(matrix_of(spark, dense)).collect()] == [expected]
+
+
 def test_segments_continue_across_stretches_of_rows(spark):
     dense, keys = sparse_normal(1, 60, 5, 0.6), np.arange(60) ** 6
     dense[:, 2], dense[:, 3], dense[30] = 0, 1, 0

@@ -96,11 +96,14 @@ def test_two_level_pca(spark, data_dir, truth):
     assert_same(reduce.two_level_pca(spark, data_dir), expected, COMPONENT_KEYS)
 
 
-def test_truncated_svd(spark, data_dir, truth):
+def test_truncated_svd(spark, data_dir, truth, tmp_path, monkeypatch):
     clean, (values, axes) = truth.clean("train_inputs"), truth.input_singular_pairs
     measures = {"singular_value": np.sqrt(values[:10]), "score": clean.values @ axes[:10].T}
     expected = long_form("row_index", clean.keys, "component", range(10), **measures)
-    assert_same(reduce.truncated_svd(spark, data_dir), expected, COMPONENT_KEYS, tolerance=1e-6)
+    assert_same(reduce.truncated_svd(spark, data_dir, str(tmp_path)), expected, COMPONENT_KEYS, tolerance=1e-6)
+    monkeypatch.setattr(reduce.whole_matrix, "singular_axes", None)
+    resumed = reduce.truncated_svd(spark, data_dir, str(tmp_path), mode="resume")
+    assert_same(resumed, expected, COMPONENT_KEYS, tolerance=1e-6)
 
 
 def test_approximate_svd(spark, data_dir, truth, tmp_path):

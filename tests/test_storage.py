@@ -44,6 +44,13 @@ def test_resume_redoes_what_was_computed_from_a_replaced_table(spark, tmp_path):
     assert ids(out.after("axes").store("features", spark.range(2))) == [0, 1]
 
 
+def test_resume_redoes_what_was_computed_with_other_parameters(spark, tmp_path):
+    out = Output(spark, str(tmp_path), "resume")
+    out.given(seed=1).write("sample", spark.range(1))
+    assert ids(out.given(seed=1).store("sample", spark.range(2))) == [0]
+    assert ids(out.given(seed=2).store("sample", spark.range(2))) == [0, 1]
+
+
 @pytest.mark.parametrize("table", ["features", "rejects/train_inputs"])
 def test_a_job_is_refused_before_it_starts(spark, tmp_path, table):
     Output.of(spark, str(tmp_path), "job").write(table, spark.range(1))
