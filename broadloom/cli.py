@@ -68,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
-    if "files_per_batch" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    if "pace" in inspect.signature(job).parameters:
+        options["pace"] = Pace(**{name: options.pop(name) for name in inspect.signature(Pace).parameters})
     result = job(build_session(), **options)
     if result_folder:
         result.write.parquet(result_folder)

@@ -78,7 +78,7 @@ def fit_regression_network(pairs: Pairs, units: int = 48, seed: int = 0) -> Netw
     """Fit the targets' values.
 
     Only the hidden units are penalised, as strongly as cross-validation advises for each target. A target that
-    they do not help therefore ends up with its plain least-squares model.
+    they do not help therefore ends up close to its plain least-squares model.
     """
     hidden, _ = _hidden_layer(pairs.features, units, seed)
     penalties = np.outer(HIDDEN_PENALTIES, np.r_[np.zeros(pairs.features.size), np.ones(units)])
@@ -95,9 +95,8 @@ def _logistic_sums(models: np.ndarray, targets: Entries, features: np.ndarray) -
         softplus = np.logaddexp(0, odds)
         chance = np.exp(odds - softplus)
         weighted = terms * np.sqrt(chance * (1 - chance))[:, None]
-        sums.append(
-            np.r_[softplus.sum() - detected @ odds, (chance - detected) @ terms, (weighted.T @ weighted).ravel()]
-        )
+        loss, gradient = softplus.sum() - detected @ odds, (chance - detected) @ terms
+        sums.append(np.r_[loss, gradient, (weighted.T @ weighted).ravel()])
     return np.array(sums)
 
 

@@ -23,10 +23,9 @@ def sampled_submatrix(study: Study, name: str, n_rows: int, n_cols: int, seed: i
     matrix, axis = study.matrix(name).well_formed().keeping("row_index", "cell_id"), AXIS_OF[name]
 
     def draw_columns() -> DataFrame:
-        drawn = study.with_labels(
-            sampling.sample_axis(study.spark, matrix.width, n_cols, seed), axis, "col_index", "new_col"
-        )
-        return drawn.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label")
+        drawn = sampling.sample_axis(study.spark, matrix.width, n_cols, seed)
+        labelled = study.with_labels(drawn, axis, "col_index", spread_by="new_col")
+        return labelled.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label")
 
     draw_rows = partial(sampling.sample, matrix.rows, "row_index", n_rows, seed, "new_row")
     rows, columns = run_together(study.spark, draw_rows, draw_columns)
@@ -88,9 +87,8 @@ def export_mllib_vectors(
     rows = Study(spark, data_dir).clean(name).sparse_vectors("row_index")
     out = Output.of(spark, out_dir, f"mllib_vectors/{name}", mode)
     stored = out.store("rows", rows.select("row_index", vectors.sparse_to_mllib().alias("features")))
-    return stored.withColumns(vectors.mllib_parts("features")).selectExpr(
-        "row_index", "size", "indices", "vals AS values"
-    )
+    unpacked = stored.withColumns(vectors.mllib_parts("features"))
+    return unpacked.selectExpr("row_index", "size", "indices", "vals AS values")
 
 
 def csc_columns(
@@ -119,6 +117,5 @@ def export_csc_tiles(
 ) -> DataFrame:
     """Export a whole matrix as compressed sparse column records of bounded size, with its label lists."""
     study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"csc_tiles/{name}", mode)
-    return csc_files.write_tiles(
-        out, study.matrix(name).well_formed(), study.labels(AXIS_OF[name]), band_rows, block_width
-    )
+    matrix, column_labels = study.matrix(name).well_formed(), study.labels(AXIS_OF[name])
+    return csc_files.write_tiles(out, matrix, column_labels, band_rows, block_width)

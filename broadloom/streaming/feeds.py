@@ -30,8 +30,8 @@ class Pace:
     """How a job consumes its feeds.
 
     ``files_per_batch`` bounds a batch, however large the backlog. With an ``interval`` such as ``"1 minute"`` the
-    job keeps watching for files; without one it stops when it has caught up. ``partitions`` divides the state for
-    good at the first start. They are never coalesced, so the default is one per core rather than the batch setting.
+    job keeps watching for files; without one it stops when it has caught up. The state is divided into
+    ``partitions`` at the first start and stays that way, so the default is one per core, not the batch setting.
     """
 
     files_per_batch: int = 1000
@@ -80,7 +80,7 @@ def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
 
 
 def thinned(rows: DataFrame, key: str) -> DataFrame:
-    """Drop resends that lie close together before the shuffle, so that a flood of one message meets in no task."""
+    """Drop resends that lie close together before the shuffle, so that a flood of one message cannot swamp a task."""
 
     def first_copies(batches: Iterator[pa.RecordBatch]):
         for batch in batches:

@@ -40,3 +40,12 @@ def test_every_job_has_a_command():
 def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     cli.main(["matrix_scan_rows", data_dir, "--start", "1", "--end", "4", "--result", f"{tmp_path}/rows"])
     assert sorted(row.local_index for row in spark.read.parquet(f"{tmp_path}/rows").collect()) == [0, 1, 2]
+
+
+def test_command_line_runs_a_stream_and_leaves_the_session_as_it_was(spark, data_dir, truth, tmp_path):
+    spark.read.parquet(f"{data_dir}/cell_arrivals.parquet").write.parquet(f"{tmp_path}/feed/cell_arrivals")
+    settings = spark.conf.getAll
+    folders = [data_dir, f"{tmp_path}/feed", f"{tmp_path}/out"]
+    cli.main(["ingest_arrivals", *folders, "--partitions", "2", "--result", f"{tmp_path}/statuses"])
+    assert spark.read.parquet(f"{tmp_path}/statuses").count() == len(truth.rows("cell_arrivals"))
+    assert spark.conf.getAll == settings
