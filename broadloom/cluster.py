@@ -10,19 +10,21 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from broadloom.files import FileSystem
+from broadloom.files import FileSystem, escaped
 
 BROADCAST_LIMIT = "spark.broadloom.broadcastLimitBytes"
 TASK_BYTES = "spark.broadloom.taskBytes"
 SHARED_FOLDER = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Stages whose every task leaves a large partial result run this many tasks per core at most.
 TASKS_PER_CORE = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a job may send to every executor at once."""
-    return int(spark.conf.get(BROADCAST_LIMIT, str(256 << 20)))
+    """The most bytes that a job may send to every executor at once: by default 256 MB, or an eighth of the heap."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_LIMIT, str(min(256 << 20, heap // 8))))
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -90,6 +92,30 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    This suits larger tables than ``materialized``: the copy is compressed, the optimizer knows its size, readers
+    prune its columns, and the shuffle files behind it are released at once.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with session_setting(spark, RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(escaped(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lineage stays, so lost partitions are recomputed."""

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from broadloom.cluster import broadcast_limit, parallelism
 
@@ -22,7 +22,7 @@ def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table of scalars and number arrays, found by reading it."""
     terms = [str(8 * len(rows.columns) + 8)]
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"8L * coalesce(array_size({field.name}), 0)")
@@ -37,6 +37,23 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return spark.createDataFrame(pa.table({key: top[key], "salts": salts.astype(np.int32)}))
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A left or inner shuffle join that no key can overload. It reads ``rows`` twice, so store costly ones first.
+
+    Rows whose first key column is null or frequent are spread over many tasks by the hash of ``spread_by``, with
+    a copy of their lookup rows on each.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key, hot = keys[0], F.broadcast(_salts_of_hot_keys(rows, keys[0]))
+    salt = F.expr(f"if({key} IS NULL, hash({spread_by}), pmod(hash({spread_by}), coalesce(salts, 1)))")
+    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
+    copies = lookup.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -48,21 +65,16 @@ def join_lookup(
     """Attach to ``rows`` what ``lookup`` holds for their key, by a left or inner join.
 
     The lookup is measured, unless the caller knows ``lookup_bytes``, and broadcast if it fits the limit. Beyond
-    the limit it is shuffled, and rows whose first key column is null or frequent are spread over many tasks by
-    the hash of ``spread_by``, with a copy of their lookup rows on each.
+    the limit this is a ``salted_join``, or a plain shuffle join if the key is ``spread_by`` itself, which tells
+    the rows apart. Measuring reads the lookup once more, so store a costly one first.
     """
-    spark = rows.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     size = measured_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size * HASH_TABLE_OVERHEAD <= broadcast_limit(spark):
+    if size * HASH_TABLE_OVERHEAD <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
-
-    key, hot = keys[0], F.broadcast(_salts_of_hot_keys(rows, keys[0]))
-    salt = F.expr(f"if({key} IS NULL, hash({spread_by}), pmod(hash({spread_by}), coalesce(salts, 1)))")
-    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
-    salted = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
-    copies = lookup.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    if keys == [spread_by]:
+        return rows.join(lookup.hint("merge"), keys, how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def top_per_group(rows: DataFrame, group: str, order: str, count: int, rank: str = "rank") -> DataFrame:

@@ -44,5 +44,6 @@ def misaligned_rows(inputs: DataFrame, targets: DataFrame) -> DataFrame:
     """
     compared = left.join(right, "row_index", "full").selectExpr("row_index", problem, "input_cell_id", "target_cell_id")
     elsewhere = first_positions(targets, "cell_id", "row_index").toDF("input_cell_id", "found_at")
-    found = join_lookup(compared.where("problem IS NOT NULL"), elsewhere, "input_cell_id", "row_index")
+    problems = materialized(compared.where("problem IS NOT NULL"))
+    found = join_lookup(problems, materialized(elsewhere), "input_cell_id", "row_index")
     return found.select(*compared.columns, "found_at")
