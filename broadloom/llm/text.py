@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadloom.cluster import broadcast_limit, staged
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
@@ -38,6 +40,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     return whole_texts(documents).join(F.broadcast(chosen), "doc_id")
 
 
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the unwanted. Those are counted, and broadcast only if they fit."""
+    ids = staged(unwanted.select("doc_id").distinct())
+    fits = 64 * ids.count() <= broadcast_limit(documents.sparkSession)
+    return documents.join(ids.hint("broadcast" if fits else "merge"), documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between which each text lies."""
     wide = texts.cast(pa.large_string())
