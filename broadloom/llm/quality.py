@@ -188,8 +188,9 @@ def learn_rules(
     Copies count once. Texts under ``MIN_WORDS`` words are left out, as they go anyway and their ratios are noise.
     Null labels are ignored, and without examples of both kinds the list is empty.
     """
-    sample = text_statistics(labelled_sample(documents, binary_labels(labels, "quality"), sample_size), ["label"])
-    examples = sample.where(F.col("n_words") >= MIN_WORDS).select(*RATIOS, F.col("label").cast("double")).distinct()
+    sample = labelled_sample(documents, binary_labels(labels, "quality"), sample_size)
+    sample = text_statistics(sample.withColumn("digest", F.xxhash64("text")), ["digest", "label"]).distinct()
+    examples = sample.where(F.col("n_words") >= MIN_WORDS).select(*RATIOS, F.col("label").cast("double"))
     table = np.array(sorted(examples.collect()), float).reshape(-1, len(RATIOS) + 1)
     table = np.random.default_rng(0).permutation(table)
     return cover(table[:, :-1], table[:, -1] == 0, min_precision, min_support)

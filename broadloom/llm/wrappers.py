@@ -124,11 +124,11 @@ def _article_of(root: Node, weights: dict[Block, float], headlines: list[Block])
         return max(articles, key=lambda node: (node in titled, totals[node]))
 
     node = max((node for node in totals if node.role == "main"), key=totals.get, default=root)
-    for headline in headlines[:1]:
-        for around in headline.node.lineage()[1:]:
-            if 4 * (totals[around] - weights[headline]) >= totals[node] - weights[headline] > 0:
-                if around is not root:
-                    return around
+    paragraphs = Counter(outer for block in weights if block.node.tag == "p" for outer in block.node.lineage())
+    for around in headlines[0].node.lineage()[1:-1] if headlines else ():
+        share = (totals[around] - weights[headlines[0]]) / totals[root]
+        if share >= (0.1 if paragraphs[around] > 2 else 0.5):
+            return around
     while inner := [child for child in node.children if child.tag not in PROSE]:
         best = max(inner, key=totals.__getitem__)
         sections = [n for n in inner if n.label == best.label != "div" and n.tag not in ("tr", "td") and totals[n]]
@@ -151,8 +151,9 @@ def main_text(page: Page, template_places: set[int], constants: set[int]) -> str
     """
     blocks = _without_furniture(page)
     template = {block for block in blocks if block.node.place in template_places}
+    only_copies = all(block in template or 2 * block.linked > len(block.text) for block in blocks)
     weights = {b: (len(b.text) - b.linked + 1) * (TEMPLATE_WEIGHT if b in template else 1) for b in blocks}
-    headlines = [block for block in blocks if block.node.tag == "h1" and block not in template]
+    headlines = [block for block in blocks if block.node.tag == "h1" and (only_copies or block not in template)]
     article = _article_of(page.root, weights, headlines)
     inside = [block for block in blocks if article in block.node.lineage()]
 
