@@ -11,12 +11,25 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from broadloom.plans import audit, diagnose, evaluate, explore, export, ingest, predict, reduce, reshape, sample, train
+from broadloom.plans import (
+    audit,
+    diagnose,
+    evaluate,
+    explore,
+    export,
+    ingest,
+    predict,
+    publish,
+    reduce,
+    reshape,
+    sample,
+    train,
+)
 from broadloom.session import build_session
 from broadloom.streaming import arrivals, learning, requests
 from broadloom.streaming.feeds import Pace
 
-MODULES = (ingest, audit, reshape, sample, export, reduce, diagnose, train, predict, evaluate, explore)
+MODULES = (ingest, audit, reshape, sample, export, reduce, publish, diagnose, train, predict, evaluate, explore)
 STREAMING_MODULES = (arrivals, learning, requests)
 
 

@@ -17,8 +17,10 @@ TASK_BYTES = "spark.broadloom.taskBytes"
 SHARED_FOLDER = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Stages whose every task leaves a large partial result run this many tasks per core at most.
+# Stages whose every task leaves a large partial result run this many tasks per core, or more if a task would
+# otherwise be this many times the usual size, and too costly to lose.
 TASKS_PER_CORE = 4
+LARGE_TASK = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -41,7 +43,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It steers task counts only, never results or broadcasts."""
+    """The optimizer's size estimate. It steers task counts, which only the rounding of sums depends on."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -62,9 +64,16 @@ def on_all_cores(rows: DataFrame, key: str = "row_index") -> DataFrame:
     return rows.repartition(cores, key) if estimated_bytes(rows) * 16 < cores * task_bytes(spark) else rows
 
 
+def few_tasks(rows: DataFrame) -> int:
+    """How many tasks suit a step whose every task has a fixed cost."""
+    spark = rows.sparkSession
+    cores = parallelism(spark)
+    return min(max(cores * TASKS_PER_CORE, estimated_bytes(rows) // (LARGE_TASK * task_bytes(spark))), 100 * cores)
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Leave no more than a few tasks per core, without a shuffle, for a step whose every task has a fixed cost."""
-    return rows.coalesce(parallelism(rows.sparkSession) * TASKS_PER_CORE)
+    """Leave no more than ``few_tasks``, without a shuffle."""
+    return rows.coalesce(few_tasks(rows))
 
 
 def shared_folder(spark: SparkSession) -> str:

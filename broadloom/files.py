@@ -10,6 +10,13 @@ def escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def files_identity(spark: SparkSession, patterns: list[str]) -> str:
+    """A digest of the paths, sizes and times of all files under the patterns. Their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(patterns)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return files.selectExpr(f"concat_ws(':', count(1), {digest})").first()[0]
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
@@ -54,6 +61,14 @@ class FileSystem:
         self._system.deleteOnExit(self._path(path))
         return self.qualified(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder to a path that is free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
     def discard(self, path: str) -> None:
         """Remove a folder that the caller itself created in this run."""
         self._system.delete(self._path(path), True)

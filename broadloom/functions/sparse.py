@@ -3,12 +3,15 @@
 A position that is not listed holds 0. A listed 0 or -0.0 is 0 too; negatives, NaN and infinities are not.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NON_ZEROS = "array_remove(vals, 0F)"
+# Up to this many positions, a compiled search for each beats one interpreted pass over the row.
+SEARCHED_POSITIONS = 8
 
 
 def _usable(width: int, finite: bool) -> str:
@@ -60,22 +63,37 @@ def compact_form() -> dict[str, Column]:
     return {"indices": F.expr(indices), "vals": F.expr(NON_ZEROS)}
 
 
+def _entries_among(positions: Sequence[int]) -> str:
+    entries = "arrays_zip(coalesce(indices, sequence(0, size(vals) - 1)), vals)"
+    return f"filter({entries}, entry -> entry['0'] IN ({', '.join(map(str, positions))}))"
+
+
+def entries_at(positions: Sequence[int]) -> Column:
+    """A struct of the ``indices`` and double ``vals`` that the row lists at ``positions``, from one pass."""
+    lists = "named_struct('indices', kept['0'], 'vals', CAST(kept.vals AS ARRAY<DOUBLE>))"
+    return F.expr(f"transform(array({_entries_among(positions)}), kept -> {lists})[0]")
+
+
+def _filled(indices: str, vals: str, width: int) -> str:
+    """Built from runs of zeros, to call the lambda only per listed value. Adding zero turns -0.0 into 0.0."""
+    return f"""concat(
+        flatten(transform({vals}, (v, i) ->
+          array_append(array_repeat(0D, {indices}[i] - coalesce(get({indices}, i - 1), -1) - 1), v + 0D))),
+        array_repeat(0D, {width} - coalesce(array_max({indices}), -1) - 1))"""
+
+
 def values_at(positions: Sequence[int]) -> Column:
-    """An array of doubles with the row's values at ``positions``, zeros included."""
-    places = (f"coalesce(int(array_position(indices, {at})) - 1, {at})" for at in positions)
-    # Adding zero turns -0.0 into 0.0.
-    return F.expr(f"array({', '.join(f'coalesce(get(vals, {place}), 0D) + 0D' for place in places)})")
+    """An array of doubles with the row's values at the ascending ``positions``, zeros included."""
+    if len(positions) <= SEARCHED_POSITIONS:
+        places = (f"coalesce(int(array_position(indices, {at})) - 1, {at})" for at in positions)
+        return F.expr(f"array({', '.join(f'coalesce(get(vals, {place}), 0D) + 0D' for place in places)})")
+    places = ",".join(str(bisect_left(positions, at)) for at in range(positions[0], positions[-1] + 1))
+    place_of = f"CAST(split('{places}', ',') AS ARRAY<INT>)"
+    placed = f"named_struct('at', transform(kept['0'], at -> {place_of}[at - {positions[0]}]), 'vals', kept.vals)"
+    placed = f"transform(array({_entries_among(positions)}), kept -> {placed})"
+    return F.expr(f"transform({placed}, row -> {_filled('row.at', 'row.vals', len(positions))})[0]")
 
 
 def dense_form(width: int) -> Column:
-    """All ``width`` values of the row as doubles, built from runs of zeros to call the lambda only per non-zero."""
-    return F.expr(
-        f"""
-        if(indices IS NULL,
-           transform(vals, v -> v + 0D),
-           concat(
-             flatten(transform(vals, (v, i) ->
-               array_append(array_repeat(0D, indices[i] - coalesce(get(indices, i - 1), -1) - 1), v + 0D))),
-             array_repeat(0D, {width} - coalesce(array_max(indices), -1) - 1)))
-        """
-    )
+    """All ``width`` values of the row as doubles."""
+    return F.expr(f"if(indices IS NULL, transform(vals, v -> v + 0D), {_filled('indices', 'vals', width)})")

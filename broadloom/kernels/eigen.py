@@ -40,6 +40,7 @@ def leading_eigenpairs(
     tolerance: float,
     max_steps: int,
     spare: int = 0,
+    depth: int = 8,
     seed: int = 0,
     diagonal: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,7 @@ def leading_eigenpairs(
     the matrix with ``count + spare`` vectors; spare vectors buy fewer steps. It ends when every residual is
     within ``tolerance`` of its eigenvalue, and raises ``NotConverged`` if that takes over ``max_steps``. The
     matrix's ``diagonal``, if known, gives the random start more weight where the leading vectors are likely to lie.
+    At most about ``depth`` blocks of vectors are held; with 2, this is subspace iteration with a Rayleigh-Ritz step.
     """
     block = min(size, count + spare)
     basis = images = np.empty((0, size))
@@ -68,7 +70,7 @@ def leading_eigenpairs(
         if len(basis) == size or np.all(errors[:count] <= tolerance * values[:count]):
             return values[:count], vectors[:count]
         fresh = residuals[errors > 0]
-        if len(basis) >= max(8 * block, 64):
-            best = mix[: len(basis) // 2]
+        if len(basis) + len(fresh) > max(depth * block, 64):
+            best = mix[: max(len(basis) // 2, block)]
             basis, images = best @ basis, best @ images
     raise NotConverged(f"{count} axes did not reach a relative residual of {tolerance} in {max_steps} steps")

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from broadloom.cluster import TASKS_PER_CORE, estimated_bytes, in_few_tasks, parallelism, task_bytes
+from broadloom.cluster import estimated_bytes, few_tasks, in_few_tasks, parallelism, task_bytes
 from broadloom.kernels.batches import blobs, from_blob, offsets, sliced, stacked
 from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockSummary, Scatter
@@ -31,8 +32,6 @@ STRIPE_SCHEMA = "block_id int, stripe_start int, n_rows bigint, means binary, pr
 STRIPE_HEIGHT = 128
 # With more partial matrices of one block than this, they are merged in two steps.
 MERGE_FAN_IN = 128
-# Leading rows that are looked at to see which blocks are full. They steer the sharding, not the result.
-PROBE_ROWS = 200
 # Entries that are cut into pieces together.
 CUT_ENTRIES = 1 << 18
 
@@ -44,12 +43,13 @@ Solver = Callable[[int, Summary], pa.RecordBatch]
 def _shards_per_block(matrix: Matrix, blocking: Blocking) -> np.ndarray:
     """Enough shards to give each about one task's worth of the input, and never fewer than an even share."""
     spark = matrix.rows.sparkSession
-    tasks = min(estimated_bytes(matrix.rows) // task_bytes(spark), parallelism(spark) * TASKS_PER_CORE)
+    tasks = min(estimated_bytes(matrix.rows) // task_bytes(spark), few_tasks(matrix.rows))
     if tasks <= 1:
         return np.ones(blocking.count, dtype=int)
+    counted = matrix.keeping().entries().groupBy(F.expr(f"col_index DIV {blocking.block_width} AS block")).count()
     loads = np.ones(blocking.count)
-    for row in matrix.compact().rows.select("indices").take(PROBE_ROWS):
-        loads += np.bincount(np.array(row.indices, int) // blocking.block_width, minlength=blocking.count)
+    for block, entries in counted.collect():
+        loads[block] += entries
     shares = np.maximum(loads / loads.sum(), 1 / blocking.count)
     return np.maximum(1, np.rint(tasks * shares)).astype(int)
 
@@ -194,7 +194,7 @@ class BlockScatter:
             yield from _striped(0, scatter)
 
         partial = in_few_tasks(features.rows.select("features")).mapInArrow(fold, STRIPE_SCHEMA)
-        return cls(partial, Blocking(size, size))._merged(parallelism(partial.sparkSession) * TASKS_PER_CORE)
+        return cls(partial, Blocking(size, size))._merged(few_tasks(features.rows))
 
     def _merged(self, partials: int) -> BlockScatter:
         stripes, keys = self.stripes, ["block_id", "stripe_start"]

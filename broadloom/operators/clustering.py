@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +58,24 @@ def _grouping(rows: DataFrame, centres: np.ndarray) -> _Grouping:
     return _Grouping(centres, used, sizes, stacked(found["mean"]), cost.sum())
 
 
+def _seeds(rows: DataFrame, count: int, seed: int) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007): each next centre is a row drawn by its squared distance.
+
+    The draw is a race of exponential times that come from hashes of the keys, so partitions play no part in it.
+    """
+    first = rows.orderBy(F.xxhash64(F.lit(seed), "row_index")).first()
+    if first is None:
+        raise ValueError("there are no rows to group")
+    centres = np.array([first["features"]])
+    while len(centres) < count:
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {len(centres)}, row_index), 12) + 0.5D) / {2**52}D"
+        apart = _assigned(rows, centres, centres).where("squared_distance > 0")
+        if (winner := apart.orderBy(F.expr(f"-ln({uniform}) / squared_distance"), "row_index").first()) is None:
+            break
+        centres = np.vstack([centres, winner["features"]])
+    return centres
+
+
 def _settled(rows: DataFrame, centres: np.ndarray, count: int, tolerance: float, max_steps: int) -> _Grouping:
     """Go on until one more step would gain under ``tolerance``; an unused cluster restarts at the farthest row."""
     current = _grouping(rows, centres)
@@ -82,15 +99,13 @@ def cluster(
 ) -> Clustering:
     """Group the rows into ``count`` clusters, numbered by their lowest ``row_index``.
 
-    MLlib's k-means finds the centres. The result is then checked and, if need be, refined until all clusters are
-    in use (unless there are fewer distinct rows) and moving every row to its nearest mean would lower the summed
-    squared distances by less than the share ``tolerance``.
+    Seeded centres are refined until all clusters are in use (unless there are fewer distinct rows) and moving every
+    row to its nearest mean would lower the summed squared distances by less than the share ``tolerance``. The
+    grouping depends on the rows and the seed, not on how the rows are stored or on the cluster's size.
     """
     spark = features.rows.sparkSession
-    # MLlib's seeding draws by partition and row order, so both are pinned to the key.
-    rows = materialized(on_all_cores(features.keeping("row_index").rows).sortWithinPartitions("row_index"))
-    seeding = KMeans(k=count, seed=seed, maxIter=10).fit(rows.select(vectors.to_mllib("features").alias("features")))
-    final = _settled(rows, np.array(seeding.clusterCenters()), count, tolerance, max_steps)
+    rows = materialized(on_all_cores(features.keeping("row_index").rows))
+    final = _settled(rows, _seeds(rows, count, seed), count, tolerance, max_steps)
 
     anchors = final.centres.copy()
     anchors[final.used] = final.means

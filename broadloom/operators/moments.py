@@ -28,6 +28,8 @@ from broadloom.operators.models import schema_with
 TARGET_BLOCK = 4096
 # With more features than this, adding up each batch in NumPy first is several times faster than built-in sums alone.
 BUILT_IN_FEATURES = 16
+# A task hands its sums on early once they hold this many numbers.
+HELD_NUMBERS = 1 << 24
 
 SUMS_SCHEMA = (
     "variable int, n_listed bigint, total double, squares double, low double, high double, products array<double>"
@@ -58,16 +60,20 @@ def listed_values(targets: Matrix, listed: tuple[int, ...]) -> DataFrame:
     return found.withColumn("indices", vectors.integer_array(listed))
 
 
-def pair_up(features: Features, targets: Matrix, positions: Iterable[int] | None = None) -> Pairs:
+def pair_up(
+    features: Features, targets: Matrix, positions: Iterable[int] | None = None, with_zeros: bool = False
+) -> Pairs:
     """Match features and targets by ``row_index`` alone; rows without a partner drop out.
 
-    With ``positions``, only those columns go through the join, and ``vals`` lists them all, zeros included.
+    With ``positions``, only those columns go through the join, and ``with_zeros`` makes ``vals`` list them all.
     """
+    listed = range(targets.width) if positions is None else targets.checked_positions(positions)
     if positions is None:
-        listed, rows = range(targets.width), targets.keeping("row_index").compact().rows
-    else:
-        listed = targets.checked_positions(positions)
+        rows = targets.keeping("row_index").compact().rows
+    elif with_zeros:
         rows = listed_values(targets, listed)
+    else:
+        rows = targets.rows.select("row_index", sparse.entries_at(listed).alias("kept")).select("row_index", "kept.*")
     # Both sides grow with the data, and stored size says little about rows of arrays: never broadcast either.
     return Pairs(features.with_rows(features.rows.hint("merge").join(rows, "row_index")), listed)
 
@@ -183,10 +189,16 @@ def _built_in_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]
 
 
 def _batch_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -> DataFrame:
-    """The same sums for each batch's share of each group, which are still to be merged."""
+    """The same sums for each task's share of each group, which are still to be merged."""
     groups = list(by)
 
+    def emitted(held: dict) -> Iterator[pa.RecordBatch]:
+        while held:
+            _, (labels, sums) = held.popitem()
+            yield labelled(labels, groups, len(sums["variable"]), **sums | {"products": row_lists(sums["products"])})
+
     def add_up(batches: Iterator[pa.RecordBatch]):
+        held = {}
         for batch in filter(len, batches):
             parts = [batch]
             if groups:
@@ -195,11 +207,27 @@ def _batch_sums(rows: DataFrame, by: Sequence[str], origin: tuple[float, ...]) -
                 parts = (batch.take(places.values) for places in members)
             for part in parts:
                 sums = _sums_of_rows(stacked(part["features"]) - origin, Entries.of(part))
-                yield labelled(part.slice(0, 1), groups, len(sums["variable"]), **sums)
+                key = tuple(part[name][0].as_py() for name in groups)
+                held[key] = (part.take([0]), _added(held[key][1], sums) if key in held else sums)
+            if sum(sums["products"].size for _, sums in held.values()) > HELD_NUMBERS:
+                yield from emitted(held)
+        yield from emitted(held)
 
     return rows.select(*by, "features", "indices", "vals").mapInArrow(add_up, schema_with(rows, by, SUMS_SCHEMA))
 
 
+def _added(one: dict, other: dict) -> dict:
+    """Two results of ``_sums_of_rows`` as one."""
+    merged = {"variable": np.union1d(one["variable"], other["variable"])}
+    own, others = (np.searchsorted(merged["variable"], sums["variable"]) for sums in (one, other))
+    for name in list(one)[1:]:
+        combine, neutral = {"low": (np.minimum, np.inf), "high": (np.maximum, -np.inf)}.get(name, (np.add, 0))
+        merged[name] = np.full((len(merged["variable"]), *one[name].shape[1:]), neutral, one[name].dtype)
+        merged[name][own] = one[name]
+        merged[name][others] = combine(merged[name][others], other[name])
+    return merged
+
+
 def _sums_of_rows(features: np.ndarray, targets: Entries) -> dict:
     """The columns of ``SUMS_SCHEMA`` for some rows."""
     terms = np.column_stack([features, np.ones(len(features))])
@@ -221,7 +249,7 @@ def _sums_of_rows(features: np.ndarray, targets: Entries) -> dict:
         "squares": np.r_[(terms**2).sum(axis=0), targets.column_sums(targets.values**2, width)[listed]],
         "low": np.r_[terms.min(axis=0), low[listed]],
         "high": np.r_[terms.max(axis=0), high[listed]],
-        "products": row_lists(np.vstack([terms.T @ features, products.T[listed]])),
+        "products": np.vstack([terms.T @ features, products.T[listed]]),
     }
 
 

@@ -1,127 +1,159 @@
-"""Exact nearest neighbours in feature space, without comparing every query with every candidate.
+"""Approximate nearest neighbours in feature space, with an inverted file.
 
-Median splits of a bounded sample cut the space into regions. A query first searches its own region, which gives
-it a radius, and then only the regions that reach into that radius. Crowded regions are searched in several
-tasks, on the candidates' side and on the queries' side alike.
+Every candidate is listed under its nearest coarse centre. A query is compared, exactly, with the lists of its few
+nearest centres. How many those are is measured: some queries are searched by brute force, and lists are added until
+they hold the wanted share of the true neighbours. A crowded list is split over tasks on both sides.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.cluster import materialized, run_together
+from broadloom.cluster import materialized, parallelism, run_together
 from broadloom.kernels.batches import sliced, stacked
-from broadloom.kernels.kdtree import PointIndex, Splits, depth_for
 from broadloom.matrix import Features
 from broadloom.operators.keyed import top_per_group
 
-# Candidates that a region is meant to hold, and the most candidates and queries that one task is given.
-REGION_ROWS = 1 << 15
-TASK_CANDIDATES = 1 << 16
-TASK_QUERIES = 1 << 13
-# These two bound the sample and the per-region table that is broadcast, whatever the number of rows.
-MAX_DEPTH = 14
-SAMPLE_PER_REGION = 32
+# Centres are fitted on this many rows each, and on this many numbers at most, which also bounds what tasks are sent.
+SAMPLE_PER_CENTRE, SAMPLE_NUMBERS = 16, 1 << 23
+CENTRE_STEPS = 6
+# Queries that are searched by brute force to measure the recall.
+TRIAL_QUERIES = 512
+# The most candidates and queries that are compared in one call.
+TASK_CANDIDATES, TASK_QUERIES = 1 << 15, 1 << 13
 
-ROUTED_SCHEMA = "row_index bigint, features array<double>, radius double, region int"
-FOUND_SCHEMA = "row_index bigint, neighbour bigint, distance double"
+ROUTED_SCHEMA = "row_index bigint, features array<double>, centre int"
+FOUND_SCHEMA = "row_index bigint, neighbour bigint, distance double, centre int"
 
 
-def _region_splits(candidates: DataFrame, size: int) -> Splits:
-    count = candidates.count()
-    depth = min(depth_for(count, REGION_ROWS), MAX_DEPTH)
-    if not depth:
-        return Splits.fit(np.zeros((0, size)), 0)
-    sample = candidates.sample(min(1.0, max(SAMPLE_PER_REGION << depth, 4096) / count), seed=0)
-    return Splits.fit(stacked(sample.select("features").toArrow()["features"]), depth)
+def _relative_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each point, numbers that order the ``others`` as their distances do."""
+    others, points = others - others[0], points - others[0]
+    return (others**2).sum(axis=1) - 2 * points @ others.T
 
 
-def _to_own_region(rows: DataFrame, splits: Splits) -> DataFrame:
-    unbounded = rows.selectExpr("row_index", "features", "double('inf') AS radius")
-    if not splits.depth:
-        return unbounded.selectExpr("*", "0 AS region")
+def _lowest_hashes(rows: DataFrame, count: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("row_index")).limit(count).toArrow()
 
-    def route(batches: Iterator[pa.RecordBatch]):
-        for batch in filter(len, batches):
-            yield batch.append_column("region", pa.array(splits.leaf_of(stacked(batch["features"])), pa.int32()))
-
-    return unbounded.mapInArrow(route, ROUTED_SCHEMA)
-
-
-def _to_regions_in_reach(rows: DataFrame, splits: Splits, reach: float) -> DataFrame:
-    def route(batches: Iterator[pa.RecordBatch]):
-        for batch in sliced(batches, 1 << splits.depth):
-            radii = reach * batch["radius"].to_numpy()
-            who, regions = splits.other_leaves_within(stacked(batch["features"]), radii**2)
-            yield batch.take(who).append_column("region", pa.array(regions, pa.int32()))
-
-    return rows.select("row_index", "features", "radius").mapInArrow(route, ROUTED_SCHEMA)
-
-
-def _parts_per_region(routed: DataFrame, rows_per_part: int, name: str) -> DataFrame:
-    return routed.groupBy("region").agg(F.expr(f"int(ceil(count(1) / {rows_per_part})) AS {name}"))
 
+def _fit_centres(candidates: DataFrame, size: int) -> np.ndarray:
+    count = max(min(2 * math.isqrt(candidates.count()), SAMPLE_NUMBERS // (SAMPLE_PER_CENTRE * size)), 1)
+    if not len(sample := _lowest_hashes(candidates, count * SAMPLE_PER_CENTRE)):
+        return np.zeros((1, size))
+    points = stacked(sample["features"])
+    centres = points[:count]
+    for _ in range(CENTRE_STEPS):
+        parts = np.array_split(points, 1 + len(points) * count // 2**22)
+        nearest = np.concatenate([_relative_distances(part, centres).argmin(axis=1) for part in parts])
+        _, nearest, members = np.unique(nearest, return_inverse=True, return_counts=True)
+        centres = np.column_stack([np.bincount(nearest, feature) for feature in points.T]) / members[:, None]
+    return centres
 
-def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float) -> DataFrame:
-    """Each routed query's ``count`` nearest within its radius, in every part of the region that it was sent to."""
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(asking) and len(offered):
-            index = PointIndex(stacked(offered["features"]), offered["row_index"].to_numpy(), reach)
-            for batch in sliced(asking.to_batches(), 256):
-                who, ids, distances = index.nearest(stacked(batch["features"]), batch["radius"].to_numpy(), count)
-                found.append((batch["row_index"].to_numpy()[who], ids, distances))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["row_index", "neighbour", "distance"])
+def _routed(rows: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, count: int) -> DataFrame:
+    """Each row once for each of its ``probes`` nearest centres, and for more until their lists hold ``count``."""
 
-    parts = _parts_per_region(queries, TASK_QUERIES, "query_parts")
-    parts = F.broadcast(parts.join(_parts_per_region(candidates, TASK_CANDIDATES, "candidate_parts"), "region"))
-
-    def spread(rows: DataFrame, own: str, other: str):
-        placed = rows.join(parts, "region").selectExpr(
-            *rows.columns,
-            f"pmod(hash(row_index), {own}_parts) AS {own}_part",
-            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-        )
-        return placed.groupBy("region", "query_part", "candidate_part")
-
-    sides = spread(queries, "query", "candidate").cogroup(spread(candidates, "candidate", "query"))
-    return sides.applyInArrow(search, FOUND_SCHEMA)
+    def route(batches: Iterator[pa.RecordBatch]):
+        for batch in sliced(batches, len(centres)):
+            distances = _relative_distances(stacked(batch["features"]), centres)
+            order = distances.argsort(axis=1, kind="stable") if count else distances.argmin(axis=1)[:, None]
+            listed_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            who, rank = np.nonzero((np.arange(order.shape[1]) < probes) | (listed_before < count))
+            yield batch.take(who).append_column("centre", pa.array(order[who, rank], pa.int32()))
+
+    return rows.mapInArrow(route, ROUTED_SCHEMA)
+
+
+def _compare(count: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
+    """Each query's ``count`` nearest among the offered rows."""
+    if not len(asking) or not len(offered):
+        return pa.table({})
+    offered, found = offered.sort_by("row_index"), []
+    points, kept = stacked(offered["features"]), min(count, len(offered))
+    for batch in sliced(asking.to_batches(), len(points) + kept * points.shape[1]):
+        queries = stacked(batch["features"])
+        best = np.argpartition(_relative_distances(queries, points), kept - 1, axis=1)[:, :kept]
+        columns = {
+            "row_index": np.repeat(batch["row_index"].to_numpy(), kept),
+            "neighbour": offered["row_index"].take(best.ravel()),
+            "distance": np.linalg.norm(points[best] - queries[:, None], axis=2).ravel(),
+            "centre": offered["centre"].take(best.ravel()),
+        }
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)
 
 
 def _nearest_first(found: DataFrame, count: int) -> DataFrame:
     return top_per_group(found, "row_index", "distance, neighbour", count)
 
 
-def _with_radius(asking: DataFrame, nearest: DataFrame, count: int) -> DataFrame:
-    """Queries with the distance that a candidate must beat, which is infinite while they have too few."""
-    radii = nearest.where(f"rank = {count}").selectExpr("row_index", "distance AS radius")
-    return asking.join(radii, "row_index", "left").fillna({"radius": float("inf")})
-
-
-def nearest_neighbours(queries: Features, candidates: Features, count: int, reach: float = 1.0) -> DataFrame:
-    """Each query ``row_index``'s ``count`` nearest candidates: ``neighbour``, Euclidean ``distance`` and ``rank``.
-
-    Ties go to the lower ``row_index``. So of many identical candidates only the ``count`` lowest can ever be
-    returned, and the rest are left out of the search.
-
-    With dozens of features, a query's radius touches most regions. A ``reach`` below 1 visits only those within that
-    share of the radius; no distance returned is then more than 1 / ``reach`` times the true one of its rank.
+class InvertedFile(NamedTuple):
+    """The ``centres``, the candidates with their ``centre``, and the ``sizes`` of the lists."""
+
+    centres: np.ndarray
+    listed: DataFrame
+    sizes: np.ndarray
+
+    @staticmethod
+    def of(candidates: DataFrame, size: int) -> "InvertedFile":
+        centres = _fit_centres(candidates, size)
+        listed = materialized(_routed(candidates, centres, np.ones(len(centres)), 1, 0))
+        counted, sizes = listed.groupBy("centre").count().toArrow(), np.zeros(len(centres), int)
+        sizes[counted["centre"].to_numpy()] = counted["count"].to_numpy()
+        return InvertedFile(centres, listed, sizes)
+
+    def probes_for(self, queries: DataFrame, count: int, recall: float) -> int:
+        """The lists per query that hold the share ``recall`` of the trial queries' true neighbours."""
+        trial = _lowest_hashes(queries, TRIAL_QUERIES).sort_by("row_index")
+
+        def brute_force(batches: Iterator[pa.RecordBatch]):
+            for batch in batches:
+                yield from _compare(count, trial, pa.table(batch)).to_batches()
+
+        if not len(true := _nearest_first(self.listed.mapInArrow(brute_force, FOUND_SCHEMA), count).toArrow()):
+            return 1
+        order = _relative_distances(stacked(trial["features"]), self.centres).argsort(axis=1, kind="stable")
+        who = np.searchsorted(trial["row_index"].to_numpy(), true["row_index"].to_numpy())
+        return 1 + int(np.quantile(order.argsort(axis=1)[who, true["centre"].to_numpy()], recall, method="higher"))
+
+    def search(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
+        routed = _routed(queries, self.centres, self.sizes, probes, count)
+        candidate_parts = -(-self.sizes // TASK_CANDIDATES)
+        parts = routed.groupBy("centre").agg(F.expr(f"ceil(count(1) / {TASK_QUERIES}) AS query_parts")).toArrow()
+        parts = parts.append_column("candidate_parts", [candidate_parts[parts["centre"].to_numpy()]])
+        calls = int(parts["query_parts"].to_numpy() @ parts["candidate_parts"].to_numpy())
+        spark, keys = queries.sparkSession, ("centre", "query_part", "candidate_part")
+        parts = F.broadcast(spark.createDataFrame(parts).where("candidate_parts > 0"))
+
+        def spread(rows: DataFrame, own: str, other: str):
+            placed = rows.join(parts, "centre").selectExpr(
+                *rows.columns,
+                f"pmod(hash(row_index), {own}_parts) AS {own}_part",
+                f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+            )
+            return placed.repartition(max(parallelism(spark), calls // 64), *keys).groupBy(*keys)
+
+        sides = spread(routed, "query", "candidate").cogroup(spread(self.listed, "candidate", "query"))
+        found = sides.applyInArrow(lambda asking, offered: _compare(count, asking, offered), FOUND_SCHEMA)
+        return _nearest_first(found.drop("centre"), count)
+
+
+def nearest_neighbours(queries: Features, candidates: Features, count: int, recall: float = 0.97) -> DataFrame:
+    """Each query ``row_index``'s ``count`` near candidates: ``neighbour``, true Euclidean ``distance`` and ``rank``.
+
+    About the share ``recall`` of them are among the ``count`` nearest. Ties rank by the lower ``row_index``, so of
+    many identical candidates only the ``count`` lowest take part in the search.
     """
     if queries.size != candidates.size:
         raise ValueError(f"cannot compare {queries.size} features with {candidates.size}")
     asking, offered = queries.keeping("row_index").rows, candidates.keeping("row_index").rows
     eligible = top_per_group(offered, "xxhash64(features), features", "row_index", count).drop("rank")
     asking, offered = run_together(asking.sparkSession, partial(materialized, asking), partial(materialized, eligible))
-    splits = _region_splits(offered, candidates.size)
-    offered = _to_own_region(offered, splits)
-    nearest = _nearest_first(_search(_to_own_region(asking, splits), offered, count, reach), count)
-    if not splits.depth:
-        return nearest
-    nearest = materialized(nearest)
-    further = _to_regions_in_reach(_with_radius(asking, nearest, count), splits, reach)
-    return _nearest_first(nearest.drop("rank").unionByName(_search(further, offered, count, reach)), count)
+    index = InvertedFile.of(offered, candidates.size)
+    return index.search(asking, count, index.probes_for(asking, count, recall))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from broadloom.cluster import TASKS_PER_CORE, broadcast_limit, cached, in_few_tasks, parallelism
+from broadloom.cluster import broadcast_limit, cached, few_tasks
 from broadloom.kernels.batches import blobs, from_blob, stacked
 from broadloom.kernels.entries import Entries
 from broadloom.matrix import Matrix
@@ -48,7 +48,8 @@ def _added_stripe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
 class Passes:
     """Sums over cached rows. Arguments and results are the size of a model, whatever the number of rows."""
 
-    def __init__(self, batches: DataFrame, n_extras: int):
+    def __init__(self, batches: DataFrame, n_extras: int, tasks: int):
+        self._tasks = tasks
         self._batches = batches
         self._n_extras = n_extras
         self._spark = batches.sparkSession
@@ -81,7 +82,7 @@ class Passes:
                 yield _stripe_batch(start // STRIPE, total[start : start + STRIPE])
 
         stripes = self._batches.mapInArrow(partial_sum, STRIPE_SCHEMA)
-        if 8 * size * parallelism(self._spark) * TASKS_PER_CORE > COLLECT_BYTES:
+        if 8 * size * self._tasks > COLLECT_BYTES:
             stripes = stripes.groupBy("stripe").applyInArrow(_added_stripe, STRIPE_SCHEMA)
         try:
             collected = stripes.toArrow()
@@ -109,6 +110,6 @@ def passes_over(matrix: Matrix, *extras: str) -> Iterator[Passes]:
             )
             yield _packed([lengths, columns.astype(index_type), values.astype(value_type), *others])
 
-    rows = in_few_tasks(matrix.on_all_cores().keeping(*extras).rows)
-    with cached(rows.mapInArrow(pack, "arrays binary")) as batches:
-        yield Passes(batches, len(extras))
+    rows, tasks = matrix.on_all_cores().keeping(*extras).rows, few_tasks(matrix.rows)
+    with cached(rows.coalesce(tasks).mapInArrow(pack, "arrays binary")) as batches:
+        yield Passes(batches, len(extras), tasks)

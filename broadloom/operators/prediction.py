@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.functions import vectors
-from broadloom.kernels.batches import blobs, from_blob, labelled, sliced, stacked
+from broadloom.kernels.batches import labelled, ragged, sliced, stacked
 from broadloom.matrix import Features
 from broadloom.operators.axes import feature_batch, joined_pieces
 from broadloom.operators.keyed import join_lookup, top_per_group
@@ -20,13 +20,13 @@ from broadloom.operators.models import Kernel, schema_with
 from broadloom.operators.regression import LinearModels, weights_of
 
 LONG_SCHEMA = "target_index int, prediction double"
-RUN_SCHEMA = "first_target int, predictions binary"
+RUN_SCHEMA = "gene_block int, predictions array<double>"
 SUMMARY_SCHEMA = "n int, total double, low double, high double, squares double"
 
 # Predictions are ranked at this many decimals, so that rounding noise cannot decide a tie.
 RANK_DECIMALS = 9
-# Stored runs that are unpacked together.
-RUNS_AT_ONCE = 16
+# Consecutive targets whose predictions are stored together.
+RUN_TARGETS = 1024
 
 
 def _kernel(finish: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]) -> Kernel:
@@ -65,16 +65,6 @@ def predict_vectors(features: Features, models: LinearModels) -> Features:
     return Features(joined_pieces(models.paged, features.rows, labels, kernel), len(models.targets))
 
 
-def as_run(first_target: int, predictions: np.ndarray) -> dict:
-    """Predictions of consecutive targets as the columns of ``RUN_SCHEMA``: little-endian doubles, end to end.
-
-    Parquet handles a list element by element, which for a result this large takes many times longer than
-    computing it. ``look_up`` reads runs by target.
-    """
-    packed = blobs(predictions.astype("<f8", copy=False))
-    return {"first_target": np.full(len(predictions), first_target, np.int32), "predictions": packed}
-
-
 def as_summary(first_target: int, predictions: np.ndarray) -> dict:
     """Predictions of consecutive targets as the columns of ``SUMMARY_SCHEMA``."""
     return {
@@ -87,49 +77,38 @@ def as_summary(first_target: int, predictions: np.ndarray) -> dict:
 
 
 def predict_runs(features: Features, models: LinearModels) -> DataFrame:
-    """The full prediction matrix in runs: double i of ``predictions`` belongs to target ``first_target + i``."""
-    if models.targets[-1] - models.targets[0] + 1 != len(models.targets):
-        raise ValueError("runs of predictions need consecutive targets")
+    """The full prediction matrix in runs: ``predictions[i]`` belongs to target ``gene_block * RUN_TARGETS + i``."""
+    if tuple(models.targets) != tuple(range(len(models.targets))):
+        raise ValueError("runs of predictions need all targets from 0 on")
     labels = features.label_columns
 
     def finish(batch, targets, predictions):
-        return labelled(batch, labels, **as_run(targets[0], predictions))
-
-    return _applied(features, models, finish, RUN_SCHEMA)
-
+        blocks, firsts, lengths = np.unique(targets // RUN_TARGETS, return_index=True, return_counts=True)
+        runs = {"first_target": targets[firsts], "gene_block": blocks}
+        runs = {name: np.tile(values, len(batch)) for name, values in runs.items()}
+        runs["predictions"] = ragged(np.tile(lengths, len(batch)), predictions.ravel())
+        return labelled(batch, labels, len(blocks), **runs)
 
-def _unpacked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
-    """Rows whose runs start at the same target, with that target and their predictions as a matrix."""
-    for batch in batches:
-        firsts = batch["first_target"].to_numpy()
-        for first in np.unique(firsts):
-            alike = np.flatnonzero(firsts == first)
-            for some in np.split(alike, range(RUNS_AT_ONCE, len(alike), RUNS_AT_ONCE)):
-                predictions = np.stack([from_blob(batch["predictions"][at], "<f8") for at in some])
-                yield batch.select(["row_index"]).take(some), first, predictions
+    pieces = _applied(features, models, finish, f"first_target int, {RUN_SCHEMA}")
+    if models.paged.pages > 1:
+        whole = vectors.concatenated_in_order("first_target", "predictions").alias("predictions")
+        pieces = pieces.groupBy(*labels, "gene_block").agg(whole)
+    return pieces.drop("first_target")
 
 
 def look_up(runs: DataFrame, targets: Iterable[int]) -> DataFrame:
-    """These targets' predictions in stored runs, as ``row_index``, ``target_index`` and ``prediction``."""
-    wanted = np.array(sorted(set(targets)), np.int32)
-
-    def pick(batches: Iterator[pa.RecordBatch]):
-        for rows, first, predictions in _unpacked_runs(batches):
-            inside = wanted[(wanted >= first) & (wanted < first + predictions.shape[1])]
-            found = {"target_index": np.tile(inside, len(rows)), "prediction": predictions[:, inside - first].ravel()}
-            yield labelled(rows, ["row_index"], len(inside), **found)
-
-    return runs.mapInArrow(pick, f"row_index bigint, {LONG_SCHEMA}")
+    """These targets' predictions as ``row_index``, ``target_index`` and ``prediction``. Only their runs are read."""
+    wanted = sorted(set(map(int, targets)))
+    own = F.filter(vectors.integer_array(wanted), lambda target: F.floor(target / RUN_TARGETS) == F.col("gene_block"))
+    runs = runs.where(F.col("gene_block").isin({target // RUN_TARGETS for target in wanted}))
+    found = runs.withColumn("target_index", F.explode(own))
+    return found.selectExpr("row_index", "target_index", f"predictions[target_index % {RUN_TARGETS}] AS prediction")
 
 
 def summarise_runs(runs: DataFrame) -> DataFrame:
     """``row_summaries`` of stored runs."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]):
-        for rows, first, predictions in _unpacked_runs(batches):
-            yield labelled(rows, ["row_index"], **as_summary(first, predictions))
-
-    return row_summaries(runs.mapInArrow(summarise, f"row_index bigint, {SUMMARY_SCHEMA}"))
+    each = runs.selectExpr("row_index", "explode(predictions) AS total")
+    return row_summaries(each.selectExpr("*", "1 AS n", "total AS low", "total AS high", "total * total AS squares"))
 
 
 def row_summaries(parts: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def drawn(rows: DataFrame, key: str, size: int, seed: int) -> str:
 
 
 def sample(rows: DataFrame, key: str, size: int, seed: int, position: str, in_draw_order: bool = False) -> DataFrame:
-    """The rows that ``drawn`` picks, with a ``position`` from 0 by ascending ``key`` or in the random draw order."""
+    """The rows that ``drawn`` picks, with a ``position`` from 0 by ascending ``key``, or in draw order: by lot."""
     if 0 < size <= LISTED_SIZE:
         winners = [row[key] for row in _lowest(rows.selectExpr(key, f"{lot(key, seed)} AS lot"), size)]
         listed = ", ".join(f"{winner}L" for winner in (winners if in_draw_order else sorted(winners)))
@@ -66,9 +66,11 @@ def sample(rows: DataFrame, key: str, size: int, seed: int, position: str, in_dr
     chosen = materialized(rows.where(drawn(rows, key, size, seed)))
     if not in_draw_order:
         return with_positions(chosen, key, position)[0]
-    # A second lot spreads the winners evenly over all 64 bits again, about a thousand of them to a bucket.
-    shuffled = chosen.selectExpr("*", f"xxhash64({lot(key, seed)}) AS turn")
-    return with_positions(shuffled, "turn", position, bucket_bits=63 - (size >> 11).bit_length())[0].drop("turn")
+    # The winners' lots lie evenly up to the highest, so this leaves about a thousand of them in a bucket.
+    turns = chosen.selectExpr("*", f"{lot(key, seed)} AS turn")
+    span = (turns.agg(F.max("turn")).first()[0] or 0) + (1 << 63)
+    bucket_bits = min((span * LISTED_SIZE // max(size, 1)).bit_length(), 63)
+    return with_positions(turns, "turn", position, bucket_bits=bucket_bits)[0].drop("turn")
 
 
 def sample_axis(spark: SparkSession, length: int, size: int, seed: int) -> DataFrame:

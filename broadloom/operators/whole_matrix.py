@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from broadloom.cluster import staged
 from broadloom.kernels.batches import flat, stacked
 from broadloom.kernels.eigen import leading_eigenpairs, oriented
 from broadloom.kernels.entries import Entries
@@ -48,21 +49,23 @@ def _as_axes(spark: SparkSession, fitted: BlockAxes) -> Axes:
     return Axes(table, Blocking(width, width), count)
 
 
-def _solver(matrix: Matrix, count: int, tolerance: float, max_passes: int, seed: int) -> Callable:
+def _solver(matrix: Matrix, count: int, tolerance: float, max_passes: int, seed: int, depth: int = 8) -> Callable:
     if not 1 <= count <= matrix.width:
         raise ValueError(f"a matrix of {matrix.width} columns cannot have {count} axes")
-    stopping = {"tolerance": tolerance, "max_steps": max_passes}
-    return partial(leading_eigenpairs, size=matrix.width, count=count, spare=SPARE_VECTORS, seed=seed, **stopping)
+    limits = {"tolerance": tolerance, "max_steps": max_passes, "depth": depth}
+    return partial(leading_eigenpairs, size=matrix.width, count=count, spare=SPARE_VECTORS, seed=seed, **limits)
 
 
-def singular_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_passes: int = 60, seed: int = 0) -> Axes:
+def singular_axes(
+    matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_passes: int = 60, seed: int = 0, depth: int = 8
+) -> Axes:
     """The leading right singular vectors of the matrix as it is, neither centred nor scaled.
 
     ``eigenvalue`` is the sum of the rows' squared scores, the square of the singular value. Axes beyond the
     matrix's rank are all zero. ``tolerance`` bounds each axis's relative residual; a loose one takes few passes.
-    Raises ``NotConverged`` if ``max_passes`` do not reach it.
+    Raises ``NotConverged`` if ``max_passes`` do not reach it. The driver holds ``depth`` times ``count`` vectors.
     """
-    solve = _solver(matrix, count, tolerance, max_passes, seed)
+    solve = _solver(matrix, count, tolerance, max_passes, seed, depth)
     with passes_over(matrix) as passes:
         n_rows, means, spread = _column_summary(passes, matrix.width)
         values, vectors = solve(_scatter_times(passes, np.zeros(matrix.width)), diagonal=spread + n_rows * means**2)
@@ -79,6 +82,43 @@ def principal_axes(matrix: Matrix, count: int, *, tolerance: float = 1e-8, max_p
     return _as_axes(matrix.rows.sparkSession, fitted)
 
 
+def covariance_axes(
+    left: Matrix, right: Matrix, count: int, *, tolerance: float = 1e-9, max_steps: int = 60, seed: int = 0
+) -> tuple[Axes, Axes]:
+    """The leading singular vectors of the covariances between the columns of two matrices, over their shared rows.
+
+    ``eigenvalue`` is the singular value, which is the covariance of the two scores; that fixes the right axis's sign.
+    A step takes two passes, one in each direction. Accuracy is as in ``singular_axes``.
+    """
+    spark, width = left.rows.sparkSession, left.width + right.width
+    beside = right.compact().rows.selectExpr(
+        "row_index", f"transform(indices, i -> i + {left.width}) AS i", "vals AS v"
+    )
+    both = left.compact().rows.hint("merge").join(beside, "row_index")
+    both = staged(both.selectExpr("row_index", "concat(indices, i) AS indices", "concat(vals, v) AS vals"))
+    lefts, rights = slice(0, left.width), slice(left.width, width)
+    with passes_over(Matrix(both, width, is_compact=True)) as passes:
+        n_rows, means, spread = _column_summary(passes, width)
+        if n_rows < 2:
+            raise ValueError("covariances need at least two pairs of rows")
+
+        def across(vectors: np.ndarray, own: slice, other: slice) -> np.ndarray:
+            padded = np.zeros((len(vectors), width))
+            padded[:, own] = vectors
+            return _scatter_times(passes, means)(padded)[:, other] / (n_rows - 1)
+
+        solve = _solver(right, count, tolerance, max_steps, seed)
+        _, right_axes = solve(lambda some: across(across(some, rights, lefts), lefts, rights), diagonal=spread[rights])
+        images = across(right_axes, rights, lefts)
+    left_axes = oriented(np.linalg.qr(images.T)[0].T)
+    covariances = (left_axes * images).sum(axis=1)
+    right_axes = right_axes * np.where(covariances < 0, -1, 1)[:, None]
+    return tuple(
+        _as_axes(spark, BlockAxes(n_rows, means[side], spread[side].sum() / (n_rows - 1), np.abs(covariances), axes))
+        for side, axes in ((lefts, left_axes), (rights, right_axes))
+    )
+
+
 def updated_axes(earlier: Axes | None, rows: Matrix, count: int, *, tolerance: float = 0.25, seed: int = 0) -> Axes:
     """Principal axes of earlier and new rows together, without the earlier rows (Ross et al., 2008).
 

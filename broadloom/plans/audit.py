@@ -9,9 +9,8 @@ from broadloom.cluster import materialized
 from broadloom.functions import sparse
 from broadloom.operators import labels, statistics
 from broadloom.operators.keyed import join_lookup
-from broadloom.plans.study import PEAK_BLOCK, Study
+from broadloom.plans.study import PEAK_BLOCK, Study, job_output
 from broadloom.sources.catalog import AXIS_OF, LABEL_OF, MATRICES
-from broadloom.sources.tables import Output
 
 INPUTS = ("train_inputs", "test_inputs")
 
@@ -24,7 +23,7 @@ def validate_matrices(
     Tables whose columns or types are not as declared are an error. So is any bad row in ``strict`` mode, once the
     quarantine has been written.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "quarantine", mode)
+    study, out = Study(spark, data_dir), job_output(spark, data_dir, out_dir, "quarantine", mode, *MATRICES)
 
     def quarantined(name: str) -> DataFrame:
         study.check_schema(name)

@@ -9,9 +9,9 @@ from broadloom.operators import evaluation, nonlinear
 from broadloom.operators.moments import Moments, Pairs
 from broadloom.operators.prediction import predict
 from broadloom.operators.regression import fit_linear
-from broadloom.plans.study import HELD_OUT, LISTED_GENES, PEAK_BLOCK, SEED, Study
+from broadloom.plans.study import HELD_OUT, LISTED_GENES, PEAK_BLOCK, SEED, Study, job_output
+from broadloom.sources.catalog import TRAINING
 from broadloom.sources.stored import store_network
-from broadloom.sources.tables import Output
 
 MEASURED = "vals[array_position(indices, target_index) - 1]"
 
@@ -46,16 +46,16 @@ def ridge_penalty_search(
     mode: str = "error",
 ) -> DataFrame:
     """Cross-validate ridge penalties for every gene, since rare genes overfit without one, and store the best."""
-    out = Output.of(spark, out_dir, "ridge_search", mode)
+    out = job_output(spark, data_dir, out_dir, "ridge_search", mode, *TRAINING, block_width=block_width)
     errors = evaluation.ridge_errors(Study(spark, data_dir, block_width).pairs(), penalties, folds)
-    errors = out.store("errors", errors, {"penalties": list(penalties), "folds": folds})
+    errors = out.given(penalties=penalties, folds=folds).store("errors", errors)
     out.after("errors").write("best_penalties", evaluation.best_penalties(errors))
     return errors
 
 
 def _split(study: Study, genes: Sequence[int]) -> tuple[Pairs, Pairs]:
     """The fitting and the held-out pairs of a few genes, computed once for fits that read them several times."""
-    pairs = study.pairs(genes)
+    pairs = study.pairs(genes, with_zeros=True)
     pairs = pairs.with_rows(materialized(pairs.rows))
     return pairs.where(f"NOT ({HELD_OUT})"), pairs.where(HELD_OUT)
 
@@ -71,12 +71,12 @@ def nonlinear_gene_model(
     mode: str = "error",
 ) -> DataFrame:
     """Store non-linear models of the listed genes and compare them with least squares on the held-out cells."""
-    out = Output.of(spark, out_dir, "nonlinear_models", mode)
+    out = job_output(spark, data_dir, out_dir, "nonlinear_models", mode, *TRAINING, block_width=block_width)
     fitting, held = _split(Study(spark, data_dir, block_width, out), genes)
 
     def learned() -> DataFrame:
-        network = store_network(out.after("axes"), nonlinear.fit_regression_network(fitting, seed=seed))
-        return network.predict(held.features)
+        network = nonlinear.fit_regression_network(fitting, seed=seed)
+        return store_network(out.after("axes").given(genes=genes, seed=seed), network).predict(held.features)
 
     def linear() -> DataFrame:
         predictions = predict(held.features.keeping("row_index"), fit_linear(Moments.of(fitting)))
@@ -98,8 +98,8 @@ def gene_detection_model(
     mode: str = "error",
 ) -> DataFrame:
     """Store models of whether each listed gene is detected at all, and give their held-out probabilities."""
-    out = Output.of(spark, out_dir, "detection_models", mode)
+    out = job_output(spark, data_dir, out_dir, "detection_models", mode, *TRAINING, block_width=block_width)
     fitting, held = _split(Study(spark, data_dir, block_width, out), genes)
-    network = store_network(out.after("axes"), nonlinear.fit_detection_network(fitting, seed=seed))
-    scored = network.probabilities(held.features)
+    network = nonlinear.fit_detection_network(fitting, seed=seed)
+    scored = store_network(out.after("axes").given(genes=genes, seed=seed), network).probabilities(held.features)
     return scored.selectExpr("row_index", "target_index", f"{MEASURED} != 0 AS detected", "probability")

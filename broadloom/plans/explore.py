@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from broadloom.cluster import materialized
 from broadloom.operators.clustering import cluster
 from broadloom.operators.keyed import join_lookup, top_per_group
+from broadloom.operators.markers import top_markers
 from broadloom.operators.neighbours import nearest_neighbours
 from broadloom.operators.prediction import RANK_DECIMALS
 from broadloom.operators.statistics import column_correlations
-from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, SEED, Study
-from broadloom.sources.tables import Output
+from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, SEED, Study, job_output
 
 
 def peak_gene_correlation(
@@ -27,25 +27,39 @@ def peak_gene_correlation(
     return labelled.select("target_index", "rank", "col_index", "coordinate", "correlation")
 
 
+def donor_marker_genes(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
+    """Find for each donor the genes that best set its cells apart, to see which targets carry a donor effect.
+
+    ``auc`` is the chance that one of its pairs expresses the gene more than another donor's; ties count half.
+    """
+    study = Study(spark, data_dir)
+    donors = study.clean("train_inputs", "donor_id").rows.select("row_index", "donor_id").dropna()
+    targets = study.clean("train_targets")
+    paired = join_lookup(targets.rows, materialized(donors), "row_index", "row_index", "inner")
+    best = top_markers(targets.with_rows(paired), "donor_id", count).withColumnRenamed("col_index", "target_index")
+    labelled = study.with_labels(materialized(best), "genes", "target_index", "donor_id")
+    return labelled.select("donor_id", "rank", "target_index", "gene_id", "n_rows", "auc", "mean_value", "other_mean")
+
+
 def nearest_train_cells(
     spark: SparkSession,
     data_dir: str,
     *,
     count: int = 15,
     gene: int = LISTED_GENES[0],
-    reach: float = 1.0,
+    recall: float = 0.97,
     block_width: int = PEAK_BLOCK,
 ) -> DataFrame:
     """Find each test cell's nearest training pairs in feature space, with their expression of one gene.
 
-    The search is exact. With dozens of features, a ``reach`` of about 0.5 trades a few neighbours for speed.
+    The search is approximate: it looks as widely as a trial shows to be needed for the share ``recall`` of them.
     """
     study = Study(spark, data_dir, block_width)
-    pairs = study.pairs([gene])
+    pairs = study.pairs([gene], with_zeros=True)
     pairs = pairs.with_rows(materialized(pairs.rows))
-    nearest = nearest_neighbours(study.features("test_inputs"), pairs.features, count, reach)
+    nearest = nearest_neighbours(study.features("test_inputs"), pairs.features, count, recall)
     expression = pairs.rows.selectExpr("row_index AS neighbour", "vals[0] AS target")
-    found = join_lookup(nearest, expression, "neighbour", "row_index")
+    found = join_lookup(materialized(nearest), expression, "neighbour", "row_index")
     return found.selectExpr("row_index", "rank", "neighbour AS train_row_index", "distance", "target")
 
 
@@ -60,7 +74,7 @@ def cluster_cells(
     mode: str = "error",
 ) -> DataFrame:
     """Group the training cells by their features, to see which populations the reduction keeps; store the means."""
-    out = Output.of(spark, out_dir, "clusters", mode).given(clusters=clusters, block_width=block_width, seed=seed)
+    out = job_output(spark, data_dir, out_dir, "clusters", mode, "train_inputs", fit=(clusters, block_width, seed))
     found = cluster(Study(spark, data_dir, block_width).features("train_inputs"), clusters, seed)
     out.write("means", found.means)
     return found.members

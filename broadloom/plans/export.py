@@ -8,11 +8,17 @@ from broadloom.cluster import run_together
 from broadloom.functions import vectors
 from broadloom.matrix import Matrix
 from broadloom.operators import csc, layout, sampling
-from broadloom.plans.study import PEAK_BLOCK, SEED, Study
+from broadloom.plans.study import PEAK_BLOCK, SEED, Study, job_output
 from broadloom.sources import csc_files
 from broadloom.sources.catalog import AXIS_OF, LABEL_OF
 from broadloom.sources.row_batches import write_row_batches
-from broadloom.sources.tables import Output
+
+
+def sampled_columns(study: Study, axis: str, count: int, seed: int) -> DataFrame:
+    """Draw columns of an axis: ``new_col`` in source order, the source ``col_index`` and ``label``."""
+    drawn = sampling.sample_axis(study.spark, study.width(axis), count, seed)
+    labelled = study.with_labels(drawn, axis, "col_index", spread_by="new_col")
+    return labelled.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label")
 
 
 def sampled_submatrix(study: Study, name: str, n_rows: int, n_cols: int, seed: int) -> tuple[Matrix, DataFrame]:
@@ -20,15 +26,9 @@ def sampled_submatrix(study: Study, name: str, n_rows: int, n_cols: int, seed: i
 
     Returns the labelled submatrix and its column axis: ``new_col``, the source ``col_index`` and ``label``.
     """
-    matrix, axis = study.matrix(name).well_formed().keeping("row_index", "cell_id"), AXIS_OF[name]
-
-    def draw_columns() -> DataFrame:
-        drawn = sampling.sample_axis(study.spark, matrix.width, n_cols, seed)
-        labelled = study.with_labels(drawn, axis, "col_index", spread_by="new_col")
-        return labelled.selectExpr("new_col", "col_index", f"{LABEL_OF[axis]} AS label")
-
+    matrix = study.matrix(name).well_formed().keeping("row_index", "cell_id")
     draw_rows = partial(sampling.sample, matrix.rows, "row_index", n_rows, seed, "new_row")
-    rows, columns = run_together(study.spark, draw_rows, draw_columns)
+    rows, columns = run_together(study.spark, draw_rows, partial(sampled_columns, study, AXIS_OF[name], n_cols, seed))
     return layout.select_columns(matrix.with_rows(rows), columns, n_cols), columns
 
 
@@ -43,7 +43,7 @@ def export_input_subset(
     mode: str = "error",
 ) -> DataFrame:
     """Export a random labelled sample of cells by peaks as one compressed sparse column record."""
-    out = Output.of(spark, out_dir, "input_subset", mode).given(n_rows=n_rows, n_cols=n_cols, seed=seed)
+    out = job_output(spark, data_dir, out_dir, "input_subset", mode, "train_inputs", draw=(n_rows, n_cols, seed))
     sample, columns = sampled_submatrix(Study(spark, data_dir), "train_inputs", n_rows, n_cols, seed)
     return csc_files.write_bundle(out, sample, n_rows, columns, "train_inputs", "cell_ids", "genomic_coordinates")
 
@@ -59,7 +59,7 @@ def export_target_subset(
     mode: str = "error",
 ) -> DataFrame:
     """Export a random labelled sample of cells by genes as one compressed sparse column record."""
-    out = Output.of(spark, out_dir, "target_subset", mode).given(n_rows=n_rows, n_cols=n_cols, seed=seed)
+    out = job_output(spark, data_dir, out_dir, "target_subset", mode, "train_targets", draw=(n_rows, n_cols, seed))
     sample, columns = sampled_submatrix(Study(spark, data_dir), "train_targets", n_rows, n_cols, seed)
     return csc_files.write_bundle(out, sample, n_rows, columns, "train_targets", "cell_ids", "genes")
 
@@ -75,7 +75,7 @@ def export_row_batches(
     mode: str = "error",
 ) -> DataFrame:
     """Store a whole matrix as sparse rows in numbered batches, which ``read_row_batch`` reads one at a time."""
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"row_batches/{name}", mode)
+    study, out = Study(spark, data_dir), job_output(spark, data_dir, out_dir, f"row_batches/{name}", mode, name)
     with study.setting_aside(out, name, finite=False):
         return write_row_batches(out, "rows", study.matrix(name).well_formed(), batch_size, folder_per_batch)
 
@@ -85,7 +85,7 @@ def export_mllib_vectors(
 ) -> DataFrame:
     """Store a matrix's clean rows as sparse MLlib vectors for other Spark ML work, and return them unpacked again."""
     rows = Study(spark, data_dir).clean(name).sparse_vectors("row_index")
-    out = Output.of(spark, out_dir, f"mllib_vectors/{name}", mode)
+    out = job_output(spark, data_dir, out_dir, f"mllib_vectors/{name}", mode, name)
     stored = out.store("rows", rows.select("row_index", vectors.sparse_to_mllib().alias("features")))
     unpacked = stored.withColumns(vectors.mllib_parts("features"))
     return unpacked.selectExpr("row_index", "size", "indices", "vals AS values")
@@ -95,7 +95,7 @@ def csc_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, segment_size: int = 1000, mode: str = "error"
 ) -> DataFrame:
     """Store the expression matrix column by column, so that ``read_column`` finds one gene without a scan."""
-    out = Output.of(spark, out_dir, "csc_columns", mode).given(segment_size=segment_size)
+    out = job_output(spark, data_dir, out_dir, "csc_columns", mode, "train_targets", segment_size=segment_size)
     segments = csc.column_segments(Study(spark, data_dir).matrix("train_targets").well_formed(), segment_size)
     return csc_files.write_columns(out, "train_targets", segments)
 
@@ -116,6 +116,7 @@ def export_csc_tiles(
     mode: str = "error",
 ) -> DataFrame:
     """Export a whole matrix as compressed sparse column records of bounded size, with its label lists."""
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, f"csc_tiles/{name}", mode)
+    study, out = Study(spark, data_dir), job_output(spark, data_dir, out_dir, f"csc_tiles/{name}", mode, name)
     matrix, column_labels = study.matrix(name).well_formed(), study.labels(AXIS_OF[name])
+    out = out.given(band_rows=band_rows, block_width=block_width)
     return csc_files.write_tiles(out, matrix, column_labels, band_rows, block_width)

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from broadloom.cluster import run_together
+from broadloom.files import FileSystem, escaped, files_identity
 from broadloom.sources import csc_files
 from broadloom.sources.catalog import AXIS_OF, LABEL_OF
 from broadloom.sources.dense_files import DenseArray
-from broadloom.sources.row_batches import read_batch_folders
+from broadloom.sources.row_batches import read_batches
 from broadloom.sources.stored import assemble_block_scores, store_features, store_matrix
 from broadloom.sources.tables import Output, Table
 
@@ -17,14 +18,18 @@ from broadloom.sources.tables import Output, Table
 HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS = "block0_values", "axis1", "block0_items"
 
 
-def _store_axis(out: Output, axis: str, labels: DataFrame) -> None:
-    """An axis that is already there, from another matrix on the same columns, must agree."""
-    if out.mode == "overwrite" or not out.table(axis).finished:
-        out.write(axis, labels)
-        return
-    present = out.table(axis).read()
-    if not labels.exceptAll(present).union(present.exceptAll(labels)).isEmpty():
-        raise ValueError(f"the column labels differ from the stored {axis}")
+def _store_axis(out: Output, name: str, labels: DataFrame) -> None:
+    """An axis that another stored matrix lies on must agree, whatever the mode."""
+    axis = out.table(AXIS_OF[name])
+    if axis.finished:
+        present = axis.read()
+        if labels.exceptAll(present).union(present.exceptAll(labels)).isEmpty():
+            return
+        files = FileSystem(out.spark, out.folder)
+        for other in (other for other in AXIS_OF if other != name and AXIS_OF[other] == AXIS_OF[name]):
+            if out.table(other).finished or files.exists(f"{out.folder}/{other}.parquet"):
+                raise ValueError(f"the column labels differ from the stored {AXIS_OF[name]}, which {other} uses")
+    axis.write(labels)
 
 
 def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], **reading) -> DataFrame:
@@ -37,9 +42,13 @@ def _load(out: Output, name: str, arrays: list[tuple[str, str | None]], **readin
     values, row_labels, column_labels = run_together(out.spark, *opening)
     if row_labels.shape + column_labels.shape != values.shape:
         raise ValueError(f"{row_labels.shape} and {column_labels.shape} labels do not fit a matrix of {values.shape}")
-    axis = AXIS_OF[name]
-    _store_axis(out, axis, column_labels.labels().toDF("col_index", LABEL_OF[axis]))
-    cells = row_labels.labels().toDF("row_index", "cell_id")
+    out = out.given(files=files_identity(out.spark, list({pattern for pattern, _ in arrays})), arrays=arrays, **reading)
+    if out.keeps(name):
+        return out.table(name).read()
+    axis, (first_column, _) = AXIS_OF[name], reading["columns"] or (0, None)
+    columns = column_labels.labels(reading["columns"])
+    _store_axis(out, name, columns.selectExpr(f"position - {first_column} AS col_index", f"label AS {LABEL_OF[axis]}"))
+    cells = row_labels.labels(reading["rows"]).toDF("row_index", "cell_id")
     if axis == "peaks":
         cells = cells.selectExpr("*", "bigint(NULL) AS donor_id")
     return out.store(name, cells.hint("merge").join(values.matrix(**reading).rows, "row_index"))
@@ -53,16 +62,22 @@ def ingest_npy(
     out_dir: str | None = None,
     *,
     name: str = "train_inputs",
+    rows: Sequence[int] | None = None,
+    columns: Sequence[int] | None = None,
     sparse: bool = True,
+    rounding: bool = False,
     tile: Sequence[int] | None = None,
     mode: str = "error",
 ) -> DataFrame:
     """Load a dense matrix and its two label lists, each given as a pattern of ``.npy`` files, into a data folder.
 
-    Executors read tiles of the matrix in parallel; ``tile`` gives their rows and columns.
+    Executors read tiles of the matrix in parallel; ``tile`` gives their rows and columns. With the half-open ranges
+    ``rows`` and ``columns`` only that part is read; rows keep their positions and columns count from 0. A value that
+    a 32-bit float cannot hold is an error, unless ``rounding`` is allowed.
     """
     arrays = [(pattern, None) for pattern in (values, row_labels, column_labels)]
-    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, sparse=sparse, tile=tile)
+    out = Output.of(spark, out_dir, mode=mode)
+    return _load(out, name, arrays, rows=rows, columns=columns, sparse=sparse, rounding=rounding, tile=tile)
 
 
 def ingest_hdf5(
@@ -72,20 +87,30 @@ def ingest_hdf5(
     out_dir: str | None = None,
     *,
     name: str = "train_inputs",
+    rows: Sequence[int] | None = None,
+    columns: Sequence[int] | None = None,
+    rounding: bool = False,
     tile: Sequence[int] | None = None,
     mode: str = "error",
 ) -> DataFrame:
     """Load the labelled matrix in ``group`` of one or more HDF5 files, as pandas writes it, into a data folder.
 
-    Executors read tiles of the matrix in parallel; a ``tile`` that is a multiple of the file's chunks is fastest.
+    The options are those of ``ingest_npy``; a ``tile`` that is a multiple of the file's chunks is fastest.
     """
     arrays = [(files, f"{group}/{dataset}") for dataset in (HDF5_VALUES, HDF5_ROW_LABELS, HDF5_COLUMN_LABELS)]
-    return _load(Output.of(spark, out_dir, mode=mode), name, arrays, tile=tile)
+    out = Output.of(spark, out_dir, mode=mode)
+    return _load(out, name, arrays, rows=rows, columns=columns, rounding=rounding, tile=tile)
+
+
+def _output_from(spark: SparkSession, source_dir: str, out_dir: str | None, name: str, mode: str) -> Output:
+    out = Output.of(spark, out_dir, name, mode)
+    return out if out.is_scratch else out.given(files=files_identity(spark, [escaped(source_dir)]))
 
 
 def import_tiles(spark: SparkSession, tiles_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
     """Rebuild labelled sparse rows from exported compressed sparse column tiles; a damaged tile is an error."""
-    out, matrix = Output.of(spark, out_dir, "imported", mode), csc_files.read_tiles(Output(spark, tiles_dir))
+    out = _output_from(spark, tiles_dir, out_dir, "imported", mode)
+    matrix = csc_files.read_tiles(Output(spark, tiles_dir))
     return store_matrix(out, "matrix", matrix).sparse_vectors("row_index", "cell_id")
 
 
@@ -98,10 +123,11 @@ def compact_batches(
     mllib_vectors: bool = False,
     mode: str = "error",
 ) -> DataFrame:
-    """Merge a tree of ``subset_<n>`` folders into one matrix table, restoring positions from the folder names."""
-    matrix = read_batch_folders(spark, batches_dir, inside, mllib_vectors)
+    """Merge row batches into one matrix table: a folder of ``export_row_batches``, or a tree of ``subset_<n>``."""
+    out = _output_from(spark, batches_dir, out_dir, "compacted", mode).given(inside=inside)
+    matrix = read_batches(spark, batches_dir, inside, mllib_vectors)
     compact = matrix.with_rows(matrix.rows.hint("rebalance", "row_index"))
-    return store_matrix(Output.of(spark, out_dir, "compacted", mode), "matrix", compact).sparse_vectors("row_index")
+    return store_matrix(out, "matrix", compact).sparse_vectors("row_index")
 
 
 def assemble_features(
@@ -109,4 +135,4 @@ def assemble_features(
 ) -> DataFrame:
     """Concatenate stored block scores into one vector per cell, keeping the cells that every block has."""
     features = assemble_block_scores(Table(spark, scores_dir))
-    return store_features(Output.of(spark, out_dir, "assembled", mode), "features", features).rows
+    return store_features(_output_from(spark, scores_dir, out_dir, "assembled", mode), "features", features).rows

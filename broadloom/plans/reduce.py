@@ -12,7 +12,8 @@ from broadloom.operators.axes import Axes, project, project_features
 from broadloom.operators.block_pca import BlockScatter, fit_block_axes
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.layout import concat_features, split_scores
-from broadloom.plans.study import GENE_AXES, GENE_BLOCK, PEAK_AXES, PEAK_BLOCK, SEED, Study
+from broadloom.plans.study import GENE_AXES, GENE_BLOCK, PEAK_AXES, PEAK_BLOCK, SEED, Study, job_output
+from broadloom.sources.catalog import TRAINING
 from broadloom.sources.stored import axes_properties, load_axes, store_axes, store_block_scores, store_features
 from broadloom.sources.tables import Output, Table
 
@@ -24,13 +25,18 @@ REDUCTIONS = {
 }
 
 
+def reduction_output(study: Study, name: str, out: Output, block_width: int, per_block: int) -> Output:
+    """The folder of one matrix's reduction."""
+    return study.feeding(out.child(name), name).given(block_width=block_width, per_block=per_block)
+
+
 def reduce_matrix(study: Study, name: str, out: Output, block_width: int, per_block: int) -> Features:
     """Reduce a matrix on its own block axes and return its stored feature table.
 
     Writes ``axes``, ``features``, ``block_scores`` and ``rejects`` in the folder ``name``. Each step reads what
-    the one before has stored, so in mode ``resume`` a second run does only the steps that are missing.
+    the one before has stored, so in mode ``resume`` a second run does only the steps that are missing or outdated.
     """
-    out, matrix = out.child(name), study.clean(name)
+    out, matrix = reduction_output(study, name, out, block_width, per_block), study.clean(name)
     with study.setting_aside(out, name):
         axes = store_axes(out, "axes", fit_block_axes(matrix, block_width, per_block))
         features = store_features(out.after("axes"), "features", project(matrix.on_all_cores(), axes))
@@ -126,7 +132,8 @@ def block_pca_model(
     mode: str = "error",
 ) -> DataFrame:
     """Fit and store the block axes of the accessibility matrix, and show how much each peak weighs in its feature."""
-    study = Study(spark, data_dir, block_width, Output.of(spark, out_dir, "block_model", mode))
+    out = job_output(spark, data_dir, out_dir, "block_model", mode, "train_inputs", block_width=block_width)
+    study = Study(spark, data_dir, block_width, out)
     loadings = study.axes.column_loadings("block_id", "eigenvalue", "total_variance")
     return study.with_labels(loadings, "peaks", "col_index", "col_index").selectExpr(
         "col_index",
@@ -154,22 +161,26 @@ def project_test_inputs(
     out = Output.of(spark, out_dir, "projected_test_inputs", mode)
     study = Study(spark, data_dir)
     if axes_dir is None:
-        store_axes(out, "axes", fit_block_axes(study.clean("train_inputs"), block_width, PEAK_AXES))
+        fitted = fit_block_axes(study.clean("train_inputs"), block_width, PEAK_AXES)
+        store_axes(study.feeding(out, "train_inputs").given(block_width=block_width), "axes", fitted)
     axes = Table(spark, axes_dir) if axes_dir else out.table("axes")
     features = project(study.clean("test_inputs"), load_axes(axes))
-    return store_features(out.given(axes=axes.current()[-1].folder), "features", features).long()
+    return store_features(study.feeding(out, "test_inputs").given(axes=axes.version), "features", features).long()
 
 
-def joint_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, mode: str = "error") -> DataFrame:
-    """Describe each training pair by one vector: the leading score of every peak block, then of every gene block."""
+def joint_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, gene_axes: int = GENE_AXES, mode: str = "error"
+) -> DataFrame:
+    """Describe each training pair by one vector: the score of every peak block, then the scores of every gene block."""
     study = Study(spark, data_dir)
+    out = job_output(spark, data_dir, out_dir, "joint", mode, *TRAINING, gene_axes=gene_axes)
 
     def expression() -> Features:
         targets = study.clean("train_targets")
-        return project(targets, fit_block_axes(targets, GENE_BLOCK))
+        return project(targets, fit_block_axes(targets, GENE_BLOCK, gene_axes))
 
     joint = concat_features(*run_together(spark, lambda: study.features("train_inputs"), expression))
-    return store_features(Output.of(spark, out_dir, "joint", mode), "features", joint).long()
+    return store_features(out, "features", joint).long()
 
 
 def _scores_with(features: Features, axes: Axes, *measures: str) -> DataFrame:
@@ -211,7 +222,8 @@ def truncated_svd(
 
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
-    matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "truncated_svd", mode)
+    matrix = Study(spark, data_dir).clean("train_inputs")
+    out = job_output(spark, data_dir, out_dir, "truncated_svd", mode, "train_inputs")
     axes = _whole_axes(out, whole_matrix.singular_axes, matrix, components)
     return _scores_with(project(matrix, axes), axes, "sqrt(eigenvalue) AS singular_value")
 
@@ -230,8 +242,9 @@ def approximate_svd(
 
     ``tolerance`` bounds the relative residual of the squared singular values, so they are good to about half of it.
     """
-    matrix, out = Study(spark, data_dir).clean("train_inputs"), Output.of(spark, out_dir, "approximate_svd", mode)
-    axes = _whole_axes(out, whole_matrix.singular_axes, matrix, components, tolerance=tolerance, seed=seed)
+    matrix = Study(spark, data_dir).clean("train_inputs")
+    out = job_output(spark, data_dir, out_dir, "approximate_svd", mode, "train_inputs")
+    axes = _whole_axes(out, whole_matrix.singular_axes, matrix, components, tolerance=tolerance, seed=seed, depth=2)
     store_features(out.after("axes"), "features", project(matrix.on_all_cores(), axes))
     return axes.table.selectExpr("component", "n_rows", "sqrt(eigenvalue) AS singular_value")
 
@@ -243,7 +256,28 @@ def global_pca(
 
     The axes are stored for use on other cells. Not reaching full accuracy is an error.
     """
-    matrix, out = Study(spark, data_dir).clean("train_targets"), Output.of(spark, out_dir, "global_pca", mode)
+    matrix = Study(spark, data_dir).clean("train_targets")
+    out = job_output(spark, data_dir, out_dir, "global_pca", mode, "train_targets")
     axes = _whole_axes(out, whole_matrix.principal_axes, matrix, components)
     explained = "eigenvalue / nullif(total_variance, 0) AS explained_variance"
     return _scores_with(project(matrix, axes), axes, "eigenvalue", explained)
+
+
+def cross_modal_axes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, components: int = 8, mode: str = "error"
+) -> DataFrame:
+    """Score the training pairs on the directions of accessibility and expression that vary together most.
+
+    ``peak_axes`` and ``gene_axes`` are stored for use on other cells. Not reaching full accuracy is an error.
+    """
+    study, names = Study(spark, data_dir), ("peak_axes", "gene_axes")
+    out = job_output(spark, data_dir, out_dir, "cross_modal_axes", mode, *TRAINING, components=components)
+    inputs, targets = map(study.clean, TRAINING)
+    shapes = (axes_properties(Blocking(matrix.width, matrix.width), components) for matrix in (inputs, targets))
+    if not all(map(out.keeps, names, shapes)):
+        for name, axes in zip(names, whole_matrix.covariance_axes(inputs, targets, components)):
+            store_axes(out, name, axes)
+    peak_axes, gene_axes = (load_axes(out.table(name)) for name in names)
+    left = _scores_with(project(inputs, peak_axes), peak_axes, "eigenvalue AS covariance")
+    right = project(targets, gene_axes).long().toDF("row_index", "component", "target_score")
+    return left.withColumnRenamed("score", "input_score").hint("merge").join(right, ["row_index", "component"])

@@ -11,7 +11,7 @@ from broadloom.matrix import Matrix
 from broadloom.operators import layout, upsert
 from broadloom.operators.positions import with_positions
 from broadloom.operators.statistics import column_counts, row_profile
-from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
+from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study, job_output
 from broadloom.sources.stored import load_matrix, store_matrix
 from broadloom.sources.tables import Output
 
@@ -67,7 +67,7 @@ def column_blocks(
     """Cut the accessibility matrix into sparse column blocks and store each block in a folder of its own."""
     matrix = Study(spark, data_dir).matrix("train_inputs").well_formed().keeping("row_index")
     blocks = layout.column_blocks(matrix, block_width).hint("rebalance", "block_id")
-    out = Output.of(spark, out_dir, "column_blocks", mode)
+    out = job_output(spark, data_dir, out_dir, "column_blocks", mode, "train_inputs", block_width=block_width)
     return out.store("blocks", blocks, {"width": matrix.width, "block_width": block_width}, partition_by=["block_id"])
 
 
@@ -75,7 +75,8 @@ def stack_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store the clean training cells followed by the clean test cells as one matrix with fresh positions."""
     study = Study(spark, data_dir)
     stacked = layout.stack({name: study.clean(name, "cell_id", "donor_id") for name in ("train_inputs", "test_inputs")})
-    stored = store_matrix(Output.of(spark, out_dir, "stacked", mode), "matrix", stacked)
+    out = job_output(spark, data_dir, out_dir, "stacked", mode, "train_inputs", "test_inputs")
+    stored = store_matrix(out, "matrix", stacked)
     return stored.rows.selectExpr("new_row", "dataset", "row_index", "cell_id", "size(vals) AS nnz")
 
 
@@ -98,7 +99,8 @@ def submatrix_by_label(
 
     Without a ``donor``, it takes the one with the most well-formed rows, and the lowest id among equals.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "submatrix", mode).given(chromosome=chromosome)
+    study = Study(spark, data_dir)
+    out = job_output(spark, data_dir, out_dir, "submatrix", mode, "peaks", chromosome=chromosome)
     matrix = study.matrix("train_inputs").well_formed()
     if donor is None:
         sizes = matrix.rows.where("donor_id IS NOT NULL").groupBy("donor_id").count()
@@ -115,7 +117,8 @@ def prune_matrix(
 
     The new column axis is stored.
     """
-    study, out = Study(spark, data_dir), Output.of(spark, out_dir, "pruned", mode).given(min_rows=min_rows)
+    study = Study(spark, data_dir)
+    out = job_output(spark, data_dir, out_dir, "pruned", mode, "train_inputs", min_rows=min_rows)
     matrix = study.clean("train_inputs")
     frequent = column_counts(matrix).where(f"nnz >= {min_rows}").drop("nnz")
     narrowed = _narrowed(out, matrix, materialized(study.with_labels(frequent, "peaks", "col_index", "col_index")))

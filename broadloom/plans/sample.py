@@ -10,9 +10,9 @@ from broadloom.matrix import Matrix
 from broadloom.operators import sampling
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.positions import with_positions
-from broadloom.plans.study import SEED, Study
+from broadloom.plans.study import SEED, Study, job_output
+from broadloom.sources.catalog import TRAINING
 from broadloom.sources.stored import store_matrix
-from broadloom.sources.tables import Output
 
 
 def sample_rows(
@@ -35,8 +35,8 @@ def sample_paired_cells(
 ) -> DataFrame:
     """Store the same random share of the clean pairs from inputs and targets, under the same new positions."""
     study = Study(spark, data_dir)
-    out = Output.of(spark, out_dir, "paired_sample", mode).given(one_in=one_in, seed=seed)
-    matrices = {name: study.matrix(name).clean() for name in ("train_inputs", "train_targets")}
+    out = job_output(spark, data_dir, out_dir, "paired_sample", mode, *TRAINING, one_in=one_in, seed=seed)
+    matrices = {name: study.matrix(name).clean() for name in TRAINING}
     inputs, targets = (matrix.rows.select("row_index") for matrix in matrices.values())
     paired = materialized(inputs.hint("merge").join(targets, "row_index"))
     n_pairs = paired.count()
@@ -62,7 +62,7 @@ def sample_rows_per_donor(
     mode: str = "error",
 ) -> DataFrame:
     """Store equally many clean cells of every donor, so that a large donor does not dominate the subset."""
-    out = Output.of(spark, out_dir, "donor_sample", mode).given(per_donor=per_donor, seed=seed)
+    out = job_output(spark, data_dir, out_dir, "donor_sample", mode, "train_inputs", per_donor=per_donor, seed=seed)
     matrix = Study(spark, data_dir).clean("train_inputs", "cell_id", "donor_id")
     keys = materialized(matrix.rows.select("donor_id", "row_index").where("donor_id IS NOT NULL"))
     sizes = keys.groupBy("donor_id").agg(F.expr("count(1) AS donor_rows"))

@@ -26,14 +26,28 @@ HELD_OUT = "row_index % 5 = 0"
 SEED = 42
 
 
+def job_output(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, mode: str, /, *inputs: str, **parameters
+) -> Output:
+    """A job's folder, whose tables are resumed only while these ``inputs`` and ``parameters`` are unchanged."""
+    return Catalog(spark, data_dir).feeding(Output.of(spark, out_dir, name, mode), *inputs).given(**parameters)
+
+
 class Study(Catalog):
     """A data folder with the path from raw rows to gene models: clean, fit axes, project, pair up, fit.
 
     With ``out``, the axes and models are stored there and used as read back.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, block_width: int = PEAK_BLOCK, out: Output | None = None):
-        super().__init__(spark, data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        block_width: int = PEAK_BLOCK,
+        out: Output | None = None,
+        elsewhere: dict[str, str] | None = None,
+    ):
+        super().__init__(spark, data_dir, elsewhere)
         self._block_width = block_width
         self._out = out
 
@@ -67,14 +81,16 @@ class Study(Catalog):
         """An input matrix's clean rows on the training axes."""
         return project(self.clean(name, *labels), self.axes)
 
-    def pairs(self, genes: Iterable[int] | None = None, *labels: str, where: str = "true") -> Pairs:
+    def pairs(
+        self, genes: Iterable[int] | None = None, *labels: str, where: str = "true", with_zeros: bool = False
+    ) -> Pairs:
         """Training features with the expression of the listed genes, or of all genes, at the same position.
 
         ``where`` is a condition on ``row_index``, applied before any row is projected.
         """
         inputs, targets = self.clean("train_inputs", *labels).where(where), self.clean("train_targets").where(where)
         listed = None if genes is None else targets.checked_positions(genes)
-        return pair_up(project(inputs, self.axes), targets, listed)
+        return pair_up(project(inputs, self.axes), targets, listed, with_zeros)
 
     def models(self, genes: Iterable[int] | None = None) -> LinearModels:
         """Least-squares models of the listed genes, or of all genes, fitted on all pairs."""

@@ -8,7 +8,8 @@ from broadloom.operators import regression
 from broadloom.operators.lasso import fit_lasso
 from broadloom.operators.layout import listed_columns
 from broadloom.operators.moments import Moments
-from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
+from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study, job_output
+from broadloom.sources.catalog import TRAINING
 from broadloom.sources.stored import merge_models, store_features
 from broadloom.sources.tables import Output
 
@@ -23,8 +24,8 @@ def training_set(
     mode: str = "error",
 ) -> DataFrame:
     """Store each pair's feature vector with one gene's expression, as a training table for any learner."""
-    out = Output.of(spark, out_dir, f"training_sets/gene_{gene}", mode)
-    pairs = Study(spark, data_dir, block_width).pairs([gene])
+    out = job_output(spark, data_dir, out_dir, f"training_sets/gene_{gene}", mode, *TRAINING, block_width=block_width)
+    pairs = Study(spark, data_dir, block_width).pairs([gene], with_zeros=True)
     table = pairs.features.with_rows(pairs.rows.selectExpr("row_index", "features", "vals[0] AS target"))
     stored = store_features(out, "pairs", table)
     return stored.long().select("row_index", "feature_index", "value", "target")

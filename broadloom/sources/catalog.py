@@ -5,10 +5,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from broadloom.files import escaped
+from broadloom.files import escaped, files_identity
 from broadloom.matrix import RawMatrix
 from broadloom.operators.keyed import join_lookup
-from broadloom.sources.tables import Table
+from broadloom.sources.tables import Output, Table
 
 _LISTS = "indices array<int>, vals array<float>"
 
@@ -26,24 +26,37 @@ SCHEMAS = {
     "prediction_requests": "request_id bigint, cell_id string, gene_id string, requested_at timestamp_ntz",
 }
 
+TRAINING = ("train_inputs", "train_targets")
 MATRICES = ("train_inputs", "train_targets", "test_inputs")
 AXIS_OF = {"train_inputs": "peaks", "test_inputs": "peaks", "cell_arrivals": "peaks", "train_targets": "genes"}
 LABEL_OF = {"peaks": "coordinate", "genes": "gene_id"}
 
 
 class Catalog:
-    """Finds each input as ``<folder>/<name>.parquet``, or as the table ``<folder>/<name>`` of an ingest job."""
+    """Finds each input as ``<folder>/<name>.parquet``, or as the table ``<folder>/<name>`` of an ingest job.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``elsewhere`` gives the paths of stored tables that stand in for some of the inputs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._elsewhere = elsewhere or {}
         self._tables: dict[str, DataFrame] = {}
         self._measures: dict[str, tuple[int, int]] = {}
         self._locks = {axis: Lock() for axis in LABEL_OF}
 
     def _paths(self, name: str) -> list[str]:
-        ingested = Table(self.spark, f"{self.folder}/{name}").current()
-        return [escaped(version.folder) for version in ingested] or [escaped(f"{self.folder}/{name}.parquet")]
+        stored = Table(self.spark, self._elsewhere.get(name, f"{self.folder}/{name}"))
+        return list(map(escaped, stored.folders() or [f"{stored.path}.parquet"]))
+
+    def feeding(self, out: Output, *names: str) -> Output:
+        """``out`` for tables that are computed from these inputs and their axes, and are outdated once those change."""
+        if out.is_scratch:
+            return out
+        names = sorted({*names, *(AXIS_OF[name] for name in names if name in AXIS_OF)})
+        identity = files_identity(self.spark, [path for name in names for path in self._paths(name)])
+        return out.given(**{f"input {' '.join(names)}": identity})
 
     def table(self, name: str) -> DataFrame:
         """The files are listed once, so all passes of a job read the same rows even if more arrive meanwhile."""

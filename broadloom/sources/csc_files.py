@@ -50,24 +50,37 @@ def read_tiles(stored: Output) -> Matrix:
     return csc.decode_tiles(tiles, bands, Blocking(shape["width"], shape["block_width"]))
 
 
+def bundle_parts(sample: Matrix, n_rows: int, columns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A small matrix in three single rows: its record, its ``row_labels`` and its ``col_labels`` with their sources.
+
+    The ``n_rows`` rows need ``new_row``, ``row_index`` and ``cell_id``; ``columns`` has ``new_col``, ``col_index`` and
+    ``label``. A matrix too large for one record is refused: store that one as tiles.
+    """
+    sample = sample.with_rows(materialized(sample.rows.hint("rebalance")))
+    rows = csc.pack_labels(sample.rows, "new_row", n_rows, "band", row_labels="cell_id", source_rows="row_index")
+    columns = csc.pack_labels(columns, "new_col", sample.width, "band", col_labels="label", source_cols="col_index")
+    record = csc.encode_tiles(sample, n_rows, sample.width).select(*csc.RECORD_COLUMNS)
+    return record, rows.drop("band"), columns.drop("band")
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """Tables of one row each, and with different columns, as one row."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), single_rows)
+    return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in stacked.columns))
+
+
 def write_bundle(
     out: Output, sample: Matrix, n_rows: int, columns: DataFrame, matrix_name: str, row_name: str, column_name: str
 ) -> DataFrame:
-    """Write a small matrix as three one-row tables and return them, as read back, side by side.
+    """Write the ``bundle_parts`` and return them, as read back, side by side.
 
-    The tables are ``sparse_matrix(<matrix_name>)``, ``rows(<row_name>)`` and ``columns(<column_name>)``. The
-    ``n_rows`` rows need ``new_row``, ``row_index`` and ``cell_id``; ``columns`` has ``new_col``, ``col_index`` and
-    ``label``. A matrix too large for one record is refused: store that one as tiles.
+    The tables are ``sparse_matrix(<matrix_name>)``, ``rows(<row_name>)`` and ``columns(<column_name>)``.
     """
-    sample = sample.with_rows(materialized(sample.rows.hint("rebalance")))
-    row_lists = {row_name: "cell_id", "source_rows": "row_index"}
-    col_lists = {column_name: "label", "source_cols": "col_index"}
+    record, row_lists, column_lists = bundle_parts(sample, n_rows, columns)
     tables = {
-        f"sparse_matrix({matrix_name})": csc.encode_tiles(sample, n_rows, sample.width).select(*csc.RECORD_COLUMNS),
-        f"rows({row_name})": csc.pack_labels(sample.rows, "new_row", n_rows, "band", **row_lists).drop("band"),
-        f"columns({column_name})": csc.pack_labels(columns, "new_col", sample.width, "band", **col_lists).drop("band"),
+        f"sparse_matrix({matrix_name})": record,
+        f"rows({row_name})": row_lists.withColumnRenamed("row_labels", row_name),
+        f"columns({column_name})": column_lists.withColumnRenamed("col_labels", column_name),
     }
     stored = run_together(out.spark, *(partial(out.store, *named) for named in tables.items()))
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stored)
-    names = (*csc.RECORD_COLUMNS, row_name, column_name, "source_rows", "source_cols")
-    return stacked.selectExpr(*(f"any_value({name}, true) AS {name}" for name in names))
+    return side_by_side(*stored).select(*csc.RECORD_COLUMNS, row_name, column_name, "source_rows", "source_cols")

@@ -157,9 +157,12 @@ class DenseArray:
         *,
         sparse: bool = True,
         tile: Sequence[int] | None = None,
+        doubles: bool = False,
+        rounding: bool = False,
     ) -> RawMatrix:
-        """Half-open ranges of rows and columns, with ends clamped, as ``row_index`` and 32-bit ``vals``.
+        """Half-open ranges of rows and columns, with ends clamped, as ``row_index`` and ``vals``.
 
+        Values are ``doubles`` or 32-bit floats. One that would change is an error, unless ``rounding`` is allowed.
         Columns count from the start of their range. With ``sparse``, zeros are dropped before the rows enter
         Spark. ``tile`` sets the rows and columns of one read, say to match a file's chunks; it has no effect on
         the result.
@@ -175,9 +178,10 @@ class DenseArray:
                 local_rows = slice(span["start"] - span["first_row"], span["end"] - span["first_row"])
                 with _opened(span["uri"], dataset) as array:
                     found = array[local_rows, span["col_start"] : min(span["col_start"] + tile_columns, col_range.stop)]
-                yield _tile_batch(found.astype(np.float32), span["start"], span["col_start"] - col_range.start, sparse)
+                values = _converted(found, np.float64 if doubles else np.float32, rounding)
+                yield _tile_batch(values, span["start"], span["col_start"] - col_range.start, sparse)
 
-        schema = "row_index bigint, col_start int, indices array<int>, vals array<float>"
+        schema = f"row_index bigint, col_start int, indices array<int>, vals array<{'double' if doubles else 'float'}>"
         tiles = self._reads(row_range, tile_rows, col_range[::tile_columns]).mapInArrow(read, schema)
         if tile_columns < len(col_range):
             joined = (vectors.concatenated_in_order("col_start", name).alias(name) for name in ("indices", "vals"))
@@ -185,6 +189,14 @@ class DenseArray:
         return RawMatrix(tiles.drop("col_start"), len(col_range))
 
 
+def _converted(found: np.ndarray, value_type: type, rounding: bool) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        values = found.astype(value_type, copy=False)
+        if not (rounding or values is found or np.array_equal(values.astype(found.dtype), found, equal_nan=True)):
+            raise ValueError(f"some {found.dtype} values do not fit {values.dtype}; allow rounding to load them")
+    return values
+
+
 def _tile_batch(tile: np.ndarray, first_row: int, first_column: int, sparse: bool) -> pa.RecordBatch:
     if sparse:
         rows, columns = np.divmod(np.flatnonzero(tile != 0), tile.shape[1])

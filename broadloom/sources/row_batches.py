@@ -29,7 +29,9 @@ def write_row_batches(
     and the sort order leads to its row group.
     """
     rows = row_batches(matrix, batch_size).sparse_vectors("row_index", "subset", "dataset_row_index")
-    shelves = full_size_tasks(matrix.rows)
+    out, table = out.given(batch_size=batch_size, folder_per_batch=folder_per_batch), out.table(name)
+    resumed = out.mode == "resume" and table.finished and table.source == out.source
+    shelves = (resumed and table.properties["shelves"]) or full_size_tasks(matrix.rows)
     shelf = "subset" if folder_per_batch else f"pmod(hash(subset), {shelves})"
     dealt = rows.repartition(shelves, "subset").selectExpr("*", f"{shelf} AS shelf")
     layout = {"width": matrix.width, "batch_size": batch_size, "shelves": None if folder_per_batch else shelves}
@@ -44,22 +46,29 @@ def read_row_batch(table: Table, subset: int) -> DataFrame:
     return table.read().where(f"shelf = {shelf} AND subset = {subset}").drop("shelf")
 
 
-def read_batch_folders(spark: SparkSession, root: str, inside: str = "", mllib_vectors: bool = False) -> Matrix:
-    """Merge the Parquet files under ``<root>/subset_<n>/<inside>`` into one matrix.
+def folder_rows(spark: SparkSession, root: str, inside: str = "", mllib_vectors: bool = False) -> DataFrame:
+    """The rows of the Parquet files under ``<root>/subset_<n>/<inside>``, with their ``subset`` and ``row_index``.
 
     Files hold ``dataset_row_index``, counted from position n - 1, and either ``size``, ``indices`` and ``values``
-    or, with ``mllib_vectors``, a vector ``features``. Rows of unequal width, malformed rows and positions that
-    two batches claim are errors.
+    or, with ``mllib_vectors``, a vector ``features``.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    folders = f"{escaped(root.rstrip('/'))}/subset_[0-9]*/{escaped(inside)}"
-    position = r"bigint(regexp_extract(_metadata.file_path, r'.*/subset_(\d+)/')) - 1 + dataset_row_index AS row_index"
-    stored = reader.schema(VECTOR_BATCH_SCHEMA if mllib_vectors else BATCH_SCHEMA).parquet(folders)
+    schema = VECTOR_BATCH_SCHEMA if mllib_vectors else BATCH_SCHEMA
+    reader = spark.read.option("recursiveFileLookup", "true").schema(schema)
+    stored = reader.parquet(f"{escaped(root.rstrip('/'))}/subset_[0-9]*/{escaped(inside)}")
+    rows = stored.selectExpr("*", r"bigint(regexp_extract(_metadata.file_path, r'.*/subset_(\d+)/')) AS subset")
     if mllib_vectors:
-        rows = stored.selectExpr(position, "features").withColumns(vectors.mllib_parts("features")).drop("features")
-    else:
-        rows = stored.selectExpr(position, "size", "indices", "values AS vals")
+        rows = rows.withColumns(vectors.mllib_parts("features")).drop("features").withColumnRenamed("vals", "values")
+    return rows.selectExpr("subset - 1 + dataset_row_index AS row_index", "*")
 
+
+def read_batches(spark: SparkSession, root: str, inside: str = "", mllib_vectors: bool = False) -> Matrix:
+    """Merge batches into one matrix: the table ``rows`` of ``write_row_batches`` in ``root``, or else ``folder_rows``.
+
+    Rows of unequal width, malformed rows and positions that two batches claim are errors.
+    """
+    table = Table(spark, f"{root.rstrip('/')}/rows")
+    rows = table.read() if table.finished else folder_rows(spark, root, inside, mllib_vectors)
+    rows = rows.selectExpr("subset - 1 + dataset_row_index AS row_index", "size", "indices", "values AS vals")
     claims = rows.groupBy("row_index").agg(*map(F.expr, ["count(1) AS n", "min(size) AS low", "max(size) AS high"]))
     contested, narrowest, widest = claims.selectExpr("min(if(n > 1, row_index, NULL))", "min(low)", "max(high)").first()
     if contested is not None:

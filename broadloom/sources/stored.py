@@ -6,7 +6,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadloom.cluster import in_few_tasks
+from broadloom.cluster import in_few_tasks, session_setting
 from broadloom.functions import vectors
 from broadloom.matrix import Blocking, Features, Matrix
 from broadloom.operators.axes import Axes
@@ -123,8 +123,10 @@ def merge_models(table: Table, models: LinearModels) -> LinearModels:
 
 
 def store_runs(out: Output, name: str, runs: DataFrame) -> DataFrame:
-    """Store runs of packed predictions, which no codec would shrink."""
-    return out.store(name, runs, options={**LARGE_CELLS, "compression": "none"})
+    """Store runs of predictions, which no codec would shrink, in a folder per block and without sorting them."""
+    with session_setting(out.spark, "spark.sql.maxConcurrentOutputFileWriters", "32"):
+        options = {"parquet.block.size": 4 << 20, "compression": "none"}
+        return out.store(name, runs, partition_by=["gene_block"], options=options)
 
 
 def store_network(out: Output, network: Network) -> Network:

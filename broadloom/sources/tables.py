@@ -1,19 +1,21 @@
 """Parquet outputs that are either finished or absent.
 
-Every write goes to a new numbered folder inside the table's folder and counts only once its small manifest
-exists. A job that stops half-way therefore leaves the previous content in force, and replacing a table never
-deletes what an earlier run wrote. Each version is an ordinary Parquet folder that any tool can read.
+Every write goes to a new folder ``version=...`` inside the table's folder and counts only once its small manifest
+exists. A job that stops half-way therefore leaves the previous content in force, and replacing a table never deletes
+what an earlier run wrote. A batch job hides the versions that it replaces, so plain Spark reads its table by its path.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from broadloom.cluster import scratch_folder
@@ -21,21 +23,29 @@ from broadloom.files import FileSystem, escaped
 
 MANIFEST = "_MANIFEST.json"
 MODES = ("error", "overwrite", "resume")
+SHOWN, HIDDEN = "version=", "_replaced-"
+# So many additions of one tier are folded into one of the next, which keeps a table's folders logarithmic in number.
+FOLD_ADDITIONS = 8
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:
     """No dictionaries for lists of floats: they hardly repeat, and trying can cost more than the rest of the write."""
-    lists = (field for field in rows.schema if isinstance(field.dataType, ArrayType))
-    names = (field.name for field in lists if isinstance(field.dataType.elementType, FloatType | DoubleType))
+    lists = (column for column in rows.schema if isinstance(column.dataType, ArrayType))
+    names = (column.name for column in lists if isinstance(column.dataType.elementType, FloatType | DoubleType))
     return {f"parquet.enable.dictionary#{name}.list.element": "false" for name in names}
 
 
-class Version(NamedTuple):
-    """A finished write: the ``whole`` table, or rows that add to the versions before it."""
+def buckets_in(rows: DataFrame) -> set[int]:
+    """The values of the column ``bucket``."""
+    return {row.bucket for row in rows.select("bucket").distinct().collect()}
 
-    number: int
-    whole: bool
-    folder: str
+
+class Piece(NamedTuple):
+    """A folder with some of a table's rows: a whole version, or one bucket of it."""
+
+    version: str
+    bucket: int | None
+    tier: int
 
 
 class Table:
@@ -45,55 +55,66 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
-        self._written_here: list[Version] = []
+        self._written_here: set[str] = set()
 
-    def _versions(self) -> list[Version]:
-        found = {}
-        for manifest in self._files.glob(f"{escaped(self.path)}/*/{MANIFEST}"):
-            folder = manifest.removesuffix(f"/{MANIFEST}")
-            number, kind, _ = folder.rsplit("/", 1)[1].split("-")
-            found[int(number)] = Version(int(number), kind == "whole", folder)
-        return sorted(found.values())
+    def _versions(self) -> dict[int, str]:
+        names = (found.split("/")[-2] for found in self._files.glob(f"{escaped(self.path)}/*/{MANIFEST}"))
+        return {int(re.search(r"\d+", name)[0]): name for name in names}
 
-    def current(self) -> list[Version]:
-        """The versions that make up the content: the latest whole one and any additions since."""
-        versions = self._versions()
-        return versions[max((place for place, version in enumerate(versions) if version.whole), default=0) :]
-
-    def superseded(self) -> list[str]:
-        """Folders of replaced versions, which the table's owner may remove once no reader uses them."""
-        return [version.folder for version in self._versions()[: -len(self.current())]]
+    @property
+    def version(self) -> str | None:
+        """The name of the latest finished write."""
+        return max(self._versions().items(), default=(0, None))[1]
 
     @property
     def finished(self) -> bool:
-        return bool(self._versions())
+        return self.version is not None
+
+    def _manifest(self) -> dict:
+        if (version := self.version) is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        manifest = json.loads(self._files.read_text(f"{self.path}/{version}/{MANIFEST}"))
+        return manifest | {"pieces": [Piece(*piece) for piece in manifest.get("pieces", [(version, None, 0)])]}
 
     @property
     def properties(self) -> dict:
         """The facts that were stored with the latest write, such as a matrix's width."""
-        return self._manifest(self.current())["properties"]
+        return self._manifest()["properties"]
 
     @property
-    def source(self) -> str | None:
-        """What the latest write said it was computed from: parameters, or a version of another table."""
-        return self._manifest(self.current())["source"]
+    def source(self) -> dict | None:
+        """What the latest write said it was computed from: inputs, parameters and versions of other tables."""
+        return self._manifest()["source"]
 
-    def _manifest(self, versions: list[Version]) -> dict:
-        if not versions:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return json.loads(self._files.read_text(f"{versions[-1].folder}/{MANIFEST}"))
-
-    def read(self, declared: str | None = None) -> DataFrame:
-        """The current content, with the ``declared`` schema or else the one it was written with."""
-        versions = self.current()
-        written = self._manifest(versions)["schema"]
-        schema = StructType.fromDDL(declared) if declared else StructType.fromJson(written)
-        folders = [escaped(version.folder) for version in versions]
+    def _folder(self, piece: Piece) -> str:
+        return f"{self.path}/{piece.version}" + ("" if piece.bucket is None else f"/shelf={piece.bucket}")
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the content."""
+        return list(map(self._folder, self._manifest()["pieces"])) if self.finished else []
+
+    def superseded(self) -> list[str]:
+        """Folders of replaced versions, which the table's owner may remove once no reader uses them."""
+        in_use = {self.version, *(piece.version for piece in self._manifest()["pieces"])}
+        return [f"{self.path}/{name}" for name in self._versions().values() if name not in in_use]
+
+    def _read(self, pieces: list[Piece], schema: StructType) -> DataFrame:
+        if not pieces:
+            return self.spark.range(0).select(
+                *(F.lit(None).cast(c.dataType).alias(c.name) for c in schema.toNullable())
+            )
+        folders = (escaped(self._folder(piece)) for piece in pieces)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def read_or_empty(self, declared: str) -> DataFrame:
-        """The current content, or no rows if nothing has been written yet."""
-        return self.read(declared) if self.finished else self.spark.createDataFrame([], declared).limit(0)
+    def read(self, declared: str | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The content, or some ``buckets`` of it, with the ``declared`` schema or else the one it was written with."""
+        manifest = self._manifest()
+        schema = StructType.fromDDL(declared) if declared else StructType.fromJson(manifest["schema"])
+        return self._read([piece for piece in manifest["pieces"] if buckets is None or piece.bucket in buckets], schema)
+
+    def read_or_empty(self, declared: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """As ``read``, but no rows if nothing has been written yet."""
+        return self.read(declared, buckets) if self.finished else self._read([], StructType.fromDDL(declared))
 
     def check_properties(self, properties: dict) -> None:
         """Fail if the table was written with other properties, so that work is not continued on other terms."""
@@ -102,12 +123,7 @@ class Table:
 
     def includes(self, number: int) -> bool:
         """Whether the write with this number, such as a stream's batch id, has already taken effect."""
-        return number < self._next_number()
-
-    def _next_number(self) -> int:
-        """The one writer knows its own last write, so a long-running stream need not list the table every time."""
-        versions = self._written_here or self._versions()
-        return versions[-1].number + 1 if versions else 0
+        return number <= max(self._versions(), default=-1)
 
     def write(
         self,
@@ -115,46 +131,74 @@ class Table:
         *,
         number: int | None = None,
         append: bool = False,
+        buckets: Collection[int] | None = None,
         partition_by: Sequence[str] = (),
         properties: dict | None = None,
-        source: str | None = None,
+        source: dict | None = None,
         options: dict | None = None,
     ) -> None:
-        """Replace the content with ``rows``, or ``append`` them. Repeating a numbered write does nothing."""
-        if append and partition_by:
+        """Replace the content with ``rows``, or ``append`` them. Repeating a numbered write does nothing.
+
+        With ``buckets``, which must include every value of the rows' column ``bucket``, only those are touched.
+        """
+        if partition_by and (append or buckets is not None):
             raise ValueError("only whole tables can be partitioned")
-        following = self._next_number()
-        number = following if number is None else number
-        if number < following:
+        if number is not None and self.includes(number):
             return
-        folder = f"{self.path}/{number:06d}-{'added' if append else 'whole'}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.options(**parquet_options(rows), **(options or {}))
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
-        manifest = {"schema": rows.schema.jsonValue(), "properties": properties or {}, "source": source}
-        self._files.publish_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
-        self._written_here.append(Version(number, not append, folder))
-        self._discard_own_leftovers()
-
-    def _discard_own_leftovers(self) -> None:
-        """Keep a long-running writer from piling up versions; the last replaced one stays for its readers."""
-        wholes = [place for place, version in enumerate(self._written_here) if version.whole]
-        if len(wholes) > 1:
-            for version in self._written_here[: wholes[-2]]:
-                self._files.discard(version.folder)
-            del self._written_here[: wholes[-2]]
+        following = max(self._versions(), default=-1) + 1 if number is None else number
+        version = f"{SHOWN}{following:06d}-{uuid.uuid4().hex[:8]}"
+        before = self._manifest()["pieces"] if self.finished else []
+        written, replaced = [], []
+        for bucket in [None] if buckets is None else sorted(buckets):
+            own, tier = [piece for piece in before if buckets is None or piece.bucket == bucket], 0
+            while append and sum(piece.tier == tier for piece in own) >= FOLD_ADDITIONS - 1:
+                tier += 1
+            replaced += [piece for piece in own if piece.tier < tier or not append]
+            written.append(Piece(version, bucket, tier))
+
+        stored = rows.unionByName(self._read(replaced, rows.schema)) if append and replaced else rows
+        if buckets is not None:
+            stored, partition_by = stored.hint("rebalance", "bucket").withColumn("shelf", F.col("bucket")), ["shelf"]
+        writer = stored.write.options(**parquet_options(rows), **(options or {}))
+        writer.parquet(f"{self.path}/{version}", partitionBy=list(partition_by) or None)
+        pieces = [piece for piece in before if piece not in replaced]
+        pieces += [piece for piece in written if self._files.exists(self._folder(piece))]
+        manifest = {
+            "schema": rows.schema.jsonValue(), "properties": properties or {}, "source": source, "pieces": pieces
+        }
+        self._files.publish_text(f"{self.path}/{version}/{MANIFEST}", json.dumps(manifest))
+
+        self._discard_own_except({piece.version for piece in before + pieces})
+        self._written_here.add(version)
+        if number is None:
+            self._hide_all_except({version, *(piece.version for piece in pieces)})
+
+    def _discard_own_except(self, needed: set[str]) -> None:
+        """Keep a long-running writer from piling up versions. What it replaced last stays for its readers."""
+        for version in self._written_here - needed:
+            for name in (version, version.replace(SHOWN, HIDDEN)):
+                self._files.discard(f"{self.path}/{name}")
+        self._written_here &= needed
+
+    def _hide_all_except(self, needed: set[str]) -> None:
+        shown = {found.rsplit("/", 1)[1] for found in self._files.glob(f"{escaped(self.path)}/{SHOWN}*")}
+        for version in shown - needed:
+            self._files.move(f"{self.path}/{version}", f"{self.path}/{version.replace(SHOWN, HIDDEN)}")
 
 
 @dataclass(frozen=True)
 class Output:
     """A job's output folder, and what to do about tables in it that are already finished.
 
-    Mode ``error`` refuses to touch them, ``overwrite`` replaces them and ``resume`` keeps and reuses them.
+    Mode ``error`` refuses to touch them and ``overwrite`` replaces them. Mode ``resume`` reuses those that were
+    computed from the same ``source``, and replaces the others.
     """
 
     spark: SparkSession
     folder: str
     mode: str = "error"
-    source: str | None = None
+    source: dict = field(default_factory=dict)
+    is_scratch: bool = False
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -163,7 +207,7 @@ class Output:
     @classmethod
     def of(cls, spark: SparkSession, out_dir: str | None, name: str = "", mode: str = "error") -> Output:
         """The folder ``name`` in ``out_dir``, or in a new scratch folder if the caller wants only the result."""
-        return cls(spark, (out_dir or scratch_folder(spark)).rstrip("/"), mode).child(name)
+        return cls(spark, (out_dir or scratch_folder(spark)).rstrip("/"), mode, is_scratch=not out_dir).child(name)
 
     def child(self, name: str) -> Output:
         """A job's own folder. In mode ``error``, finished output there is refused before any work is done."""
@@ -174,12 +218,12 @@ class Output:
         return replace(self, folder=folder)
 
     def given(self, **parameters) -> Output:
-        """This folder for tables that depend on ``parameters``: they are resumed only while those are unchanged."""
-        return replace(self, source=json.dumps(parameters, sort_keys=True))
+        """This folder for tables that also depend on ``parameters``."""
+        return replace(self, source=self.source | json.loads(json.dumps(parameters, default=_plain)))
 
-    def after(self, name: str) -> Output:
-        """This folder for tables computed from the table ``name``: they are resumed only while that is unchanged."""
-        return replace(self, source=self.table(name).current()[-1].folder.rsplit("/", 1)[1])
+    def after(self, *names: str) -> Output:
+        """This folder for tables that are also computed from these tables in it, as they are now."""
+        return self.given(**{f"table {name}": self.table(name).version for name in names})
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
@@ -191,7 +235,7 @@ class Output:
             return False
         if self.mode == "error":
             raise FileExistsError(f"{table.path} is finished; use mode 'overwrite' or 'resume'")
-        if table.source != self.source:
+        if (table.source or {}) != self.source:
             return False
         table.check_properties(properties or {})
         return True
@@ -205,3 +249,8 @@ class Output:
         """Write the table and return it as read back, which also cuts the lineage."""
         self.write(name, rows, properties, **layout)
         return self.table(name).read()
+
+
+def _plain(value):
+    """NumPy values and ranges in a form that JSON has."""
+    return value.tolist() if hasattr(value, "tolist") else list(value)

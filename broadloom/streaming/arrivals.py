@@ -18,12 +18,14 @@ from broadloom.operators.prediction import predict
 from broadloom.operators.statistics import feature_profile
 from broadloom.operators.upsert import newest_per_cell
 from broadloom.plans.study import LISTED_GENES, PEAK_BLOCK, Study
-from broadloom.sources.tables import Output, Table
+from broadloom.sources.tables import Output, Table, buckets_in
 from broadloom.streaming.feeds import Pace, appended, appending, projected_early, updating, without_resends
 
 FEED = "cell_arrivals"
 PREDICTIONS_SCHEMA = "arrival_id bigint, target_index int, cell_id string, prediction double"
-CELL_FEATURES_SCHEMA = "arrival_id bigint, cell_id string, measured_at timestamp_ntz, features array<double>"
+CELL_FEATURES_SCHEMA = (
+    "bucket bigint, arrival_id bigint, cell_id string, measured_at timestamp_ntz, features array<double>"
+)
 DAILY_SCHEMA = "day date, feature_index int, n_rows bigint, total double"
 
 
@@ -90,40 +92,35 @@ def predict_arrivals(
     return table.read_or_empty(PREDICTIONS_SCHEMA)
 
 
-def current_features(table: Table) -> DataFrame:
-    """Each cell's newest row in the table that ``upsert_features`` keeps."""
-    return newest_per_cell(table.read_or_empty(CELL_FEATURES_SCHEMA))
-
-
 def upsert_features(
     spark: SparkSession,
     data_dir: str,
     feed_dir: str,
     out_dir: str,
     *,
-    compact_every: int = 16,
+    buckets: int = 64,
     block_width: int = PEAK_BLOCK,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a feature table current with each cell's newest clean measurement.
 
-    A batch adds only its own newest rows, and every ``compact_every`` batches the table is rewritten without the
-    rows that those replaced; ``current_features`` reads it. A resend changes nothing, so no ids are remembered.
+    The stored table has one row per cell after every batch. It is divided into ``buckets`` by a hash of the label, and
+    a batch rewrites only those that it touches. A resend changes nothing, so no ids are remembered.
     """
     out = Output.of(spark, out_dir, "current_features", "resume")
     study, table = Study(spark, data_dir, block_width, out), out.table("features")
+    table.check_properties({"buckets": buckets})
     axes = study.axes
     cells = pace.read_matrix(study, feed_dir, FEED).clean().keeping("arrival_id", "cell_id", "measured_at")
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
-        changes = project(cells.with_rows(rows), axes).rows
-        if len(table.current()) < compact_every:
-            table.write(newest_per_cell(changes), number=batch_id, append=True)
-        else:
-            table.write(newest_per_cell(changes.unionByName(table.read())), number=batch_id)
+        bucketed = rows.where("cell_id IS NOT NULL").withColumn("bucket", F.expr(f"pmod(xxhash64(cell_id), {buckets})"))
+        changes, touched = project(cells.with_rows(bucketed), axes).rows, buckets_in(bucketed)
+        newest = newest_per_cell(changes.unionByName(table.read_or_empty(CELL_FEATURES_SCHEMA, touched)))
+        table.write(newest, number=batch_id, buckets=touched, properties={"buckets": buckets})
 
     pace.run(out, features=updating(table, cells.rows, upsert))
-    current = Features(current_features(table), axes.size).long()
+    current = Features(table.read_or_empty(CELL_FEATURES_SCHEMA), axes.size).long()
     return current.select("cell_id", "feature_index", "arrival_id", "value")
 
 

@@ -1,7 +1,7 @@
 """Reading feeds and running queries on them."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from broadloom.cluster import parallelism
+from broadloom.cluster import parallelism, session_setting
 from broadloom.matrix import Features, Matrix, RawMatrix
 from broadloom.operators.axes import Axes, project
 from broadloom.sources.catalog import AXIS_OF, SCHEMAS, Catalog
@@ -66,17 +66,10 @@ def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session can have its own back right after."""
     settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
     settings["spark.sql.shuffle.partitions"] = str(partitions)
-    own = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            changes.enter_context(session_setting(spark, key, value))
         yield
-    finally:
-        for key, value in own.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def thinned(rows: DataFrame, key: str) -> DataFrame:

@@ -20,9 +20,13 @@ from broadloom.operators.statistics import feature_profile
 from broadloom.operators.whole_matrix import updated_axes
 from broadloom.plans.study import GENE_AXES, GENE_BLOCK, LISTED_GENES, PEAK_BLOCK, Study
 from broadloom.sources.stored import LARGE_CELLS, axes_properties, load_axes, model_properties
-from broadloom.sources.tables import Output, Table
+from broadloom.sources.tables import Output, buckets_in
 from broadloom.streaming.feeds import Pace, updating
 
+# Waiting rows are stored by ranges of positions, since feeds mostly advance in order. Far ranges share a bucket.
+WAITING_BUCKET = "pmod(shiftright(row_index, 14), 4096)"
+WAITING_SCHEMA = "row_index bigint, features array<double>, expression array<double>"
+
 
 def _clean_feed(study: Study, feed_dir: str, name: str, pace: Pace) -> Matrix:
     return pace.read_matrix(study, feed_dir, name).clean().keeping("row_index")
@@ -93,11 +97,9 @@ def track_global_axes(
     return numbered.selectExpr("component", "axis.n_rows", "axis.variance", "kept AS kept_variance")
 
 
-def _met(features: Features, expression: DataFrame, waiting: Table) -> DataFrame:
+def _met(features: Features, expression: DataFrame, waiting: DataFrame) -> DataFrame:
     """One row per position among the new and the waiting rows, with whichever of its two halves have come."""
-    halves = features.rows.unionByName(expression, allowMissingColumns=True)
-    if waiting.finished:
-        halves = halves.unionByName(waiting.read())
+    halves = features.rows.unionByName(expression, allowMissingColumns=True).unionByName(waiting)
     either = (F.expr(f"any_value({half}, true) AS {half}") for half in ("features", "expression"))
     return halves.groupBy("row_index").agg(*either)
 
@@ -115,7 +117,8 @@ def track_gene_models(
     """Refit the listed genes as inputs and targets arrive in separate feeds, matching them by position.
 
     A row waits, reduced to its features or listed values, for as long as its partner takes. Once matched it is
-    added to the running sums and forgotten, so the state holds only unmatched rows.
+    added to the running sums and forgotten, so the state holds only unmatched rows. A batch reads and rewrites
+    just those in the ranges of positions that it touches.
     """
     out = Output.of(spark, out_dir, "tracked_models", "resume")
     study = Study(spark, data_dir, block_width, out)
@@ -129,14 +132,16 @@ def track_gene_models(
         features = project(inputs.with_rows(rows.where("expression IS NULL").drop("expression")), axes)
         new_targets = rows.where("expression IS NOT NULL").select("row_index", "expression")
         complete = "features IS NOT NULL AND expression IS NOT NULL"
-        with cached(_met(features, new_targets, waiting)) as met:
+        touched = buckets_in(rows.withColumn("bucket", F.expr(WAITING_BUCKET)))
+        with cached(_met(features, new_targets, waiting.read_or_empty(WAITING_SCHEMA, touched))) as met:
             lists = {"indices": vectors.integer_array(listed), "vals": F.col("expression")}
             moments = Moments.of(Pairs(features.with_rows(met.where(complete).withColumns(lists)), listed))
             if sums.finished:
                 moments = moments.with_table(moments.table.unionByName(sums.read())).merged()
             # The sums go first: until the waiting rows are replaced too, a replay sees the same pairs.
             sums.write(moments.table, number=batch_id, properties=tracked)
-            waiting.write(met.where(f"NOT ({complete})"), number=batch_id)
+            unmatched = met.where(f"NOT ({complete})").withColumn("bucket", F.expr(WAITING_BUCKET))
+            waiting.write(unmatched, number=batch_id, buckets=touched)
         moments = moments.with_table(sums.read())
         if current.finished or not moments.table.isEmpty():
             models = regression.fit_linear(moments)

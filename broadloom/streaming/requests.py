@@ -1,51 +1,51 @@
-"""Answering a stream of prediction requests from a stream of fresh measurements."""
+"""Answering a stream of prediction requests from a stream of fresh measurements.
+
+Rows count however late they come, so both sides are kept: each row once, in a table that is bucketed by side and day.
+A batch reads only the days that its own rows can match.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from broadloom.cluster import cached
+from broadloom.matrix import Features
+from broadloom.operators.axes import project
 from broadloom.operators.keyed import join_lookup
 from broadloom.operators.labels import first_positions
 from broadloom.operators.prediction import predict_chosen
 from broadloom.plans.study import PEAK_BLOCK, Study
-from broadloom.sources.tables import Output
-from broadloom.streaming.feeds import Pace, projected_early, thinned, updating
+from broadloom.sources.tables import Output, Table, buckets_in
+from broadloom.streaming.feeds import Pace, updating
 
 ANSWERS_SCHEMA = "request_id bigint, arrival_id bigint, target_index int, prediction double"
+# A request has a gene and an arrival has features. The bucket is twice the period, plus 1 for an arrival.
+SEEN_SCHEMA = "bucket bigint, id bigint, cell_id string, at timestamp_ntz, gene_id string, features array<double>"
+IS_ARRIVAL = "bucket % 2 != 0"
 
 
-def _once(rows: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
-    """The rows that can match at all, without resends, with their zoneless ``time`` read as UTC."""
-    usable = thinned(rows.where(f"cell_id IS NOT NULL AND {time} IS NOT NULL"), key)
-    timed = usable.withColumn(time, F.expr(f"timestamp(concat(string({time}), 'Z'))"))
-    timed = timed.selectExpr("*", f"unix_micros({time}) AS {time}_micros")
-    return timed.withWatermark(time, lateness).dropDuplicates([key, time]) if lateness else timed.dropDuplicates([key])
+def _events(rows: DataFrame, key: str, time: str, side: int, hours: int, *payload: str) -> DataFrame:
+    """The rows of one feed that can match at all. A period is a day, or as long as the window if that is longer."""
+    period = f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL {max(hours, 24)} HOURS"
+    usable = rows.where(f"cell_id IS NOT NULL AND {time} IS NOT NULL")
+    return usable.selectExpr(f"2 * ({period}) + {side} AS bucket", f"{key} AS id", "cell_id", f"{time} AS at", *payload)
 
 
-def matches(requests: DataFrame, arrivals: DataFrame, hours: int, salts: int, lateness: str | None = None) -> DataFrame:
-    """Each request with each arrival of its cell that was measured in the ``hours`` up to it, both ends included.
+def _matches(requests: DataFrame, arrivals: DataFrame, hours: int) -> DataFrame:
+    """Each request with each arrival of its cell from the ``hours`` up to it, both ends included.
 
-    The join key is the cell, a period of that many hours and a salt, so a cell that is measured often meets only
-    the requests of two periods, and one that is asked for often is spread over ``salts`` tasks.
-    """
-    micros = hours * 3600 * 10**6
-    asked = _once(requests, "request_id", "requested_at", lateness).selectExpr(
-        "*", f"requested_at_micros DIV {micros} AS period", f"pmod(hash(request_id), {salts}) AS salt"
-    )
-    period = f"measured_at_micros DIV {micros}"
-    measured = (
-        _once(arrivals, "arrival_id", "measured_at", lateness)
-        .selectExpr("* EXCEPT (cell_id)", "cell_id AS cell", f"explode(array({period}, {period} + 1)) AS served_period")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS served_salt")
-    )
-    # Interval arithmetic follows the session's summer time, so microseconds decide a match. The last line, an hour
-    # too generous, only tells Spark when a watermark has made state useless.
-    condition = f"""
-        cell_id = cell AND period = served_period AND salt = served_salt
-        AND requested_at_micros - measured_at_micros <= {micros}
-        AND measured_at <= requested_at AND measured_at >= requested_at - INTERVAL {hours + 1} HOURS
+    The key is the cell and the request's period. Cells that are asked for often are measured and salted.
     """
-    return asked.join(measured, F.expr(condition)).select(*dict.fromkeys(requests.columns + arrivals.columns))
+    served = "explode(array(bucket - 1, bucket + 1)) AS bucket"
+    offers = arrivals.selectExpr("id AS arrival_id", "cell_id", "at AS measured_at", "features", served)
+    met = join_lookup(requests.drop("features"), offers, ["cell_id", "bucket"], "id", "inner")
+    in_time = met.where(f"at - measured_at BETWEEN INTERVAL 0 HOURS AND INTERVAL {hours} HOURS")
+    return in_time.selectExpr("id AS request_id", "arrival_id", "gene_id", "features")
+
+
+def _new_matches(fresh: DataFrame, touched: set[int], seen: Table, hours: int) -> DataFrame:
+    """The matches in which at least one side is fresh. A bucket's partners are its two neighbours."""
+    earlier = seen.read_or_empty(SEEN_SCHEMA, {bucket + step for bucket in touched for step in (-1, 1)})
+    asked_now = _matches(fresh.where(f"NOT {IS_ARRIVAL}"), fresh.unionByName(earlier).where(IS_ARRIVAL), hours)
+    return asked_now.union(_matches(earlier.where(f"NOT {IS_ARRIVAL}"), fresh.where(IS_ARRIVAL), hours))
 
 
 def answer_requests(
@@ -55,31 +55,35 @@ def answer_requests(
     out_dir: str,
     *,
     hours: int = 24,
-    lateness: str | None = None,
-    salts: int = 8,
     block_width: int = PEAK_BLOCK,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append a prediction for every request and every clean measurement of its cell from the ``hours`` before it.
 
-    Either may come first. By default rows count however late they are, which means that the state keeps them all;
-    with a ``lateness`` such as ``"7 days"``, older state is released and later rows may be ignored.
+    Either may come first, by any margin, and resends count once.
     """
     out = Output.of(spark, out_dir, "request_answers", "resume")
-    study, table = Study(spark, data_dir, block_width, out), out.table("answers")
-    join_key = {"hours": hours, "salts": salts}
-    table.check_properties(join_key)
+    study, answers, seen = Study(spark, data_dir, block_width, out), out.table("answers"), out.table("seen")
+    seen.check_properties({"hours": hours})
     models, axes = study.models(), study.axes
     genes = first_positions(study.labels("genes", "target_index"), "gene_id", "target_index")
-    arrivals = pace.read_matrix(study, feed_dir, "cell_arrivals").clean()
-    measurements, features_of = projected_early(arrivals.keeping("arrival_id", "cell_id", "measured_at"), axes)
+    cells = pace.read_matrix(study, feed_dir, "cell_arrivals").clean()
+    arrivals = _events(cells.rows, "arrival_id", "measured_at", 1, hours, "indices", "vals")
     requests = pace.read(spark, feed_dir, "prediction_requests").where("gene_id IS NOT NULL")
+    requests = _events(requests, "request_id", "requested_at", 0, hours, "gene_id")
 
     def answer(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            known = join_lookup(rows, genes, "gene_id", "request_id", "inner", study.axis_bytes("genes"))
-            asked = features_of(known.drop("cell_id", "gene_id", "requested_at", "measured_at"))
-            table.write(predict_chosen(asked, models, "request_id"), number=batch_id, append=True, properties=join_key)
+        measured = project(cells.with_rows(rows.where(IS_ARRIVAL)), axes).rows
+        events = rows.where(f"NOT {IS_ARRIVAL}").drop("indices", "vals").unionByName(measured, allowMissingColumns=True)
+        touched = buckets_in(rows)
+        known = seen.read_or_empty(SEEN_SCHEMA, touched)
+        with cached(events.dropDuplicates(["bucket", "id"]).join(known, ["bucket", "id"], "left_anti")) as fresh:
+            found = _new_matches(fresh, touched, seen, hours)
+            found = join_lookup(found, genes, "gene_id", "request_id", "inner", study.axis_bytes("genes"))
+            predictions = predict_chosen(Features(found.drop("gene_id"), axes.size), models, "request_id")
+            # The answers go first: until the fresh rows are stored too, a replay finds the same matches.
+            answers.write(predictions, number=batch_id, append=True)
+            seen.write(fresh, number=batch_id, append=True, buckets=touched, properties={"hours": hours})
 
-    pace.run(out, answers=updating(table, matches(requests, measurements, hours, salts, lateness), answer))
-    return table.read_or_empty(ANSWERS_SCHEMA)
+    pace.run(out, answers=updating(seen, requests.unionByName(arrivals, allowMissingColumns=True), answer))
+    return answers.read_or_empty(ANSWERS_SCHEMA)

@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from broadloom.cluster import session_setting
 from broadloom.session import build_session
 from tests import small_study
 from tests.brute_force import BruteForce
@@ -20,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def shared_data() -> Path:
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,14 +41,4 @@ def truth(data_dir) -> BruteForce:
 @pytest.fixture
 def setting(spark):
     """Change one session setting for the length of a block."""
-
-    @contextmanager
-    def changed(key, value):
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.unset(key) if before is None else spark.conf.set(key, before)
-
-    return changed
+    return lambda key, value: session_setting(spark, key, str(value))

@@ -6,11 +6,11 @@ import sys
 import numpy as np
 import pytest
 
-from broadloom.plans import ingest, reduce
+from broadloom.plans import ingest, predict, reduce
 from broadloom.sources import dense_files
 from broadloom.sources.dense_files import DenseArray
-from tests.brute_force import BlockModel
-from tests.support import column, dense_of, sparse_normal
+from tests.brute_force import BlockModel, least_squares, long_form, predicted
+from tests.support import assert_same, column, dense_of, sparse_normal
 
 DENSE = sparse_normal(1, 23, 10, 0.5).astype(np.float32)
 ROW_LABELS = [f"célula {at}" for at in range(23)]
@@ -97,3 +97,39 @@ def test_hdf5_without_its_package_says_what_is_missing(folder, monkeypatch):
         f"file:{folder}/rows.npy", "x"
     ):
         pass
+
+
+def test_ranges_are_loaded_and_cannot_invalidate_another_matrix(spark, folder, tmp_path):
+    files, tables = [f"{folder}/{name}.npy" for name in ("values-*", "rows", "columns")], f"{tmp_path}/tables"
+    part = ingest.ingest_npy(spark, *files, tables, rows=(2, 5), columns=(3, 999), sparse=False)
+    np.testing.assert_array_equal(column(part, "vals"), DENSE[2:5, 3:])
+    assert column(part, "cell_id").tolist() == ROW_LABELS[2:5]
+    assert column(spark.read.parquet(f"{tables}/peaks"), "coordinate", "col_index").tolist() == COLUMN_LABELS[3:]
+    with pytest.raises(ValueError, match="which train_inputs uses"):
+        ingest.ingest_npy(spark, *files, tables, name="test_inputs", mode="overwrite")
+
+
+def test_doubles_are_kept_or_refused(spark, tmp_path):
+    values = np.array([[1e-50, 16777217, np.nan]])
+    np.save(tmp_path / "values.npy", values)
+    array = DenseArray.open(spark, f"{tmp_path}/values.npy")
+    np.testing.assert_array_equal(column(array.matrix(doubles=True).rows, "vals"), values)
+    np.testing.assert_array_equal(column(array.matrix(rounding=True).rows, "vals"), [[16777216, np.nan]])
+    with pytest.raises(Exception, match="do not fit float32"):
+        array.matrix().rows.collect()
+
+
+def test_predictions_from_a_file_with_58_features(spark, tmp_path):
+    values, targets = np.random.default_rng(0).normal(1, 2, (400, 190)), [175, *range(178, 190)]
+    values[3, 0] = values[5, 175] = values[7, 176] = values[390, 9] = values[391, 180] = np.nan
+    np.save(tmp_path / "values.npy", values)
+    train, test = np.setdiff1d(range(320), [3, 5]), np.setdiff1d(range(320, 400), [390])
+    features = BlockModel(values[train, :173], 3, 1).scores(values[:, :173])
+    expected = predicted(features[test], least_squares(features[train], values[train][:, targets]))
+    found = predict.predict_from_dense_file(
+        spark, f"{tmp_path}/values.npy", input_columns=(0, 173), target_columns=targets, block_width=3
+    )
+    keys = ["row_index", "target_index"]
+    assert_same(found, long_form(keys[0], test, keys[1], targets, prediction=expected), keys)
+    with pytest.raises(ValueError, match="target columns from 0 to 189"):
+        predict.predict_from_dense_file(spark, f"{tmp_path}/values.npy", target_columns=[190])

@@ -3,52 +3,58 @@
 import numpy as np
 import pytest
 
-from broadloom.kernels.kdtree import PointIndex
+from broadloom.cluster import TASK_BYTES
 from broadloom.operators import neighbours
 from broadloom.operators.clustering import cluster
-from tests.brute_force import long_form
-from tests.support import assert_same, column, features_of, sparse_normal
+from tests.support import column, features_of, sparse_normal
 
 
-def true_nearest(queries, points, count):
-    distances = np.linalg.norm(queries[:, None] - points, axis=2)
-    nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
-    return nearest, np.take_along_axis(distances, nearest, axis=1)
+def populations(seed: int, rows: int, size: int) -> np.ndarray:
+    centres, draw = np.random.default_rng(0).normal(0, 4, (200, size)), np.random.default_rng(seed)
+    return 1e6 + draw.choice(centres, rows) + draw.normal(size=(rows, size))
 
 
-@pytest.mark.parametrize(
-    "points", [sparse_normal(1, 5000, 6, 0.7), sparse_normal(2, 3000, 3).round(), 1e6 + sparse_normal(3, 900, 2)]
-)
-def test_index_is_exact_even_with_ties(points):
-    queries = np.vstack([points[:50], points[50:100] + 0.5, np.full((1, points.shape[1]), -99.0)])
-    _, ids, distances = PointIndex(points, np.arange(len(points))).nearest(queries, np.full(len(queries), np.inf), 15)
-    nearest, expected = true_nearest(queries, points, 15)
-    np.testing.assert_array_equal(ids, nearest.ravel())
-    np.testing.assert_array_equal(distances, expected.ravel())
+def checked_recall(spark, queries, points, count) -> float:
+    found = neighbours.nearest_neighbours(features_of(spark, queries), features_of(spark, points), count)
+    found, count = found.toPandas().sort_values(["row_index", "distance", "neighbour"]), min(count, len(points))
+    distances = np.array([np.linalg.norm(points - query, axis=1) for query in queries])
+    assert found["rank"].tolist() == list(range(1, count + 1)) * len(queries)
+    assert not found.duplicated(["row_index", "neighbour"]).any()
+    np.testing.assert_allclose(found.distance, distances[found.row_index, found.neighbour], atol=1e-9)
+    return (found.distance <= np.sort(distances)[found.row_index, count - 1] + 1e-9).mean()
 
 
-def test_shorter_reach_keeps_its_guarantee():
-    points, queries = sparse_normal(6, 9000, 5, 1), sparse_normal(7, 200, 5, 1)
-    found = PointIndex(points, np.arange(9000), reach=0.5).nearest(queries, np.full(200, np.inf), 15)[2]
-    ratios = found / true_nearest(queries, points, 15)[1].ravel()
-    assert ratios.min() == 1 < ratios.max() <= 2
+@pytest.mark.parametrize("size, make", [(8, populations), (58, populations), (58, sparse_normal)])
+def test_recall_holds_beyond_the_trial_queries(spark, size, make):
+    assert checked_recall(spark, make(1, 1500, size), make(2, 3000, size), 15) >= 0.95
+
+
+def test_comparisons_grow_more_slowly_than_the_candidates(spark):
+    def comparisons(rows: int) -> float:
+        index = neighbours.InvertedFile.of(features_of(spark, populations(3, rows, 58)).rows, 58)
+        probes = index.probes_for(features_of(spark, populations(4, 200, 58)).rows, 5, 0.97)
+        return probes * np.average(index.sizes, weights=index.sizes)
+
+    assert comparisons(32_000) < 8 * comparisons(2000)
 
 
 @pytest.mark.parametrize("n_points", [900, 4])
-def test_search_across_regions_and_split_tasks(spark, monkeypatch, n_points):
-    for name, value in {"REGION_ROWS": 10, "TASK_CANDIDATES": 6, "TASK_QUERIES": 8}.items():
+def test_search_with_identical_rows_and_split_lists(spark, monkeypatch, n_points):
+    for name, value in {"TASK_CANDIDATES": 6, "TASK_QUERIES": 8}.items():
         monkeypatch.setattr(neighbours, name, value)
     points, queries = sparse_normal(4, n_points, 3, 0.9), sparse_normal(5, 90, 3, 0.9)
     points[::3] = queries[::3] = 0
-    nearest, distances = true_nearest(queries, points, 10)
-    expected = long_form(
-        "row_index", range(90), "rank", range(1, nearest.shape[1] + 1), neighbour=nearest, distance=distances
-    )
-    assert_same(
-        neighbours.nearest_neighbours(features_of(spark, queries), features_of(spark, points), 10),
-        expected,
-        ["row_index", "rank"],
-    )
+    assert checked_recall(spark, queries, points, 10) >= 0.97
+
+
+def test_clusters_do_not_depend_on_partitions_or_row_order(spark, setting):
+    features = features_of(spark, sparse_normal(6, 400, 4, 0.9))
+    groupings = []
+    for partitions, task_bytes in ((1, 1), (3, 1), (8, 1 << 30)):
+        rows = features.rows.repartition(partitions).sortWithinPartitions("features", ascending=partitions == 3)
+        with setting(TASK_BYTES, task_bytes):
+            groupings.append(column(cluster(features.with_rows(rows), 4, seed=7).members, "cluster").tolist())
+    assert groupings[0] == groupings[1] == groupings[2]
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

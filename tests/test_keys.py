@@ -69,3 +69,11 @@ def test_samples_are_uniform_and_depend_on_the_seed(spark):
 def test_sample_larger_than_its_axis(spark, size):
     with pytest.raises(ValueError, match="there are fewer"):
         sampling.sample_axis(spark, 10, size, 1)
+
+
+def test_a_smaller_draw_is_the_start_of_a_larger_one(spark):
+    draws = (
+        sampling.sample(spark.range(5000), "id", size, 1, "turn", in_draw_order=True) for size in (1024, 1025, 4000)
+    )
+    small, medium, large = ([row.id for row in draw.orderBy("turn").collect()] for draw in draws)
+    assert small == medium[:1024] and medium == large[:1025]

@@ -9,7 +9,7 @@ from broadloom.plans import evaluate, predict, train
 from broadloom.sources.stored import load_models, load_network
 from broadloom.sources.tables import Output, Table
 from tests.brute_force import LISTED, least_squares, long_form, predicted
-from tests.support import assert_same, column, features_of
+from tests.support import assert_same, column, features_of, plan_of
 
 CELL_GENE = ["row_index", "target_index"]
 GENE_TERM = ["target_index", "term"]
@@ -117,6 +117,12 @@ def test_all_predictions_are_stored(spark, data_dir, truth, tmp_path):
     assert_same(predict.predict_all_genes(spark, data_dir, str(tmp_path)), summaries(truth, expected), ["row_index"])
     stored = look_up(Table(spark, f"{tmp_path}/all_predictions/predictions").read(), LISTED)
     assert_same(stored, listed_predictions(truth, expected[:, LISTED]), CELL_GENE)
+    one_gene = spark.sql(
+        f"""SELECT row_index, predictions[17302 % 1024] AS prediction
+            FROM parquet.`{tmp_path}/all_predictions/predictions` WHERE gene_block = 17302 DIV 1024"""
+    )
+    assert "PartitionFilters: [isnotnull(gene_block" in plan_of(one_gene)
+    np.testing.assert_allclose(column(one_gene, "prediction"), expected[:, 17302], atol=1e-9)
     with pytest.raises(FileExistsError):
         predict.predict_all_genes(spark, data_dir, str(tmp_path))
 

@@ -7,7 +7,8 @@ import pytest
 from broadloom.plans import diagnose, reduce
 from broadloom.sources.stored import assemble_block_scores, load_axes, load_features
 from broadloom.sources.tables import Table
-from tests.brute_force import BlockModel, long_form, principal_pairs
+from tests.brute_force import BlockModel, long_form, oriented, principal_pairs
+from tests.small_study import write_table
 from tests.support import assert_same, column
 
 FEATURE_KEYS = ["row_index", "feature_index"]
@@ -32,13 +33,14 @@ def test_matrix_is_reduced_on_its_own_axes(spark, data_dir, truth, tmp_path, nam
     assert_same(job(spark, data_dir, str(tmp_path)), expected, FEATURE_KEYS)
     assert_same(assemble_block_scores(Table(spark, f"{tmp_path}/{name}/block_scores")).long(), expected, FEATURE_KEYS)
     assert Table(spark, f"{tmp_path}/{name}/rejects/{name}").read().count() == len(truth.rows(name)) - len(clean.keys)
+    assert spark.read.parquet(f"{tmp_path}/{name}/features").count() == len(clean.keys)
     with pytest.raises(FileExistsError):
         job(spark, data_dir, str(tmp_path))
 
 
 def test_stopped_reductions_are_finished_without_redoing_stored_steps(spark, data_dir, truth, tmp_path, monkeypatch):
     def stop(out, name, *_):
-        half_written = tmp_path / out.folder / name / "000000-whole-stopped"
+        half_written = tmp_path / out.folder / name / "version=000000-stopped"
         half_written.mkdir(parents=True)
         (half_written / "part-00000.parquet").write_bytes(b"PAR1")
         raise InterruptedError
@@ -46,7 +48,7 @@ def test_stopped_reductions_are_finished_without_redoing_stored_steps(spark, dat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(reduce, "store_block_scores", stop)
         reduce.reduce_all_matrices(spark, data_dir, str(tmp_path))
-    kept = Table(spark, f"{tmp_path}/train_targets/features").current()
+    kept = Table(spark, f"{tmp_path}/train_targets/features").folders()
 
     expected = []
     for name, (block_width, per_block) in reduce.REDUCTIONS.items():
@@ -60,7 +62,7 @@ def test_stopped_reductions_are_finished_without_redoing_stored_steps(spark, dat
     assert_same(
         reduce.reduce_all_matrices(spark, data_dir, str(tmp_path)), pd.DataFrame(expected, columns=columns), columns[:2]
     )
-    assert kept and Table(spark, f"{tmp_path}/train_targets/features").current() == kept
+    assert kept and Table(spark, f"{tmp_path}/train_targets/features").folders() == kept
 
 
 def test_stored_model_shows_loadings_and_projects_test_cells(spark, data_dir, truth, tmp_path):
@@ -83,7 +85,7 @@ def test_stored_model_shows_loadings_and_projects_test_cells(spark, data_dir, tr
 
 
 def test_joint_features(spark, data_dir, truth):
-    expression = truth.model("train_targets").scores(truth.y)[:, ::25]
+    expression = truth.model("train_targets").scores(truth.y)
     expected = long_features(truth.pair_keys, np.hstack([truth.x, expression]))
     assert_same(reduce.joint_features(spark, data_dir), expected, FEATURE_KEYS)
 
@@ -190,3 +192,27 @@ def test_axes_from_a_sample_keep_nearly_all_variance(spark, data_dir, truth):
         assert axis @ axis == pytest.approx(1) and axis.max() == np.abs(axis).max()
         np.testing.assert_allclose(rows.kept_variance, (values[:, model.spans[block]] @ axis).var(ddof=1))
         assert 0.95 <= rows.kept_variance.iloc[0] / model.eigenvalues[block, 0] <= 1 + 1e-12
+
+
+def test_axes_from_a_true_tenth(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    values = (draw.normal(size=(12_000, 1)) * draw.normal(size=40) + 2 * draw.normal(size=(12_000, 40))).astype("f4")
+    write_table(tmp_path / "peaks.parquet", [{"col_index": at} for at in range(40)])
+    write_table(tmp_path / "train_inputs.parquet", [{"row_index": at, "vals": row} for at, row in enumerate(values)])
+    found = diagnose.block_pca_from_sample(spark, str(tmp_path), block_width=20).toPandas()
+    kept = found.groupby("block_id").kept_variance.first() / BlockModel(values.astype(float), 20, 1).eigenvalues[:, 0]
+    assert set(found.sample_rows) == {1200} and kept.between(0.95, 0.9999).all()
+
+
+def test_cross_modal_axes(spark, data_dir, truth):
+    x, y = truth.clean("train_inputs").values[truth.is_paired("train_inputs")], truth.y
+    x, y = x[:, x.any(axis=0)], y[:, y.any(axis=0)]
+    (x_basis, x_rest), (y_basis, y_rest) = (np.linalg.qr((side - side.mean(axis=0)).T) for side in (x, y))
+    left, values, right = np.linalg.svd(x_rest @ y_rest.T / (len(x) - 1))
+    peak_axes, gene_axes = left.T[:8] @ x_basis.T, right[:8] @ y_basis.T
+    signs = (oriented(peak_axes) * peak_axes).sum(axis=1)
+    measures = {
+        "covariance": values[:8], "input_score": x @ peak_axes.T * signs, "target_score": y @ gene_axes.T * signs
+    }
+    expected = long_form("row_index", truth.pair_keys, "component", range(8), **measures)
+    assert_same(reduce.cross_modal_axes(spark, data_dir), expected, COMPONENT_KEYS, tolerance=1e-6)

@@ -40,7 +40,7 @@ def test_collinear_features_share_their_weight_and_constant_ones_get_none(spark)
 
 def test_fit_and_standard_errors_agree_with_mllib(spark):
     pairs = pairs_of(spark, sparse_normal(1, 50, 3, 1), sparse_normal(2, 50, 4), positions=[2])
-    model = LinearRegression().fit(as_mllib(pairs.features).selectExpr("features", "vals[0] AS label"))
+    model = LinearRegression().fit(as_mllib(pairs.features).selectExpr("features", "nvl(get(vals, 0), 0) AS label"))
     report = fit_report(Moments.of(pairs)).toPandas().sort_values("term")
     np.testing.assert_allclose(report.coefficient, [model.intercept, *model.coefficients])
     np.testing.assert_allclose(report.std_error, np.roll(model.summary.coefficientStandardErrors, 1))

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from broadloom.cluster import SHARED_FOLDER, scratch_folder
 from broadloom.operators import csc
 from broadloom.plans import audit, ingest, reshape
-from broadloom.sources import csc_files, row_batches
+from broadloom.sources import csc_files, row_batches, tables
 from broadloom.sources.stored import as_mllib, read_features
 from broadloom.sources.tables import Output, Table
 from tests.support import assert_same, column, features_of, matrix_of, plan_of, sparse_normal
@@ -80,7 +80,46 @@ def test_a_writer_tidies_only_its_own_versions(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for size in (2, 3, 4):
         table.write(spark.range(size))
-    assert sorted(int(path.name[:6]) for path in tmp_path.iterdir()) == [0, 2, 3]
+    assert sorted(int(path.name[-15:-9]) for path in tmp_path.iterdir()) == [0, 2, 3]
+
+
+def test_plain_spark_reads_just_the_current_rows(spark, tmp_path):
+    for size in (5, 2):
+        Table(spark, str(tmp_path)).write(spark.range(size))
+    assert ids(spark.read.parquet(str(tmp_path))) == [0, 1]
+
+
+def test_additions_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_ADDITIONS", 3)
+    table = Table(spark, str(tmp_path))
+    for number in range(10):
+        table.write(spark.range(number, number + 1), number=number, append=True)
+    assert ids(table.read()) == list(range(10))
+    assert len(table.folders()) == len(list(tmp_path.iterdir())) == 2
+
+
+def test_only_the_touched_buckets_are_replaced(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path)), spark.range(9).selectExpr("id", "id % 3 - 1 AS bucket")
+    table.write(rows.where("id < 6"), number=0, buckets={-1, 0, 1})
+    untouched = table.folders()[0]
+    table.write(rows.where("id = 7"), number=1, buckets={0, 1})
+    assert ids(table.read()) == [0, 3, 7] and table.folders()[0] == untouched
+    assert ids(table.read(buckets={0})) == [7] and ids(table.read(buckets={1})) == []
+
+
+def test_parameters_and_tables_both_count_as_sources(spark, tmp_path):
+    out = Output(spark, str(tmp_path), "resume")
+    out.write("axes", spark.range(1))
+    out.given(seed=1).after("axes").write("model", spark.range(1))
+    assert ids(out.given(seed=2).after("axes").store("model", spark.range(2))) == [0, 1]
+
+
+def test_row_batches_resume_on_another_number_of_cores(spark, tmp_path, monkeypatch):
+    out, matrix = Output(spark, str(tmp_path), "resume"), matrix_of(spark, sparse_normal(1, 9, 4))
+    row_batches.write_row_batches(out, "rows", matrix, 2)
+    written = out.table("rows").version
+    monkeypatch.setattr(row_batches, "full_size_tasks", lambda rows: 7)
+    assert row_batches.write_row_batches(out, "rows", matrix, 2).count() == 9 and out.table("rows").version == written
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark, setting, tmp_path):

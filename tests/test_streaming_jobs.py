@@ -79,15 +79,14 @@ def test_predictions(spark, truth, replay, tmp_path):
     assert rejects.count() == len(truth.rows("cell_arrivals")) - len(clean.keys)
 
 
-def test_feature_upsert(truth, replay):
+def test_feature_upsert(spark, truth, replay, tmp_path):
     labels, features = truth.clean("cell_arrivals").labels, truth.features("cell_arrivals")
     by_age = labels.dropna(subset="cell_id").sort_values(["measured_at", "arrival_id"], na_position="first")
     newest = by_age.groupby("cell_id").tail(1)
     measures = {"arrival_id": newest.arrival_id.to_numpy()[:, None], "value": features[newest.index]}
     expected = long_form("cell_id", newest.cell_id, "feature_index", range(features.shape[1]), **measures)
-    assert_same(
-        replay(arrivals.upsert_features, "cell_arrivals", compact_every=2), expected, ["cell_id", "feature_index"]
-    )
+    assert_same(replay(arrivals.upsert_features, "cell_arrivals", buckets=5), expected, ["cell_id", "feature_index"])
+    assert Table(spark, f"{tmp_path}/out/current_features/features").read().count() == len(newest)
 
 
 def test_drift(truth, replay, setting):
@@ -156,7 +155,7 @@ def test_answers(truth, replay, setting):
     assert_same(found, pd.DataFrame(expected, columns=columns), columns[:2])
 
 
-def test_lateness_bound_releases_state_and_large_models_need_no_broadcast(spark, setting, tmp_path):
+def test_very_late_rows_count_and_large_models_need_no_broadcast(spark, setting, tmp_path):
     start, data, feed = datetime(2024, 3, 1), tmp_path / "data", tmp_path / "feed"
     for folder in (data, feed / "cell_arrivals", feed / "prediction_requests"):
         folder.mkdir(parents=True)
@@ -180,13 +179,13 @@ def test_lateness_bound_releases_state_and_large_models_need_no_broadcast(spark,
             {"request_id": key, "cell_id": "c", "gene_id": "G", "requested_at": start + at} for key, at in asked.items()
         ]
         write_table(feed / "prediction_requests" / f"{day}.parquet", rows)
-        found = requests.answer_requests(
-            spark, str(data), str(feed), f"{tmp_path}/out", lateness="2 days", block_width=1
-        )
+        found = requests.answer_requests(spark, str(data), str(feed), f"{tmp_path}/out", block_width=1)
         return sorted((row.request_id, row.arrival_id, round(row.prediction, 9)) for row in found.collect())
 
     with setting(BROADCAST_LIMIT, 30):
         edges = {1: timedelta(1), 2: timedelta(2), 3: timedelta(2, microseconds=1), 4: timedelta(1, microseconds=-1)}
         assert run(1, edges) == [(1, 1, 3), (2, 1, 3)]
         run(20, {5: timedelta(20)})
-        assert run(22, {6: timedelta(1), 7: timedelta(21)}) == [(1, 1, 3), (2, 1, 3), (5, 20, 60), (7, 20, 60)]
+        answers = run(22, {1: timedelta(1), 6: timedelta(1), 7: timedelta(21)})
+    assert answers == [(1, 1, 3), (2, 1, 3), (5, 20, 60), (6, 1, 3), (7, 20, 60)]
+    assert Table(spark, f"{tmp_path}/out/request_answers/seen").read().count() == 3 + 7
