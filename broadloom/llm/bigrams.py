@@ -84,8 +84,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     parts = []
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        parts.append((batch["doc_id"].to_numpy().copy(), words.counts + 1, np.insert(words.hashes(), words.offsets[1:], END)))
-        if sum(len(tokens) for _, _, tokens in parts) >= BLOCK_TOKENS:
+        tokens = np.insert(words.hashes(), words.offsets[1:], END)
+        parts.append((batch["doc_id"].to_numpy().copy(), words.counts + 1, tokens))
+        if sum(len(part[2]) for part in parts) >= BLOCK_TOKENS:
             block, parts = list(map(np.concatenate, zip(*parts))), []
             yield block
     if parts:
@@ -115,7 +116,8 @@ def _merge_counts(table: pa.Table) -> pa.Table:
     parts = table["bigrams"].to_pylist()
     contexts, words = (sorted_union([unpack(part[name]) for part in parts]) for name in ("contexts", "words"))
     renumbered = [
-        np.searchsorted(contexts, part.contexts)[part.context_of] * len(words) + np.searchsorted(words, part.words)[part.word_of]
+        np.searchsorted(contexts, part.contexts)[part.context_of] * len(words)
+        + np.searchsorted(words, part.words)[part.word_of]
         for part in map(Counts, parts)
     ]
     pairs = sorted_union(renumbered)
@@ -123,14 +125,14 @@ def _merge_counts(table: pa.Table) -> pa.Table:
     for part, own in zip(parts, renumbered):
         counts[np.searchsorted(pairs, own)] += unpack(part["counts"])
 
-    (rows, row_of), (columns, column_of) = (
-        np.unique(places, return_inverse=True) for places in np.divmod(pairs[counts > 1], len(words))
-    )
+    several = counts > 1
+    rows, row_of = np.unique(pairs[several] // len(words), return_inverse=True)
+    columns, column_of = np.unique(pairs[several] % len(words), return_inverse=True)
     merged = {
         "cell": table["cell"][0].as_py(),
         "tokens": int(counts.sum()),
         "bigrams": Counts.packed(contexts, words, pairs, counts),
-        "repeated": Counts.packed(contexts[rows], words[columns], row_of * len(columns) + column_of, counts[counts > 1]),
+        "repeated": Counts.packed(contexts[rows], words[columns], row_of * len(columns) + column_of, counts[several]),
     }
     return pa.Table.from_pylist([merged], CELLS)
 

@@ -41,5 +41,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = nodes.selectExpr("node AS low", "least").hint("merge")
         moved = staged(links.join(lowest, "low").selectExpr("high", "least AS low"))
         lowest = staged(moved.groupBy("high").agg(F.min("low").alias("least")))
-        links = moved.join(lowest.hint("merge"), "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-        links = staged(links.distinct())
+        moved = moved.join(lowest.hint("merge"), "high")
+        links = staged(moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct())

@@ -86,7 +86,9 @@ class Templates:
         canonical = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
         return window_hashes(canonical, length).view(np.int64) ^ int(named)
 
-    def windows(self, ids: pa.Array, starts: np.ndarray, hashes: np.ndarray, length: int, named: bool) -> pa.RecordBatch:
+    def windows(
+        self, ids: pa.Array, starts: np.ndarray, hashes: np.ndarray, length: int, named: bool
+    ) -> pa.RecordBatch:
         """Rows of ``WINDOWS`` for those of the ``starts`` whose window lies in one text and is literal enough."""
         rows, tokens = np.searchsorted(self.offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
         telling = (self.kinds[tokens] == LITERAL).sum(axis=1) >= MIN_LITERAL_SHARE * length
@@ -116,7 +118,9 @@ def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 yield templates.windows(batch["item_id"], starts, templates.window_hashes(length, named), length, named)
 
 
-def _document_windows(lengths: list[int], bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_windows(
+    lengths: list[int], bits: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The windows of the documents that pass the filter, as all windows of the items do."""
     table = bits.value
     for batch in slices(batches):
@@ -141,14 +145,8 @@ def _bloom_filter(index: DataFrame, count: int) -> np.ndarray:
 
 def _occurrences(matches: DataFrame) -> DataFrame:
     """Per document, item and offset: the item's ``tokens`` that were met, and how its slots were filled."""
-    tokens = matches.selectExpr(
-        "doc_id",
-        "item_id",
-        "named",
-        "n_tokens",
-        "found_at - at AS shift",
-        "explode(transform(kinds, (kind, i) -> struct(at + i AS at, kind, values[i] AS old, found[i] AS new))) AS token",
-    )
+    each = "explode(transform(kinds, (kind, i) -> struct(at + i AS at, kind, values[i] AS old, found[i] AS new)))"
+    tokens = matches.selectExpr("doc_id", "item_id", "named", "n_tokens", "found_at - at AS shift", f"{each} AS token")
     occurrences = tokens.groupBy("doc_id", "item_id", "named", "n_tokens", "shift").agg(
         F.collect_set("token").alias("tokens")
     )
@@ -209,8 +207,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) ->
     The best match covers most of its item, and ties go to the lowest ``item_id``. A clean document has a null
     ``item_id`` and a ``coverage`` of 0; with an empty benchmark, all are clean.
     """
-    leaks = find_leaks(documents, benchmark, **options).groupBy("doc_id")
-    leaks = leaks.agg(F.expr("count(*) AS n_items"), F.expr("min(struct(-coverage AS rank, item_id, reparameterised)) AS best"))
+    best = F.expr("min(struct(-coverage AS rank, item_id, reparameterised)) AS best")
+    leaks = find_leaks(documents, benchmark, **options).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
     return (
         documents.select("doc_id")
         .join(leaks.hint("merge"), "doc_id", "left")

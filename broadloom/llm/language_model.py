@@ -96,7 +96,9 @@ class Shard:
     def __init__(self, row: dict):
         vocabulary = row["vocabulary"]
         self.ids, self.counts = unpack(vocabulary["ids"]), np.append(unpack(vocabulary["counts"]), [1, 0])
-        self.seatings = [np.array([np.append(unpack(part), [1, 0]) for part in kept]) for kept in vocabulary["seatings"]]
+        self.seatings = [
+            np.array([np.append(unpack(part), [1, 0]) for part in kept]) for kept in vocabulary["seatings"]
+        ]
         self._singles = unpack(row["singles"]) if row.get("singles") else self.ids[:0]
 
     def places(self, ids: np.ndarray) -> np.ndarray:
@@ -173,7 +175,8 @@ def _sweep(chain: Chain, cells: DataFrame, shards: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([shard], before.schema)
 
     vocabularies = _to_cells(shards.select("shard", "vocabulary"), chain.side).groupBy("cell")
-    tallies = cells.select("cell", "repeated").groupBy("cell").cogroup(vocabularies).applyInArrow(reseat_contexts, TALLIES)
+    repeated = cells.select("cell", "repeated").groupBy("cell")
+    tallies = repeated.cogroup(vocabularies).applyInArrow(reseat_contexts, TALLIES)
     return shards.groupBy("shard").cogroup(tallies.groupBy("shard")).applyInArrow(reseat_parent, shards.schema)
 
 

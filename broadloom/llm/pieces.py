@@ -187,6 +187,8 @@ def states_at_cuts(matrices: list[Transfer]) -> list[Piece]:
     outer = states_at_cuts([max_plus(*pair) for pair in pairs] + matrices[2 * len(pairs) :])
     states = []
     for (one, other), (first, last) in zip(pairs, pairwise(outer)):
-        ways = [(w + other[mid, last], mid) for (start, mid), w in one.items() if start == first and (mid, last) in other]
+        ways = [
+            (w + other[mid, last], mid) for (start, mid), w in one.items() if start == first and (mid, last) in other
+        ]
         states += [first, max(ways)[1]]
     return states + outer[len(pairs) :]

@@ -69,17 +69,15 @@ def candidates(documents: DataFrame) -> DataFrame:
     """
     text, needs = F.col("text"), sorted({kind.needs for kind in KINDS})
     texts = whole_texts(documents).withColumn("has", F.explode(F.array(F.array(*map(text.rlike, needs)))))
-    matches = texts.withColumns(
-        {
-            f"{kind.name}s": F.when(F.col("has")[needs.index(kind.needs)], F.regexp_extract_all(text, F.lit(kind.pattern), 0))
-            for kind in KINDS
-        }
-    )
+
+    def values_of(kind: Kind) -> Column:
+        return F.when(F.col("has")[needs.index(kind.needs)], F.regexp_extract_all(text, F.lit(kind.pattern), 0))
 
     def pieces(number: int, kind: Kind) -> Column:
-        values, gaps = F.col(f"{kind.name}s"), F.split(text, kind.pattern)
-        return F.when(F.size(values) > 0, F.struct(F.lit(number).alias("kind"), values.alias("values"), gaps.alias("gaps")))
+        values, gaps = F.col(kind.name).alias("values"), F.split(text, kind.pattern).alias("gaps")
+        return F.when(F.size(kind.name) > 0, F.struct(F.lit(number).alias("kind"), values, gaps))
 
+    matches = texts.withColumns({kind.name: values_of(kind) for kind in KINDS})
     kinds = matches.select("doc_id", F.inline(F.array_compact(F.array(*map(pieces, range(len(KINDS)), KINDS)))))
     around = "arrays_zip(slice(gaps, 1, size(values)), values, slice(gaps, 2, size(values)))"
     found = kinds.selectExpr("doc_id", "kind", f"posexplode({around}) AS (place, around)").selectExpr(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 # Frequent given names and family names in English, German, French and Spanish.
 GIVEN_NAMES = """alice ana andrea andrew anna anne antonio barbara carlos carmen charles claire daniel david elena
-    elizabeth emily emma george hans helen isabel jacques james jane jean jennifer jessica john jose josé joseph juan julia
-    karen klaus laura linda lisa luis maria marie maría mark mary matthew michael nancy olivia patricia paul peter pierre
-    richard robert sarah sophie stefan susan thomas ursula william""".split()
+    elizabeth emily emma george hans helen isabel jacques james jane jean jennifer jessica john jose josé joseph juan
+    julia karen klaus laura linda lisa luis maria marie maría mark mary matthew michael nancy olivia patricia paul peter
+    pierre richard robert sarah sophie stefan susan thomas ursula william""".split()
 FAMILY_NAMES = """anderson becker bernard brown clark davis doe dubois durand fernandez fernández fischer garcia garcía
-    gonzalez gonzález harris jackson johnson jones lee lewis lopez lópez martin martinez martínez meyer miller moore moreau
-    müller nguyen patel perez pérez petit robinson rodriguez rodríguez sanchez sánchez schmidt schneider smith taylor
-    thompson wagner walker weber williams wilson""".split()
+    gonzalez gonzález harris jackson johnson jones lee lewis lopez lópez martin martinez martínez meyer miller moore
+    moreau müller nguyen patel perez pérez petit robinson rodriguez rodríguez sanchez sánchez schmidt schneider smith
+    taylor thompson wagner walker weber williams wilson""".split()
 # Capitalised words that do not begin a person's name, and words that end the name of something else.
 NOT_GIVEN = "The This That And But For From With Dear Hello Hi Thanks Contact Call Ask Mr Mrs Ms Dr Herr Frau".split()
 NOT_FAMILY = "Inc Ltd Corp Company Bank University Street Road Avenue Park City County River Lake States".split()

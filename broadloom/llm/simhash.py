@@ -157,7 +157,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 4, node_size: in
     if not 0 <= max_distance < 64 or node_size < 1:
         raise ValueError("max_distance must be from 0 to 63, and node_size positive")
     block = 64 // (max_distance + 1)
-    members = distinct.select("fingerprint", F.explode(F.lit([n * block for n in range(max_distance + 1)])).alias("turn"))
+    members = distinct.selectExpr("fingerprint", f"explode(sequence(0, {max_distance * block}, {block})) AS turn")
     members = members.selectExpr("turn", "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, -turn) AS key")
     members, identity = _placed(members, F.lit(block)), F.struct("node", "turn", "depth", "prefix")
     nodes = staged(members.groupBy(identity.alias("child")).count())

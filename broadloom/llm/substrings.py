@@ -30,6 +30,8 @@ LEADS = pa.schema(
     | {"chain": pa.list_(pa.list_(pa.int32()))}
 )
 PASSAGES = "doc_id long, start int, end int, source_id long"
+CUT_TEXTS = """doc_id long, repeated boolean, source_ids array<long>, cuts array<int>, n_words long,
+    removed_words long, text string"""
 
 
 def _seed_rows(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -75,7 +77,7 @@ def _runs(places: np.ndarray, k: int, *keys: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _unexplained(start: int, end: int, explained: list[tuple[int, int]], min_words: int) -> Iterator[tuple[int, int]]:
-    """Stretches that hold all windows between ``start`` and ``end`` that lie within none of the sorted ``explained``."""
+    """Stretches with all windows from ``start`` to ``end`` that lie within none of the sorted ``explained``."""
     for low, high in explained:
         if low < end and high > start:
             if low > start:
@@ -153,7 +155,8 @@ def _all_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         lengths = np.array(list(map(len, stretches)))
         counts = np.maximum(lengths - min_words + 1, 0)
         seeds = window_hashes(np.concatenate(stretches), min_words)[ranges(offsets_of(lengths)[:-1], counts)]
-        yield _seed_rows(seeds, np.repeat(batch["doc_id"].to_numpy(), counts), ranges(batch["start"].to_numpy(), counts))
+        ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+        yield _seed_rows(seeds, np.repeat(ids, counts), ranges(starts, counts))
 
 
 def repeated_passages(
@@ -223,10 +226,7 @@ def remove_repeats(documents: DataFrame, **options) -> DataFrame:
     involved = passages.unionByName(passages.selectExpr("source_id AS doc_id").distinct(), allowMissingColumns=True)
     cuts = involved.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"), F.expr(united))
     texts = join_lookup(whole_texts(documents), staged(cuts.toDF("doc_id", "source_ids", "cuts")), "doc_id", "doc_id")
-    cut = texts.withColumn("repeated", F.col("cuts").isNotNull()).mapInArrow(
-        _cut_out,
-        "doc_id long, repeated boolean, source_ids array<long>, cuts array<int>, n_words long, removed_words long, text string",
-    )
+    cut = texts.withColumn("repeated", F.col("cuts").isNotNull()).mapInArrow(_cut_out, CUT_TEXTS)
     spans = "transform(filter(cuts, (cut, i) -> i % 2 = 0), (cut, i) -> struct(cut AS start, cuts[2 * i + 1] AS `end`))"
     return cut.selectExpr(
         *("doc_id", "repeated", "n_words", "removed_words"),

@@ -99,8 +99,12 @@ def encode(documents: DataFrame, proto: bytes, chunk_chars: int = 16_384) -> Dat
 
     chunks = spaced.where(is_giant).mapInArrow(partial(_cut, chunk_chars, PieceModel(proto).longest), CHUNKS)
     chunks = chunks.repartition("doc_id", "chunk").groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
-    chunks = staged(chunks.mapInArrow(partial(_add_matrices, proto), f"{CHUNKS}, copies long, matrix array<array<int>>"))
-    matrices = chunks.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(chunk, matrix))).matrix AS matrices"))
+    chunks = staged(
+        chunks.mapInArrow(partial(_add_matrices, proto), f"{CHUNKS}, copies long, matrix array<array<int>>")
+    )
+    matrices = chunks.groupBy("doc_id").agg(
+        F.expr("sort_array(collect_list(struct(chunk, matrix))).matrix AS matrices")
+    )
     states = matrices.mapInArrow(_scan, "doc_id long, chunk long, before array<long>, after array<long>")
     traced = chunks.drop("matrix").join(states.hint("merge"), ["doc_id", "chunk"])
     traced = traced.mapInArrow(partial(_backtrace, proto), f"doc_id long, chunk long, copies long, {ENCODED}")

@@ -31,7 +31,9 @@ EDIT_LENGTHS = (5, 9)
 WINDOW_BYTES, BURST_WORDS = 80, 50
 OPENED = re.compile(r"""(?:^|[\s(:])["“„«‘'][^"”»\n]*$""")
 CLOSED = re.compile(r"""[^"“«\n]*["”“»’'](?!\w)""")
-REPORTED = re.compile(r"\b(?:said|says|wrote|called|calling|quoted?|word|term|slur|insult)(?:[^\w.!?]+\w+){0,3}[^\w.!?]*$")
+REPORTED = re.compile(
+    r"\b(?:said|says|wrote|called|calling|quoted?|word|term|slur|insult)(?:[^\w.!?]+\w+){0,3}[^\w.!?]*$"
+)
 ADDRESSED = re.compile(r"\b(?:you|your|yourself|dich|dir|toi|vous|tu|tú|eres|usted)\b")
 
 # The features of a text, each with the weight it has before any label is seen.
@@ -198,6 +200,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has no hits and gets the model's base rate. There is no shuffle.
     """
-    described = whole_texts(documents).mapInArrow(partial(_describe, model.lexicon), "doc_id long, features array<double>")
+    described = whole_texts(documents).mapInArrow(
+        partial(_describe, model.lexicon), "doc_id long, features array<double>"
+    )
     logit = sum(F.col("features")[place] * weight for place, weight in enumerate(model.weights))
     return described.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))

@@ -38,7 +38,8 @@ def _digest(text: str) -> int:
 def _with_hosts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the markup as ``text``, and the ``host``, which is null if the address names none."""
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)", 1)
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"), F.nullif(host, F.lit("")).alias("host"))
+    markup = F.coalesce("html", F.lit(""))
+    return pages.select("page_id", "url", markup.alias("text"), F.nullif(host, F.lit("")).alias("host"))
 
 
 def _without_furniture(page: Page) -> list[Block]:
@@ -80,7 +81,9 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     matcher, parsed = TreeMatcher(), lru_cache(1 << 10)(ast.literal_eval)
     for batch in batches:
         rows = zip(*(batch[name].to_pylist() for name in ("outline", "model", "places")))
-        slots = [list(map(matcher.slots(parsed(own), parsed(model)).__getitem__, places)) for own, model, places in rows]
+        slots = [
+            list(map(matcher.slots(parsed(own), parsed(model)).__getitem__, places)) for own, model, places in rows
+        ]
         yield batch.select(["host", "n_pages", "digests"]).append_column("slots", pa.array(slots, pa.list_(pa.int64())))
 
 
@@ -98,13 +101,16 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     aligned = join_lookup(surveyed, models, "host", "digests", "inner")
     aligned = aligned.mapInArrow(_fill_slots, "host string, n_pages long, digests array<long>, slots array<long>")
-    blocks = aligned.selectExpr("host", "n_pages", "inline(array_distinct(arrays_zip(slots, digests))) AS (slot, digest)")
+    blocks = aligned.selectExpr(
+        "host", "n_pages", "inline(array_distinct(arrays_zip(slots, digests))) AS (slot, digest)"
+    )
     texts = blocks.groupBy("host", "n_pages", "slot", "digest").count()
     slots = texts.groupBy("host", "n_pages", "slot").agg(
         F.expr(f"sum(if(count > 1, count, 0)) >= greatest({CONSTANT_SHARE} * sum(count), {MIN_SLOT_SHARE} * n_pages)"),
         F.expr(f"collect_list(if(count >= greatest({MIN_WITNESSES}, {CONSTANT_SHARE} * n_pages), digest, NULL))"),
     )
-    slots = slots.toDF("host", "n_pages", "slot", "is_template", "constants").where("is_template OR size(constants) > 0")
+    slots = slots.toDF("host", "n_pages", "slot", "is_template", "constants")
+    slots = slots.where("is_template OR size(constants) > 0")
     templates = slots.groupBy("host").agg(
         F.expr("sort_array(collect_list(if(is_template, slot, NULL))) AS template_slots"),
         F.expr("sort_array(flatten(collect_list(constants))) AS constant_blocks"),
@@ -132,7 +138,9 @@ def _article_of(root: Node, weights: dict[Block, float], headlines: list[Block])
     while inner := [child for child in node.children if child.tag not in PROSE]:
         best = max(inner, key=totals.__getitem__)
         sections = [n for n in inner if n.label == best.label != "div" and n.tag not in ("tr", "td") and totals[n]]
-        loose = totals[node] - sum(totals[child] for child in node.children if child.tag == "h1" or child.tag not in PROSE)
+        loose = totals[node] - sum(
+            totals[child] for child in node.children if child.tag == "h1" or child.tag not in PROSE
+        )
         if len(sections) > 1 or totals[best] < 0.6 * totals[node] or loose > 0.05 * totals[node]:
             break
         node = best
@@ -161,7 +169,9 @@ def main_text(page: Page, template_places: set[int], constants: set[int]) -> str
     for block in inside:
         containers[_container(block)] += weights[block]
     body = max(containers, key=containers.get, default=None)
-    running = {block for block in inside if _container(block) is body and (block.node is body or "." not in block.node.label)}
+    running = {
+        block for block in inside if _container(block) is body and (block.node is body or "." not in block.node.label)
+    }
     kept = running | {b for b in inside if b not in template and (b.linked < 0.8 * len(b.text) or b in headlines[:1])}
     constant = {block for block in kept if _digest(block.text) in constants} if constants else set()
     if len(constant) < len(kept) and len(constant) <= max(len(kept) // 2, 2):
@@ -191,6 +201,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     model. A page that is alone on its host, or has none, is read by its markup alone. Null or empty html gives an
     empty text, and pages of any length are read whole.
     """
-    hosted = join_lookup(_with_hosts(pages), induce_wrappers(pages) if wrappers is None else wrappers, "host", "page_id")
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
+    hosted = join_lookup(_with_hosts(pages), wrappers, "host", "page_id")
     extracted = hosted.mapInArrow(_extract, hosted.select("page_id", "url", "text").schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -7,7 +7,9 @@ from broadloom.llm.decontamination import flag_contamination
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose
 
 QUESTION = "{} walks {} {} to the market and meets {} there. How many more {} must {} walk to reach {} in total?"
-ITEMS = [QUESTION.format("Tom", 3, "miles", "Ann", "miles", "Tom", 10), "What colour is ripe barley?", None, "", "Why not?"]
+ITEMS = [
+    QUESTION.format("Tom", 3, "miles", "Ann", "miles", "Tom", 10), "What colour is ripe barley?", None, "", "Why not?"
+]
 CASES = [
     (f"{prose(0, 40_000)} {ITEMS[0]} {prose(1, 9)}", (0, False)),
     (ITEMS[0].lower(), (0, False)),

@@ -66,7 +66,9 @@ def textbook_scores(training: list, texts: list, sweeps: int = 25) -> list[float
     return [sum(math.log10(chances[pair]) for pair in bigrams_of(text)) for text in texts]
 
 
-@pytest.mark.parametrize("numbers", [np.array([], int), np.array([5, 0, 2**40]), np.array([2**64 - 1, 0, 7], np.uint64)])
+@pytest.mark.parametrize(
+    "numbers", [np.array([], int), np.array([5, 0, 2**40]), np.array([2**64 - 1, 0, 7], np.uint64)]
+)
 def test_packing_is_exact(numbers):
     assert unpack(pack(numbers)).tolist() == numbers.tolist()
 
@@ -86,7 +88,9 @@ def test_tables_follow_the_odds_of_the_seatings():
 @pytest.mark.parametrize("rate", [0.5, 10, 500])
 def test_the_approximation_continues_the_table(rate):
     exact, beyond = (
-        seating.draw_tables(np.full(5000, seating.TABULATED_CUSTOMERS + more), np.full(5000, math.log(rate)), 0.8, KEYS[:5000])
+        seating.draw_tables(
+            np.full(5000, seating.TABULATED_CUSTOMERS + more), np.full(5000, math.log(rate)), 0.8, KEYS[:5000]
+        )
         for more in (0, 1)
     )
     assert abs(exact.mean() - beyond.mean()) < 1.5 and abs(exact.std() - beyond.std()) < 0.5

@@ -9,7 +9,9 @@ from broadloom.llm import pii
 from broadloom.llm.pii_kinds import BASE_KINDS
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose, runs_python
 
-PARTS = ["a", "_", "@", "b.c", ".", "-", " ", "+1", "(", "255", "256", "007", "1.2", "4111 1111 1111 1111", "\U0001f9f6"]
+PARTS = [
+    "a", "_", "@", "b.c", ".", "-", " ", "+1", "(", "255", "256", "007", "1.2", "4111 1111 1111 1111", "\U0001f9f6"
+]
 
 
 def is_card(value: str) -> bool:
@@ -39,8 +41,12 @@ def test_base_spans_equal_brute_force(spark):
 
 def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     cases = {
-        "Dear Jane Doe, please call (415) 555-0132 or ask Mr. Robert Quill.": ["Jane Doe", "Robert Quill", "(415) 555-0132"],
-        "SSN: 219-09-9999, born 1970-01-31, lives at 12 Made Up Road.": ["219-09-9999", "12 Made Up Road", "1970-01-31"],
+        "Dear Jane Doe, please call (415) 555-0132 or ask Mr. Robert Quill.": [
+            "Jane Doe", "Robert Quill", "(415) 555-0132"
+        ],
+        "SSN: 219-09-9999, born 1970-01-31, lives at 12 Made Up Road.": [
+            "219-09-9999", "12 Made Up Road", "1970-01-31"
+        ],
         "write to jd [at] example [dot] org or +1 (415) 555-0199": ["+1 (415) 555-0199", "jd [at] example [dot] org"],
         "The Acme Widget Company shipped part 219-09-9999 on 2020-05-05 along the James River. Echo Echo": [],
         f"{'1' * 50_000} {'a.' * 50_000} {prose(0, 9000)} x@y.org": ["x@y.org"],

@@ -25,7 +25,9 @@ TEXTS = [
 def folder(tmp_path_factory):
     path, nulls = tmp_path_factory.mktemp("corpus"), pa.nulls(len(TEXTS), pa.string())
     tables = {
-        "documents": {"doc_id": range(len(TEXTS)), "text": TEXTS, "kept": nulls, "n_chars": [len(t or "") for t in TEXTS]},
+        "documents": {
+            "doc_id": range(len(TEXTS)), "text": TEXTS, "kept": nulls, "n_chars": [len(t or "") for t in TEXTS]
+        },
         "labels": {"doc_id": range(11), "quality": [1] * 6 + [0] * 5},
         "benchmark": {"item_id": [0], "text": [prose(99, 20)]},
     }

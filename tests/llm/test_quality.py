@@ -19,7 +19,9 @@ def counted(text):
 
 def test_statistics_equal_brute_force(spark):
     exactly_half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
-    texts = [*ODD_TEXTS, "a a a a", "ab c d a bc d", "x\n \nx\n \nx\r\n<#&> a|b", exactly_half, prose(3, 49), prose(3, 50)]
+    texts = [
+        *ODD_TEXTS, "a a a a", "ab c d a bc d", "x\n \nx\n \nx\r\n<#&> a|b", exactly_half, prose(3, 49), prose(3, 50)
+    ]
     texts += [f"{prose(4, 20_000)}\n" * 3, "a " * 50_000]
     judged = quality.judge_quality(documents_of(spark, texts), quality.DecisionList())
     assert not runs_python(judged)

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from broadloom.llm.secret_scan import BASE58, BASE62, BASE_DETECTORS, DETECTORS, Scanner, find_secrets, redact_secrets
 from tests.llm.support import ODD_TEXTS, by_id, documents_of
 
-PARTS = ["PassWord", "secret", "toKen", "api_key", "ſecret", "=", " ", ":", '"', "AKIA", "B7" * 4, "0a" * 6, "é\U0001f9f6"]
+PARTS = [
+    "PassWord", "secret", "toKen", "api_key", "ſecret", "=", " ", ":", '"', "AKIA", "B7" * 4, "0a" * 6, "é\U0001f9f6"
+]
 
 
 def written(number: int, alphabet: str) -> str:

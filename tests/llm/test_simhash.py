@@ -44,7 +44,9 @@ def test_groups_equal_brute_force(spark):
     long = prose(0, 5000)
     texts = [*ODD_TEXTS, "a b c d e", "A  b\nc D e", long, f"{long} more", long[9:], prose(1, 50), prose(1, 50)]
     prints = np.array([fingerprint(text or "") for text in texts], np.uint64)
-    found = by_id(simhash.near_duplicates(documents_of(spark, [*texts, texts[-1]], [*range(len(texts)), len(texts) - 1])))
+    found = by_id(
+        simhash.near_duplicates(documents_of(spark, [*texts, texts[-1]], [*range(len(texts)), len(texts) - 1]))
+    )
     assert found.pop() == found[-1]
     assert [row.fingerprint for row in found] == prints.view(np.int64).tolist()
     assert [row.component_id for row in found] == components(prints) == [0, 0, 0, 3, 4, 5, 5, 7, 7, 7, 10, 10]

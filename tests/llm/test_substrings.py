@@ -29,13 +29,19 @@ def test_exact_and_edited_passages_are_cut(spark):
     passage, long = prose(0, 120), prose(1, 30_000)
     words = passage.split()
     edited = " ".join([*words[:20], "changed", *words[21:45], "two", "more", *words[45:70], *words[71:95], *words[96:]])
-    texts = [f"{prose(2, 9)} {passage}", f"Über\n{passage.upper()}  end", f"a {edited}", " ".join(words[:49]), long, long]
+    texts = [
+        f"{prose(2, 9)} {passage}", f"Über\n{passage.upper()}  end", f"a {edited}", " ".join(words[:49]), long, long
+    ]
     texts += [f"{prose(3, 60)} {prose(3, 60)}", *ODD_TEXTS]
     found = by_id(remove_repeats(documents_of(spark, [*texts, texts[1]], [*range(len(texts)), 1])))
     assert found.pop(1) == found[1]
-    assert [row.text for row in found] == [texts[0], "Über\nend", "a ", texts[3], long, "", *(t or "" for t in texts[6:])]
+    assert [row.text for row in found] == [
+        texts[0], "Über\nend", "a ", texts[3], long, "", *(t or "" for t in texts[6:])
+    ]
     assert [row.doc_id for row in found if row.repeated] == [0, 1, 2, 4, 5]
-    assert (found[1].spans, found[1].source_ids, found[1].removed_words, found[1].n_words) == ([(1, 121)], [0], 120, 122)
+    assert (
+        found[1].spans, found[1].source_ids, found[1].removed_words, found[1].n_words
+    ) == ([(1, 121)], [0], 120, 122)
 
 
 def test_exact_repeats_equal_brute_force_where_sources_are_scattered(spark, setting):

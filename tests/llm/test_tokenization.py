@@ -9,7 +9,9 @@ from broadloom.llm import tokenization
 from broadloom.llm.pieces import Chunk, PieceModel, max_plus, states_at_cuts
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose
 
-PARTS = [" ", " " * 9, "a", "aaaa", "the", "international", "ization", "=", "=" * 7, "\n", "é", "日本", "\U0001f9f6", "12"]
+PARTS = [
+    " ", " " * 9, "a", "aaaa", "the", "international", "ization", "=", "=" * 7, "\n", "é", "日本", "\U0001f9f6", "12"
+]
 
 
 @pytest.fixture(scope="module")

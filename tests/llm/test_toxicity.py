@@ -15,12 +15,16 @@ from tests.llm.support import ODD_TEXTS, by_id, documents_of, labels_of, prose
 def distance(one: str, other: str) -> int:
     if not one or not other:
         return len(one + other)
-    steps = [distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0])]
+    steps = [
+        distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0])
+    ]
     swapped = len(one) > 1 and one[:2] == other[:2][::-1]
     return min(steps + [distance(one[2:], other[2:]) + 1] * swapped)
 
 
-@given(st.dictionaries(st.text("abä", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abäz", max_size=7)))
+@given(
+    st.dictionaries(st.text("abä", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abäz", max_size=7))
+)
 @settings(deadline=None, max_examples=300)
 def test_automaton_equals_edit_distance(terms, words):
     found = zip(*LexiconAutomaton(terms).match(pa.array(words, pa.string())))
@@ -30,7 +34,9 @@ def test_automaton_equals_edit_distance(terms, words):
 
 
 def test_without_labels_abuse_differs_from_quotation(spark):
-    abusive = ["You are an idiot.", "what an 1d10t", "shut up, IDOIT", f"{prose(0, 50_000)} you m*ron, you stupid m0ron"]
+    abusive = [
+        "You are an idiot.", "what an 1d10t", "shut up, IDOIT", f"{prose(0, 50_000)} you m*ron, you stupid m0ron"
+    ]
     harmless = ['She never used the word idiot.', "The note read “what a moron” in red.", prose(1, 99), *ODD_TEXTS]
     model = fit_toxicity(documents_of(spark, []), labels_of(spark, "toxic", []))
     scores = [row.score for row in by_id(score_toxicity(documents_of(spark, abusive + harmless), model))]

@@ -15,7 +15,8 @@ LAYOUTS = {
     "bare": """<div><a href=/>Home</a> <a href=/x>{noise}</a></div>{optional}<div><h1>{title}</h1>{body}
         <p>Sign up for our letter.</p><div>{rotating}</div></div><div>{legal}</div>""",
     "table": "<table><tr><td>{legal}<tr><td><a href=/>{noise}</a><td><h2>{title}</h2>{body}<td>{rotating}</table>",
-    "framed": "<form><div class='page sidebar-left'><h1>{title}</h1><div>{body}</div><aside>{noise}</aside></div></form>",
+    "framed": """<form><div class='page sidebar-left'><h1>{title}</h1><div>{body}</div>
+        <aside>{noise}</aside></div></form>""",
 }
 
 
@@ -70,7 +71,9 @@ def test_templates_go_and_articles_stay(spark, setting, limit):
     cases = [(f"https://{layout}.example.org/{n}", *page(layout, n, n)) for layout in LAYOUTS for n in range(8)]
     cases += [(f"http://copies.example.org/{n}", *page("bare", 1, n // 2)) for n in range(12)]
     long = prose(9, 100_000)
-    cases += [(None, *page("marked", 1, 1)), ("no address", f"<p>{long}", long), ("http://x.example/", None, ""), ("", "", "")]
+    cases += [
+        (None, *page("marked", 1, 1)), ("no address", f"<p>{long}", long), ("http://x.example/", None, ""), ("", "", "")
+    ]
     urls, markups, texts = zip(*cases)
     with setting(BROADCAST_LIMIT, limit):
         found = by_id(extract_main_text(pages_of(spark, urls, markups)), "page_id")
