@@ -6,7 +6,7 @@ Every job's arguments and help come from its function, so the two cannot drift a
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -29,15 +29,15 @@ from broadloom.session import build_session
 from broadloom.streaming import arrivals, learning, requests
 from broadloom.streaming.feeds import Pace
 
-MODULES = (ingest, audit, reshape, sample, export, reduce, publish, diagnose, train, predict, evaluate, explore)
-STREAMING_MODULES = (arrivals, learning, requests)
+BATCH_MODULES = (ingest, audit, reshape, sample, export, reduce, publish, diagnose, train, predict, evaluate, explore)
+MODULES = (*BATCH_MODULES, arrivals, learning, requests)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions that take a session first."""
     return {
         name: function
-        for module in MODULES + STREAMING_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,10 +64,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, type=kind, **optional)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="broadloom", description="Run a job on wide, sparse cell matrices.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="broadloom", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -78,8 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
     if "pace" in inspect.signature(job).parameters:
         options["pace"] = Pace(**{name: options.pop(name) for name in inspect.signature(Pace).parameters})

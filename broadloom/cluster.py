@@ -83,7 +83,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="broadloom-")
+        folder = f"file:{tempfile.gettempdir()}/broadloom-{uuid.uuid4().hex}"
+        FileSystem(spark, folder).make_temporary_folder(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -11,6 +11,7 @@ from broadloom.operators.keyed import join_lookup
 from broadloom.sources.tables import Output, Table
 
 _LISTS = "indices array<int>, vals array<float>"
+_VECTORS = "rowIndex bigint, features struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
 # Timestamps carry no zone and mean UTC, so days do not depend on the session's time zone.
 SCHEMAS = {
@@ -24,6 +25,8 @@ SCHEMAS = {
         f"received_at timestamp_ntz, {_LISTS}"
     ),
     "prediction_requests": "request_id bigint, cell_id string, gene_id string, requested_at timestamp_ntz",
+    "train_vectors": _VECTORS,
+    "test_vectors": _VECTORS,
 }
 
 TRAINING = ("train_inputs", "train_targets")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from broadloom.cluster import materialized, run_together
 from broadloom.matrix import Blocking, Matrix
 from broadloom.operators import csc
-from broadloom.operators.layout import renumber_rows
+from broadloom.operators.keyed import join_lookup
+from broadloom.operators.positions import with_positions
 from broadloom.sources.tables import Output, Table
 
 
@@ -29,8 +30,11 @@ def write_tiles(out: Output, matrix: Matrix, column_labels: DataFrame, band_rows
 
     ``column_labels`` has a position and a label for every column. Returns the tiles as read back.
     """
-    numbered, _ = renumber_rows(matrix.keeping("row_index", "cell_id"))
-    bands = csc.pack_labels(numbered.rows, "new_row", band_rows, "band", source_rows="row_index", cell_ids="cell_id")
+    # Only keys are shuffled to number the rows, so the wide rows move once if the numbers can be broadcast.
+    keys, count = with_positions(materialized(matrix.rows.select("row_index", "cell_id")), "row_index", "new_row")
+    rows = matrix.keeping("row_index").rows
+    numbered = matrix.with_rows(join_lookup(rows, keys.drop("cell_id"), "row_index", "row_index", "inner", 24 * count))
+    bands = csc.pack_labels(keys, "new_row", band_rows, "band", source_rows="row_index", cell_ids="cell_id")
     columns = column_labels.toDF("col_index", "label")
     blocks = csc.pack_labels(columns, "col_index", block_width, "block_id", labels="label")
     shape = {"width": matrix.width, "block_width": block_width, "band_rows": band_rows}

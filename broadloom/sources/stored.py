@@ -1,14 +1,15 @@
 """Storing matrices, features and models together with the facts that are needed to use them again."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadloom.cluster import in_few_tasks, session_setting
-from broadloom.functions import vectors
-from broadloom.matrix import Blocking, Features, Matrix
+from broadloom.functions import sparse, vectors
+from broadloom.matrix import Blocking, Features, Matrix, RawMatrix
 from broadloom.operators.axes import Axes
 from broadloom.operators.layout import assemble_scores
 from broadloom.operators.nonlinear import Network
@@ -57,6 +58,29 @@ def read_features(spark: SparkSession, path: str, key: str = "row_index", vector
     return _checked_features(renamed, path)
 
 
+def unpack_vectors(rows: DataFrame, size: int | None = None) -> Features:
+    """The usable vectors of ``rowIndex`` and ``features``, a plain struct with the fields of an MLlib vector.
+
+    Usable ones are well-formed, finite and of the given ``size``; by default that is the most frequent one.
+    """
+    typed = rows.where("features.type = 1 OR (features.type = 0 AND features.indices IS NOT NULL)").selectExpr(
+        "rowIndex AS row_index",
+        "if(features.type = 1, array_size(features.values), features.size) AS size",
+        "if(features.type = 0, features.indices, NULL) AS indices",
+        "features.values AS vals",
+    )
+    if not (size := size or typed.agg(F.mode("size", deterministic=True)).first()[0]):
+        raise ValueError("there are no usable vectors")
+    clean = RawMatrix(typed.where(F.col("size") == size), size).clean()
+    return Features(clean.rows.select("row_index", sparse.dense_form(size).alias("features")), size)
+
+
+def with_origin(features: Features) -> Features:
+    """Features from elsewhere may lie far from 0, so their first row serves as the origin of their sums."""
+    (first,) = features.rows.selectExpr("min_by(features, row_index)").first()
+    return replace(features, origin=tuple(first or ()))
+
+
 def _checked_features(rows: DataFrame, path: str) -> Features:
     """Features whose vectors are known to have one length; the first row serves as their origin."""
     length = "coalesce(array_size(features), 0)"

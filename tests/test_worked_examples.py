@@ -5,7 +5,8 @@ from math import nan, sqrt
 
 import pytest
 
-from broadloom.plans import audit, explore, export, reshape
+from broadloom.plans import audit, explore, export, predict, reshape
+from broadloom.sources.catalog import SCHEMAS
 from tests.small_study import write_table
 
 INPUT = ("row_index", "cell_id", "donor_id", "indices", "vals")
@@ -109,3 +110,20 @@ def folder(tmp_path_factory) -> str:
 def test_job_gives_the_worked_result(spark, folder, job):
     found = list(map(tuple, job(spark, folder).collect()))
     assert sorted(found, key=lambda row: row[:2]) == sorted(EXPECTED[job], key=lambda row: row[:2])
+
+
+def test_only_usable_vectors_are_fitted_and_predicted(spark, folder):
+    tables = {
+        "train_vectors": [
+            (0, (1, 9, [7], [3.0, 0.0])),
+            (2, (0, 2, [0], [1.0])),
+            (1, (1, None, None, [5.0, 0.0, 0.0])),
+            (3, (0, 2, None, [5.0, 0.0])),
+            (4, (1, None, None, [nan, 0.0])),
+        ],
+        "test_vectors": [(0, (0, 2, [], [])), (1, (1, None, None, [8.0, 4.0])), (2, None), (3, (0, 2, [2], [1.0]))],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    found = predict.predict_from_vector_tables(spark, folder, genes=[0]).collect()
+    assert {row.row_index: row.prediction for row in found} == pytest.approx({0: -1, 1: 7})
