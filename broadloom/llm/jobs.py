@@ -25,12 +25,12 @@ from broadloom.llm.pii_kinds import BASE_KINDS
 from broadloom.llm.text import in_fold
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(_table(spark, data_dir, "documents"), "doc_id")
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
@@ -50,17 +50,17 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of each page, with wrappers induced from the pages of its host."""
-    return wrappers.extract_main_text(on_all_cores(read_table(spark, data_dir, "pages"), "page_id"))
+    return wrappers.extract_main_text(on_all_cores(_table(spark, data_dir, "pages"), "page_id"))
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in each document, without repeating it."""
-    return _span_report(pii.find_personal_data(read_documents(spark, data_dir)), BASE_KINDS)
+    return _span_report(pii.find_personal_data(_documents(spark, data_dir)), BASE_KINDS)
 
 
 def score_language(spark: SparkSession, data_dir: str, held_out_fold: int = 1) -> DataFrame:
     """Learn a language model from four fifths of the documents, and give each document its log probability."""
-    documents, held_out = read_documents(spark, data_dir), in_fold(held_out_fold)
+    documents, held_out = _documents(spark, data_dir), in_fold(held_out_fold)
     model = language_model.fit_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.chain.tokens).cast("long").alias("train_tokens")
     return language_model.score_texts(documents, model).select(
@@ -70,40 +70,40 @@ def score_language(spark: SparkSession, data_dir: str, held_out_fold: int = 1) -
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words or more that an earlier one has, exactly or nearly."""
-    return substrings.remove_repeats(read_documents(spark, data_dir))
+    return substrings.remove_repeats(_documents(spark, data_dir))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint in hex and the smallest id of its group of near copies."""
-    groups = simhash.near_duplicates(read_documents(spark, data_dir))
+    groups = simhash.near_duplicates(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document with a SentencePiece model, and tell whether decoding gives its text back."""
-    return tokenization.encode(read_documents(spark, data_dir), tokenization.load_model(model_path))
+    return tokenization.encode(_documents(spark, data_dir), tokenization.load_model(model_path))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str, held_out_fold: int = 0) -> DataFrame:
     """Learn toxicity from the labels of four fifths of the documents, and score each document."""
-    documents, held_out = read_documents(spark, data_dir), in_fold(held_out_fold)
-    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    documents, held_out = _documents(spark, data_dir), in_fold(held_out_fold)
+    model = toxicity.fit_toxicity(documents, _table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a benchmark item, word for word or with other numbers and names."""
-    return decontamination.flag_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contamination(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
 
 
 def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in each document, without repeating them."""
-    found = secret_scan.find_secrets(read_documents(spark, data_dir))
+    found = secret_scan.find_secrets(_documents(spark, data_dir))
     return _span_report(found, [detector.kind for detector in secret_scan.BASE_DETECTORS])
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labels, and report each document's statistics and verdict."""
-    documents = read_documents(spark, data_dir)
-    return quality.judge_quality(documents, quality.learn_rules(documents, read_table(spark, data_dir, "labels")))
+    documents = _documents(spark, data_dir)
+    return quality.judge_quality(documents, quality.learn_rules(documents, _table(spark, data_dir, "labels")))

@@ -27,6 +27,8 @@ from broadloom.operators.keyed import join_lookup
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag", "stupid")
 # A term may be off by one edit from the first of these lengths on, and by two from the second.
 EDIT_LENGTHS = (5, 9)
+# A term is crowded if clean documents have this many different words within its edits.
+CROWD = 3
 
 WINDOW_BYTES, BURST_WORDS = 80, 50
 OPENED = re.compile(r"""(?:^|[\s(:])["“„«‘'][^"”»\n]*$""")
@@ -39,9 +41,10 @@ ADDRESSED = re.compile(r"\b(?:you|your|yourself|dich|dir|toi|vous|tu|tú|eres|us
 # The features of a text, each with the weight it has before any label is seen.
 PRIOR_WEIGHTS = {
     "bias": -3.0,
-    "any_exact": 3.0,
+    "any_sure_hit": 3.0,
     "exact": 1.0,
-    "misspelled_terms": 4.5,
+    "misspelled_terms": 0.5,
+    "misspelled_crowded_terms": 1.0,
     "quoted": 0.5,
     "addressed": 1.5,
     "burst": 0.5,
@@ -51,10 +54,14 @@ PRIOR_WEIGHTS = {
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with the edits allowed for each, and ordinary words that happen to lie that close to a term."""
+    """Terms with the edits allowed for each, and ``harmless`` words that happen to lie that close to a term.
+
+    ``crowded`` numbers the terms with several such neighbours. A near miss of one of those is weaker evidence.
+    """
 
     terms: dict[str, int]
     harmless: frozenset[str] = frozenset()
+    crowded: tuple[int, ...] = ()
 
     @staticmethod
     def of(terms: Sequence[str]) -> "Lexicon":
@@ -100,7 +107,8 @@ def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _near_terms(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     automaton = LexiconAutomaton(lexicon.terms)
     for batch in batches:
-        yield batch.filter(automaton.match(batch["word"])[0] > 0)
+        edits, terms = automaton.match(batch["word"])
+        yield batch.append_column("term", pa.array(terms)).filter(edits > 0)
 
 
 def _learned_terms(labelled: DataFrame, counts: DataFrame, max_terms: int) -> list[str]:
@@ -141,12 +149,13 @@ def learn_lexicon(
     """A lexicon from all rows of ``doc_id``, ``text`` and a boolean ``label``. The two limits bound its size."""
     counts = labelled.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word")
     counts = staged(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    ordinary = counts.where("clean >= 2 AND clean > toxic")
-    refuted = {row.word for row in ordinary.where(F.col("word").isin(*seeds)).collect()}
+    ordinary = counts.where("clean > toxic").select("word", "clean")
+    refuted = {row.word for row in ordinary.where("clean >= 2").where(F.col("word").isin(*seeds)).collect()}
     lexicon = Lexicon.of([*_learned_terms(labelled, counts, max_terms), *(s for s in seeds if s not in refuted)])
-    near = ordinary.mapInArrow(partial(_near_terms, lexicon), ordinary.schema)
-    harmless = near.orderBy(F.desc("clean"), "word").limit(max_harmless).collect()
-    return Lexicon(lexicon.terms, frozenset(row.word for row in harmless))
+    near = staged(ordinary.mapInArrow(partial(_near_terms, lexicon), "word string, clean long, term long"))
+    harmless = near.where("clean >= 2").orderBy(F.desc("clean"), "word").limit(max_harmless).collect()
+    (crowded,) = near.groupBy("term").count().where(F.col("count") >= CROWD).agg(F.collect_list("term")).first()
+    return Lexicon(lexicon.terms, frozenset(row.word for row in harmless), tuple(sorted(crowded)))
 
 
 def _setting(words: Words, row: int, position: int) -> tuple[bool, bool]:
@@ -170,12 +179,14 @@ def _describe(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         quoted, addressed = np.array([_setting(words, *hit) for hit in zip(rows, hits)], bool).reshape(-1, 2).T
 
         per_text = partial(np.bincount, minlength=len(batch))
-        misspelled = np.unique(np.column_stack([rows, terms])[~exact & ~quoted], axis=0)[:, 0]
+        near_rows, near_terms = np.unique(np.column_stack([rows, terms])[~exact & ~quoted], axis=0).T
+        crowded = np.isin(near_terms, lexicon.crowded)
         places, burst = (hits + rows * BURST_WORDS)[~quoted], np.zeros(len(batch), int)
         np.maximum.at(burst, rows[~quoted], np.searchsorted(places, places + BURST_WORDS) - np.arange(len(places)) - 1)
-        outright = per_text(rows[exact & ~quoted])
-        counts = [outright, per_text(misspelled), per_text(rows[quoted]), per_text(rows[addressed]), burst]
-        features = np.column_stack([np.ones(len(batch)), outright > 0, *np.log1p([*counts, words.counts / 1000])])
+        outright, misspelled = per_text(rows[exact & ~quoted]), per_text(near_rows[~crowded])
+        counts = [outright, misspelled, *map(per_text, (near_rows[crowded], rows[quoted], rows[addressed])), burst]
+        indicators = [np.ones(len(batch)), outright + misspelled > 0]
+        features = np.column_stack([*indicators, *np.log1p([*counts, words.counts / 1000])])
         lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(PRIOR_WEIGHTS), features.ravel())
         yield batch.drop_columns("text").append_column("features", lists)
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import on_all_cores, staged
 from broadloom.llm import decontamination, quality, secret_scan, simhash, tokenization
-from broadloom.llm.jobs import read_table
 from broadloom.llm.text import without_ids
 
 
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the rules learned from the labels reject, and so all null and empty texts."""
     docs = on_all_cores(docs, "doc_id")
-    return quality.keep_quality(docs, quality.learn_rules(docs, read_table(spark, sf_dir, "labels")))
+    return quality.keep_quality(docs, quality.learn_rules(docs, _table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    return without_ids(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_ids(docs, decontamination.find_leaks(docs, _table(spark, sf_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = _table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs

@@ -43,7 +43,7 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 def test_stages_keep_the_columns_and_accept_no_rows(spark, folder):
-    nothing = jobs.read_table(spark, folder, "documents").where("doc_id < 0")
+    nothing = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0")
     results = [stage(spark, nothing, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == nothing.dtypes for result in results[:-1])
     assert all(result.collect() == [] for result in results)

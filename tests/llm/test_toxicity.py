@@ -54,3 +54,5 @@ def test_learned_terms_carry_over_to_held_out_texts(spark):
     assert set(texts[0].split()) & set(model.lexicon.terms) == {"grobnick"}
     found = [row.score >= 0.5 for row in by_id(score_toxicity(documents, model))]
     assert found == [n % 8 == 0 for n in range(400)] + [True] * 21
+    misspelled = documents_of(spark, [f"{prose(900, 30)} {word}" for word in ("grobnik", "schnöfrel", "qu4xxle")])
+    assert all(row.score >= 0.5 for row in score_toxicity(misspelled, model).collect())

@@ -69,7 +69,9 @@ def test_broken_and_odd_markup(markup, text):
 @pytest.mark.parametrize("limit", [0, 1 << 26])
 def test_templates_go_and_articles_stay(spark, setting, limit):
     cases = [(f"https://{layout}.example.org/{n}", *page(layout, n, n)) for layout in LAYOUTS for n in range(8)]
-    cases += [(f"http://copies.example.org/{n}", *page("bare", 1, n // 2)) for n in range(12)]
+    # Where every page has the same article, nothing tells its paragraphs from the constant one after them.
+    copies = (page("bare", 1, n // 2) for n in range(12))
+    cases += [("http://copies.example.org/", markup, f"{text}\nSign up for our letter.") for markup, text in copies]
     long = prose(9, 100_000)
     cases += [
         (None, *page("marked", 1, 1)), ("no address", f"<p>{long}", long), ("http://x.example/", None, ""), ("", "", "")
