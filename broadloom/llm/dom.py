@@ -38,7 +38,7 @@ FURNITURE_WORDS = set(
 DESCRIPTIVE = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
 # Elements nested deeper than this share their ancestor's node. Their text stays.
-MAX_DEPTH = 100
+MAX_DEPTH = 90
 # Siblings with one label are a list, and count as one node of the outline, if there are more than this many.
 MAX_TWINS = 8
 

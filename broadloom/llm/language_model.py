@@ -6,7 +6,7 @@ A Gibbs sweep reseats all contexts, cell by cell of the bigram matrix, and then
 vocabulary. A token's probability is the mean of its predictive probabilities under the last few seatings.
 
 Only table totals per word are stored. A bigram's own tables follow from those and its hash, and are drawn again when
-texts are scored. The driver holds a few numbers per sweep, and nothing that grows with the corpus is broadcast.
+texts are scored. A few numbers per sweep are collected, and nothing that grows with the corpus is broadcast.
 """
 
 import math

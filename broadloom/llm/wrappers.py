@@ -64,7 +64,7 @@ def _without_furniture(page: Page) -> list[Block]:
     return list(filter(is_content, page.blocks))
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = pa.list_(pa.int64())
     for batch in slices(batches):
         outlines, places, digests = [], [], []
@@ -93,13 +93,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     All pages count, copies once. Only their outlines and digests are shuffled, in partial aggregations.
     """
     hosted = _with_hosts(pages).where("host IS NOT NULL")
-    surveyed = hosted.mapInArrow(_survey, "host string, outline string, places array<long>, digests array<long>")
-    surveyed = staged(surveyed.where("size(places) > 0").distinct())
-    models = surveyed.groupBy("host", "outline").count().groupBy("host")
+    described = hosted.mapInArrow(_describe, "host string, outline string, places array<long>, digests array<long>")
+    described = staged(described.where("size(places) > 0").distinct())
+    models = described.groupBy("host", "outline").count().groupBy("host")
     models = models.agg(F.expr("min(struct(-count, length(outline), outline)).outline"), F.sum("count"))
     models = staged(models.toDF("host", "model", "n_pages"))
 
-    aligned = join_lookup(surveyed, models, "host", "digests", "inner")
+    aligned = join_lookup(described, models, "host", "digests", "inner")
     aligned = aligned.mapInArrow(_fill_slots, "host string, n_pages long, digests array<long>, slots array<long>")
     blocks = aligned.selectExpr(
         "host", "n_pages", "inline(array_distinct(arrays_zip(slots, digests))) AS (slot, digest)"
@@ -135,13 +135,14 @@ def _article_of(root: Node, weights: dict[Block, float], headlines: list[Block])
         share = (totals[around] - weights[headlines[0]]) / totals[root]
         if share >= (0.1 if paragraphs[around] > 2 else 0.5):
             return around
+    blocks = Counter(outer for block in weights for outer in block.node.lineage())
     while inner := [child for child in node.children if child.tag not in PROSE]:
         best = max(inner, key=totals.__getitem__)
         sections = [n for n in inner if n.label == best.label != "div" and n.tag not in ("tr", "td") and totals[n]]
-        loose = totals[node] - sum(
-            totals[child] for child in node.children if child.tag == "h1" or child.tag not in PROSE
-        )
-        if len(sections) > 1 or totals[best] < 0.6 * totals[node] or loose > 0.05 * totals[node]:
+        enclosed = sum(totals[child] for child in node.children if child.tag == "h1" or child.tag not in PROSE)
+        dominates = totals[best] >= 0.6 * totals[node] and enclosed >= 0.95 * totals[node]
+        is_one_paragraph = node is not root and blocks[best] == 1 and not best.children
+        if len(sections) > 1 or is_one_paragraph or not dominates:
             break
         node = best
     return node

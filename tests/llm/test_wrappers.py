@@ -58,9 +58,10 @@ def test_simple_tree_matching_keeps_order_and_levels():
         ("<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),
         ("<div>" * 5000 + "deep", "deep"),
         ("</p></div>plain <script>open", "plain"),
+        ("<div><div>a</div><div>the longest paragraph</div><div>c</div></div>", "a\nthe longest paragraph\nc"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_and_odd_markup(markup, text):
     assert main_text(Page(markup), set(), set()) == text
@@ -76,6 +77,7 @@ def test_templates_go_and_articles_stay(spark, setting, limit):
     cases += [
         (None, *page("marked", 1, 1)), ("no address", f"<p>{long}", long), ("http://x.example/", None, ""), ("", "", "")
     ]
+    cases += [("http://deep.example/", "<div>" * 500 + "deep", "deep")] * 2
     urls, markups, texts = zip(*cases)
     with setting(BROADCAST_LIMIT, limit):
         found = by_id(extract_main_text(pages_of(spark, urls, markups)), "page_id")
