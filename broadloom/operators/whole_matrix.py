@@ -63,7 +63,7 @@ def singular_axes(
 
     ``eigenvalue`` is the sum of the rows' squared scores, the square of the singular value. Axes beyond the
     matrix's rank are all zero. ``tolerance`` bounds each axis's relative residual; a loose one takes few passes.
-    Raises ``NotConverged`` if ``max_passes`` do not reach it. The driver holds ``depth`` times ``count`` vectors.
+    Raises ``NotConverged`` if ``max_passes`` do not reach it. About ``depth`` times ``count`` vectors are held.
     """
     solve = _solver(matrix, count, tolerance, max_passes, seed, depth)
     with passes_over(matrix) as passes:
