@@ -28,6 +28,8 @@ RATIOS = {
     "letter_share": ("n_letters", "word_chars"),
     "words_per_line": ("n_words", "n_lines"),
 }
+# Rules are first sought that stay a tenth clear of the good examples, as those spare unseen good texts best.
+CLEARANCES = (0.1, 0.0)
 
 
 @dataclass(frozen=True)
@@ -124,17 +126,22 @@ def _round_between(low: float, high: float) -> float:
     return next((value for value in rounded if abs(value - middle) <= (high - low) / 10 and value < high), low)
 
 
-def _best_condition(statistics: np.ndarray, bad: np.ndarray) -> Condition | None:
-    """The threshold test with the highest FOIL gain; among equals, the one that lies in the widest gap."""
+def _best_condition(statistics: np.ndarray, bad: np.ndarray, clearance: float) -> Condition | None:
+    """The threshold test with the highest FOIL gain; among equals, the one that lies in the widest gap.
+
+    A good row counts against a test even if it misses the threshold, when it does so by less than the ``clearance``.
+    """
     best, best_merit = None, (1e-9, 0.0)
     for name, values in zip(RATIOS, statistics.T):
-        levels, level_of = np.unique(values, return_inverse=True)
+        levels, bads, goods = np.unique(values), np.sort(values[bad]), np.sort(values[~bad])
         if len(levels) < 2:
             continue
-        rows_below, bad_below = np.cumsum(np.bincount(level_of))[:-1], np.cumsum(np.bincount(level_of, bad))[:-1]
-        margins = np.diff(levels) / (levels[1:] + levels[:-1])
-        for above, rows, hits in ((False, rows_below, bad_below), (True, len(bad) - rows_below, bad.sum() - bad_below)):
-            gains = hits * np.log2(np.maximum(hits, 1) / rows / bad.mean())
+        cuts = (levels[1:] + levels[:-1]) / 2
+        margins, bad_below = np.diff(levels) / cuts, np.searchsorted(bads, cuts)
+        under = False, bad_below, np.searchsorted(goods, cuts * (1 + clearance))
+        over = True, len(bads) - bad_below, len(goods) - np.searchsorted(goods, cuts / (1 + clearance))
+        for above, hits, errors in (under, over):
+            gains = hits * np.log2(np.maximum(hits, 1) / np.maximum(hits + errors, 1) / bad.mean())
             cut = np.lexsort((margins, gains))[-1]
             if (gains[cut], margins[cut]) > best_merit:
                 best_merit = (gains[cut], margins[cut])
@@ -142,10 +149,10 @@ def _best_condition(statistics: np.ndarray, bad: np.ndarray) -> Condition | None
     return best
 
 
-def _grown(statistics: np.ndarray, bad: np.ndarray) -> Rule:
+def _grown(statistics: np.ndarray, bad: np.ndarray, clearance: float) -> Rule:
     """Add conditions until the rule covers no good row, or nothing helps."""
     rule = ()
-    while bad.any() and not bad.all() and (condition := _best_condition(statistics, bad)):
+    while bad.any() and not bad.all() and (condition := _best_condition(statistics, bad, clearance)):
         rule += (condition,)
         covered = condition.holds(statistics)
         statistics, bad = statistics[covered], bad[covered]
@@ -163,20 +170,30 @@ def _pruned(rule: Rule, statistics: np.ndarray, bad: np.ndarray, error_cost: flo
 def cover(statistics: np.ndarray, bad: np.ndarray, min_precision: float, min_support: int) -> DecisionList:
     """Learn one rule after another, each from the rows that the rules before it left.
 
-    Two thirds of those rows grow a rule and the others prune it. Learning ends with the first rule that rejects
-    fewer than ``min_support`` bad rows, or is right less often than ``min_precision``.
+    Two thirds of those rows grow a rule and the others prune it. A rule must reject at least ``min_support`` bad rows
+    and be right as often as ``min_precision``. Rules that later ones make redundant are dropped at the end.
     """
+
+    def left_by(rules: list[Rule]) -> tuple[np.ndarray, np.ndarray]:
+        left = ~np.any([np.zeros_like(bad), *(_covers(rule, statistics) for rule in rules)], axis=0)
+        return statistics[left], bad[left]
+
+    def next_rule(rows: np.ndarray, is_bad: np.ndarray, clearance: float) -> Rule:
+        growing = np.where(is_bad, np.cumsum(is_bad), np.cumsum(~is_bad)) % 3 != 0
+        if not (rule := _grown(rows[growing], is_bad[growing], clearance)):
+            return ()
+        rule = _pruned(rule, rows[~growing], is_bad[~growing], min_precision / max(1 - min_precision, 1e-9))
+        covered = _covers(rule, rows)
+        return rule if is_bad[covered].sum() >= max(min_support, min_precision * covered.sum()) else ()
+
     rules = []
-    while True:
-        growing = np.where(bad, np.cumsum(bad), np.cumsum(~bad)) % 3 != 0
-        if not (rule := _grown(statistics[growing], bad[growing])):
-            break
-        rule = _pruned(rule, statistics[~growing], bad[~growing], min_precision / max(1 - min_precision, 1e-9))
-        covered = _covers(rule, statistics)
-        if bad[covered].sum() < max(min_support, min_precision * covered.sum()):
-            break
-        rules.append(rule)
-        statistics, bad = statistics[~covered], bad[~covered]
+    for clearance in CLEARANCES:
+        while rule := next_rule(*left_by(rules), clearance):
+            rules.append(rule)
+    for rule in list(rules):
+        rows, is_bad = left_by([other for other in rules if other != rule])
+        if not is_bad[_covers(rule, rows)].any():
+            rules.remove(rule)
     return DecisionList(tuple(rules))
 
 

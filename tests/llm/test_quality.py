@@ -52,3 +52,11 @@ def test_learned_rules_reject_unlabelled_junk(spark):
 def test_empty_tables(spark):
     rules = quality.learn_rules(documents_of(spark, []), labels_of(spark, "quality", []))
     assert rules.rules == () and quality.judge_quality(documents_of(spark, []), rules).collect() == []
+
+
+def test_two_rules_with_room_to_spare_beat_one_that_just_fits():
+    statistics = np.zeros((1000, len(quality.RATIOS)))
+    statistics[:, 0] = np.r_[np.full(100, 3.0), np.full(100, 1.01), np.linspace(0.95, 1, 800)]
+    statistics[100:200, 1] = 1
+    rules = quality.cover(statistics, np.arange(1000) < 200, 0.9, 3).rules
+    assert sorted(condition.threshold for (condition,) in rules) == [0.5, 2]
