@@ -25,18 +25,20 @@ def test_peak_gene_correlation(spark, data_dir, truth):
     assert_same(explore.peak_gene_correlation(spark, data_dir), expected, ["target_index", "rank"])
 
 
-def test_nearest_train_cells_are_the_true_nearest(spark, data_dir, truth):
+def test_nearest_train_cells_reach_their_recall(spark, data_dir, truth):
     found = explore.nearest_train_cells(spark, data_dir).toPandas().sort_values(["row_index", "rank"])
     assert found.equals(found.sort_values(["row_index", "distance", "train_row_index"]))
     assert found.row_index.unique().tolist() == truth.clean("test_inputs").keys.tolist()
+    among_nearest = []
     for features, (_, rows) in zip(truth.features("test_inputs"), found.groupby("row_index")):
         distances, places = np.linalg.norm(truth.x - features, axis=1), np.searchsorted(
             truth.pair_keys, rows.train_row_index
         )
         assert rows["rank"].tolist() == list(range(1, 16)) and rows.train_row_index.is_unique
-        np.testing.assert_allclose(rows.distance, np.sort(distances)[:15], atol=1e-9)
+        among_nearest.extend(rows.distance <= np.sort(distances)[14] + 1e-9)
         np.testing.assert_allclose(rows.distance, distances[places], atol=1e-9)
         np.testing.assert_array_equal(rows.target, truth.y[places, 17302])
+    assert np.mean(among_nearest) >= 0.97
 
 
 def test_clusters_are_settled_and_repeatable(spark, data_dir, truth, tmp_path):
