@@ -60,12 +60,14 @@ def _minimizers(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _shared(seeds: DataFrame) -> DataFrame:
     """The uses of those seeds that several documents have, each with the first use: ``source_id`` and ``source_at``.
 
-    The first use comes from a partial aggregation, and Spark splits the join where a seed is frequent.
+    The first uses come from a partial aggregation. They are stored, which releases that shuffle before the join
+    begins, and leaves Spark free to split the join where a seed is frequent.
     """
     firsts = seeds.where("is_first").groupBy("seed")
     firsts = firsts.agg(F.min("doc_id"), F.min_by("at", "doc_id"), F.max("doc_id"))
-    firsts = firsts.toDF("seed", "source_id", "source_at", "last_id").where("source_id < last_id")
-    return seeds.join(firsts.hint("merge"), "seed").select("doc_id", "at", "source_id", "source_at")
+    firsts = firsts.toDF("seed", "source_id", "source_at", "last_id").where("source_id < last_id").drop("last_id")
+    uses = seeds.drop("is_first").join(staged(firsts).hint("merge"), "seed")
+    return uses.select("doc_id", "at", "source_id", "source_at")
 
 
 def _runs(places: np.ndarray, k: int, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,25 +113,24 @@ def _find_leads(k: int, min_words: int, batches: Iterator[pa.RecordBatch]) -> It
             yield pa.record_batch(list(map(list, zip(*leads))), schema=LEADS)
 
 
-def _excerpt_key(doc_id: str, start: str, end: str) -> Column:
-    """Names a range of a document that holds these words. Its ends are rounded, so a document has few such ranges."""
+def _excerpt(start: str, end: str) -> Column:
+    """Both ends, in one number, of a range that holds these words. They are rounded, so a text has few such ranges."""
     step = f"shiftleft(1, greatest(int(log2({end} - ({start}))) - 3, 4))"
     low, high = f"greatest({start}, 0) div {step} * {step}", f"(({end}) div {step} + 1) * {step}"
-    return F.expr(f"concat_ws(':', {doc_id}, {low}, {high})")
+    return F.expr(f"shiftleft({low}, 32) + {high}")
 
 
-def _range_of(excerpt: str) -> tuple[int, int]:
-    _, low, high = excerpt.split(":")
-    return int(low), int(high)
+def _range_of(excerpt: int) -> tuple[int, int]:
+    return divmod(excerpt, 1 << 32)
 
 
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
         texts = np.split(words.hashes().astype(np.uint32), words.offsets[1:-1])
-        wanted = [(key, text) for text, keys in zip(texts, batch["excerpts"].to_pylist()) for key in keys]
-        cuts = [text[slice(*_range_of(key))].tobytes() for key, text in wanted]
-        yield pa.record_batch({"excerpt": [key for key, _ in wanted], "words": cuts})
+        excerpts, rows = batch["excerpts"].flatten(), np.repeat(range(len(batch)), batch["excerpts"].value_lengths())
+        cuts = [texts[row][slice(*_range_of(excerpt))].tobytes() for row, excerpt in zip(rows, excerpts.to_pylist())]
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "excerpt": excerpts, "words": cuts})
 
 
 def _align(min_words: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,26 +169,24 @@ def repeated_passages(
     least ``similarity`` of its alignment are matches. Passages may overlap; together they cover every exact repeat.
     An inexact one is found if the seeds that it keeps span a third of ``min_words``.
     """
-    if not 0 < 2 * seed_words <= min_words:
-        raise ValueError("a passage must be at least two seeds long")
+    if not 0 < 3 * seed_words <= min_words:
+        raise ValueError("a passage must be at least three seeds long")
     texts = whole_texts(documents)
     uses = _shared(texts.mapInArrow(partial(_minimizers, seed_words), SEEDS))
     uses = uses.groupBy("doc_id").agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("uses"))
     leads = uses.mapInArrow(partial(_find_leads, seed_words, min_words), f"{PASSAGES}, chain array<array<int>>")
     margin, source_end = f"if(chain IS NULL, 0, {MARGIN})", "element_at(chain, -1)[1] + element_at(chain, -1)[2]"
-    source_excerpt = _excerpt_key("source_id", f"chain[0][1] - {MARGIN}", f"{source_end} + {MARGIN}")
-    leads = leads.withColumn("excerpt", _excerpt_key("doc_id", f"start - {margin}", f"`end` + {margin}"))
-    leads = staged(leads.withColumn("source_excerpt", F.when(F.col("chain").isNotNull(), source_excerpt)))
+    leads = leads.withColumn("excerpt", _excerpt(f"start - {margin}", f"`end` + {margin}"))
+    leads = staged(leads.withColumn("source_excerpt", _excerpt(f"chain[0][1] - {MARGIN}", f"{source_end} + {MARGIN}")))
 
     wanted = leads.selectExpr("stack(2, doc_id, excerpt, source_id, source_excerpt) AS (doc_id, excerpt)").dropna()
-    wanted = staged(wanted.distinct().groupBy("doc_id").agg(F.collect_list("excerpt").alias("excerpts")))
-    size = wanted.agg(F.sum(64 * (1 + F.size("excerpts")))).first()[0] or 0
-    excerpts = join_lookup(texts, wanted, "doc_id", "doc_id", "inner", size)
-    excerpts = staged(excerpts.mapInArrow(_cut_excerpts, "excerpt string, words binary"))
-
-    leads = leads.join(excerpts.hint("merge"), "excerpt")
-    sources = excerpts.toDF("source_excerpt", "source_words")
-    chained = salted_join(leads.where("chain IS NOT NULL"), sources, "source_excerpt", "doc_id", "inner")
+    wanted = staged(wanted.groupBy("doc_id").agg(F.collect_set("excerpt").alias("excerpts")))
+    excerpts = join_lookup(texts, wanted, "doc_id", "doc_id", "inner")
+    excerpts = staged(excerpts.mapInArrow(_cut_excerpts, "doc_id long, excerpt long, words binary"))
+
+    leads = leads.join(excerpts.hint("merge"), ["doc_id", "excerpt"])
+    sources = excerpts.toDF("source_id", "source_excerpt", "source_words")
+    chained = salted_join(leads.where("chain IS NOT NULL"), sources, sources.columns[:2], "doc_id", "inner")
     passages = staged(chained.mapInArrow(partial(_align, min_words, similarity), PASSAGES))
     windows = _shared(leads.where("chain IS NULL").mapInArrow(partial(_all_windows, min_words), SEEDS))
     windows = windows.where("source_id < doc_id").selectExpr("doc_id", "at", f"at + {min_words} AS end", "source_id")
