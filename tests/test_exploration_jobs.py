@@ -144,3 +144,16 @@ def test_sample_per_donor(spark, data_dir, truth, tmp_path):
         assert rows.cell_id.tolist() == own[own.row_index.isin(rows.row_index)].cell_id.tolist()
     stored = dense_of(load_matrix(Table(spark, f"{tmp_path}/donor_sample/train_inputs")))
     np.testing.assert_array_equal(stored, source.values[np.isin(source.keys, found.row_index)])
+
+
+def test_marker_genes_equal_rank_sums_of_the_dense_matrix(spark, data_dir, truth):
+    donors, y = truth.donors[~pd.isna(truth.donors)], truth.y[~pd.isna(truth.donors)]
+    ranks, expected = pd.DataFrame(y).rank().to_numpy(), []
+    for donor in np.unique(donors):
+        own, n = donors == donor, (donors == donor).sum()
+        auc = (ranks[own].sum(axis=0) - n * (n + 1) / 2) / (n * (len(y) - n))
+        best = np.argsort(-auc, kind="stable")[:20]
+        genes = {"rank": range(1, 21), "target_index": best, "gene_id": truth.labels("genes")[best]}
+        means = {"mean_value": y[:, best][own].mean(axis=0), "other_mean": y[:, best][~own].mean(axis=0)}
+        expected.append(pd.DataFrame({"donor_id": int(donor), **genes, "n_rows": n, "auc": auc[best], **means}))
+    assert_same(explore.donor_marker_genes(spark, data_dir), pd.concat(expected), ["donor_id", "rank"])
