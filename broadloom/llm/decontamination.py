@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.text import Words, alphanumeric, ranges, slices, string_hashes, whole_texts, window_hashes
 from broadloom.operators.keyed import join_lookup
 
@@ -201,11 +202,13 @@ def find_leaks(
     return best.selectExpr("doc_id", "item_id", "best.coverage", "NOT best.verbatim AS reparameterised")
 
 
+@per_input_row
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and the best match of ``find_leaks``.
 
     The best match covers most of its item, and ties go to the lowest ``item_id``. A clean document has a null
-    ``item_id`` and a ``coverage`` of 0; with an empty benchmark, all are clean.
+    ``item_id`` and a ``coverage`` of 0; with an empty benchmark, all are clean. Repeated rows, and rows with a null
+    or shared id, are each judged by their own text.
     """
     best = F.expr("min(struct(-coverage AS rank, item_id, reparameterised)) AS best")
     leaks = find_leaks(documents, benchmark, **options).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadloom.cluster import staged
 from broadloom.llm.bigrams import Counts, count_bigrams, list_bigrams, pack, places_in, rows_of, sorted_union, unpack
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.seating import draw_tables, forked, log_gamma_draws
 from broadloom.llm.text import offsets_of, whole_texts
 from broadloom.operators.keyed import HOT_KEYS
@@ -272,12 +273,13 @@ def _score_cell(chain: Chain, listed: pa.Table, model: pa.Table) -> pa.Table:
     return pa.concat_tables(sums)
 
 
+@per_input_row
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
+    """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the whole text, and ``base_score`` that under unigram counts with a half
-    added to each. A null or empty text is one end token, and rows that repeat an id add up. A model of no documents
-    knows only the unknown word, so every score is 0.
+    added to each. A null or empty text is one end token, and each row is scored by its own text, even if its id is
+    null or shared. A model of no documents knows only the unknown word, so every score is 0.
     """
     chain = model.chain
     parts = _to_cells(model.shards, chain.side).drop("shard")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.logistic import fit_logistic, sigmoid
 from broadloom.llm.pii_kinds import KINDS, Kind
 from broadloom.llm.text import whole_texts
@@ -155,6 +156,7 @@ def fit_span_classifier(voted: DataFrame) -> SpanClassifier:
     return SpanClassifier(biases, dict(zip(signals, weights)), dict(zip(LABELERS, accuracies.tolist())))
 
 
+@per_input_row
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``probability``.
 
@@ -162,6 +164,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier | None =
     classifier agrees, and it overlaps no base span. Without a ``classifier``, one is fitted to these documents.
     Spans are ordered as ``KINDS`` and then by start; positions count code points and ends are exclusive. Texts of
     any length are read whole, a null or empty text has no spans, and repeated rows get the same spans each.
+    A row with a null or shared id gets the spans of its own text.
     """
     voted = staged(candidates(documents))
     scored = voted.withColumn("probability", (classifier or fit_span_classifier(voted)).probability())

@@ -203,10 +203,12 @@ def learn_rules(
     """Learn rules that reject the documents whose ``labels.quality`` is 0, from at most ``sample_size`` of the labels.
 
     Copies count once. Texts under ``MIN_WORDS`` words are left out, as they go anyway and their ratios are noise.
-    Null labels are ignored, and without examples of both kinds the list is empty.
+    Null labels are ignored, and without examples of both kinds the list is empty. An id gives one example at most.
     """
     sample = labelled_sample(documents, binary_labels(labels, "quality"), sample_size)
-    sample = text_statistics(sample.withColumn("digest", F.xxhash64("text")), ["digest", "label"]).distinct()
+    sample = text_statistics(sample.withColumn("digest", F.xxhash64("text")), ["doc_id", "digest", "label"])
+    one_per_id = F.min(F.struct("digest", "label", "n_words", *RATIOS)).alias("example")
+    sample = sample.groupBy("doc_id").agg(one_per_id).select("example.*").distinct()
     examples = sample.where(F.col("n_words") >= MIN_WORDS).select(*RATIOS, F.col("label").cast("double"))
     table = np.array(sorted(examples.collect()), float).reshape(-1, len(RATIOS) + 1)
     table = np.random.default_rng(0).permutation(table)

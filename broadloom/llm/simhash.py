@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
 from broadloom.llm.components import connected_components, unite
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.text import Words, offsets_of, ranges, slices, utf8_of, whole_texts
 from broadloom.operators.keyed import join_lookup, salted_join
 
@@ -192,11 +193,13 @@ def fingerprint_components(prints: DataFrame, max_distance: int = 4, node_size:
     return salted_join(prints, classes, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
+@per_input_row
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and groups are what links connect.
     Equal fingerprints enter the join once, however many copies there are. Null and empty texts have fingerprint 0
-    and form a group like any other. A bit that is set in exactly half of the shingles is 0.
+    and form a group like any other. A bit that is set in exactly half of the shingles is 0. Sharing an id is no link,
+    and a group in which no text has an id of its own is named by a stand-in above all ids.
     """
     return fingerprint_components(staged(fingerprints(documents, shingle_words)), max_distance)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
 from broadloom.llm.chaining import MARGIN, aligned, chains, similar_stretches
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.text import Words, offsets_of, ranges, slices, whole_texts, window_hashes
 from broadloom.operators.keyed import join_lookup, salted_join
 
@@ -167,7 +168,7 @@ def repeated_passages(
 
     Positions count words, which are compared without the case of A-Z. A passage has at least ``min_words``, and at
     least ``similarity`` of its alignment are matches. Passages may overlap; together they cover every exact repeat.
-    An inexact one is found if the seeds that it keeps span a third of ``min_words``.
+    An inexact one is found if the seeds that it keeps span a third of ``min_words``. Ids must be unique and not null.
     """
     if not 0 < 3 * seed_words <= min_words:
         raise ValueError("a passage must be at least three seeds long")
@@ -207,6 +208,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: batch[name] for name in ("doc_id", "repeated", "source_ids", "cuts")} | measures)
 
 
+@per_input_row
 def remove_repeats(documents: DataFrame, **options) -> DataFrame:
     """One row per input row, with the ``repeated_passages`` cut out of its ``text``.
 
@@ -214,6 +216,7 @@ def remove_repeats(documents: DataFrame, **options) -> DataFrame:
     a document lost a passage or is the source of one. ``spans`` are the word ranges cut, ``source_ids`` where they
     came from, and ``n_words`` and ``removed_words`` count the original text. Repeats within one document stay.
     A null text becomes empty, texts of any length are read whole, and repeated rows get the same result each.
+    A text whose id is null, or taken by another text, ranks last and is named as a source by its stand-in id.
     """
     passages = repeated_passages(documents, **options)
     # The starts and ends of the union of sorted spans, in turn.

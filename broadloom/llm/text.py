@@ -24,8 +24,8 @@ def whole_texts(documents: DataFrame) -> DataFrame:
 
 
 def in_fold(remainder: int) -> Column:
-    """Whether a document lies in one of five folds, which its id alone decides."""
-    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == remainder
+    """Whether a document lies in one of five folds, which its id alone decides. A null id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(remainder)
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
+from broadloom.llm.identity import per_input_row
 from broadloom.llm.pieces import SPACE_MARK, Chunk, PieceModel, states_at_cuts
 from broadloom.llm.text import slices, whole_texts
 
@@ -82,37 +83,35 @@ def _backtrace(proto: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         ids = pa.array(traced, pa.list_(pa.int32()))
         own = [row["text"][row["low"] + row["before"][1] : row["high"] + row["after"][1]] for row in rows]
         same = pc.equal(model.spell(ids), pa.array(own, pa.large_binary()))
-        keys = batch.select(["doc_id", "chunk", "copies"])
+        keys = batch.select(["doc_id", "chunk"])
         yield keys.append_column("token_ids", ids).append_column("round_trip", same)
 
 
+@per_input_row
 def encode(documents: DataFrame, proto: bytes, chunk_chars: int = 16_384) -> DataFrame:
     """One row per input row: ``doc_id``, ``token_ids``, ``round_trip`` (decoding gives the text) and ``n_tokens``.
 
     The ids are those of the SentencePiece library whatever ``chunk_chars`` is, ties between merges going to the
     leftmost. A null or empty text has no ids. Only a text that holds U+2581, the model's sign for a space, fails
-    the round trip. Repeated rows give repeated results.
+    the round trip. Repeated rows, and rows with a null or shared id, each get the ids of their own text.
     """
     spaced = whole_texts(documents).selectExpr("doc_id", "if(text = '', '', concat(' ', text)) AS text")
     is_giant = F.octet_length("text") > chunk_chars
     small = spaced.where(~is_giant).mapInArrow(partial(_encode_whole, proto), f"doc_id long, {ENCODED}")
 
     chunks = spaced.where(is_giant).mapInArrow(partial(_cut, chunk_chars, PieceModel(proto).longest), CHUNKS)
-    chunks = chunks.repartition("doc_id", "chunk").groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
-    chunks = staged(
-        chunks.mapInArrow(partial(_add_matrices, proto), f"{CHUNKS}, copies long, matrix array<array<int>>")
-    )
+    chunks = chunks.repartition("doc_id", "chunk")
+    chunks = staged(chunks.mapInArrow(partial(_add_matrices, proto), f"{CHUNKS}, matrix array<array<int>>"))
     matrices = chunks.groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(struct(chunk, matrix))).matrix AS matrices")
     )
     states = matrices.mapInArrow(_scan, "doc_id long, chunk long, before array<long>, after array<long>")
     traced = chunks.drop("matrix").join(states.hint("merge"), ["doc_id", "chunk"])
-    traced = traced.mapInArrow(partial(_backtrace, proto), f"doc_id long, chunk long, copies long, {ENCODED}")
-    giants = traced.groupBy("doc_id", "copies").agg(
+    traced = traced.mapInArrow(partial(_backtrace, proto), f"doc_id long, chunk long, {ENCODED}")
+    giants = traced.groupBy("doc_id").agg(
         F.expr("flatten(sort_array(collect_list(struct(chunk, token_ids))).token_ids) AS token_ids"),
         F.bool_and("round_trip").alias("round_trip"),
     )
-    giants = giants.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
     return small.unionByName(giants).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -194,13 +194,13 @@ def _describe(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = 50_000) -> ToxicityModel:
     """Learn the lexicon from all documents with a non-null ``labels.toxic``, and weights from ``sample_size`` of them.
 
-    Without any labels, the model has the seed terms and the prior weights.
+    Rows that share an id give one example. Without any labels, the model has the seed terms and the prior weights.
     """
     labels = staged(binary_labels(labels, "toxic"))
     lexicon = learn_lexicon(join_lookup(whole_texts(documents), labels, "doc_id", "doc_id", "inner"))
     sample = labelled_sample(documents, labels, sample_size)
     sample = sample.mapInArrow(partial(_describe, lexicon), "doc_id long, label boolean, features array<double>")
-    sample = sample.toArrow().sort_by("doc_id")
+    sample = sample.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
     targets, prior = sample["label"].to_numpy().astype(float), np.array([*PRIOR_WEIGHTS.values()])
     return ToxicityModel(lexicon, tuple(fit_logistic(features, targets, np.ones(len(targets)), prior).tolist()))

@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near copies and benchmark leaks, redact secrets, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark`` tables.
-All but the last return the columns of ``docs``. An empty input gives an empty output.
+All but the last return the columns of ``docs``. An empty input gives an empty output, and a row with a null or
+shared id is judged by its own text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import on_all_cores, staged
 from broadloom.llm import decontamination, quality, secret_scan, simhash, tokenization
-from broadloom.llm.text import without_ids
+from broadloom.llm.identity import without_found
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -23,13 +24,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Null and empty texts are one group."""
-    return without_ids(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each SimHash group, once. Null and empty texts are one group."""
+    return without_found(docs, lambda texts: simhash.near_duplicates(texts).where("doc_id != component_id"), once=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    return without_ids(docs, decontamination.find_leaks(docs, _table(spark, sf_dir, "benchmark")))
+    return without_found(docs, lambda texts: decontamination.find_leaks(texts, _table(spark, sf_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def test_the_grid_and_the_partitions_change_nothing(spark):
         by_id(score_texts(rows, fit_language_model(rows, burn_in=0, samples=1, side=side)))
         for rows, side in ((documents.coalesce(1), 1), (documents.repartition(3), 9))
     ]
-    assert results[0] == results[1] and [row.n_tokens for row in results[0]] == [51, 102, 51, 51]
+    assert results[0] == results[1] and [row.n_tokens for row in results[0]] == [51] * 5
 
 
 def test_empty_tables(spark):
