@@ -149,7 +149,7 @@ def _list_blocks(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for cell, positions, (contexts, context_of), (words, word_of) in _by_cell(tokens, side):
             runs = np.diff(np.searchsorted(positions, bounds))
             arrays = (contexts, context_of, words, word_of, ids[runs > 0].view(np.uint64), runs[runs > 0])
-            rows.append({"cell": cell, "block": int(ids[0]), "arrays": list(map(pack, arrays))})
+            rows.append({"cell": cell, "block": int(ids.min()), "arrays": list(map(pack, arrays))})
         yield pa.RecordBatch.from_pylist(rows)
 
 

@@ -40,7 +40,7 @@ VOCABULARY = pa.struct(
 SHARDS = pa.schema(
     dict.fromkeys(("shard", "types", "customers", "tables"), pa.int64()) | {"singles": PACKED, "vocabulary": VOCABULARY}
 )
-SUMS = "doc_id long, n_tokens long, n_unknown long, base_cost long, cost long"
+SUMS = pa.schema(dict.fromkeys(("doc_id", "n_tokens", "n_unknown", "base_cost", "cost"), pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -239,8 +239,12 @@ def _own_weights(chain: Chain, row: dict, contexts: Shard, words: Shard) -> tupl
     return cell, np.append(cell.counts - chain.discount * tables, 0)
 
 
+def _costs(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(chances) / -LOG_UNIT).astype(np.int64)
+
+
 def _score_cell(chain: Chain, listed: pa.Table, model: pa.Table) -> pa.Table:
-    """Each document's sums over those of its bigrams that fall into one cell."""
+    """Per block of texts, each document's sums over its bigrams in one cell, as the packed columns of ``SUMS``."""
     if not len(listed):
         return pa.table({})
     no_ids, no_numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -254,23 +258,31 @@ def _score_cell(chain: Chain, listed: pa.Table, model: pa.Table) -> pa.Table:
     kept = range(-chain.samples, 0)
     passed_on = [chain.strength + chain.discount * contexts.seatings[sweep][0] for sweep in kept]
     parent_chances = [np.divide(*chain.parent_weights(sweep, *words.seatings[sweep][1:])) for sweep in kept]
-    base_chances = (words.counts + 0.5) / (chain.tokens + 0.5 * (chain.types + 1))
-
-    def costs(chances: np.ndarray) -> np.ndarray:
-        return np.rint(np.log10(chances) / -LOG_UNIT).astype(np.int64)
+    base_costs = _costs((words.counts + 0.5) / (chain.tokens + 0.5 * (chain.types + 1)))
 
     sums = []
     for row in rows_of(listed):
-        context_ids, context_of, word_ids, word_of, doc_ids, runs = map(unpack, row["arrays"])
+        *bigrams, doc_ids, runs = row["arrays"]
+        context_ids, context_of, word_ids, word_of = map(unpack, bigrams)
         context, word = contexts.places(context_ids)[context_of], words.places(word_ids)[word_of]
         across, down = places_in(cell.contexts, context_ids)[context_of], places_in(cell.words, word_ids)[word_of]
         bigram = places_in(cell.pairs, np.where((across < 0) | (down < 0), -1, across * len(cell.words) + down))
         inherited = sum(weights[context] * chances[word] for weights, chances in zip(passed_on, parent_chances))
         chances = (own_weights[bigram] + inherited / chain.samples) / (chain.strength + contexts.counts[context])
-        terms = {"n_unknown": word == -1, "base_cost": costs(base_chances[word]), "cost": costs(chances)}
-        terms = {name: np.add.reduceat(term, offsets_of(runs)[:-1], dtype=np.int64) for name, term in terms.items()}
-        sums.append(pa.table({"doc_id": doc_ids.view(np.int64), "n_tokens": runs, **terms}))
-    return pa.concat_tables(sums)
+        starts, terms = offsets_of(unpack(runs))[:-1], (word == -1, base_costs[word], _costs(chances))
+        packed = (pack(np.add.reduceat(term, starts, dtype=np.int64)) for term in terms)
+        sums.append({"block": row["block"], "sums": [doc_ids, runs, *packed]})
+    return pa.Table.from_pylist(sums)
+
+
+def _add_cells(block: pa.Table) -> pa.Table:
+    """The ``SUMS`` of one block's documents over all cells. A block has no more partial sums than tokens."""
+    cells = block["sums"].to_pylist()
+    ids = sorted_union([unpack(doc_ids) for doc_ids, *_ in cells])
+    totals = np.zeros((len(SUMS) - 1, len(ids)), np.int64)
+    for doc_ids, *sums in cells:
+        totals[:, np.searchsorted(ids, unpack(doc_ids))] += np.array(list(map(unpack, sums)))
+    return pa.table([ids.view(np.int64), *totals], SUMS.names)
 
 
 @per_input_row
@@ -292,7 +304,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     listed = listed.withColumn("salt", F.expr("pmod(xxhash64(block), nvl(salts, 1))"))
 
     grouped = listed.drop("salts").groupBy("cell", "salt").cogroup(parts.drop("salts").groupBy("cell", "salt"))
-    sums = grouped.applyInArrow(lambda bigrams, own: _score_cell(chain, bigrams, own), SUMS)
+    sums = grouped.applyInArrow(lambda bigrams, own: _score_cell(chain, bigrams, own), "block long, sums array<binary>")
+    sums = sums.groupBy("block").applyInArrow(_add_cells, from_arrow_schema(SUMS))
+    # A task that ran again may have cut its blocks elsewhere, which leaves a document in two of them.
     scores = sums.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_tokens") - F.sum("n_unknown")).alias("n_known"),
