@@ -10,6 +10,7 @@ texts are scored. A few numbers per sweep are collected, and nothing that grows
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -105,6 +106,18 @@ class Shard:
     def places(self, ids: np.ndarray) -> np.ndarray:
         return np.where(places_in(self._singles, ids) >= 0, -2, places_in(self.ids, ids))
 
+    def finder(self, listed: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A search for ids among the sorted ``listed`` and in this shard. Only unlisted ones are sought twice."""
+        known = np.append(self.places(listed), -1)
+
+        def find(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            among_listed = places_in(listed, ids)
+            places = known[among_listed]
+            places[among_listed < 0] = self.places(ids[among_listed < 0])
+            return among_listed, places
+
+        return find
+
 
 def _tallies(side: int, number: int, cell: Counts, tables: np.ndarray) -> pa.Table:
     """A cell's sums of ``tables`` and counts by context and by word, addressed to the two shards."""
@@ -260,13 +273,16 @@ def _score_cell(chain: Chain, listed: pa.Table, model: pa.Table) -> pa.Table:
     parent_chances = [np.divide(*chain.parent_weights(sweep, *words.seatings[sweep][1:])) for sweep in kept]
     base_costs = _costs((words.counts + 0.5) / (chain.tokens + 0.5 * (chain.types + 1)))
 
-    sums = []
+    sums, find_contexts, find_words = [], contexts.finder(cell.contexts), words.finder(cell.words)
     for row in rows_of(listed):
         *bigrams, doc_ids, runs = row["arrays"]
         context_ids, context_of, word_ids, word_of = map(unpack, bigrams)
-        context, word = contexts.places(context_ids)[context_of], words.places(word_ids)[word_of]
-        across, down = places_in(cell.contexts, context_ids)[context_of], places_in(cell.words, word_ids)[word_of]
-        bigram = places_in(cell.pairs, np.where((across < 0) | (down < 0), -1, across * len(cell.words) + down))
+        across, context = (places[context_of] for places in find_contexts(context_ids))
+        down, word = (places[word_of] for places in find_words(word_ids))
+        pairs = np.where((across < 0) | (down < 0), -1, across * len(cell.words) + down)
+        # Searches in ascending order stay in the processor's cache, which more than pays for the sort.
+        pairs, pair_of = np.unique(pairs, return_inverse=True)
+        bigram = places_in(cell.pairs, pairs)[pair_of]
         inherited = sum(weights[context] * chances[word] for weights, chances in zip(passed_on, parent_chances))
         chances = (own_weights[bigram] + inherited / chain.samples) / (chain.strength + contexts.counts[context])
         starts, terms = offsets_of(unpack(runs))[:-1], (word == -1, base_costs[word], _costs(chances))
