@@ -65,6 +65,22 @@ def sorted_union(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and each one's place among them.
+
+    Sorting the hashes with their positions in the low bits is several times faster than an indirect sort, which
+    is needed only if two different ones agree in all other bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered, places = hashes[order], np.zeros(len(hashes), np.int64)
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    rises = ordered[1:] > ordered[:-1]
+    places[order[1:]] = np.cumsum(rises)
+    return np.concatenate([ordered[:1], ordered[1:].compress(rises)]), places
+
+
 class Counts:
     """The distinct bigrams of one cell: ``counts`` of the pairs of ``contexts[context_of]`` and ``words[word_of]``."""
 
@@ -82,7 +98,7 @@ class Counts:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Document ids, their numbers of tokens and the tokens, for about ``BLOCK_TOKENS`` at a time."""
     parts = []
-    for batch in slices(batches):
+    for batch in slices(batches, 1 << 18):
         words = Words.of(pc.ascii_lower(batch["text"]))
         tokens = np.insert(words.hashes(), words.offsets[1:], END)
         parts.append((batch["doc_id"].to_numpy().copy(), words.counts + 1, tokens))
@@ -99,7 +115,7 @@ def _by_cell(tokens: np.ndarray, side: int) -> Iterator[tuple]:
     cells = np.roll(shards, 1) * side + shards
     order = np.argsort(cells, kind="stable")
     for positions in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-        sides = (np.unique(tokens[at], return_inverse=True) for at in (positions - 1, positions))
+        sides = (numbered(tokens[at]) for at in (positions - 1, positions))
         yield int(cells[positions[0]]), positions, *sides
 
 

@@ -16,6 +16,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 # A task works on about this much text at a time, which bounds its arrays whatever the batch size is.
 SLICE_BYTES = 2 << 20
+# Longer words than this are rare enough to be hashed one by one.
+SHORT_WORD_BYTES = 32
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def whole_texts(documents: DataFrame) -> DataFrame:
@@ -136,8 +140,17 @@ class Words:
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        distinct, codes = self.encoded()
-        return string_hashes(distinct)[codes]
+        """A 64-bit hash of each word. All short words are hashed together, eight bytes at a time."""
+        padded, lengths = np.append(self.data, np.zeros(8, np.uint8)), self.ends - self.starts
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        hashes = mixed(np.arange(SHORT_WORD_BYTES + 1, dtype=np.uint64)).take(lengths, mode="clip")
+        for done in range(0, SHORT_WORD_BYTES, 8):
+            longer = np.flatnonzero(lengths > done) if done else slice(None)
+            part = eights[self.starts[longer] + done] & FIRST_BYTES.take(lengths[longer] - done, mode="clip")
+            hashes[longer] = mixed(hashes[longer] ^ part)
+        for word in np.flatnonzero(lengths > SHORT_WORD_BYTES):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:

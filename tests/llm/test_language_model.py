@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from broadloom.llm import seating
-from broadloom.llm.bigrams import pack, unpack
+from broadloom.llm.bigrams import numbered, pack, unpack
 from broadloom.llm.language_model import fit_language_model, score_texts
 from tests.llm.support import ODD_TEXTS, by_id, documents_of
 
@@ -73,6 +73,12 @@ def test_packing_is_exact(numbers):
     assert unpack(pack(numbers)).tolist() == numbers.tolist()
 
 
+@pytest.mark.parametrize("hashes", [[], [2**63, 0, 2**40, 2**63], [2**63 + 1, 2**63, 2**63 + 1, 0]])
+def test_hashes_are_numbered_in_order_even_if_only_low_bits_differ(hashes):
+    distinct, places = numbered(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes)) and distinct[places].tolist() == hashes
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 40.0])
 def test_gamma_draws_have_the_right_moments(shape):
     draws = np.exp(seating.log_gamma_draws(np.full(len(KEYS), shape), KEYS))

@@ -20,6 +20,14 @@ def test_words_of_slices_are_those_of_the_pattern(texts, size):
     assert found == [re.findall(WORD, text) for text in texts]
 
 
+@given(st.lists(st.tuples(st.integers(0, 40), st.text("ab\0ß", min_size=1, max_size=3)), max_size=60))
+@settings(deadline=None)
+def test_words_have_equal_hashes_only_if_they_are_equal(endings):
+    words = ["a" * length + ending for length, ending in endings]
+    hashes = Words.of(pa.array([" ".join(words), *words, ""])).hashes().tolist()
+    assert len(set(zip(words * 2, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_punctuation_beyond_ascii_separates_words():
     words = Words.of(pa.array(["«Größe»—“naïve”。終 3,5"]), alphanumeric)
     assert words.strings().to_pylist() == ["Größe", "naïve", "終", "3", "5"]
