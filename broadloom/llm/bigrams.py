@@ -31,20 +31,21 @@ CELLS = pa.schema({"cell": pa.int64(), "tokens": pa.int64(), "bigrams": COUNTS,
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative numbers one byte plane after the other. Unsigned 64-bit ones are expected to ascend."""
     ascending = numbers.dtype == np.uint64
-    numbers = np.diff(numbers, prepend=np.uint64(0)) if ascending else numbers.astype("<u8")
+    numbers = np.diff(numbers, prepend=np.uint64(0)) if ascending else np.ascontiguousarray(numbers, "<i8")
     width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
     stream, parts = zstandard.ZstdCompressor(1).compressobj(width * len(numbers)), [bytes([ascending, width])]
     for plane in numbers.view(np.uint8).reshape(-1, 8).T[:width]:
-        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     ascending, width = packed[:2]
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(width, -1)
-    wide = np.zeros((planes.shape[1], 8), np.uint8)
-    wide[:, :width] = planes.T
-    return np.cumsum(wide.view("<u8")) if ascending else wide.view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(memoryview(packed)[2:]), np.uint8).reshape(width, -1)
+    numbers = planes[0].astype("<u8")
+    for place in range(1, width):
+        numbers.view(np.uint8)[place::8] = planes[place]
+    return np.cumsum(numbers, out=numbers) if ascending else numbers.view("<i8")
 
 
 def rows_of(table: pa.Table) -> Iterator[dict]:
@@ -60,9 +61,27 @@ def places_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
 
 
+def places_of_unordered(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``places_in`` for many signed numbers in no order. Sorting them first keeps the search in the cache."""
+    position_bits = len(wanted).bit_length()
+    dropped_bits = max(int(wanted.max(initial=0)).bit_length() + position_bits - 63, 0)
+    order = np.sort(wanted >> dropped_bits << position_bits | np.arange(len(wanted))) & (1 << position_bits) - 1
+    places = np.empty(len(wanted), np.int64)
+    places[order] = places_in(ordered, wanted.take(order))
+    return places
+
+
+def _in_use(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ``values`` that ``places`` point at, and the places among just those."""
+    used = np.zeros(len(values), bool)
+    used[places] = True
+    return values.compress(used), np.cumsum(used).take(places) - 1
+
+
 def sorted_union(arrays: list[np.ndarray]) -> np.ndarray:
-    values = np.sort(np.concatenate(arrays))
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+    values = np.concatenate(arrays)
+    values.sort()
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
 
 
 def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +91,11 @@ def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is needed only if two different ones agree in all other bits.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    ordered, places = hashes[order], np.zeros(len(hashes), np.int64)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = np.bitwise_and(keys, low, out=keys).view(np.int64)
+    ordered, places = hashes.take(order), np.zeros(len(hashes), np.int64)
     if (ordered[1:] < ordered[:-1]).any():
         return np.unique(hashes, return_inverse=True)
     rises = ordered[1:] > ordered[:-1]
@@ -87,7 +109,8 @@ class Counts:
     def __init__(self, packed: dict):
         self.contexts, self.words, self.counts = (unpack(packed[name]) for name in ("contexts", "words", "counts"))
         self.pairs = unpack(packed["pairs"]).view(np.int64)
-        self.context_of, self.word_of = np.divmod(self.pairs, max(len(self.words), 1))
+        self.context_of = self.pairs // max(len(self.words), 1)
+        self.word_of = self.pairs - self.context_of * len(self.words)
 
     @staticmethod
     def packed(contexts: np.ndarray, words: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict:
@@ -114,8 +137,9 @@ def _by_cell(tokens: np.ndarray, side: int) -> Iterator[tuple]:
     shards = ((tokens >> 32) * side >> 32).astype(np.min_scalar_type(side * side))
     cells = np.roll(shards, 1) * side + shards
     order = np.argsort(cells, kind="stable")
-    for positions in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-        sides = (numbered(tokens[at]) for at in (positions - 1, positions))
+    ordered = cells.take(order)
+    for positions in np.split(order, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1):
+        sides = (numbered(tokens.take(at)) for at in (positions - 1, positions))
         yield int(cells[positions[0]]), positions, *sides
 
 
@@ -141,14 +165,13 @@ def _merge_counts(table: pa.Table) -> pa.Table:
     for part, own in zip(parts, renumbered):
         counts[np.searchsorted(pairs, own)] += unpack(part["counts"])
 
-    several = counts > 1
-    rows, row_of = np.unique(pairs[several] // len(words), return_inverse=True)
-    columns, column_of = np.unique(pairs[several] % len(words), return_inverse=True)
+    several = np.flatnonzero(counts > 1)
+    (rows, row_of), (columns, column_of) = map(_in_use, (contexts, words), np.divmod(pairs[several], len(words)))
     merged = {
         "cell": table["cell"][0].as_py(),
         "tokens": int(counts.sum()),
         "bigrams": Counts.packed(contexts, words, pairs, counts),
-        "repeated": Counts.packed(contexts[rows], words[columns], row_of * len(columns) + column_of, counts[several]),
+        "repeated": Counts.packed(rows, columns, row_of * len(columns) + column_of, counts[several]),
     }
     return pa.Table.from_pylist([merged], CELLS)
 

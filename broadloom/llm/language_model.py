@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadloom.cluster import staged
-from broadloom.llm.bigrams import Counts, count_bigrams, list_bigrams, pack, places_in, rows_of, sorted_union, unpack
+from broadloom.llm.bigrams import (
+    Counts,
+    count_bigrams,
+    list_bigrams,
+    pack,
+    places_in,
+    places_of_unordered,
+    rows_of,
+    sorted_union,
+    unpack,
+)
 from broadloom.llm.identity import per_input_row
 from broadloom.llm.seating import draw_tables, forked, log_gamma_draws
 from broadloom.llm.text import offsets_of, whole_texts
@@ -104,7 +114,10 @@ class Shard:
         self._singles = unpack(row["singles"]) if row.get("singles") else self.ids[:0]
 
     def places(self, ids: np.ndarray) -> np.ndarray:
-        return np.where(places_in(self._singles, ids) >= 0, -2, places_in(self.ids, ids))
+        places = places_in(self.ids, ids)
+        rare = np.flatnonzero(places < 0)
+        places[rare] -= places_in(self._singles, ids[rare]) >= 0
+        return places
 
     def finder(self, listed: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A search for ids among the sorted ``listed`` and in this shard. Only unlisted ones are sought twice."""
@@ -271,19 +284,18 @@ def _score_cell(chain: Chain, listed: pa.Table, model: pa.Table) -> pa.Table:
     kept = range(-chain.samples, 0)
     passed_on = [chain.strength + chain.discount * contexts.seatings[sweep][0] for sweep in kept]
     parent_chances = [np.divide(*chain.parent_weights(sweep, *words.seatings[sweep][1:])) for sweep in kept]
+    passed_on, parent_chances = np.column_stack(passed_on), np.column_stack(parent_chances)
     base_costs = _costs((words.counts + 0.5) / (chain.tokens + 0.5 * (chain.types + 1)))
 
     sums, find_contexts, find_words = [], contexts.finder(cell.contexts), words.finder(cell.words)
     for row in rows_of(listed):
         *bigrams, doc_ids, runs = row["arrays"]
         context_ids, context_of, word_ids, word_of = map(unpack, bigrams)
-        across, context = (places[context_of] for places in find_contexts(context_ids))
-        down, word = (places[word_of] for places in find_words(word_ids))
+        across, context = (places.take(context_of) for places in find_contexts(context_ids))
+        down, word = (places.take(word_of) for places in find_words(word_ids))
         pairs = np.where((across < 0) | (down < 0), -1, across * len(cell.words) + down)
-        # Searches in ascending order stay in the processor's cache, which more than pays for the sort.
-        pairs, pair_of = np.unique(pairs, return_inverse=True)
-        bigram = places_in(cell.pairs, pairs)[pair_of]
-        inherited = sum(weights[context] * chances[word] for weights, chances in zip(passed_on, parent_chances))
+        bigram = places_of_unordered(cell.pairs, pairs)
+        inherited = np.einsum("ij,ij->i", passed_on.take(context, axis=0), parent_chances.take(word, axis=0))
         chances = (own_weights[bigram] + inherited / chain.samples) / (chain.strength + contexts.counts[context])
         starts, terms = offsets_of(unpack(runs))[:-1], (word == -1, base_costs[word], _costs(chances))
         packed = (pack(np.add.reduceat(term, starts, dtype=np.int64)) for term in terms)

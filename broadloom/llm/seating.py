@@ -7,6 +7,8 @@ tables with odds ``S(n, t) * (rate * probability) ** t``, where ``S`` are genera
 Every draw is a function of a 64-bit key, so a task that runs again, or elsewhere, draws the same.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from broadloom.llm.text import mixed
@@ -64,13 +66,17 @@ def _many_tables(customers: np.ndarray, log_rates: np.ndarray, discount: float,
 
 def draw_tables(customers: np.ndarray, log_rates: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
     """For each dish a number of tables ``t``, with odds ``S(customers, t) * exp(log_rate * t)``."""
-    tables, stirling = np.ones(len(customers), np.int64), _log_stirling(discount)
+    tables, by_tables = np.ones(len(customers), np.int64), _log_stirling(discount).T.copy()
     for width in 2 ** np.arange(1, TABULATED_CUSTOMERS.bit_length()):
         alike = np.flatnonzero((customers > width // 2) & (customers <= width))
-        for dishes in np.array_split(alike, 1 + len(alike) * width // 2**17):
-            odds = stirling[customers[dishes], 1 : width + 1] + np.outer(log_rates[dishes], np.arange(width))
-            odds = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
-            tables[dishes] += (odds < odds[:, -1:] * _uniform(keys[dishes], 0)[:, None]).sum(axis=1)
+        for dishes in np.array_split(alike, 1 + len(alike) * width // 2**16):
+            # Most dishes have few customers, so a row per number of tables makes for long array operations.
+            odds = by_tables[1 : width + 1].take(customers[dishes], axis=1)
+            odds += np.outer(np.arange(width), log_rates[dishes])
+            odds = np.exp(odds - odds.max(axis=0))
+            for fewer, more in pairwise(odds):
+                more += fewer
+            tables[dishes] += (odds < odds[-1] * _uniform(keys[dishes], 0)).sum(axis=0)
     many = customers > TABULATED_CUSTOMERS
     tables[many] = _many_tables(customers[many], log_rates[many], discount, keys[many])
     return tables

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from broadloom.llm import seating
-from broadloom.llm.bigrams import numbered, pack, unpack
+from broadloom.llm.bigrams import numbered, pack, places_of_unordered, unpack
 from broadloom.llm.language_model import fit_language_model, score_texts
 from tests.llm.support import ODD_TEXTS, by_id, documents_of
 
@@ -79,6 +79,13 @@ def test_hashes_are_numbered_in_order_even_if_only_low_bits_differ(hashes):
     assert distinct.tolist() == sorted(set(hashes)) and distinct[places].tolist() == hashes
 
 
+@pytest.mark.parametrize("wanted", [[], [9, -1, 0, 4, 9], [2**62 + 1, 9, 2**62, -1, 2**62 + 2, 0]])
+def test_unordered_numbers_are_found_however_large_they_are(wanted):
+    ordered = [0, 9, 2**62, 2**62 + 1]
+    places = places_of_unordered(np.array(ordered), np.array(wanted, np.int64))
+    assert places.tolist() == [ordered.index(number) if number in ordered else -1 for number in wanted]
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 40.0])
 def test_gamma_draws_have_the_right_moments(shape):
     draws = np.exp(seating.log_gamma_draws(np.full(len(KEYS), shape), KEYS))
