@@ -1,11 +1,12 @@
 """A page as a tree of its block elements, and the alignment of two such trees."""
 
 import html
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count
+from itertools import count, takewhile
 
 import xxhash
 
@@ -176,6 +177,11 @@ class Page:
         return folded([self.root])
 
 
+def _equal_run(ones: tuple[Outline, ...], others: tuple[Outline, ...]) -> int:
+    """How many siblings are equal from the start."""
+    return sum(takewhile(bool, map(operator.eq, ones, others)))
+
+
 class TreeMatcher:
     """Simple tree matching (Yang, 1991): the most node pairs that keep labels, parents and the order of siblings."""
 
@@ -193,11 +199,26 @@ class TreeMatcher:
         return table
 
     def _size(self, one: Outline, other: Outline) -> int:
-        return 1 + self._table(one[1], other[1])[0][0] if one[0] == other[0] else 0
+        if one[0] != other[0]:
+            return 0
+        return 1 + sum(self.size(one[1][i], other[1][j]) for i, j in self._partners(one[1], other[1]).items())
 
     def _partners(self, ones: tuple[Outline, ...], others: tuple[Outline, ...]) -> dict[int, int]:
-        if ones == others:
-            return dict(enumerate(range(len(ones))))
+        """A best matching of two rows of siblings.
+
+        The table is quadratic, and a long page can have thousands of named sections. So it is spared the equal
+        siblings at both ends, which pair up anyway, and those whose label the other side lacks, which never do.
+        """
+        head = _equal_run(ones, others)
+        tail = _equal_run(ones[head:][::-1], others[head:][::-1])
+        rows, columns = range(head, len(ones) - tail), range(head, len(others) - tail)
+        partners = {i: i for i in range(head)} | {rows.stop + i: columns.stop + i for i in range(tail)}
+        shared = {ones[i][0] for i in rows} & {others[j][0] for j in columns}
+        rows, columns = [i for i in rows if ones[i][0] in shared], [j for j in columns if others[j][0] in shared]
+        traced = self._traced(tuple(ones[i] for i in rows), tuple(others[j] for j in columns))
+        return partners | {rows[i]: columns[j] for i, j in traced.items()}
+
+    def _traced(self, ones: tuple[Outline, ...], others: tuple[Outline, ...]) -> dict[int, int]:
         table, partners, i, j = self._table(ones, others), {}, 0, 0
         while i < len(ones) and j < len(others):
             if (paired := self.size(ones[i], others[j])) and table[i][j] == table[i + 1][j + 1] + paired:

@@ -1,7 +1,11 @@
 """The pages here are made up for the test."""
 
+from functools import cache
+
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from broadloom.cluster import BROADCAST_LIMIT
 from broadloom.llm.dom import Page, TreeMatcher
@@ -50,6 +54,35 @@ def test_simple_tree_matching_keeps_order_and_levels():
     assert [own.index(slot) if slot in own else None for slot in others] == [0, 4, 5, None, None, 6]
 
 
+@cache
+def most_pairs(ones: tuple, others: tuple) -> int:
+    if not ones or not others:
+        return 0
+    (label, below), (other_label, other_below) = ones[0], others[0]
+    paired = (label == other_label) * (1 + most_pairs(below, other_below))
+    return max(most_pairs(ones[1:], others), most_pairs(ones, others[1:]), paired + most_pairs(ones[1:], others[1:]))
+
+
+SIBLINGS = st.recursive(st.just(()), lambda below: st.lists(st.tuples(st.sampled_from("abcd"), below)).map(tuple))
+
+
+@given(SIBLINGS, SIBLINGS, SIBLINGS)
+@settings(deadline=None, max_examples=200)
+def test_tree_matching_equals_brute_force(frame, ones, others):
+    one, other = (("r", frame + middle + frame) for middle in (ones, others))
+    matcher = TreeMatcher()
+    in_common = set(matcher.slots(one, other)) & set(matcher.slots(other, other))
+    assert matcher.size(one, other) == len(in_common) == most_pairs((one,), (other,))
+
+
+def test_pages_with_very_many_named_sections_are_aligned():
+    def sections(name):
+        return tuple((f"h2.{name}{n}", ()) for n in range(20_000))
+
+    one, other = (("r", (*sections("both"), *sections(own), ("p", ()), *sections(own))) for own in "xy")
+    assert TreeMatcher().size(one, other) == 20_002
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
