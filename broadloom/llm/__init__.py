@@ -1,5 +1,6 @@
 """Operators that turn raw pages and documents into training data for language models.
 
-Operators take DataFrames. Documents need a unique ``doc_id`` and a ``text``; other columns are never read, so their
-names cannot clash with anything. ``broadloom.llm.jobs`` applies each operator to the tables of a data folder.
+Operators take DataFrames. Documents need a ``text`` and an integer ``doc_id``, which may be null or shared. Other
+columns are never read, so their names cannot clash with anything. ``broadloom.llm.jobs`` applies each operator to the
+tables of a data folder.
 """
