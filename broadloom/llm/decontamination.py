@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, which leaves a text's template. Windows of the templates of
 documents and items are hash-joined. Windows at one offset form an occurrence, which counts if its slots are filled
 consistently: where the item repeats a value the document repeats one too, and different names stay different.
-Texts are also compared with their names left in, so that a copy in another case is found.
+Texts are also compared with their names left in, so that a copy in another case is found. A window that is
+mostly slots has no telling template and is compared by its values. A last comparison, word by word, finds a copy
+whose numbers run together or into the text around it.
 """
 
 from collections.abc import Iterator
@@ -19,10 +21,20 @@ from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
 from broadloom.llm.identity import per_input_row
-from broadloom.llm.text import Words, alphanumeric, ranges, slices, string_hashes, whole_texts, window_hashes
+from broadloom.llm.text import (
+    Words,
+    alphanumeric,
+    offsets_of,
+    ranges,
+    slices,
+    string_hashes,
+    whole_texts,
+    window_hashes,
+)
 from broadloom.operators.keyed import join_lookup
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
+NAMES_AS_SLOTS, NAMES_AS_WORDS, WORD_BY_WORD = range(3)
 
 # Words that fill a slot.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -37,13 +49,14 @@ COMMON_WORDS = """a an the this that these those each every all some any no i yo
     what which who whom whose when where why how if then and or but so as at by for from in of on to with after before
     there is are was were do does did can will has have find calculate compute solve given suppose let""".split()
 
-# A window says too little to count if under this share of it is literal, and so does an item of fewer tokens than this.
+# If under this share of a window is literal, its slots must hold the same values to match.
 MIN_LITERAL_SHARE = 0.35
+# An item of fewer tokens says too little to count.
 MIN_ITEM_TOKENS = 4
 # The filter in front of the join has between these numbers of bits, so it never takes more than 16 MB.
 FILTER_BITS = (1 << 22, 1 << 27)
 
-WINDOWS = "window long, named boolean, at int, n_tokens int, kinds array<tinyint>, values array<long>"
+WINDOWS = "window long, view tinyint, at int, n_tokens int, kinds array<tinyint>, values array<long>"
 
 
 @dataclass(frozen=True)
@@ -55,8 +68,8 @@ class Templates:
     offsets: np.ndarray
 
     @staticmethod
-    def views(texts: pa.Array) -> Iterator[tuple[bool, "Templates"]]:
-        """The templates with names as slots, and those with names as literal words."""
+    def views(texts: pa.Array) -> Iterator[tuple[int, "Templates"]]:
+        """The templates with names as slots, those with names as literal words, and the words as they stand."""
         words = Words.of(texts, alphanumeric)
         distinct, codes = words.encoded()
         lower = pc.utf8_lower(distinct)
@@ -69,8 +82,10 @@ class Templates:
         kinds[listed(UNIT_WORDS + [f"{unit}s" for unit in UNIT_WORDS])] = UNIT
         kinds[np.asarray(pc.utf8_is_digit(pc.utf8_slice_codeunits(lower, 0, 1))) | listed(NUMBER_WORDS)] = NUMBER
         kinds, values = kinds[codes], string_hashes(lower)[codes]
-        yield True, Templates._merged(words, kinds, values)
-        yield False, Templates._merged(words, np.where(kinds == NAME, LITERAL, kinds), values)
+        yield NAMES_AS_SLOTS, Templates._merged(words, kinds, values)
+        kinds = np.where(kinds == NAME, LITERAL, kinds)
+        yield NAMES_AS_WORDS, Templates._merged(words, kinds, values)
+        yield WORD_BY_WORD, Templates(kinds, values, words.offsets)
 
     @staticmethod
     def _merged(words: Words, kinds: np.ndarray, values: np.ndarray) -> "Templates":
@@ -79,27 +94,30 @@ class Templates:
         later = later[(words.starts[later] - words.ends[later - 1] == 1) & ~np.isin(later, words.offsets)]
         later = later[words.data[words.ends[later - 1]] != ord("\n")]
         first = np.delete(np.arange(len(kinds)), later)
-        values = values.copy()
-        np.add.at(values, first[np.searchsorted(first, later) - 1], 3 * values[later])
+        values, heads = values.copy(), first[np.searchsorted(first, later) - 1]
+        np.add.at(values, heads, (2 * (later - heads) + 1).astype(np.uint64) * values[later])
         return Templates(kinds[first], values[first], np.searchsorted(first, words.offsets))
 
-    def window_hashes(self, length: int, named: bool) -> np.ndarray:
-        canonical = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
-        return window_hashes(canonical, length).view(np.int64) ^ int(named)
-
-    def windows(
-        self, ids: pa.Array, starts: np.ndarray, hashes: np.ndarray, length: int, named: bool
-    ) -> pa.RecordBatch:
-        """Rows of ``WINDOWS`` for those of the ``starts`` whose window lies in one text and is literal enough."""
+    def window_hashes(self, length: int, view: int) -> np.ndarray:
+        """A hash of each window: of its template where that is literal enough, and else of its values."""
+        hashes = window_hashes(self.values, length)
+        if view != WORD_BY_WORD:
+            literal = self.kinds == LITERAL
+            canonical, before = np.where(literal, self.values, self.kinds.astype(np.uint64)), offsets_of(literal)
+            telling = before[length:] - before[:-length] >= MIN_LITERAL_SHARE * length
+            hashes = np.where(telling, window_hashes(canonical, length), hashes)
+        return hashes.view(np.int64) ^ view
+
+    def windows(self, ids: pa.Array, starts: np.ndarray, hashes: np.ndarray, length: int, view: int) -> pa.RecordBatch:
+        """Rows of ``WINDOWS`` for those of the ``starts`` whose window lies in one text."""
         rows, tokens = np.searchsorted(self.offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
-        telling = (self.kinds[tokens] == LITERAL).sum(axis=1) >= MIN_LITERAL_SHARE * length
-        kept = telling & (starts + length <= self.offsets[rows + 1])
+        kept = starts + length <= self.offsets[rows + 1]
         rows, starts, tokens = rows[kept], starts[kept], tokens[kept].ravel()
         edges = pa.array(np.arange(len(rows) + 1) * length, pa.int32())
         columns = {
             "id": ids.take(rows),
             "window": hashes[starts],
-            "named": np.full(len(rows), named),
+            "view": np.full(len(rows), view, np.int8),
             "at": (starts - self.offsets[rows]).astype(np.int32),
             "n_tokens": np.diff(self.offsets)[rows].astype(np.int32),
             "kinds": pa.ListArray.from_arrays(edges, self.kinds[tokens]),
@@ -111,12 +129,12 @@ class Templates:
 def _item_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All windows of the items. An item shorter than a window is one window."""
     for batch in slices(batches, 1 << 18):
-        for named, templates in Templates.views(batch["text"]):
+        for view, templates in Templates.views(batch["text"]):
             counts = np.diff(templates.offsets)
             lengths = np.minimum(counts, window)
             for length in np.unique(lengths[counts >= MIN_ITEM_TOKENS]).tolist():
                 starts = ranges(templates.offsets[:-1], np.where(lengths == length, counts - length + 1, 0))
-                yield templates.windows(batch["item_id"], starts, templates.window_hashes(length, named), length, named)
+                yield templates.windows(batch["item_id"], starts, templates.window_hashes(length, view), length, view)
 
 
 def _document_windows(
@@ -125,12 +143,12 @@ def _document_windows(
     """The windows of the documents that pass the filter, as all windows of the items do."""
     table = bits.value
     for batch in slices(batches):
-        for named, templates in Templates.views(batch["text"]):
+        for view, templates in Templates.views(batch["text"]):
             for length in lengths:
-                hashes = templates.window_hashes(length, named)
+                hashes = templates.window_hashes(length, view)
                 cells = table[(hashes >> 12) & (len(table) - 1)]
                 starts = np.flatnonzero((cells >> (hashes & 63)) & (cells >> ((hashes >> 6) & 63)) & 1)
-                yield templates.windows(batch["doc_id"], starts, hashes, length, named)
+                yield templates.windows(batch["doc_id"], starts, hashes, length, view)
 
 
 def _bloom_filter(index: DataFrame, count: int) -> np.ndarray:
@@ -147,8 +165,8 @@ def _bloom_filter(index: DataFrame, count: int) -> np.ndarray:
 def _occurrences(matches: DataFrame) -> DataFrame:
     """Per document, item and offset: the item's ``tokens`` that were met, and how its slots were filled."""
     each = "explode(transform(kinds, (kind, i) -> struct(at + i AS at, kind, values[i] AS old, found[i] AS new)))"
-    tokens = matches.selectExpr("doc_id", "item_id", "named", "n_tokens", "found_at - at AS shift", f"{each} AS token")
-    occurrences = tokens.groupBy("doc_id", "item_id", "named", "n_tokens", "shift").agg(
+    tokens = matches.selectExpr("doc_id", "item_id", "view", "n_tokens", "found_at - at AS shift", f"{each} AS token")
+    occurrences = tokens.groupBy("doc_id", "item_id", "view", "n_tokens", "shift").agg(
         F.collect_set("token").alias("tokens")
     )
 
@@ -179,7 +197,9 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. An item has leaked if consistent occurrences cover ``min_coverage``
     of its tokens, or ``min_tokens`` of its literal ones. An occurrence is consistent if the share of its slots
     that contradict no other is at least ``min_consistency``. Case and punctuation are ignored. Null and empty texts,
-    and items of under four tokens, match nothing. Equal items count as the one with the lowest id.
+    and items of under four words, match nothing; a word-for-word copy of any other item is always found. Where under
+    ``MIN_LITERAL_SHARE`` of a window is literal, it matches only with the item's own numbers, units and names.
+    Equal items count as the one with the lowest id.
     """
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     index = staged(items.mapInArrow(partial(_item_windows, window), f"id long, {WINDOWS}"))
@@ -191,8 +211,8 @@ def find_leaks(
     matches = join_lookup(found, index.withColumnRenamed("id", "item_id"), "window", "doc_id", "inner")
 
     consistent = _occurrences(matches).where(F.col("consistency") >= min_consistency)
-    tokens = consistent.select("doc_id", "item_id", "named", "n_tokens", "changed", F.inline("tokens"))
-    views = tokens.groupBy("doc_id", "item_id", "named", "n_tokens").agg(
+    tokens = consistent.select("doc_id", "item_id", "view", "n_tokens", "changed", F.inline("tokens"))
+    views = tokens.groupBy("doc_id", "item_id", "view", "n_tokens").agg(
         F.expr("size(collect_set(at)) / n_tokens AS coverage"),
         F.expr(f"size(collect_set(if(kind = {LITERAL}, at, NULL))) AS literals"),
         F.expr("bool_and(NOT changed) AS verbatim"),

@@ -37,6 +37,23 @@ def test_copies_and_consistent_variants_leak(spark, setting, limit):
     assert all(row.coverage == row.n_items == row.contaminated for row in found)
 
 
+def test_items_that_are_mostly_numbers_match_by_their_values(spark):
+    items = [
+        "What is 48 / 6 + 7 * 3 - 12 + 5?",
+        "Convert 3 hours 25 minutes 10 seconds to seconds.",
+        "Find the median: 12, 15, 7, 22, 9, 31, 18, 4, 27, 11, 6, 40.",
+        "Simplify 81/9+2*14-3",
+        "17 + 26 + 35 = 78",
+        "Tom wants the mean of 5, 81, 13, 2, 44, 19, 63, 8, 70, 21, 36, 90.",
+    ]
+    copies = [*items, *(f"{prose(n, 20)} 1 {item} 2 {prose(-n, 20)}" for n, item in enumerate(items))]
+    others = ["What is 50 / 2 + 9 * 4 - 11 + 8?", "Scores: 3, 1, 4, 15, 9, 2, 6, 5, 35, 8, 97, 93.", "1 + 2 + 3 = 6"]
+    documents = documents_of(spark, [*copies, items[5].replace("Tom", "Eve"), *others])
+    found = by_id(flag_contamination(documents, benchmark_of(spark, items)))
+    expected = [(n, 1, False) for n in range(len(items))] * 2 + [(5, 1, True)] + [(None, 0, False)] * len(others)
+    assert [(row.item_id, row.coverage, row.reparameterised) for row in found] == expected
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents_of(spark, []), benchmark_of(spark, ITEMS)).collect() == []
     found = flag_contamination(documents_of(spark, ITEMS), benchmark_of(spark, [])).collect()
