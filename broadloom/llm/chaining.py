@@ -96,6 +96,10 @@ def aligned(target: np.ndarray, source: np.ndarray, chain: list[Match]) -> list[
     return [run for run in runs if run[2]]
 
 
+def _edits_between(run: Match, following: Match) -> int:
+    return max(following[0] - run[0], following[1] - run[1]) - run[2]
+
+
 def similar_stretches(runs: list[Match], similarity: float) -> Iterator[tuple[int, int]]:
     """The best local stretches of an alignment, in the target, in which at least that share of the steps match."""
     first = 0
@@ -103,7 +107,7 @@ def similar_stretches(runs: list[Match], similarity: float) -> Iterator[tuple[in
         best = score = runs[first][2] * (1 - similarity)
         last = first
         for i in range(first + 1, len(runs)):
-            edits = max(runs[i][0] - runs[i - 1][0], runs[i][1] - runs[i - 1][1]) - runs[i - 1][2]
+            edits = _edits_between(runs[i - 1], runs[i])
             if edits > MAX_UNMATCHED or score < best - MAX_UNMATCHED:
                 break
             score += runs[i][2] * (1 - similarity) - edits * similarity
@@ -113,3 +117,24 @@ def similar_stretches(runs: list[Match], similarity: float) -> Iterator[tuple[in
                 best, last = score, i
         yield runs[first][0], runs[last][0] + runs[last][2]
         first = last + 1
+
+
+def similar_passages(runs: list[Match], similarity: float, min_words: int) -> Iterator[tuple[int, int]]:
+    """The ``similar_stretches`` of ``min_words``, and between them those that need weaker parts to be that long."""
+    best = [(start, end) for start, end in similar_stretches(runs, similarity) if end - start >= min_words]
+    yield from best
+    runs, first = [run for run in runs if not any(start <= run[0] < end for start, end in best)], 0
+    while first < len(runs):
+        score, last = runs[first][2] * (1 - similarity), first
+        for i in range(first + 1, len(runs)):
+            edits = _edits_between(runs[i - 1], runs[i])
+            if edits > MAX_UNMATCHED or score < -MAX_UNMATCHED:
+                break
+            score += runs[i][2] * (1 - similarity) - edits * similarity
+            if score >= -1e-9:
+                last = i
+        start, end = runs[first][0], runs[last][0] + runs[last][2]
+        if end - start >= min_words:
+            yield start, end
+            first = last
+        first += 1

@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already has, word for word or nearly, by collinear chaining.
 
-1. Seeds are the minimizers among each text's word k-mers (Schleimer and others, 2003), so two texts that share
-   ``2k - 1`` words in a row share a seed. Each seed is joined to its first use in the corpus, never to all the others.
+1. Seeds are all word k-mers of each text, so short that the edits of a similar passage cannot break them all. Each
+   seed is joined to its first use in the corpus, never to all the others. A short seed may first stand in an
+   unrelated text, so the longer seeds that consist of shared short ones are joined to their first uses too.
 2. A document's matches with one source are chained with gap costs, and each chain is aligned on the words themselves.
 3. The seeds of a passage can be scattered over sources that each hold just a part of it. So where shared seeds lie
    densely and no single match explains them, every window of full passage length is joined as well. This makes the
@@ -10,7 +11,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
-from broadloom.llm.chaining import MARGIN, aligned, chains, similar_stretches
+from broadloom.llm.chaining import MARGIN, aligned, chains, similar_passages
 from broadloom.llm.identity import per_input_row
-from broadloom.llm.text import Words, offsets_of, ranges, slices, whole_texts, window_hashes
+from broadloom.llm.text import Words, mixed, offsets_of, ranges, slices, whole_texts, window_hashes
 from broadloom.operators.keyed import join_lookup, salted_join
 
+# A task works on about this many uses of seeds at a time.
+SLICE_USES = 1 << 19
+
 SEEDS = "seed long, doc_id long, at int, is_first boolean"
 # A lead is a chain of matches with a source, or without one a stretch whose windows are to be joined.
 LEADS = pa.schema(
@@ -43,17 +47,19 @@ def _seed_rows(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Rec
     return pa.record_batch(columns)
 
 
-def _minimizers(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The k-mers whose hash is the least of ``k`` in a row, so that successive ones leave no word between them."""
+def _short_seed_words(min_words: int, similarity: float, seed_words: int) -> int:
+    """The longest k-mers of which every similar passage keeps as many as a run of ``seed_words`` has.
+
+    An edit breaks at most ``k`` of them (the q-gram lemma; Jokinen and Ukkonen, 1991).
+    """
+    safe = (k for k in range(1, seed_words + 1) if min_words * (1 - k * (1 - similarity)) >= seed_words)
+    return max(safe, default=1)
+
+
+def _short_seeds(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        hashes, windows = window_hashes(words.hashes(), k), words.windows(2 * k - 1)
-        least, chosen = hashes[windows], np.zeros(len(hashes), bool)
-        for step in range(1, k):
-            np.minimum(least, hashes[windows + step], out=least)
-        for step in range(k):
-            chosen[windows[hashes[windows + step] == least] + step] = True
-        places = np.flatnonzero(chosen)
+        hashes, places = window_hashes(words.hashes(), k), words.windows(k)
         rows = words.rows_of(places)
         yield _seed_rows(hashes[places], batch["doc_id"].to_numpy()[rows], places - words.offsets[rows])
 
@@ -71,6 +77,30 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return uses.select("doc_id", "at", "source_id", "source_at")
 
 
+def _by_document(uses: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_list(F.struct("at", "source_id", "source_at")))
+    return uses.groupBy("doc_id").agg(listed.alias("uses"))
+
+
+def _flat_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns ``doc_id``, ``at``, ``source_id`` and ``source_at`` again, for some whole documents at a time."""
+    for whole in filter(len, batches):
+        before = offsets_of(whole["uses"].value_lengths().to_numpy())[:-1]
+        for first, last in pairwise([0, *(np.flatnonzero(np.diff(before // SLICE_USES)) + 1), len(whole)]):
+            batch = whole.slice(first, last - first)
+            ids = np.repeat(batch["doc_id"].to_numpy(), batch["uses"].value_lengths())
+            yield ids, *(column.to_numpy() for column in batch["uses"].flatten().flatten())
+
+
+def _long_seeds(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A seed for every ``parts`` shared seeds in a row. Their first uses tell those apart, so no text is read."""
+    for ids, at, source_id, source_at in _flat_uses(batches):
+        hashes = window_hashes(mixed(mixed(source_id.astype(np.uint64)) + source_at.astype(np.uint64)), parts)
+        first = np.arange(len(hashes))
+        first = first[(ids[first + parts - 1] == ids[first]) & (at[first + parts - 1] == at[first] + parts - 1)]
+        yield _seed_rows(hashes[first], ids[first], at[first])
+
+
 def _runs(places: np.ndarray, k: int, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge seeds that have equal keys and leave no word between them: each run's first seed, and its words."""
     order = np.lexsort((places, *keys[::-1]))
@@ -79,6 +109,20 @@ def _runs(places: np.ndarray, k: int, *keys: np.ndarray) -> tuple[np.ndarray, np
     return first, places[last] - places[first] + k
 
 
+def _promising(matches: np.ndarray, seed_words: int, min_words: int) -> np.ndarray:
+    """The matches, less those under ``seed_words`` that have no other with their source nearby.
+
+    By the choice of ``_short_seed_words``, such a match is never all that a similar passage shares with its source.
+    """
+    ids, source_id, at, source_at, lengths = matches.T
+    groups = np.cumsum((ids != np.roll(ids, 1)) | (source_id != np.roll(source_id, 1)))
+    for places in (at - source_at, at):
+        order = np.lexsort((places, groups))
+        breaks = (np.diff(groups[order], prepend=0) != 0) | (np.diff(places[order], prepend=0) > min_words)
+        groups[order] = np.cumsum(breaks)
+    return matches[(lengths >= seed_words) | (np.bincount(groups)[groups] > 1)]
+
+
 def _unexplained(start: int, end: int, explained: list[tuple[int, int]], min_words: int) -> Iterator[tuple[int, int]]:
     """Stretches with all windows from ``start`` to ``end`` that lie within none of the sorted ``explained``."""
     for low, high in explained:
@@ -90,26 +134,24 @@ def _unexplained(start: int, end: int, explained: list[tuple[int, int]], min_wor
         yield start, end
 
 
-def _find_leads(k: int, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        ids = np.repeat(batch["doc_id"].to_numpy(), batch["uses"].value_lengths())
-        at, source_id, source_at = (column.to_numpy() for column in batch["uses"].flatten().flatten())
+def _find_leads(
+    k: int, seed_words: int, min_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for ids, at, source_id, source_at in _flat_uses(batches):
         first, lengths = _runs(at, k, ids, source_id, at - source_at)
         matches = np.column_stack([ids[first], source_id[first], at[first], source_at[first], lengths])
+        matches = _promising(matches[matches[:, 0] != matches[:, 1]], seed_words, min_words)
         leads, explained = [], {}
-        for (doc_id, source), rows in groupby(matches[matches[:, 0] != matches[:, 1]], lambda row: row[:2].tolist()):
-            own = [tuple(row[2:].tolist()) for row in rows]
+        for (doc_id, source), rows in groupby(matches.tolist(), lambda row: row[:2]):
+            own = [tuple(row[2:]) for row in rows]
             explained.setdefault(doc_id, []).extend((x, x + n) for x, _, n in own if n >= min_words)
-            for chain in chains(own):
-                start, end = chain[0][0], chain[-1][0] + chain[-1][2]
-                if 3 * (end - start) >= min_words:
-                    leads.append((doc_id, start, end, source, chain))
-
-        first, lengths = _runs(at, k, ids)
-        for doc_id, start, length in zip(ids[first].tolist(), at[first].tolist(), lengths.tolist()):
-            around = max(start - k + 1, 0), start + length + k - 1
-            stretches = _unexplained(*around, sorted(explained.get(doc_id, ())), min_words)
-            leads += [(doc_id, *stretch, None, None) for stretch in stretches]
+            leads += [(doc_id, chain[0][0], chain[-1][0] + chain[-1][2], source, chain) for chain in chains(own)]
+
+        if k == seed_words:
+            first, lengths = _runs(at, k, ids)
+            for doc_id, start, length in zip(ids[first].tolist(), at[first].tolist(), lengths.tolist()):
+                stretches = _unexplained(start, start + length, sorted(explained.get(doc_id, ())), min_words)
+                leads += [(doc_id, *stretch, None, None) for stretch in stretches]
         if leads:
             yield pa.record_batch(list(map(list, zip(*leads))), schema=LEADS)
 
@@ -141,9 +183,8 @@ def _align(min_words: int, similarity: float, batches: Iterator[pa.RecordBatch])
             (low, _), (source_low, _) = _range_of(row["excerpt"]), _range_of(row["source_excerpt"])
             target, source = (np.frombuffer(row[name], np.uint32) for name in ("words", "source_words"))
             runs = aligned(target, source, [(x - low, y - source_low, n) for x, y, n in row["chain"]])
-            for start, end in similar_stretches(runs, similarity):
-                if end - start >= min_words:
-                    passages.append((row["doc_id"], low + start, low + end, row["source_id"]))
+            for start, end in similar_passages(runs, similarity, min_words):
+                passages.append((row["doc_id"], low + start, low + end, row["source_id"]))
         if passages:
             yield pa.record_batch(list(map(list, zip(*passages))), schema=LEADS.remove(4))
 
@@ -168,14 +209,18 @@ def repeated_passages(
 
     Positions count words, which are compared without the case of A-Z. A passage has at least ``min_words``, and at
     least ``similarity`` of its alignment are matches. Passages may overlap; together they cover every exact repeat.
-    An inexact one is found if the seeds that it keeps span a third of ``min_words``. Ids must be unique and not null.
+    An inexact one always shares seeds with its source, and is aligned with it if the source is the first to use one
+    run of ``seed_words``, or two shorter matches close together. Ids must be unique and not null.
     """
     if not 0 < 3 * seed_words <= min_words:
         raise ValueError("a passage must be at least three seeds long")
     texts = whole_texts(documents)
-    uses = _shared(texts.mapInArrow(partial(_minimizers, seed_words), SEEDS))
-    uses = uses.groupBy("doc_id").agg(F.collect_list(F.struct("at", "source_id", "source_at")).alias("uses"))
-    leads = uses.mapInArrow(partial(_find_leads, seed_words, min_words), f"{PASSAGES}, chain array<array<int>>")
+    k, schema = _short_seed_words(min_words, similarity, seed_words), f"{PASSAGES}, chain array<array<int>>"
+    uses = staged(_by_document(_shared(texts.mapInArrow(partial(_short_seeds, k), SEEDS))))
+    leads = uses.mapInArrow(partial(_find_leads, k, seed_words, min_words), schema)
+    if k < seed_words:
+        uses = _by_document(_shared(uses.mapInArrow(partial(_long_seeds, seed_words - k + 1), SEEDS)))
+        leads = leads.union(uses.mapInArrow(partial(_find_leads, seed_words, seed_words, min_words), schema)).distinct()
     margin, source_end = f"if(chain IS NULL, 0, {MARGIN})", "element_at(chain, -1)[1] + element_at(chain, -1)[2]"
     leads = leads.withColumn("excerpt", _excerpt(f"start - {margin}", f"`end` + {margin}"))
     leads = staged(leads.withColumn("source_excerpt", _excerpt(f"chain[0][1] - {MARGIN}", f"{source_end} + {MARGIN}")))

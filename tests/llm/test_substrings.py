@@ -44,6 +44,38 @@ def test_exact_and_edited_passages_are_cut(spark):
     ) == ([(1, 121)], [0], 120, 122)
 
 
+def edited_pairs(trials: int) -> list[tuple[str, str]]:
+    """Made-up passages, each with a copy in which 10 to 20% of the words are edited, evenly or at random."""
+    draw, plans, pairs = random.Random(0), [], []
+    for length in (50, 60, 100):
+        plans += [(length, dict.fromkeys(range(2, length - 1, step), "new")) for step in (5, 6, 8, 10)]
+        kinds = ["new", "{} new", ""] if length == 100 else ["new", "{} new"]
+        for percent in (10, 15, 20) * trials:
+            places = draw.sample(range(1, length - 1), length * percent // 100)
+            plans.append((length, {at: draw.choice(kinds) for at in places}))
+    for n, (length, edits) in enumerate(plans):
+        passage = prose(n, length)
+        pairs.append((passage, " ".join(edits.get(at, "{}").format(word) for at, word in enumerate(passage.split()))))
+    return pairs
+
+
+def test_passages_with_up_to_a_fifth_of_edits_are_cut(spark):
+    sources, copies = zip(*edited_pairs(10))
+    unlike = " ".join("new" if at % 8 > 4 else word for at, word in enumerate(sources[-1].split()))
+    texts = [f"{prose(5000 + n, 30)} {t} {prose(9000 + n, 30)}" for n, t in enumerate([*sources, *copies, unlike])]
+    found = by_id(remove_repeats(documents_of(spark, texts)))
+    assert [row.source_ids for row in found] == [[]] * len(sources) + [[n] for n in range(len(copies))] + [[]]
+    assert all(row.removed_words >= 50 for row in found[len(sources) : -1])
+
+
+def test_source_is_found_when_other_texts_had_its_short_phrases_first(spark):
+    words = prose(0, 60).split()
+    phrases = [" ".join(words[at : at + 4]) for at in range(57)]
+    edited = " ".join("new" if at % 10 == 5 else word for at, word in enumerate(words))
+    found = by_id(remove_repeats(documents_of(spark, [*phrases, " ".join(words), edited])))
+    assert (found[-1].text, found[-1].source_ids) == ("", [57])
+
+
 def test_exact_repeats_equal_brute_force_where_sources_are_scattered(spark, setting):
     draw, lines = random.Random(0), [prose(n, 9 + 3 * n) for n in range(5)] + ["la " * 30]
     texts = [" ".join(draw.choices(lines, k=8)) for _ in range(80)]
