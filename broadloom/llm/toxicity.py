@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadloom.cluster import staged
+from broadloom.cluster import BROADCAST_LIMIT, broadcast_limit, staged
 from broadloom.llm.levenshtein import LexiconAutomaton
 from broadloom.llm.logistic import fit_logistic
 from broadloom.llm.text import Words, alphanumeric, binary_labels, labelled_sample, slices, string_hashes, whole_texts
-from broadloom.operators.keyed import join_lookup
+from broadloom.operators.keyed import HASH_TABLE_OVERHEAD, join_lookup, measured_bytes
 
 # English insults that count as terms unless the labels show them to be harmless.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag", "stupid")
@@ -111,7 +111,14 @@ def _near_terms(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.append_column("term", pa.array(terms)).filter(edits > 0)
 
 
-def _learned_terms(labelled: DataFrame, counts: DataFrame, max_terms: int) -> list[str]:
+def _check_size(words: DataFrame, what: str) -> None:
+    """Fail if the words are too many to send to every executor."""
+    size, limit = measured_bytes(words.select("word")) * HASH_TABLE_OVERHEAD, broadcast_limit(words.sparkSession)
+    if size > limit:
+        raise ValueError(f"the lexicon's {words.count()} {what} need {size} bytes, but {BROADCAST_LIMIT} is {limit}")
+
+
+def _learned_terms(labelled: DataFrame, counts: DataFrame) -> list[str]:
     """The words that mark toxic documents, strongest first.
 
     Evidence counts a word's different neighbours rather than its uses, so copies of one text prove nothing. A word
@@ -139,23 +146,26 @@ def _learned_terms(labelled: DataFrame, counts: DataFrame, max_terms: int) -> li
         .agg(F.count("*").alias("explained"))
     )
     terms = ranked.join(explained, "word", "left").fillna(0, "explained")
-    terms = terms.where(f"2 * explained >= clean AND (explained > 0 OR evidence >= {2 * needed}D)")
-    return [row.word for row in terms.orderBy(F.desc("evidence"), "word").limit(max_terms).collect()]
+    terms = staged(terms.where(f"2 * explained >= clean AND (explained > 0 OR evidence >= {2 * needed}D)"))
+    _check_size(terms, "terms")
+    return [row.word for row in terms.select("word", "evidence").orderBy(F.desc("evidence"), "word").collect()]
 
 
-def learn_lexicon(
-    labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS, max_terms: int = 2000, max_harmless: int = 100_000
-) -> Lexicon:
-    """A lexicon from all rows of ``doc_id``, ``text`` and a boolean ``label``. The two limits bound its size."""
+def learn_lexicon(labelled: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> Lexicon:
+    """A lexicon from all rows of ``doc_id``, ``text`` and a boolean ``label``.
+
+    It has every term and every harmless neighbour that qualifies. Raises if either list exceeds the broadcast limit.
+    """
     counts = labelled.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word")
     counts = staged(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     ordinary = counts.where("clean > toxic").select("word", "clean")
     refuted = {row.word for row in ordinary.where("clean >= 2").where(F.col("word").isin(*seeds)).collect()}
-    lexicon = Lexicon.of([*_learned_terms(labelled, counts, max_terms), *(s for s in seeds if s not in refuted)])
+    lexicon = Lexicon.of([*_learned_terms(labelled, counts), *(s for s in seeds if s not in refuted)])
     near = staged(ordinary.mapInArrow(partial(_near_terms, lexicon), "word string, clean long, term long"))
-    harmless = near.where("clean >= 2").orderBy(F.desc("clean"), "word").limit(max_harmless).collect()
+    harmless = near.where("clean >= 2").select("word")
+    _check_size(harmless, "harmless neighbours")
     (crowded,) = near.groupBy("term").count().where(F.col("count") >= CROWD).agg(F.collect_list("term")).first()
-    return Lexicon(lexicon.terms, frozenset(row.word for row in harmless), tuple(sorted(crowded)))
+    return Lexicon(lexicon.terms, frozenset(row.word for row in harmless.collect()), tuple(sorted(crowded)))
 
 
 def _setting(words: Words, row: int, position: int) -> tuple[bool, bool]:

@@ -1,13 +1,17 @@
 """The insults here are made up for the test."""
 
 from functools import cache
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from broadloom.cluster import BROADCAST_LIMIT
 from broadloom.llm.levenshtein import LexiconAutomaton
-from broadloom.llm.toxicity import fit_toxicity, score_toxicity
+from broadloom.llm.toxicity import fit_toxicity, learn_lexicon, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, labels_of, prose
 
 
@@ -44,6 +48,25 @@ def test_without_labels_abuse_differs_from_quotation(spark):
     assert all(0 < score < 1 for score in scores) and score_toxicity(documents_of(spark, []), model).collect() == []
 
 
+def labelled_of(spark, toxic, clean):
+    return documents_of(spark, toxic + clean).selectExpr("doc_id", "text", f"doc_id < {len(toxic)} AS label")
+
+
+def test_a_large_lexicon_is_kept_whole(spark):
+    terms = list(map("".join, islice(product("ba ke lu mo ni pa re".split(), repeat=4), 2100)))
+    neighbours = [[word for letter in ascii_lowercase for word in (letter + term, term + letter)] for term in terms]
+    toxic = [f"a{n} {term} b{n}" for term in terms for n in range(6)]
+    lexicon = learn_lexicon(labelled_of(spark, toxic, [" ".join(words * 2) for words in neighbours]))
+    assert len(set(terms) - set(lexicon.terms)) == 0
+    assert len(lexicon.harmless) == sum(map(len, neighbours)) == 109_200
+
+
+@pytest.mark.parametrize("toxic, what", [([f"a{n} grobnick b{n}" for n in range(6)], "1 terms"), ([], "1 harmless")])
+def test_a_lexicon_beyond_the_broadcast_limit_is_refused(spark, setting, toxic, what):
+    with setting(BROADCAST_LIMIT, 10), pytest.raises(ValueError, match=what):
+        learn_lexicon(labelled_of(spark, toxic, [f"idiom {prose(0, 500)} idiom"]))
+
+
 def test_learned_terms_carry_over_to_held_out_texts(spark):
     insults = ["grobnick", "schnörfel", "quaxxle"]
     texts = [f"{prose(n, 30)} {insults[n % 3] if n % 8 == 0 else 'idiom'} {prose(-n - 1, 30)}" for n in range(400)]
