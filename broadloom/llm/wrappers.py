@@ -9,6 +9,7 @@ what the markup itself declares to be such furniture never counts as content.
 import ast
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,12 +22,15 @@ from broadloom.llm.dom import HEADINGS, PROSE, Block, Node, Page, TreeMatcher
 from broadloom.llm.text import slices
 from broadloom.operators.keyed import join_lookup
 
-# A slot is template if this share of its blocks also stands in other pages; a block, if this share of the pages has it.
+# A slot is template if this share of its blocks also stands in other pages; a block, if this share of the pages with
+# its slot has it.
 CONSTANT_SHARE = 0.8
-# A block amid an article's own paragraphs needs this many pages as witnesses.
+# Slots and blocks need this many pages as witnesses, however large their host is.
 MIN_WITNESSES = 4
-# Slots that fewer of a host's pages have are no part of its template, which bounds the wrapper's size.
-MIN_SLOT_SHARE = 0.01
+# On a small host a slot does with fewer, if its repeated blocks number this share of the pages.
+SMALL_HOST_SHARE = 0.01
+# Up to this many rules travel with every page of their host. Of more, each page looks up those for its own slots.
+INLINE_RULES = 256
 # In locating the article, template text weighs this much: enough to find it on a host that holds only copies.
 TEMPLATE_WEIGHT = 0.02
 
@@ -35,6 +39,21 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
+# The slot that every page has, and the digest that stands for all blocks of a slot.
+ROOT_SLOT, WHOLE_SLOT = _digest(""), -1
+
+
+@dataclass(frozen=True)
+class Wrappers:
+    """The ``model`` outline of each ``host``, and its template as rules of ``host``, ``slot`` and ``digest``.
+
+    A rule applies to the pages that have its slot. It names a constant block, or the ``WHOLE_SLOT``.
+    """
+
+    models: DataFrame
+    rules: DataFrame
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the markup as ``text``, and the ``host``, which is null if the address names none."""
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)", 1)
@@ -87,8 +106,8 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["host", "n_pages", "digests"]).append_column("slots", pa.array(slots, pa.list_(pa.int64())))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host``: its ``model`` outline, its ``template_slots`` and the digests of its ``constant_blocks``.
+def induce_wrappers(pages: DataFrame) -> Wrappers:
+    """Learn each host's template. A slot is judged by the pages that have it, so small sections are learned too.
 
     All pages count, copies once. Only their outlines and digests are shuffled, in partial aggregations.
     """
@@ -101,21 +120,52 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     aligned = join_lookup(described, models, "host", "digests", "inner")
     aligned = aligned.mapInArrow(_fill_slots, "host string, n_pages long, digests array<long>, slots array<long>")
-    blocks = aligned.selectExpr(
-        "host", "n_pages", "inline(array_distinct(arrays_zip(slots, digests))) AS (slot, digest)"
-    )
-    texts = blocks.groupBy("host", "n_pages", "slot", "digest").count()
+    whole_slots = f"transform(array_distinct(slots), slot -> struct(slot AS slots, {WHOLE_SLOT}L AS digests))"
+    each = f"inline(concat(array_distinct(arrays_zip(slots, digests)), {whole_slots})) AS (slot, digest)"
+    texts = staged(aligned.selectExpr("host", "n_pages", each).groupBy("host", "n_pages", "slot", "digest").count())
     slots = texts.groupBy("host", "n_pages", "slot").agg(
-        F.expr(f"sum(if(count > 1, count, 0)) >= greatest({CONSTANT_SHARE} * sum(count), {MIN_SLOT_SHARE} * n_pages)"),
-        F.expr(f"collect_list(if(count >= greatest({MIN_WITNESSES}, {CONSTANT_SHARE} * n_pages), digest, NULL))"),
+        F.expr(f"sum(if(digest = {WHOLE_SLOT}, count, 0)) AS witnesses"),
+        F.expr(f"sum(if(digest != {WHOLE_SLOT}, count, 0)) AS blocks"),
+        F.expr(f"sum(if(digest != {WHOLE_SLOT} AND count > 1, count, 0)) AS repeated"),
     )
-    slots = slots.toDF("host", "n_pages", "slot", "is_template", "constants")
-    slots = slots.where("is_template OR size(constants) > 0")
-    templates = slots.groupBy("host").agg(
-        F.expr("sort_array(collect_list(if(is_template, slot, NULL))) AS template_slots"),
-        F.expr("sort_array(flatten(collect_list(constants))) AS constant_blocks"),
+    slots = staged(slots.where(f"witnesses >= {MIN_WITNESSES} OR repeated >= {SMALL_HOST_SHARE} * n_pages"))
+    templates = slots.where(f"repeated >= {CONSTANT_SHARE} * blocks").selectExpr("host", "slot", f"{WHOLE_SLOT}L")
+    frequent = texts.where(f"digest != {WHOLE_SLOT} AND count >= {MIN_WITNESSES}")
+    constants = (
+        join_lookup(frequent, slots.select("slot", "host", "witnesses"), ["slot", "host"], "digest", "inner")
+        .where(f"count >= {CONSTANT_SHARE} * witnesses")
+        .selectExpr("host", f"if(count >= {CONSTANT_SHARE} * n_pages, {ROOT_SLOT}L, slot) AS slot", "digest")
     )
-    return staged(models.drop("n_pages").join(templates, "host", "left"))
+    return Wrappers(models.drop("n_pages"), staged(constants.union(templates)))
+
+
+def _list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    matcher, parsed = TreeMatcher(), lru_cache(1 << 10)(ast.literal_eval)
+    for batch in slices(batches):
+        slots = [matcher.slots(Page(row["text"]).outline(), parsed(row["model"])) for row in batch.to_pylist()]
+        yield batch.select(["host", "page"]).append_column("slots", pa.array(slots, pa.list_(pa.int64())))
+
+
+def _gathered(rules: DataFrame, key: str) -> DataFrame:
+    lists = rules.groupBy(key).agg(F.collect_set(F.struct("slot", "digest")).alias("rules"))
+    return lists.selectExpr(key, "rules.slot AS slots", "rules.digest AS digests")
+
+
+def _with_rules(pages: DataFrame, wrappers: Wrappers) -> DataFrame:
+    """The pages with their host's ``model``, and the ``slots`` and ``digests`` of all rules that can apply to them."""
+    large = wrappers.rules.groupBy("host").count().where(f"count > {INLINE_RULES}")
+    large = staged(large.selectExpr("host", "true AS is_large"))
+    inline = _gathered(join_lookup(wrappers.rules, large, "host", "slot").where("is_large IS NULL"), "host")
+    hosts = staged(wrappers.models.join(large, "host", "left").join(inline, "host", "left"))
+    hosted = join_lookup(_with_hosts(pages), hosts, "host", "page_id")
+    if large.isEmpty():
+        return hosted
+
+    pending = staged(hosted.where("is_large").drop("slots", "digests").withColumn("page", F.xxhash64("host", "text")))
+    slots = staged(pending.mapInArrow(_list_slots, "host string, page long, slots array<long>"))
+    slots = slots.selectExpr("host", "page", "explode(slots) AS slot")
+    own = staged(_gathered(join_lookup(slots, wrappers.rules, ["slot", "host"], "page", "inner"), "page"))
+    return hosted.where("is_large IS NULL").unionByName(join_lookup(pending, own, "page", "page_id").drop("page"))
 
 
 def _article_of(root: Node, weights: dict[Block, float], headlines: list[Block]) -> Node:
@@ -187,14 +237,15 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = []
         for row in batch.to_pylist():
-            page, template_slots = Page(row["text"]), set(row["template_slots"] or ())
+            page, rules = Page(row["text"]), set(zip(row["slots"] or (), row["digests"] or ()))
             slots = matcher.slots(page.outline(), parsed(row["model"])) if row["model"] else ()
-            template_places = {place for place, slot in enumerate(slots) if slot in template_slots}
-            texts.append(main_text(page, template_places, set(row["constant_blocks"] or ())))
+            template_places, own = {at for at, slot in enumerate(slots) if (slot, WHOLE_SLOT) in rules}, set(slots)
+            constants = {digest for slot, digest in rules if slot in own} - {WHOLE_SLOT}
+            texts.append(main_text(page, template_places, constants))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, wrappers: Wrappers | None = None) -> DataFrame:
     """One row per input row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
@@ -202,7 +253,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     model. A page that is alone on its host, or has none, is read by its markup alone. Null or empty html gives an
     empty text, and pages of any length are read whole.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    hosted = join_lookup(_with_hosts(pages), wrappers, "host", "page_id")
+    hosted = _with_rules(pages, induce_wrappers(pages) if wrappers is None else wrappers)
     extracted = hosted.mapInArrow(_extract, hosted.select("page_id", "url", "text").schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -118,5 +118,21 @@ def test_templates_go_and_articles_stay(spark, setting, limit):
         assert (row.url, row.text, row.n_chars) == (url, text, len(text))
 
 
+@pytest.mark.parametrize("by_slot", [False, True])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, monkeypatch, by_slot):
+    if by_slot:
+        monkeypatch.setattr("broadloom.llm.wrappers.INLINE_RULES", 1)
+    section = """<article><h1>{}</h1><p>{}</p><p>{}</p><p>Prices may change.</p>
+        <div class="terms">Offer {} ends soon.</div></article>"""
+    cases = [page("marked", n, n) for n in range(1000)]
+    for n in range(6):
+        lines = [prose(9000 + 3 * n + line, 25) for line in range(3)]
+        cases.append((section.format(*lines, n % 2), "\n".join(lines)))
+    markups, texts = zip(*cases, cases[-1])
+    found = by_id(extract_main_text(pages_of(spark, ["https://large.example/"] * len(texts), markups)), "page_id")
+    for row, text in zip(found, texts, strict=True):
+        assert row.text == text
+
+
 def test_empty_table(spark):
     assert extract_main_text(pages_of(spark, [], [])).collect() == []
