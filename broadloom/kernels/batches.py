@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# The most rows that are worked on together, since a row's temporaries can be far larger than its result.
+SLICE_ROWS = 2048
+
 
 def flat(lists: ArrowColumn) -> np.ndarray:
     """The elements of a list column, end to end."""
@@ -44,7 +47,7 @@ def labelled(batch: pa.RecordBatch, labels: list[str], repeat: int = 1, **column
 
 def sliced(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
     """Non-empty slices so short that a result of ``numbers_per_row`` doubles per row stays near 8 MB."""
-    step = max(1, (1 << 20) // numbers_per_row)
+    step = min(max(1, (1 << 20) // numbers_per_row), SLICE_ROWS)
     for batch in batches:
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
@@ -55,5 +58,16 @@ def blobs(arrays: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([array.tobytes() for array in arrays], pa.binary())
 
 
+def cut_blobs(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``blobs`` of the parts of one array that lie between consecutive ``bounds``."""
+    buffers = [None, pa.py_buffer((bounds * numbers.itemsize).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined_blobs(cells: pa.Array, dtype: type) -> np.ndarray:
+    """The numbers of all cells that are not null, end to end."""
+    return np.frombuffer(b"".join(cells.drop_null().to_numpy(zero_copy_only=False)), dtype)
+
+
 def from_blob(cell: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
     return np.frombuffer(cell.as_buffer(), dtype)

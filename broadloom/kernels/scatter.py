@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,9 @@ from broadloom.kernels.eigen import NotConverged, leading_eigenpairs, oriented
 from broadloom.kernels.entries import Entries
 
 # Entries that a task holds before it folds them into the scatter matrix.
-BUFFER_ENTRIES = 8 << 20
+BUFFER_ENTRIES = 1 << 19
+# Matrix rows per stripe of a scatter matrix. Working stripe by stripe, a task never holds a second such matrix.
+STRIPE_HEIGHT = 128
 # A row that fills more than this share of its block is multiplied faster in dense form.
 DENSE_SHARE = 1 / 24
 # How many such rows, and how many products of shorter rows, are formed in one go.
@@ -40,9 +42,19 @@ class Scatter:
         self.means = np.zeros(width)
         self.matrix = np.zeros((width, width))
 
+    def stripes(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Views that cover the lower triangle: the rows from ``start`` to ``end``, with their columns up to ``end``."""
+        for start in range(0, len(self.means), STRIPE_HEIGHT):
+            end = min(start + STRIPE_HEIGHT, len(self.means))
+            yield start, end, self.matrix[start:end, :end]
+
+    def _add_products(self, left: np.ndarray, right: np.ndarray) -> None:
+        for start, end, stripe in self.stripes():
+            stripe += left[:, start:end].T @ right[:, :end]
+
     def add_dense(self, rows: np.ndarray) -> None:
         shifted = rows - rows[0]
-        self.matrix += shifted.T @ shifted
+        self._add_products(shifted, shifted)
         self._recentre(len(rows), rows[0], shifted.mean(axis=0))
 
     def add_sparse(self, entries: Entries) -> None:
@@ -51,7 +63,7 @@ class Scatter:
         long_rows = np.flatnonzero(entries.lengths > DENSE_SHARE * width)
         for first in range(0, len(long_rows), DENSE_ROWS):
             dense = entries.of_rows(long_rows[first : first + DENSE_ROWS]).dense(width)
-            self.matrix += dense.T @ dense
+            self._add_products(dense, dense)
         starts = offsets(entries.lengths)[:-1]
         for length in np.unique(entries.lengths[(entries.lengths > 0) & (entries.lengths <= DENSE_SHARE * width)]):
             self._add_short_rows(entries, starts[entries.lengths == length], length)
@@ -70,7 +82,7 @@ class Scatter:
         total = self.n_rows + n_rows
         gap = origin + mean_from_origin - self.means
         shifts = np.stack([mean_from_origin, gap])
-        self.matrix += (shifts.T * [-n_rows, self.n_rows * n_rows / total]) @ shifts
+        self._add_products(shifts * [[-n_rows], [self.n_rows * n_rows / total]], shifts)
         self.n_rows, self.means = total, self.means + gap * (n_rows / total)
 
     def narrowed(self, start: int, end: int) -> Scatter:
@@ -82,11 +94,19 @@ class Scatter:
     def axes(self, count: int) -> BlockAxes:
         spread = self.matrix.diagonal()
         varying = np.flatnonzero(spread > 0)
-        lower = np.tril(self.matrix[np.ix_(varying, varying)])
-        diagonal = spread[varying]
-        found = _iterated(lambda rows: rows @ lower + rows @ lower.T - rows * diagonal, len(varying), count)
+
+        def times(vectors: np.ndarray) -> np.ndarray:
+            padded, products = np.zeros((2, len(vectors), len(spread)))
+            padded[:, varying] = vectors
+            for start, end, stripe in self.stripes():
+                left, corner = stripe[:, :start], np.tril(stripe[:, start:])
+                products[:, start:end] += padded[:, :start] @ left.T + padded[:, start:end] @ (corner + corner.T)
+                products[:, :start] += padded[:, start:end] @ left
+            return products[:, varying] - vectors * spread[varying]
+
+        found = _iterated(times, len(varying), count)
         if found is None:
-            values, vectors = np.linalg.eigh(lower)
+            values, vectors = np.linalg.eigh(self.matrix[np.ix_(varying, varying)], UPLO="L")
             found = values[::-1][:count], vectors.T[::-1][:count]
         return _full_width(self.n_rows, self.means, spread, count, *found)
 

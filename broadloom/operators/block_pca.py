@@ -1,6 +1,6 @@
 """Principal axes of every column block, from one pass over the rows.
 
-Each task cuts its batches into one packed piece per block. The pieces of a block are spread over shards, more
+Each task cuts its batches by block into small packed pieces. The pieces of a block are spread over shards, more
 of them for a fuller block, and every shard folds its pieces into a scatter matrix as they stream by. Those
 matrices travel and merge as independent stripes, so no task's memory depends on the number of rows. An input so
 small that every block needs just one shard skips the merge.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from broadloom.cluster import estimated_bytes, few_tasks, in_few_tasks, parallelism, task_bytes
-from broadloom.kernels.batches import blobs, from_blob, offsets, sliced, stacked
+from broadloom.kernels.batches import blobs, cut_blobs, from_blob, joined_blobs, offsets, sliced, stacked
 from broadloom.kernels.entries import Entries
 from broadloom.kernels.scatter import BlockSummary, Scatter
 from broadloom.matrix import Blocking, Features, Matrix
@@ -28,12 +28,12 @@ from broadloom.operators.axes import AXES_SCHEMA, Axes, axes_batch
 PIECE_SCHEMA = "shard int, block_id int, lengths binary, columns binary, numbers binary"
 STRIPE_SCHEMA = "block_id int, stripe_start int, n_rows bigint, means binary, products binary"
 
-# Matrix rows per stripe of a scatter matrix.
-STRIPE_HEIGHT = 128
 # With more partial matrices of one block than this, they are merged in two steps.
 MERGE_FAN_IN = 128
 # Entries that are cut into pieces together.
 CUT_ENTRIES = 1 << 18
+# Entries and rows in a piece. Spark hands a task 10,000 pieces at once, so this is what keeps its batches small.
+PIECE_ENTRIES = 128
 
 Key = tuple[pa.Scalar, ...]
 Summary = BlockSummary | Scatter
@@ -55,7 +55,7 @@ def _shards_per_block(matrix: Matrix, blocking: Blocking) -> np.ndarray:
 
 
 class _Packing:
-    """Cuts batches of a matrix into one packed piece per block, and reads a block's pieces back."""
+    """Cuts batches of a matrix by block into packed pieces, and reads a block's pieces back."""
 
     def __init__(self, matrix: Matrix, blocking: Blocking):
         self._blocking = blocking
@@ -68,7 +68,8 @@ class _Packing:
 
         def cut(batches):
             shard = first_shard + TaskContext.get().partitionId() % shards
-            return (self._cut(chunk, shard) for batch in batches for chunk in Entries.of(batch).chunks(CUT_ENTRIES))
+            for batch in sliced(batches, self._blocking.count):
+                yield from (self._cut(chunk, shard) for chunk in Entries.of(batch).chunks(CUT_ENTRIES))
 
         return matrix.keeping().rows.mapInArrow(cut, PIECE_SCHEMA)
 
@@ -78,21 +79,26 @@ class _Packing:
         columns = (entries.columns - blocks * block_width).astype(self._index_type)
         lengths = np.bincount(entries.rows() * count + blocks, minlength=entries.n_rows * count).reshape(-1, count).T
         order = np.argsort(blocks.astype(np.min_scalar_type(count)), kind="stable")
-        cuts = offsets(lengths.sum(axis=1))[1:-1]
+        lengths, starts = lengths.ravel(), offsets(lengths.ravel())
+        is_cut = np.diff((starts + np.arange(len(starts))) // PIECE_ENTRIES, prepend=0) > 0
+        is_cut[:: entries.n_rows] = True
+        cuts = np.flatnonzero(is_cut)
+        block_of = cuts[:-1] // entries.n_rows
         return pa.record_batch(
             {
-                "shard": shard.astype(np.int32),
-                "block_id": np.arange(count, dtype=np.int32),
-                "lengths": blobs(lengths.astype(self._index_type)),
-                "columns": blobs(np.split(columns[order], cuts)),
-                "numbers": blobs(np.split(entries.values.astype(self._value_type)[order], cuts)),
+                "shard": shard[block_of].astype(np.int32),
+                "block_id": block_of.astype(np.int32),
+                "lengths": cut_blobs(lengths.astype(self._index_type), cuts),
+                "columns": cut_blobs(columns[order], starts[cuts]),
+                "numbers": cut_blobs(entries.values.astype(self._value_type)[order], starts[cuts]),
             }
         )
 
     def summary(self, block: int, batches: Iterator[pa.RecordBatch]) -> BlockSummary:
         types = (self._index_type, self._index_type, self._value_type)
-        packed = (cells for batch in batches for cells in zip(batch["lengths"], batch["columns"], batch["numbers"]))
-        pieces = (Entries(*map(from_blob, cells, types)) for cells in packed if cells[0].is_valid)
+        packed = (batch.select(["lengths", "columns", "numbers"]) for batch in sliced(batches, self._blocking.size(0)))
+        pieces = (Entries(*map(joined_blobs, batch.columns, types)) for batch in packed)
+        pieces = (piece for piece in pieces if piece.n_rows)
         return BlockSummary(self._blocking.size(block), pieces)
 
 
@@ -118,9 +124,8 @@ def _stripe_batch(block: int, start: int, n_rows: int, means: np.ndarray, produc
 
 def _striped(block: int, scatter: Scatter) -> Iterator[pa.RecordBatch]:
     """The lower triangle as stripes, each with the count and the means that merging it needs."""
-    for start in range(0, len(scatter.means) if scatter.n_rows else 0, STRIPE_HEIGHT):
-        end = start + STRIPE_HEIGHT
-        yield _stripe_batch(block, start, scatter.n_rows, scatter.means[:end], scatter.matrix[start:end, :end])
+    for start, end, stripe in scatter.stripes() if scatter.n_rows else ():
+        yield _stripe_batch(block, start, scatter.n_rows, scatter.means[:end], stripe)
 
 
 def _stripes_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -1,5 +1,7 @@
 """Block axes: a matrix that can be checked by hand, MLlib as a second opinion, and the awkward cases."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -8,6 +10,7 @@ from pyspark.ml.feature import PCA
 from broadloom.cluster import BROADCAST_LIMIT, TASK_BYTES
 from broadloom.kernels import scatter
 from broadloom.kernels.entries import Entries
+from broadloom.matrix import Blocking
 from broadloom.operators import block_pca
 from broadloom.operators.axes import project, project_features, reconstruction_error
 from broadloom.operators.block_pca import BlockScatter, fit_block_axes, leading_variances
@@ -72,6 +75,29 @@ def test_summary_is_exact_however_often_it_folds(monkeypatch, buffer_entries):
     np.testing.assert_allclose(found.loadings, axes, atol=1e-7)
 
 
+def test_summary_needs_little_more_memory_than_one_scatter_matrix():
+    draw, width = np.random.default_rng(0), 4000
+
+    def piece():
+        columns = np.arange(4) * 1000 + draw.integers(0, [2, 1000, 1000, 1000], (20_000, 4))
+        return Entries(np.full(20_000, 4), columns.ravel(), draw.random(80_000))
+
+    tracemalloc.start()
+    try:
+        assert scatter.BlockSummary(width, (piece() for _ in range(100))).axes(1).n_rows == 2_000_000
+        assert tracemalloc.get_traced_memory()[1] < 1.3 * 8 * width**2
+    finally:
+        tracemalloc.stop()
+
+
+def test_pieces_stay_small_however_many_rows_a_batch_has(spark):
+    dense = sparse_normal(7, 3000, 40)
+    matrix = matrix_of(spark, dense, partitions=1)
+    pieces = block_pca._Packing(matrix, Blocking(40, 20)).pieces(matrix, np.ones(2, int))
+    largest, total = pieces.selectExpr("max(length(numbers))", "sum(length(numbers))").first()
+    assert largest < 2000 and total == 8 * np.count_nonzero(dense)
+
+
 def test_blocks_without_variance_take_their_first_columns(spark):
     dense = np.array([[0, 0, 0, 0.1, 0, 0.7, 5, x, 0] for x in (1, 2, 4)])
     axes = fit_block_axes(matrix_of(spark, dense), 3, 2)
