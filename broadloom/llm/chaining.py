@@ -1,11 +1,12 @@
 """Chaining and aligning the exact matches between two texts, inside a task. All positions count words."""
 
 from bisect import bisect_right
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # A run of equal words: its start in the target, its start in the source, and its length.
 Match = tuple[int, int, int]
@@ -16,6 +17,8 @@ GAP_COST = 0.1
 MARGIN = 64
 # A passage ends where this many words in a row match nothing.
 MAX_UNMATCHED = 16
+# Masks that keep the first 0 to MARGIN words of a margin.
+FIRST_WORDS = np.tri(MARGIN + 1, MARGIN, -1, bool)
 
 
 class PrefixMaxima:
@@ -75,27 +78,89 @@ def chains(matches: list[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def _shared_start(one: list, other: list) -> int:
-    return next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+def matching_blocks(one: np.ndarray, other: np.ndarray) -> list[Match]:
+    """The first longest run that both have, then the same before and after it, as ``difflib`` finds them.
+
+    The table of equal words is one integer, in which a shift moves along all diagonals at once. A text that repeats
+    one word, and so fills the table, costs no more than any other.
+    """
+    table = np.zeros((len(one), len(other) // 8 * 8 + 8), bool)
+    table[:, : len(other)] = one[:, None] == other
+    width, whole = table.shape[1], int.from_bytes(np.packbits(table, bitorder="little").tobytes(), "little")
+    first_column = int.from_bytes((1).to_bytes(width // 8, "little") * len(one), "little")
+    blocks, parts = [], [whole]
+    for part in filter(None, parts):
+        starts, length = part, 1
+        while longer := starts & starts >> length * (width + 1):
+            starts, length = longer, 2 * length
+        step = length
+        while step := step // 2:
+            if longer := starts & starts >> step * (width + 1):
+                starts, length = longer, length + step
+        x, y = divmod((starts & -starts).bit_length() - 1, width)
+        blocks.append((x, y, length))
+        left, right = (first_column << y) - first_column, (first_column << width) - (first_column << y + length)
+        parts += [part & left & (1 << x * width) - 1, part & right << (x + length) * width]
+    return sorted(blocks)
+
+
+def _shared_start(one: np.ndarray, other: np.ndarray) -> int:
+    return ((one[: len(other)] == other[: len(one)]).tobytes() + b"\0").index(0)
+
+
+@lru_cache(maxsize=1 << 12)
+def _gap_matches(target: bytes, source: bytes, follows_match: bool, precedes_match: bool) -> tuple[list[Match], int]:
+    """The matches within a gap, and the words by which the next match grows. Repetitive texts repeat their gaps."""
+    one, other = np.frombuffer(target, np.uint32), np.frombuffer(source, np.uint32)
+    head = _shared_start(one, other) if follows_match else 0
+    tail = _shared_start(one[head:][::-1], other[head:][::-1]) if precedes_match else 0
+    one, other = one[head : len(one) - tail], other[head : len(other) - tail]
+    between = matching_blocks(one, other) if len(one) and len(other) else []
+    return [(0, 0, head), *((head + x, head + y, n) for x, y, n in between)], tail
 
 
 def aligned(target: np.ndarray, source: np.ndarray, chain: list[Match]) -> list[Match]:
-    """The chain's matches, with those that aligning the words in its gaps and margins adds."""
+    """The chain's matches, with those that aligning the 32-bit word hashes in its gaps and margins adds."""
     (first_x, first_y, _), (last_x, last_y, length) = chain[0], chain[-1]
     start = (max(first_x - MARGIN, 0), max(first_y - MARGIN, 0), 0)
     end = (last_x + length + MARGIN, last_y + length + MARGIN, 0)
     runs = []
     for (x, y, n), following in pairwise([start, *chain, end]):
         x, y = x + n, y + n
-        one, other = target[x : following[0]].tolist(), source[y : following[1]].tolist()
-        head = _shared_start(one, other) if n else 0
-        tail = _shared_start(one[head:][::-1], other[head:][::-1]) if following[2] else 0
-        between = SequenceMatcher(None, one[head : len(one) - tail], other[head : len(other) - tail], autojunk=False)
-        runs += [(x, y, head), *((x + head + a, y + head + b, size) for a, b, size in between.get_matching_blocks())]
+        one, other = target[x : following[0]].tobytes(), source[y : following[1]].tobytes()
+        between, tail = _gap_matches(one, other, n > 0, following[2] > 0)
+        runs += [(x + a, y + b, size) for a, b, size in between]
         runs.append((following[0] - tail, following[1] - tail, following[2] + tail))
     return [run for run in runs if run[2]]
 
 
+def _margins(texts: Sequence[bytes], starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words before each text's start, backwards, then those after its end, each with a mask of those that exist."""
+    lengths, padding = np.fromiter(map(len, texts), int, len(texts)) // 4, bytes(4 * MARGIN)
+    windows = sliding_window_view(np.frombuffer(b"".join([padding, *texts, padding]), np.uint32), MARGIN)
+    offsets = np.cumsum(lengths) - lengths
+    yield windows[:, ::-1][offsets + starts], FIRST_WORDS.take(starts, axis=0, mode="clip")
+    yield windows[offsets + ends + MARGIN], FIRST_WORDS.take(lengths - ends, axis=0, mode="clip")
+
+
+def extended(targets: Sequence[bytes], sources: Sequence[bytes], matches: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Extend one match per pair of texts while the words are equal: its start and end, and whether it is alone.
+
+    It is alone if the rest of its margins share no word, so that ``aligned`` would add nothing to it.
+    """
+    x, y, n = matches.T
+    gains, is_alone = [], np.ones(len(matches), bool)
+    for (one, in_one), (other, in_other) in zip(_margins(targets, x, x + n), _margins(sources, y, y + n)):
+        equal = (one == other) & in_one & in_other
+        gains.append(np.where(equal.all(axis=1), MARGIN, equal.argmin(axis=1)))
+        beyond = ~FIRST_WORDS[gains[-1]]
+        # The lowest bit tells the texts apart, so a shared word sorts into neighbours that differ in just that bit.
+        rest = np.hstack([(one << 1) * (beyond & in_one), (other << 1 | 1) * (beyond & in_other)])
+        rest.sort(axis=1)
+        is_alone &= (rest[:, 1:] ^ rest[:, :-1] != 1).all(axis=1)
+    return x - gains[0], x + n + gains[1], is_alone
+
+
 def _edits_between(run: Match, following: Match) -> int:
     return max(following[0] - run[0], following[1] - run[1]) - run[2]
 

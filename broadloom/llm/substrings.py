@@ -11,7 +11,7 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadloom.cluster import staged
-from broadloom.llm.chaining import MARGIN, aligned, chains, similar_passages
+from broadloom.llm.chaining import MARGIN, aligned, chains, extended, similar_passages
+from broadloom.llm.first_uses import Seeds, flat_uses, shared_uses
 from broadloom.llm.identity import per_input_row
 from broadloom.llm.text import Words, mixed, offsets_of, ranges, slices, whole_texts, window_hashes
 from broadloom.operators.keyed import join_lookup, salted_join
 
-# A task works on about this many uses of seeds at a time.
-SLICE_USES = 1 << 19
+# The usual size of a word with its space, by which the work is divided before the words are known.
+WORD_BYTES = 6
 
-SEEDS = "seed long, doc_id long, at int, is_first boolean"
 # A lead is a chain of matches with a source, or without one a stretch whose windows are to be joined.
 LEADS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()}
@@ -39,12 +39,8 @@ CUT_TEXTS = """doc_id long, repeated boolean, source_ids array<long>, cuts array
     removed_words long, text string"""
 
 
-def _seed_rows(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(seeds, kind="stable")
-    is_first = np.ones(len(seeds), bool)
-    is_first[order[1:]] = (np.diff(seeds[order]) != 0) | (np.diff(ids[order]) != 0)
-    columns = {"seed": seeds.view(np.int64), "doc_id": ids, "at": places.astype(np.int32), "is_first": is_first}
-    return pa.record_batch(columns)
+def _total(rows: DataFrame, term: str) -> int:
+    return rows.selectExpr(f"sum({term})").first()[0] or 0
 
 
 def _short_seed_words(min_words: int, similarity: float, seed_words: int) -> int:
@@ -56,56 +52,37 @@ def _short_seed_words(min_words: int, similarity: float, seed_words: int) -> int
     return max(safe, default=1)
 
 
-def _short_seeds(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_seeds(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Seeds]:
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
         hashes, places = window_hashes(words.hashes(), k), words.windows(k)
-        rows = words.rows_of(places)
-        yield _seed_rows(hashes[places], batch["doc_id"].to_numpy()[rows], places - words.offsets[rows])
+        rows = np.repeat(np.arange(len(batch)), np.maximum(words.counts - k + 1, 0))
+        yield hashes[places], batch["doc_id"].to_numpy()[rows], places - words.offsets[rows]
 
 
-def _shared(seeds: DataFrame) -> DataFrame:
-    """The uses of those seeds that several documents have, each with the first use: ``source_id`` and ``source_at``.
-
-    The first uses come from a partial aggregation. They are stored, which releases that shuffle before the join
-    begins, and leaves Spark free to split the join where a seed is frequent.
-    """
-    firsts = seeds.where("is_first").groupBy("seed")
-    firsts = firsts.agg(F.min("doc_id"), F.min_by("at", "doc_id"), F.max("doc_id"))
-    firsts = firsts.toDF("seed", "source_id", "source_at", "last_id").where("source_id < last_id").drop("last_id")
-    uses = seeds.drop("is_first").join(staged(firsts).hint("merge"), "seed")
-    return uses.select("doc_id", "at", "source_id", "source_at")
-
-
-def _by_document(uses: DataFrame) -> DataFrame:
-    listed = F.sort_array(F.collect_list(F.struct("at", "source_id", "source_at")))
-    return uses.groupBy("doc_id").agg(listed.alias("uses"))
-
-
-def _flat_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The columns ``doc_id``, ``at``, ``source_id`` and ``source_at`` again, for some whole documents at a time."""
-    for whole in filter(len, batches):
-        before = offsets_of(whole["uses"].value_lengths().to_numpy())[:-1]
-        for first, last in pairwise([0, *(np.flatnonzero(np.diff(before // SLICE_USES)) + 1), len(whole)]):
-            batch = whole.slice(first, last - first)
-            ids = np.repeat(batch["doc_id"].to_numpy(), batch["uses"].value_lengths())
-            yield ids, *(column.to_numpy() for column in batch["uses"].flatten().flatten())
-
-
-def _long_seeds(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _long_seeds(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Seeds]:
     """A seed for every ``parts`` shared seeds in a row. Their first uses tell those apart, so no text is read."""
-    for ids, at, source_id, source_at in _flat_uses(batches):
+    for ids, at, source_id, source_at in flat_uses(batches):
         hashes = window_hashes(mixed(mixed(source_id.astype(np.uint64)) + source_at.astype(np.uint64)), parts)
         first = np.arange(len(hashes))
         first = first[(ids[first + parts - 1] == ids[first]) & (at[first + parts - 1] == at[first] + parts - 1)]
-        yield _seed_rows(hashes[first], ids[first], at[first])
+        yield hashes[first], ids[first], at[first]
 
 
 def _runs(places: np.ndarray, k: int, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge seeds that have equal keys and leave no word between them: each run's first seed, and its words."""
-    order = np.lexsort((places, *keys[::-1]))
-    breaks = np.any([np.diff(places[order]) > k, *(np.diff(key[order]) != 0 for key in keys)], axis=0)
-    first, last = order[np.append(True, breaks)], order[np.append(breaks, True)]
+    """Merge seeds that have equal keys and leave no word between them: each run's first seed, and its words.
+
+    The seeds come in the order of their texts. Merging neighbours first leaves few to be sorted.
+    """
+
+    def merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, after = last[:-1], first[1:]
+        breaks = np.any([places[after] - places[before] > k, *(key[after] != key[before] for key in keys)], axis=0)
+        return first[np.append(True, breaks)], last[np.append(breaks, True)]
+
+    first, last = merged(np.arange(len(places)), np.arange(len(places)))
+    order = np.lexsort([column[first] for column in (places, *keys[::-1])])
+    first, last = merged(first[order], last[order])
     return first, places[last] - places[first] + k
 
 
@@ -137,7 +114,7 @@ def _unexplained(start: int, end: int, explained: list[tuple[int, int]], min_wor
 def _find_leads(
     k: int, seed_words: int, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for ids, at, source_id, source_at in _flat_uses(batches):
+    for ids, at, source_id, source_at in flat_uses(batches):
         first, lengths = _runs(at, k, ids, source_id, at - source_at)
         matches = np.column_stack([ids[first], source_id[first], at[first], source_at[first], lengths])
         matches = _promising(matches[matches[:, 0] != matches[:, 1]], seed_words, min_words)
@@ -177,19 +154,27 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _align(min_words: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        passages = []
-        for row in batch.to_pylist():
-            (low, _), (source_low, _) = _range_of(row["excerpt"]), _range_of(row["source_excerpt"])
-            target, source = (np.frombuffer(row[name], np.uint32) for name in ("words", "source_words"))
-            runs = aligned(target, source, [(x - low, y - source_low, n) for x, y, n in row["chain"]])
+    names = ("doc_id", "source_id", "excerpt", "source_excerpt", "words", "source_words")
+    for batch in (whole.slice(first, 1024) for whole in batches for first in range(0, len(whole), 1024)):
+        ids, source_ids, *excerpts, words, source_words = (batch[name].to_numpy(False) for name in names)
+        lows, counts = np.column_stack([_range_of(excerpt)[0] for excerpt in excerpts]), batch["chain"].value_lengths()
+        matches = batch["chain"].flatten().flatten().to_numpy().reshape(-1, 3).astype(np.int64)
+        matches[:, :2] -= np.repeat(lows, counts, axis=0)
+        offsets = offsets_of(counts.to_numpy())
+        starts, ends, is_alone = extended(words, source_words, matches[offsets[:-1]])
+        is_alone &= counts.to_numpy() == 1
+        found = np.column_stack([ids, lows[:, 0] + starts, lows[:, 0] + ends, source_ids])
+        passages = found[is_alone & (ends - starts >= min_words)].tolist()
+        for row in np.flatnonzero(~is_alone).tolist():
+            target, source = np.frombuffer(words[row], np.uint32), np.frombuffer(source_words[row], np.uint32)
+            runs = aligned(target, source, matches[offsets[row] : offsets[row + 1]].tolist())
             for start, end in similar_passages(runs, similarity, min_words):
-                passages.append((row["doc_id"], low + start, low + end, row["source_id"]))
+                passages.append((ids[row], lows[row, 0] + start, lows[row, 0] + end, source_ids[row]))
         if passages:
             yield pa.record_batch(list(map(list, zip(*passages))), schema=LEADS.remove(4))
 
 
-def _all_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Seeds]:
     for batch in (whole.slice(first, 256) for whole in batches for first in range(0, len(whole), 256)):
         stretches = []
         for row in batch.to_pylist():
@@ -199,7 +184,14 @@ def _all_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         counts = np.maximum(lengths - min_words + 1, 0)
         seeds = window_hashes(np.concatenate(stretches), min_words)[ranges(offsets_of(lengths)[:-1], counts)]
         ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
-        yield _seed_rows(seeds, np.repeat(ids, counts), ranges(starts, counts))
+        yield seeds, np.repeat(ids, counts), ranges(starts, counts)
+
+
+def _repeated_windows(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, at, source_id, source_at in flat_uses(batches):
+        first, lengths = _runs(at, min_words, ids, source_id, at - source_at)
+        passages = [ids[first], at[first], at[first] + lengths, source_id[first]]
+        yield pa.record_batch(passages, schema=LEADS.remove(4)).filter(source_id[first] < ids[first])
 
 
 def repeated_passages(
@@ -216,10 +208,11 @@ def repeated_passages(
         raise ValueError("a passage must be at least three seeds long")
     texts = whole_texts(documents)
     k, schema = _short_seed_words(min_words, similarity, seed_words), f"{PASSAGES}, chain array<array<int>>"
-    uses = staged(_by_document(_shared(texts.mapInArrow(partial(_short_seeds, k), SEEDS))))
+    words = _total(texts, "octet_length(text)") // WORD_BYTES
+    uses = staged(shared_uses(texts.sortWithinPartitions("doc_id"), partial(_short_seeds, k), words))
     leads = uses.mapInArrow(partial(_find_leads, k, seed_words, min_words), schema)
     if k < seed_words:
-        uses = _by_document(_shared(uses.mapInArrow(partial(_long_seeds, seed_words - k + 1), SEEDS)))
+        uses = staged(shared_uses(uses, partial(_long_seeds, seed_words - k + 1), _total(uses, "n_uses")))
         leads = leads.union(uses.mapInArrow(partial(_find_leads, seed_words, seed_words, min_words), schema)).distinct()
     margin, source_end = f"if(chain IS NULL, 0, {MARGIN})", "element_at(chain, -1)[1] + element_at(chain, -1)[2]"
     leads = leads.withColumn("excerpt", _excerpt(f"start - {margin}", f"`end` + {margin}"))
@@ -230,13 +223,16 @@ def repeated_passages(
     excerpts = join_lookup(texts, wanted, "doc_id", "doc_id", "inner")
     excerpts = staged(excerpts.mapInArrow(_cut_excerpts, "doc_id long, excerpt long, words binary"))
 
-    leads = leads.join(excerpts.hint("merge"), ["doc_id", "excerpt"])
     sources = excerpts.toDF("source_id", "source_excerpt", "source_words")
     chained = salted_join(leads.where("chain IS NOT NULL"), sources, sources.columns[:2], "doc_id", "inner")
+    chained = chained.join(excerpts.hint("merge"), ["doc_id", "excerpt"])
     passages = staged(chained.mapInArrow(partial(_align, min_words, similarity), PASSAGES))
-    windows = _shared(leads.where("chain IS NULL").mapInArrow(partial(_all_windows, min_words), SEEDS))
-    windows = windows.where("source_id < doc_id").selectExpr("doc_id", "at", f"at + {min_words} AS end", "source_id")
-    return passages.union(staged(windows))
+
+    stretches = leads.where("chain IS NULL").select("doc_id", "start", "end", "excerpt")
+    words = _total(stretches, "`end` - start")
+    stretches = stretches.join(excerpts.hint("merge"), ["doc_id", "excerpt"]).repartition("doc_id")
+    windows = shared_uses(stretches.sortWithinPartitions("doc_id", "start"), partial(_all_windows, min_words), words)
+    return passages.union(staged(windows).mapInArrow(partial(_repeated_windows, min_words), PASSAGES))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,13 @@
 import random
+from difflib import SequenceMatcher
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from broadloom.cluster import BROADCAST_LIMIT
-from broadloom.llm.chaining import GAP_COST, chain_scores, similar_stretches
+from broadloom.llm.chaining import GAP_COST, aligned, chain_scores, extended, matching_blocks, similar_stretches
 from broadloom.llm.substrings import remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, prose
 
@@ -20,6 +22,26 @@ def test_fenwick_chaining_equals_the_quadratic_recurrence(matches):
     assert chain_scores(matches)[0] == pytest.approx(best)
 
 
+@given(*[st.lists(st.tuples(st.integers(0, 4), st.integers(1, 9)), max_size=20)] * 2)
+@settings(deadline=None)
+def test_matching_blocks_are_those_of_difflib(one, other):
+    one, other = ([word for word, count in runs for _ in range(count)] for runs in (one, other))
+    expected = SequenceMatcher(None, one, other, autojunk=False).get_matching_blocks()[:-1]
+    assert matching_blocks(np.array(one, np.uint32), np.array(other, np.uint32)) == expected
+
+
+def test_a_match_is_alone_just_where_alignment_only_extends_it():
+    draw = np.random.default_rng(0)
+    texts = [np.repeat(draw.integers(1, 12, 5), draw.integers(1, 80, 5)).astype(np.uint32) for _ in range(600)]
+    pairs = [(one, other) for one, other in zip(texts, texts[1:]) if np.isin(one, other).any()]
+    matches = np.array([(*draw.choice(np.argwhere(one[:, None] == other)), 1) for one, other in pairs])
+    found = extended(*([text.tobytes() for text in side] for side in zip(*pairs)), matches)
+    assert 0.2 < found[2].mean() < 0.8
+    for pair, (x, y, n), start, end, is_alone in zip(pairs, matches.tolist(), *found):
+        matched = [(a + step, b + step) for a, b, size in aligned(*pair, [(x, y, n)]) for step in range(size)]
+        assert is_alone == (matched == [(at, at - x + y) for at in range(start, end)])
+
+
 def test_own_text_between_two_long_matches_is_no_part_of_a_passage():
     runs = [(0, 0, 2), (5, 5, 900), (906, 905, 100), (1040, 1040, 900), (1945, 1945, 1)]
     assert list(similar_stretches(runs, 0.8)) == [(0, 2), (5, 1006), (1040, 1940), (1945, 1946)]
