@@ -9,7 +9,8 @@ from broadloom.cluster import BROADCAST_LIMIT
 from broadloom.operators import evaluation, lasso, nonlinear, prediction
 from broadloom.operators.moments import Moments, pair_up
 from broadloom.operators.regression import LinearModels, fit_linear, fit_report, weights_of
-from broadloom.sources.stored import as_mllib
+from broadloom.sources.stored import as_mllib, store_runs
+from broadloom.sources.tables import Output
 from tests.brute_force import least_squares, long_form, predicted
 from tests.support import assert_same, column, features_of, matrix_of, sparse_normal
 
@@ -138,3 +139,10 @@ def test_detection_of_targets_with_one_class(spark):
     never, always, split = found.pivot(index="target_index", columns="row_index", values="probability").to_numpy()
     assert 0 < never.min() and never.max() < 0.01 and 0.99 < always.min() and always.max() < 1
     assert ((split > 0.5) == (x[:, 0] > 1)).mean() > 0.9
+
+
+def test_constant_predictions_take_little_disk(spark, tmp_path):
+    columns = ("id AS row_index", "0 AS gene_block", "array_append(array_repeat(0D, 1023), id / 7) AS predictions")
+    runs = spark.range(200, numPartitions=1).selectExpr(*columns)
+    assert_same(store_runs(Output.of(spark, str(tmp_path)), "runs", runs), runs.toArrow(), ["row_index"], tolerance=0)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 200 * 1024
