@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from broadloom.cluster import SHARED_FOLDER, scratch_folder
-from broadloom.operators import csc
+from broadloom.cluster import SHARED_FOLDER, TASK_BYTES, scratch_folder
+from broadloom.operators import csc, layout
 from broadloom.plans import audit, ingest, reshape
 from broadloom.sources import csc_files, row_batches, tables
-from broadloom.sources.stored import as_mllib, read_features
+from broadloom.sources.stored import as_mllib, assemble_block_scores, read_features, store_block_scores
 from broadloom.sources.tables import Output, Table
 from tests.support import assert_same, column, features_of, matrix_of, plan_of, sparse_normal
 
@@ -202,3 +202,13 @@ def test_merging_a_feed_twice_changes_nothing(spark, data_dir, tmp_path):
     assert_same(reshape.merge_arrivals(spark, data_dir, str(tmp_path)), once, ["row_index"], tolerance=0)
     reasons = {row.reason for row in Table(spark, f"{tmp_path}/merged_inputs/rejects/cell_arrivals").read().collect()}
     assert {"null", "non_finite", "unlabelled"} <= reasons
+
+
+def test_large_block_scores_are_written_by_the_tasks_that_hold_them(spark, tmp_path, setting):
+    dense, out = sparse_normal(8, 30, 4), Output.of(spark, str(tmp_path))
+    features = features_of(spark, dense)
+    scores = layout.split_scores(features.with_rows(features.rows.repartition(3)), 2)
+    with setting(TASK_BYTES, 1):
+        store_block_scores(out, "scores", scores, 2, 2)
+    assert len(list(tmp_path.glob("scores/*/block_number=1/*.parquet"))) == 3
+    np.testing.assert_array_equal(column(assemble_block_scores(out.table("scores")).rows, "features"), dense)
