@@ -33,6 +33,7 @@ def test_matching_blocks_are_those_of_difflib(one, other):
 def test_a_match_is_alone_just_where_alignment_only_extends_it():
     draw = np.random.default_rng(0)
     texts = [np.repeat(draw.integers(1, 12, 5), draw.integers(1, 80, 5)).astype(np.uint32) for _ in range(600)]
+    texts += [np.repeat(draw.integers(1, 5, 20), draw.integers(1, 20, 20)).astype(np.uint32) for _ in range(300)]
     pairs = [(one, other) for one, other in zip(texts, texts[1:]) if np.isin(one, other).any()]
     matches = np.array([(*draw.choice(np.argwhere(one[:, None] == other)), 1) for one, other in pairs])
     found = extended(*([text.tobytes() for text in side] for side in zip(*pairs)), matches)
