@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,21 +36,32 @@ class BlockAxes(NamedTuple):
 
 
 class Scatter:
-    """Centred cross-products of a block's columns. Only the lower triangle of ``matrix`` is meaningful."""
+    """Centred cross-products of a block's columns, of which only the lower triangle is held.
+
+    Each of the ``stripes`` is a ``start``, an ``end`` and the rows between them, with their columns up to ``end``.
+    """
 
     def __init__(self, width: int):
         self.n_rows = 0
         self.means = np.zeros(width)
-        self.matrix = np.zeros((width, width))
-
-    def stripes(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Views that cover the lower triangle: the rows from ``start`` to ``end``, with their columns up to ``end``."""
-        for start in range(0, len(self.means), STRIPE_HEIGHT):
-            end = min(start + STRIPE_HEIGHT, len(self.means))
-            yield start, end, self.matrix[start:end, :end]
+        ends = np.minimum((np.arange(width) // STRIPE_HEIGHT + 1) * STRIPE_HEIGHT, width)
+        self._row_starts = offsets(ends)
+        self._cells = np.zeros(self._row_starts[-1])
+        self.stripes = [
+            (start, end, self._cells[self._row_starts[start] : self._row_starts[end]].reshape(-1, end))
+            for start, end in pairwise([*range(0, width, STRIPE_HEIGHT), width])
+        ]
+
+    @classmethod
+    def viewing(cls, n_rows: int, means: np.ndarray, stripes: Iterable[np.ndarray]) -> Scatter:
+        """A summary that reads consecutive stripes where they lie, without a copy. It takes no further rows."""
+        view = cls(0)
+        view.n_rows, view.means = n_rows, means
+        view.stripes = [(stripe.shape[1] - len(stripe), stripe.shape[1], stripe) for stripe in stripes]
+        return view
 
     def _add_products(self, left: np.ndarray, right: np.ndarray) -> None:
-        for start, end, stripe in self.stripes():
+        for start, end, stripe in self.stripes:
             stripe += left[:, start:end].T @ right[:, :end]
 
     def add_dense(self, rows: np.ndarray) -> None:
@@ -74,8 +86,8 @@ class Scatter:
         for some in np.array_split(starts, len(starts) * len(high) // PRODUCTS_AT_ONCE + 1):
             places = some + np.arange(length)[:, None]
             columns, values = entries.columns[places], entries.values[places]
-            cells = (columns * len(self.means))[high] + columns[low]
-            np.add.at(self.matrix.reshape(-1), cells.ravel(), (values[high] * values[low]).ravel())
+            cells = self._row_starts[columns][high] + columns[low]
+            np.add.at(self._cells, cells.ravel(), (values[high] * values[low]).ravel())
 
     def _recentre(self, n_rows: int, origin: np.ndarray, mean_from_origin: np.ndarray) -> None:
         """Move products just added around ``origin`` to the joint mean (Chan, Golub and LeVeque, 1979)."""
@@ -87,18 +99,29 @@ class Scatter:
 
     def narrowed(self, start: int, end: int) -> Scatter:
         """The same summary for a half-open range of the columns."""
-        part = Scatter(0)
-        part.n_rows, part.means, part.matrix = self.n_rows, self.means[start:end], self.matrix[start:end, start:end]
-        return part
+        parts = (
+            stripe[max(start - first, 0) : end - first, start:end]
+            for first, last, stripe in self.stripes
+            if first < end and last > start
+        )
+        return Scatter.viewing(self.n_rows, self.means[start:end], parts)
+
+    def _square(self, columns: np.ndarray) -> np.ndarray:
+        """The matrix of these ascending columns. Only its lower triangle is meaningful."""
+        matrix = np.zeros((len(columns), len(columns)))
+        for start, end, stripe in self.stripes:
+            first, last = np.searchsorted(columns, [start, end])
+            matrix[first:last, :last] = stripe[np.ix_(columns[first:last] - start, columns[:last])]
+        return matrix
 
     def axes(self, count: int) -> BlockAxes:
-        spread = self.matrix.diagonal()
+        spread = np.concatenate([stripe.diagonal(start) for start, _, stripe in self.stripes])
         varying = np.flatnonzero(spread > 0)
 
         def times(vectors: np.ndarray) -> np.ndarray:
             padded, products = np.zeros((2, len(vectors), len(spread)))
             padded[:, varying] = vectors
-            for start, end, stripe in self.stripes():
+            for start, end, stripe in self.stripes:
                 left, corner = stripe[:, :start], np.tril(stripe[:, start:])
                 products[:, start:end] += padded[:, :start] @ left.T + padded[:, start:end] @ (corner + corner.T)
                 products[:, :start] += padded[:, start:end] @ left
@@ -106,7 +129,7 @@ class Scatter:
 
         found = _iterated(times, len(varying), count)
         if found is None:
-            values, vectors = np.linalg.eigh(self.matrix[np.ix_(varying, varying)], UPLO="L")
+            values, vectors = np.linalg.eigh(self._square(varying), UPLO="L")
             found = values[::-1][:count], vectors.T[::-1][:count]
         return _full_width(self.n_rows, self.means, spread, count, *found)
 

@@ -124,7 +124,7 @@ def _stripe_batch(block: int, start: int, n_rows: int, means: np.ndarray, produc
 
 def _striped(block: int, scatter: Scatter) -> Iterator[pa.RecordBatch]:
     """The lower triangle as stripes, each with the count and the means that merging it needs."""
-    for start, end, stripe in scatter.stripes() if scatter.n_rows else ():
+    for start, end, stripe in scatter.stripes if scatter.n_rows else ():
         yield _stripe_batch(block, start, scatter.n_rows, scatter.means[:end], stripe)
 
 
@@ -146,6 +146,15 @@ def _merged_stripe(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     yield _stripe_batch(key[0].as_py(), key[1].as_py(), total, joint_means, joint)
 
 
+def _scatter_in(batches: Iterator[pa.RecordBatch]) -> Scatter:
+    """One block's merged stripes, left in the batches that brought them. The last stripe has all the means."""
+    received = sorted(_stripes_in(batches), key=lambda stripe: stripe[0])
+    if not received:
+        return Scatter(0)
+    _, n_rows, means, products = zip(*received)
+    return Scatter.viewing(n_rows[-1], means[-1], products)
+
+
 def _enough_rows(summary: Summary) -> Summary:
     if summary.n_rows < 2:
         raise ValueError("principal axes need at least two rows")
@@ -213,18 +222,10 @@ class BlockScatter:
         return Axes(self._solved(_axes_solver(self.blocking, per_block), AXES_SCHEMA), self.blocking, per_block)
 
     def _solved(self, solver: Solver, schema: str) -> DataFrame:
-        blocking = self.blocking
-
         def solve(key: Key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = key[0].as_py()
-            scatter = Scatter(blocking.size(block))
-            for start, n_rows, means, products in _stripes_in(batches):
-                scatter.n_rows = n_rows
-                scatter.means[start : len(means)] = means[start:]
-                scatter.matrix[start : len(means), : len(means)] = products
-            yield solver(block, _enough_rows(scatter))
-
-        return _by_block(self.stripes, blocking).applyInArrow(solve, schema)
+            yield solver(key[0].as_py(), _enough_rows(_scatter_in(batches)))
+
+        return _by_block(self.stripes, self.blocking).applyInArrow(solve, schema)
 
 
 def _solve_blocks(matrix: Matrix, blocking: Blocking, solver: Solver, schema: str) -> DataFrame:

@@ -90,6 +90,47 @@ def test_summary_needs_little_more_memory_than_one_scatter_matrix():
         tracemalloc.stop()
 
 
+def rows_across(width):
+    """Short rows that touch every stripe of a block, with one clearly leading axis."""
+    draw, quarter = np.random.default_rng(0), width // 4
+    columns = np.arange(4) * quarter + draw.integers(0, [2, quarter, quarter, quarter], (5000, 4))
+    return Entries(np.full(5000, 4), columns.ravel(), draw.random(20_000))
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_folding_holds_only_the_lower_triangle():
+    width = 4000
+    folded, peak = with_peak_bytes(lambda: scatter.BlockSummary(width, [rows_across(width)]).scatter())
+    assert folded.n_rows == 5000 and peak < 0.6 * 8 * width**2
+
+
+def test_merged_stripes_are_solved_in_any_order_without_a_copy():
+    width = 4000
+    summary = scatter.BlockSummary(width, [rows_across(width)])
+    expected, stripes = summary.axes(1), list(block_pca._striped(0, summary.scatter()))
+    found, peak = with_peak_bytes(lambda: block_pca._scatter_in(reversed(stripes)).axes(1))
+    assert found.n_rows == 5000 and peak < 0.1 * 8 * width**2
+    np.testing.assert_allclose(found.means, expected.means)
+    np.testing.assert_allclose(found.loadings, expected.loadings, atol=1e-10)
+
+
+@pytest.mark.parametrize("start, end", [(0, 128), (128, 256), (5, 20), (120, 135), (100, 300)])
+def test_narrowing_within_and_across_stripes(start, end):
+    dense, whole = sparse_normal(8, 60, 300), scatter.Scatter(300)
+    dense[:, ::7] = 0
+    whole.add_dense(dense)
+    found, (values, axes) = whole.narrowed(start, end).axes(2), principal_pairs(dense[:, start:end], 2)
+    np.testing.assert_allclose(found.eigenvalues, values)
+    np.testing.assert_allclose(found.loadings, axes, atol=1e-9)
+
+
 def test_pieces_stay_small_however_many_rows_a_batch_has(spark):
     dense = sparse_normal(7, 3000, 40)
     matrix = matrix_of(spark, dense, partitions=1)
