@@ -65,7 +65,9 @@ def _routed(rows: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int
             order = distances.argsort(axis=1, kind="stable") if count else distances.argmin(axis=1)[:, None]
             listed_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             who, rank = np.nonzero((np.arange(order.shape[1]) < probes) | (listed_before < count))
-            yield batch.take(who).append_column("centre", pa.array(order[who, rank], pa.int32()))
+            visits = pa.record_batch({"who": who, "centre": order[who, rank].astype(np.int32)})
+            for some in sliced([visits], centres.shape[1]):
+                yield batch.take(some["who"]).append_column("centre", some["centre"])
 
     return rows.mapInArrow(route, ROUTED_SCHEMA)
 

@@ -1,9 +1,13 @@
 """Nearest neighbours and clusters when many rows are identical or there are very few."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from broadloom.cluster import TASK_BYTES
+from broadloom.kernels.batches import row_lists
 from broadloom.operators import neighbours
 from broadloom.operators.clustering import cluster
 from tests.support import column, features_of, sparse_normal
@@ -47,6 +51,19 @@ def test_search_with_identical_rows_and_split_lists(spark, monkeypatch, n_points
     assert checked_recall(spark, queries, points, 10) >= 0.97
 
 
+@pytest.mark.parametrize("probes, count", [(200, 15), (1, 200)])
+def test_routed_batches_stay_small_however_many_lists_a_row_visits(probes, count):
+    queries, centres = sparse_normal(7, 1000, 58), sparse_normal(8, 256, 58)
+    batch = pa.record_batch({"row_index": np.arange(len(queries)), "features": row_lists(queries)})
+    one_task = SimpleNamespace(mapInArrow=lambda route, schema: list(route([batch])))
+    routed = neighbours._routed(one_task, centres, np.ones(len(centres)), probes, count)
+    nearest = [np.linalg.norm(centres - query, axis=1).argsort()[:200] for query in queries]
+    visits = pa.Table.from_batches(routed)
+    np.testing.assert_array_equal(visits["row_index"], np.repeat(np.arange(len(queries)), 200))
+    np.testing.assert_array_equal(visits["centre"], np.concatenate(nearest))
+    assert max(part.nbytes for part in routed) < 10 << 20
+
+
 def test_clusters_do_not_depend_on_partitions_or_row_order(spark, setting):
     features = features_of(spark, sparse_normal(6, 400, 4, 0.9))
     groupings = []
